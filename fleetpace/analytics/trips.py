@@ -1,13 +1,14 @@
 """Termini, trips and route shapes, recovered from positions alone since there is no timetable.
 
 A line's termini are where its buses lay over. A trip runs from a duty's last fix at one terminus to its
-first fix at the other, and a route is the typical position of all trips at each share of their length.
+first fix at the other. Where a duty begins or ends between the termini, its first or last trip is partial.
+A route is the typical position of all complete trips at each share of their length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpace.analytics.vehicles import begins_duty, driven_m, standstills
+from fleetpace.analytics.vehicles import DUTY_BREAK_S, begins_duty, driven_m, standstills
 from fleetpace.functions.clock import HOUR_S, clock_time
 from fleetpace.functions.geo import equirectangular_m, grid_cell
 from fleetpace.functions.measures import overall_kmph, weather_band
@@ -26,7 +27,7 @@ ROUTE_POINTS = 40
 # A bus that takes longer than this from end to end has left service in between, which is no trip.
 MAX_TRIP_S = 4 * HOUR_S
 
-_TRIP = ("vehicle_number", "line", "brigade", "direction", "departed_s", "arrived_s")
+_TRIP = ("vehicle_number", "line", "brigade", "direction", "complete", "departed_s", "arrived_s")
 
 
 def line_termini(pings: DataFrame) -> DataFrame:
@@ -59,27 +60,28 @@ def _terminus() -> Column:
 
 
 def trip_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame:
-    """The steps of all complete trips, with ``direction``, ``departed_s`` and ``arrived_s``.
+    """The steps of all trips, with ``direction``, ``complete``, ``departed_s`` and ``arrived_s``.
 
     ``termini`` has the columns of :func:`line_termini`, and is found by it unless given. A trip belongs to
     the date on which it departs, whose track reaches far enough past midnight to hold its arrival.
     """
     termini = materialize(line_termini(pings)) if termini is None else termini
-    steps = join_lookup(track_steps(pings, MAX_LEG_S, MAX_TRIP_S), termini, ["line"], "left")
+    steps = join_lookup(track_steps(pings, DUTY_BREAK_S, MAX_TRIP_S + DUTY_BREAK_S), termini, ["line"], "left")
     marked = steps.withColumns({"terminus": _terminus(), "begins_duty": begins_duty()})
 
     landmark = F.when(F.isnotnull("terminus") | F.col("begins_duty"), F.struct("terminus", "clock_s", "on_date"))
     origin = F.last(landmark, ignorenulls=True).over(along_track().rowsBetween(Window.unboundedPreceding, -1))
     under_way = (
         marked.withColumn("origin", origin)
-        .where("NOT begins_duty AND origin.terminus IS NOT NULL AND origin.on_date")
+        .where("NOT begins_duty AND origin.on_date")
         .withColumn("departed_s", F.col("origin.clock_s"))
     )
     outing = Window.partitionBy(*TRACK_KEY, "departed_s")
     return (
         under_way.withColumns({"destination": F.max("terminus").over(outing), "arrived_s": F.max("clock_s").over(outing)})
-        .where(f"destination != origin.terminus AND arrived_s - departed_s <= {MAX_TRIP_S}")
-        .withColumn("direction", F.concat_ws("_to_", "origin.terminus", "destination"))
+        .where(f"destination IS DISTINCT FROM origin.terminus AND arrived_s - departed_s <= {MAX_TRIP_S}")
+        .withColumn("direction", F.expr("IF(origin.terminus = 'a' OR destination = 'b', 'a_to_b', 'b_to_a')"))
+        .withColumn("complete", F.expr("origin.terminus IS NOT NULL AND destination IS NOT NULL"))
     )
 
 
@@ -94,6 +96,7 @@ def detect_trips(pings: DataFrame, weather: DataFrame, termini: DataFrame | None
         "line",
         "brigade",
         "direction",
+        "complete",
         clock_time("departed_s").alias("start_time"),
         clock_time("arrived_s").alias("end_time"),
         F.expr("arrived_s - departed_s").alias("trip_s"),
@@ -106,9 +109,9 @@ def detect_trips(pings: DataFrame, weather: DataFrame, termini: DataFrame | None
 def running_times(trips: DataFrame) -> DataFrame:
     """Median and 90th-percentile trip time per line, direction and weather band, for writing timetables.
 
-    ``trips`` are the rows of :func:`detect_trips`. A trip counts under the worst weather that it met.
+    ``trips`` are the rows of :func:`detect_trips`. Each complete trip counts under the worst weather that it met.
     """
-    whole = trips.groupBy("vehicle_number", "start_time", "line", "direction", "trip_s").agg(F.max("coco").alias("coco"))
+    whole = trips.where("complete").groupBy("vehicle_number", "start_time", "line", "direction", "trip_s").agg(F.max("coco").alias("coco"))
     banded = materialize(whole.select("line", "direction", weather_band(unknown="unknown").alias("band"), "trip_s"))
     summary = exact_quantiles(banded, ["line", "direction", "band"], "trip_s", {"median_s": 0.5, "p90_s": 0.9})
     return summary.withColumnRenamed("n", "trips")
@@ -124,6 +127,7 @@ def route_shapes(pings: DataFrame, termini: DataFrame | None = None, points: int
     progress = F.try_divide(F.sum(driven_m()).over(trip.orderBy("clock_s")), F.sum(driven_m()).over(trip))
     sections = (
         trip_steps(pings, termini)
+        .where("complete")
         .withColumn("section", F.ceil(progress * points))
         .where("is_leg AND section > 0")
         .groupBy("line", "direction", "section")

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import is_rush_hour
-from fleetpace.functions.measures import finite_or_null, rain_flag, weather_band
+from fleetpace.functions.measures import rain_flag, weather_band
 from fleetpace.operators.skew import join_lookup
 from fleetpace.session import concurrently, materialize
 
@@ -20,10 +22,21 @@ def clock_and_weather(time: Column) -> list[Column]:
     return [is_rush_hour(time), night, rain_flag(), weather_band() == "average", weather_band() == "worst"]
 
 
+def numeric_features(features: Sequence[Column]) -> list[Column]:
+    """The features as doubles, with 0 for whatever is unknown."""
+    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+
+
 def feature_vector(features: Sequence[Column]) -> Column:
-    """The features as one vector, with 0 for whatever is unknown."""
-    known = (F.coalesce(finite_or_null(feature.cast("double")), F.lit(0.0)) for feature in features)
-    return array_to_vector(F.array(*known))
+    """Numeric features as the ``features`` column that Spark's estimators read."""
+    return array_to_vector(F.array(*features)).alias("features")
+
+
+def linear_score(estimator: LinearRegression | LogisticRegression, examples: DataFrame, inputs: Sequence[Column]) -> Column:
+    """Fit ``estimator`` on the training examples, and return its weighted sum of ``inputs`` as a plain expression."""
+    features = numeric_features(inputs)
+    model = estimator.fit(examples.where("training").select("label", feature_vector(features)))
+    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
 
 
 def training_mean(examples: DataFrame) -> float | None:

@@ -3,6 +3,7 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -56,5 +57,5 @@ def speed_regression(legs: DataFrame, weather: DataFrame) -> DataFrame:
         F.array(*(F.expr(f"min({term}) < max({term})") for term in TERMS[1:])).alias("varies"),
     ).first()
     coefficients = _solve(sums) or [None] * len(TERMS)
-    rows = [(term, coefficient, sums.n or 0) for term, coefficient in zip(TERMS, coefficients)]
-    return legs.sparkSession.createDataFrame(rows, "term string, coefficient double, n bigint")
+    fit = pa.table({"term": TERMS, "coefficient": pa.array(coefficients, pa.float64()), "n": [sums.n or 0] * len(TERMS)})
+    return legs.sparkSession.createDataFrame(fit)

@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import clock_literal, clock_time
 from fleetpace.functions.geo import grid_cell
-from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, feature_vector, training_mean, with_group_effects
+from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, linear_score, training_mean, with_group_effects
 from fleetpace.operators.tracks import MAX_LEG_S, STANDING_MPS, along_track, track_steps
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
@@ -57,12 +56,10 @@ def predict_slow_legs(pings: DataFrame, weather: DataFrame, train_before: dateti
     """
     examples = materialize(_examples(pings, weather, train_before))
     share = training_mean(examples)
-    if share in (None, 0.0, 1.0):
-        scored = examples.withColumn("probability", F.lit(0.5 if share is None else share))
-    else:
+    probability = F.lit(0.5 if share is None else share)
+    if share is not None and 0 < share < 1:
+        examples = with_group_effects(examples, _GROUPS, share, prior_weight=20)
         inputs = [*map(F.col, _GROUPS), F.sqrt("last_mps"), *clock_and_weather(clock_time("prev_clock_s"))]
-        described = with_group_effects(examples, _GROUPS, share, prior_weight=20).withColumn("features", feature_vector(inputs))
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(described.where("training"))
-        scored = model.transform(described).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        probability = 1 / (1 + F.exp(-linear_score(LogisticRegression(regParam=0.001, tol=1e-4), examples, inputs)))
     slow = (F.col("label") == 1).alias("slow")
-    return scored.where("NOT training").select("vehicle_number", "end_time", slow, "probability")
+    return examples.where("NOT training").select("vehicle_number", "end_time", slow, probability.alias("probability"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpace.analytics.weather_effects import line_hours
 from fleetpace.functions.clock import clock_literal, clock_time, is_rush_hour
 from fleetpace.functions.measures import KMPH_PER_MPS
-from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, feature_vector, training_mean, with_group_effects
+from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, linear_score, training_mean, with_group_effects
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
 
@@ -38,11 +38,10 @@ def forecast_line_speed(legs: DataFrame, weather: DataFrame, train_before: datet
         )
     )
     mean = training_mean(examples)
-    if mean is None:
-        scored = examples.withColumn("prediction", F.lit(DEFAULT_KMPH))
-    else:
-        features = feature_vector([*map(F.col, _GROUPS), *clock_and_weather(hour)])
-        described = with_group_effects(examples, _GROUPS, mean, prior_weight=2).withColumn("features", features)
-        scored = LinearRegression(regParam=0.05, solver="normal").fit(described.where("training")).transform(described)
-    predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_kmph")
-    return scored.where("NOT training").select("line", "hour_start", F.col("label").alias("actual_kmph"), predicted)
+    prediction = F.lit(DEFAULT_KMPH)
+    if mean is not None:
+        examples = with_group_effects(examples, _GROUPS, mean, prior_weight=2)
+        inputs = [*map(F.col, _GROUPS), *clock_and_weather(hour)]
+        prediction = linear_score(LinearRegression(regParam=0.05, solver="normal"), examples, inputs)
+    predicted = F.greatest(prediction, F.lit(0.0)).alias("predicted_kmph")
+    return examples.where("NOT training").select("line", "hour_start", F.col("label").alias("actual_kmph"), predicted)

@@ -34,14 +34,14 @@ def one_per_row_key(keyed: DataFrame, precedence: Sequence[str] = ()) -> DataFra
     return winners.select("row_key", "winner.*")
 
 
-def to_cells(records: DataFrame, layout: Layout) -> DataFrame:
-    """One text cell per record and column. Raises ``ValueError`` for a column without a family."""
+def to_cells(records: DataFrame, layout: Layout, ids: Sequence[str] = ("row_key",)) -> DataFrame:
+    """One text cell per record and column outside ``ids``. Raises ``ValueError`` for a column without a family."""
     cells = [
         cell_text(column, data_type).alias(layout.cell_name(FIELD_NAMES.get(column, column)))
         for column, data_type in records.dtypes
-        if column != "row_key"
+        if column not in ids
     ]
-    return records.select("row_key", *cells).unpivot("row_key", None, "cell_name", "cell_value")
+    return records.select(*ids, *cells).unpivot(list(ids), None, "cell_name", "cell_value")
 
 
 def field_name() -> Column:

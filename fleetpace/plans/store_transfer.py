@@ -2,11 +2,12 @@
 
 import logging
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import clock_time
 from fleetpace.layouts import ANY_TABLE, BUS_WEATHER_STATS, LAYOUTS, Layout
 from fleetpace.operators import records
 from fleetpace.operators.records import RECORD_KEY
@@ -34,6 +35,18 @@ def migrate_cells(cells: DataFrame, store: RecordStore) -> None:
     concurrently(store.spark, *(partial(migrate_table, cells, store, layout) for layout in (*LAYOUTS.values(), ANY_TABLE)))
 
 
+def dump_cells(store: RecordStore, prefix: str = "") -> DataFrame:
+    """The five typed tables' records under a key prefix as text cells, versioned by their run stamp."""
+    dumps = []
+    for layout in LAYOUTS.values():
+        versioned = store.scan(layout, prefix).withColumns(
+            {"store_table": F.lit(layout.name), "written_at": F.col("analysis_date").try_cast("timestamp_ntz")}
+        )
+        dumps.append(records.to_cells(versioned, layout, ids=(*RECORD_KEY, "written_at")))
+    cells = reduce(DataFrame.unionByName, dumps)
+    return cells.withColumn("written_at", F.coalesce("written_at", clock_time(F.lit(0))))
+
+
 def report_records(vehicle_reports: DataFrame, run_at: datetime, source_prefix: str = "segments/") -> DataFrame:
     """Vehicle report rows as ``bus_weather_stats`` records. Of rows with one key, the greatest measures win."""
     keyed = records.with_row_key(vehicle_reports.withColumnRenamed("report_day", "service_day"), BUS_WEATHER_STATS)

@@ -11,6 +11,7 @@ from fleetpace.queries import daily, fleet, intake, live, predictions, reports,
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (intake, daily, statistics, store, reports, weather, fleet, predictions, live)
+_SQL_FOLDER = resources.files(__package__) / "sql"
 
 
 def named_queries() -> dict[str, Query]:
@@ -23,10 +24,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def with_shared_definitions(statement: str) -> str:
+    """A DuckDB statement that can refer to the segments, fixes, legs and records in ``shared_definitions.sql``."""
+    return f"{(_SQL_FOLDER / 'shared_definitions.sql').read_text()}\nSELECT * FROM (\n{statement}\n)"
+
+
 def expected_sql(name: str) -> str | None:
     """DuckDB SQL for a query's result over views named like the input tables, or None if it has none."""
-    folder = resources.files(__package__) / "sql"
-    statement = folder / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    return f"{(folder / 'shared_definitions.sql').read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+    statement = _SQL_FOLDER / f"{name}.sql"
+    return with_shared_definitions(statement.read_text()) if statement.is_file() else None

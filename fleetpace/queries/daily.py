@@ -55,7 +55,7 @@ def enrich_rerun_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return datasets.select(
         "service_day",
-        literal_map(run_numbers)[F.coalesce("run_stamp", "service_day")].cast("int").alias("run_no"),
+        literal_map(run_numbers).cast("map<string, int>")[F.coalesce("run_stamp", "service_day")].alias("run_no"),
         "written_to",
         "segments",
         "total_dist_km",

@@ -8,30 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpace import schemas
 from fleetpace.operators.feed import FEED_NAMES
 from fleetpace.sources.folders import Location
 from fleetpace.sources.formats import AVRO
 
 _DAY_FOLDER = re.compile(r"(?:service_day=)?(\d{8})")
-_FILE_SCHEMA = f"landed_at timestamp_ntz, {schemas.REPORT}, response_id bigint, item_no int"
+_DAY_OF_FILE = "right(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), 8)"
+
+# The files keep the feed's own field names. The last three fields say how a report arrived.
+_FILE_SCHEMA = (
+    "Lines string, VehicleNumber string, Brigade string, Time string, Lat double, Lon double, "
+    "landed_at timestamp_ntz, response_id bigint, item_no int"
+)
 _AVRO_TYPES = {"bigint": "long", "timestamp_ntz": {"type": "long", "logicalType": "local-timestamp-micros"}}
 
 
 def _avro_schema(schema: StructType) -> str:
-    """Every field is optional and also answers to the feed's name for it. A struct stands for a union."""
+    """An Avro record in which every field is optional, and a struct stands for a union of its members."""
     fields = []
     for field in schema:
-        members = [member.dataType for member in field.dataType] if isinstance(field.dataType, StructType) else None
-        kinds = [kind.simpleString() for kind in members or [field.dataType]]
-        fields.append(
-            {
-                "name": field.name,
-                "aliases": [FEED_NAMES[field.name]] if field.name in FEED_NAMES else [],
-                "type": ["null", *(_AVRO_TYPES.get(kind, kind) for kind in kinds)],
-                "default": None,
-            }
-        )
+        members = field.dataType.fields if isinstance(field.dataType, StructType) else [field]
+        kinds = [member.dataType.simpleString() for member in members]
+        union = ["null", *(_AVRO_TYPES.get(kind, kind) for kind in kinds)]
+        fields.append({"name": field.name, "type": union, "default": None})
     return json.dumps({"type": "record", "name": "ping", "fields": fields})
 
 
@@ -60,7 +59,8 @@ class PingArchive:
 
     def append(self, pings: DataFrame) -> None:
         """Add files for ``pings`` in the types that they come in."""
-        writer = pings.write.format(AVRO.source).option("avroSchema", _avro_schema(pings.drop("service_day").schema))
+        named = pings.withColumnsRenamed(FEED_NAMES)
+        writer = named.write.format(AVRO.source).option("avroSchema", _avro_schema(named.drop("service_day").schema))
         writer.partitionBy("service_day").mode("append").save(self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
@@ -74,4 +74,5 @@ class PingArchive:
         schema = StructType.fromDDL(_FILE_SCHEMA)
         reader = self.spark.read.format(AVRO.source).schema(schema)
         files = reader.options(avroSchema=_avro_schema(schema), recursiveFileLookup=True).load(folders)
-        return files.selectExpr("right(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), 8) AS service_day", "*")
+        dated = files.selectExpr(f"{_DAY_OF_FILE} AS service_day", "*")
+        return dated.withColumnsRenamed({member: column for column, member in FEED_NAMES.items()})

@@ -37,12 +37,12 @@ class WeatherFiles(PartitionedTable):
     """Yearly datasets, which need not all have the same columns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year int", ["year"], CSV, ["obs_date", "obs_hour"])
+        super().__init__(spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year string", ["year"], CSV, ["obs_date", "obs_hour"])
 
     def conform(self, weather: DataFrame) -> DataFrame:
         """``weather`` with all columns of the files, absent ones as nulls, and its ``year``."""
         complete = super().read([]).unionByName(weather, allowMissingColumns=True)
-        return complete.withColumn("year", F.year("obs_date")).select(*self.columns)
+        return complete.withColumn("year", F.lpad(F.year("obs_date").cast("string"), 4, "0")).select(*self.columns)
 
     def add(self, weather: DataFrame) -> None:
         """File rows under their years as they are, repeated hours included."""
@@ -50,7 +50,6 @@ class WeatherFiles(PartitionedTable):
 
     def read_year(self, year: str) -> DataFrame:
         """One year with just the columns that its files have; no rows, and a warning, if it is missing."""
-        year = year.lstrip("0")
         if self.partitions([year]):
             return read_weather_csv(self.spark, self.partition_path(year))
         log.warning("%s holds no weather for %s", self.path, year)
@@ -59,3 +58,7 @@ class WeatherFiles(PartitionedTable):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         years = [read_weather_csv(self.spark, self.partition_path(year)) for year in self.partitions(partitions)]
         return reduce(DataFrame.unionByName, map(self.conform, years), super().read([]))
+
+    def read_for_days(self, days: Iterable[str]) -> DataFrame:
+        """The whole years of ``yyyyMMdd`` days."""
+        return self.read({day[:4] for day in days}).drop("year")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
+from fleetpace.queries.catalog import with_shared_definitions
 from fleetpace.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -47,6 +48,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def shared_sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """DuckDB's rows for a statement over the shared definitions of fixes, legs and the like."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_definitions(statement)).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The DataFrame has the columns, types and rows that DuckDB gives for ``sql``."""
     with duckdb_over(data_dir) as connection:
