@@ -7,7 +7,7 @@ from fleetpace.functions.clock import after_day_end, day_date, hour_number, hour
 from fleetpace.functions.geo import in_service_area
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.feed import RESPONSE_KINDS, classify_responses, item_members
-from fleetpace.operators.pings import union_pings
+from fleetpace.operators.pings import union_pings, vehicle_and_date
 from fleetpace.operators.skew import join_lookup, with_rows_before
 from fleetpace.operators.weather_join import by_calendar_hour, with_calendar_hour
 from fleetpace.operators.weather_series import every_hour
@@ -75,7 +75,9 @@ def with_verdict(pings: DataFrame) -> DataFrame:
         .when(~in_service_area(), "outside_area")
     )
     preference = [F.asc_nulls_last(name) for name in ("lat", "lon", "line", "brigade", "landed_at", "service_day")]
-    ranked = with_rows_before(pings.where(flaw.isNull()), ["vehicle_number", "ping_time"], preference, "preferred")
+    ranked = with_rows_before(
+        pings.where(flaw.isNull()), ["vehicle_number", "ping_time"], preference, "preferred", vehicle_and_date()
+    )
     valid = ranked.withColumn("verdict", F.when(F.col("preferred") == 0, "ok").otherwise("duplicate")).drop("preferred")
     return valid.unionByName(pings.withColumn("verdict", flaw).where("verdict IS NOT NULL"))
 

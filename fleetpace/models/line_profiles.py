@@ -1,7 +1,5 @@
 """Grouping lines by how the morning and afternoon rush slow them."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ MIN_LEGS = 100
 PEAKS = {"morning_ratio": (6, 9), "afternoon_ratio": (14, 17)}
 
 _MAX_ITERATIONS = 1000
+_MAX_STARTS = 20
 
 
 def _speed_in_hours(first: int, last: int) -> Column:
@@ -43,8 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         return points.select(*profiles.columns, F.lit(0).alias("cluster_no"))
 
     # An unlucky start can leave a cluster empty, which another start cures.
-    for seed in count():
-        model = KMeans(k=wanted, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=wanted, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     centres = [(centre.sum(), *centre) for centre in model.clusterCenters()]

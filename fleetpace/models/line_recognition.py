@@ -14,7 +14,7 @@ from fleetpace.session import materialize
 MIN_FIXES = 20
 
 # Fine cells tell neighbouring streets apart, and coarse ones cover the gaps of a thin history.
-CELLS_PER_DEGREE = (150, 600)
+CELLS_PER_DEGREE = (150, 600, 2400)
 
 _TRACK = (*TRACK_KEY, "line")
 _CELL = ("scale", "cell_y", "cell_x")

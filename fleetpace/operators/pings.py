@@ -36,6 +36,11 @@ def union_pings(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, map(repair_coordinates, batches))
 
 
+def vehicle_and_date() -> list[Column]:
+    """The vehicle and the date part of its unparsed clock, as keys that are cheap to count pings by."""
+    return [F.col("vehicle_number"), F.substring("ping_time", 1, len("yyyy-MM-dd"))]
+
+
 def timed_pings(pings: DataFrame) -> DataFrame:
     """The pings with a valid clock, with ``ping_time`` parsed and ``clock_s`` as its count of seconds."""
     return (

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetpace.functions.text import NULL_TEXT, cell_number, cell_text
 from fleetpace.layouts import FIELD_NAMES, FIELDS, KEY_SEPARATOR, PROVENANCE, Layout
 from fleetpace.operators.distributions import top_per_group
+from fleetpace.operators.skew import join_lookup
+from fleetpace.session import materialize
 
 RECORD_KEY = ("store_table", "row_key")
 
@@ -133,7 +135,8 @@ def rekey_cells(cells: DataFrame, source: Layout, target: Layout) -> DataFrame:
     # concat, unlike concat_ws, is null as soon as one part is.
     new_key = reduce(lambda key, part: F.concat(key, F.lit(KEY_SEPARATOR), part), parts)
     keys = versions.groupBy("row_key").agg(new_key.alias("new_key"))
-    owners = keys.groupBy("new_key").agg(F.min("row_key").alias("row_key")).select("row_key", F.lit(True).alias("owns"))
+    owners = keys.groupBy("new_key").agg(F.min("row_key").alias("row_key"), F.lit(True).alias("owns")).drop("new_key")
+    new_keys = materialize(keys.join(owners, "row_key", "left"))
 
     family = F.try_element_at(literal_map(target.families_by_lower_name), F.lower(field_name()))
     left_out = (
@@ -141,15 +144,11 @@ def rekey_cells(cells: DataFrame, source: Layout, target: Layout) -> DataFrame:
         .when(F.isnull("owns"), "key_taken")
         .when(family.isNull(), "unmapped_cell")
     )
-    return (
-        current_cells(versions)
-        .join(keys.join(owners, "row_key", "left"), "row_key")
-        .select(
-            "new_key",
-            F.col("cell_name").alias("old_cell_name"),
-            F.col("row_key").alias("old_key"),
-            F.concat(family, F.lit(":"), field_name()).alias("new_cell_name"),
-            "cell_value",
-            left_out.alias("left_out"),
-        )
+    return join_lookup(current_cells(versions), new_keys, ["row_key"]).select(
+        "new_key",
+        F.col("cell_name").alias("old_cell_name"),
+        F.col("row_key").alias("old_key"),
+        F.concat(family, F.lit(":"), field_name()).alias("new_cell_name"),
+        "cell_value",
+        left_out.alias("left_out"),
     )

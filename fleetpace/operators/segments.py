@@ -12,7 +12,8 @@ from fleetpace.functions.geo import DistanceFormula, equirectangular_m
 from fleetpace.operators.skew import with_previous
 from fleetpace.schemas import REPORT_COLUMNS
 
-VEHICLE_DAY = ("service_day", "vehicle_number")
+# The vehicle comes first because Spark sorts fastest when the first key already tells most rows apart.
+VEHICLE_DAY = ("vehicle_number", "service_day")
 PREVIOUS_POSITION = {"prev_time": "ping_time", "prev_lat": "lat", "prev_lon": "lon"}
 
 # Every reported value takes part, so the order of the input cannot change a result.

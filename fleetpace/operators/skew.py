@@ -84,51 +84,67 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 @dataclass(frozen=True)
 class _Lookback:
-    """A summary of the preceding rows that can be computed slice by slice."""
+    """A summary of the preceding rows, for which a whole slice of rows can be replaced by one value."""
 
     over: Callable[[Column, WindowSpec], Column]
     of_slice: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-_LAST = _Lookback(lambda value, w: F.lag(value).over(w), lambda value: F.max_by(value, "_place"), F.coalesce)
-_MAX = _Lookback(lambda value, w: F.max(value).over(_preceding(w)), F.max, F.greatest)
-_SUM = _Lookback(lambda value, w: F.coalesce(F.sum(value).over(_preceding(w)), F.lit(0)), F.sum, lambda a, b: a + b)
+_LAST = _Lookback(lambda value, window: F.lag(value).over(window), lambda value: F.max_by(value, "_place"))
+_MAX = _Lookback(lambda value, window: F.max(value).over(_preceding(window)), F.max)
+_SUM = _Lookback(lambda value, window: F.coalesce(F.sum(value).over(_preceding(window)), F.lit(0)), F.sum)
 
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across tasks; add ``_place``, which rises with the order, and a ``_slice`` of bounded size."""
+    tasks = shuffle_partitions(rows.sparkSession)
     # Identical rows can be cut anywhere, so their input partition may serve to tell them apart.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *keys, *order, "_origin")
     placed = ranged.drop("_origin").sortWithinPartitions(*keys, *order)
     # Range borders differ from one evaluation to the next, so the places are fixed before they are used twice.
     fixed = materialize(placed.withColumn("_place", F.monotonically_increasing_id()))
-    slice_no = F.expr(f"_place div {_limit(rows, MAX_GROUP_ROWS)}")
-    return fixed.withColumn("_slice", F.struct(*keys, slice_no.alias("_number")))
+    return fixed.withColumn("_slice", F.expr(f"_place div {_limit(rows, MAX_GROUP_ROWS)}"))
+
+
+def _look_back_in_slices(
+    slices: DataFrame, keys: Sequence[str], name: str, value: Column, lookback: _Lookback
+) -> DataFrame:
+    """Run the window over each slice on its own, headed by one row that stands in for all earlier slices."""
+    earlier_slices = lookback.over(F.col("_summary"), Window.partitionBy(*keys).orderBy("_slice"))
+    stand_ins = (
+        slices.groupBy("_slice", *keys)
+        .agg(lookback.of_slice(value).alias("_summary"))
+        .select("_slice", *keys, earlier_slices.alias("_carried"))
+    )
+    value_or_carried = F.when(F.isnull("_place"), F.col("_carried")).otherwise(value)
+    return (
+        slices.unionByName(stand_ins, allowMissingColumns=True)
+        # Rows of one group compress so well that Spark would size them for a single task again.
+        .repartition(shuffle_partitions(slices.sparkSession), "_slice")
+        .withColumn(name, lookback.over(value_or_carried, Window.partitionBy("_slice", *keys).orderBy("_place")))
+        .where("_place IS NOT NULL")
+        .drop("_slice", "_place", "_carried")
+    )
 
 
 def _look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: Column, lookback: _Lookback
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    value: Column,
+    lookback: _Lookback,
+    sized_by: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
-    ordinary, oversized = split_oversized(rows, keys)
+    ordinary, oversized = split_oversized(rows, sized_by or keys)
     result = ordinary.withColumn(name, lookback.over(value, Window.partitionBy(*keys).orderBy(*order)))
     if oversized is None:
         return result
-
-    slices = _sorted_slices(oversized, keys, order)
-    across_slices = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._number")
-    carried = (
-        slices.groupBy("_slice")
-        .agg(lookback.of_slice(value).alias("_summary"))
-        .select("_slice", lookback.over(F.col("_summary"), across_slices).alias("_carried"))
-    )
-    within_slice = lookback.over(value, Window.partitionBy("_slice").orderBy("_place"))
-    stitched = slices.join(carried, "_slice").withColumn(name, lookback.combine(within_slice, F.col("_carried")))
-    return result.unionByName(stitched.select(*result.columns))
+    return result.unionByName(_look_back_in_slices(_sorted_slices(oversized, keys, order), keys, name, value, lookback))
 
 
 def with_previous(
@@ -139,13 +155,22 @@ def with_previous(
     return _look_back(rows, keys, order, "_previous", values, _LAST).select(*rows.columns, "_previous.*")
 
 
-def with_rows_before(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add each row's zero-based place in its ordered group."""
-    return _look_back(rows, keys, order, name, F.lit(1), _SUM)
+def with_rows_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    sized_by: Sequence[ColumnOrName] | None = None,
+) -> DataFrame:
+    """Add each row's zero-based place in its ordered group.
+
+    Where groups are nearly as many as rows, ``sized_by`` can name a coarser grouping that is cheaper to count.
+    """
+    return _look_back(rows, keys, order, name, F.lit(1), _SUM, sized_by)
 
 
 def with_max_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, column: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: Column
 ) -> DataFrame:
-    """Add the greatest ``column`` among the group's preceding rows; null on its first row."""
-    return _look_back(rows, keys, order, name, F.col(column), _MAX)
+    """Add the greatest ``value`` among the group's preceding rows; null on its first row."""
+    return _look_back(rows, keys, order, name, value, _MAX)

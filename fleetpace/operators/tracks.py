@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import DAY_S, period_number
 from fleetpace.functions.geo import equirectangular_m, in_service_area
 from fleetpace.functions.text import nulls_last
-from fleetpace.operators.pings import timed_pings
+from fleetpace.operators.pings import timed_pings, vehicle_and_date
 from fleetpace.operators.skew import split_oversized
 from fleetpace.schemas import REPORT_COLUMNS
 
@@ -38,7 +38,7 @@ def _usable(pings: DataFrame) -> DataFrame:
 
 def _bounded_candidates(pings: DataFrame) -> DataFrame:
     """Usable pings, with oversized vehicle dates reduced to one per second before they meet in a task."""
-    ordinary, oversized = split_oversized(pings, ["vehicle_number", F.substring("ping_time", 1, len("yyyy-MM-dd"))])
+    ordinary, oversized = split_oversized(pings, vehicle_and_date())
     candidates = _usable(ordinary)
     if oversized is None:
         return candidates

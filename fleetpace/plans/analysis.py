@@ -62,6 +62,8 @@ def analyse(warehouse: Warehouse, days: Iterable[str], run_at: datetime | None =
     """
     days = require_days(days)
     run_at = run_at or datetime.now()
+    if unenriched := sorted(set(days).difference(warehouse.segments.partitions())):
+        log.warning("no segments are stored for %s", ", ".join(unenriched))
     hourly, (weather, wind_days) = concurrently(
         warehouse.spark,
         lambda: materialize(hourly_movement(warehouse.segments.read(days))),

@@ -49,16 +49,15 @@ def repair_archive(batches: list[DataFrame], path: str) -> PartitionedTable:
 def clean_archive(pings: DataFrame, path: str) -> tuple[PartitionedTable, PartitionedTable]:
     """Split pings into a clean table and a quarantine, both by day, and return the two.
 
-    A rerun replaces the days of ``pings`` in both tables.
+    Both are written in one pass, as sibling folders. A rerun replaces the days of ``pings`` in both.
     """
-    spark = pings.sparkSession
-    judged = materialize(with_verdict(pings))
-    days = partition_values(judged, "service_day")
-    schema = f"{schemas.PINGS}, verdict string"
-    clean = PartitionedTable(spark, f"{path}/clean", schema, ["service_day"], rebalance=False)
-    quarantine = PartitionedTable(spark, f"{path}/quarantine", schema, ["service_day"])
-    is_ok = F.col("verdict") == "ok"
-    concurrently(
-        spark, lambda: clean.replace(judged.where(is_ok), days), lambda: quarantine.replace(judged.where(~is_ok), days)
+    spark, schema = pings.sparkSession, f"{schemas.PINGS}, verdict string"
+    both = PartitionedTable(spark, path, f"{schema}, kept_in string", ["kept_in", "service_day"], rebalance=False)
+    clean, quarantine = (
+        PartitionedTable(spark, both.partition_path(name), schema, ["service_day"]) for name in ("clean", "quarantine")
     )
+    kept_in = F.when(F.col("verdict") == "ok", "clean").otherwise("quarantine")
+    days = partition_values(pings, "service_day") if both.partitions() else []
+    with clean.emptied_unless_written(days), quarantine.emptied_unless_written(days):
+        both.overwrite(with_verdict(pings).withColumn("kept_in", kept_in))
     return clean, quarantine

@@ -5,14 +5,16 @@ The files are plain Spark output that any reader can open. One job at a time may
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpace.operators.skew import join_on_labels
+from fleetpace.operators.distributions import top_per_group
 from fleetpace.sources.folders import Location, OwnFolder
 from fleetpace.sources.formats import PARQUET, FileFormat
 
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 # Spark's readers skip names that begin with an underscore.
 _STAGING = "_staging"
 
+# Spark splits a partition between writers only beyond a size in bytes. Lanes share out a middling one as well.
+_WRITE_LANES = 8
+
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The folders that ``rows`` belong in. Partition columns are days, years or buckets, so they are few."""
@@ -31,7 +36,7 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 class PartitionedTable:
     """A table whose *partitions* are the values of the first column of ``partition_by``.
 
-    With ``rebalance``, rows are shuffled into files of even size: a small partition gets one file, and
+    With ``rebalance``, rows are shuffled into files of even size: a small partition gets few files, and
     a large one is written by many tasks. Without it, every task writes the rows that it holds.
     """
 
@@ -74,7 +79,18 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows``, which must not be read from this table, the whole content of ``partitions``."""
         self.finish_interrupted_update()
-        self._replace(rows, partitions)
+        with self.emptied_unless_written(partitions):
+            self.overwrite(rows)
+
+    @contextmanager
+    def emptied_unless_written(self, partitions: Iterable[str]) -> Iterator[None]:
+        """Around an overwrite, which skips partitions that get no rows: leave those empty instead of outdated."""
+        folders = [self.partition_path(value) for value in self.partitions(partitions)]
+        old_files = {folder: Location(self.spark, folder).any_data_file() for folder in folders}
+        yield
+        for folder, old_file in old_files.items():
+            if old_file and old_file.exists():
+                self._formatted(self.read([]).drop(*self.partition_by)).mode("overwrite").save(folder)
 
     def update(self, partitions: Iterable[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions, or all for None, by ``change`` of their current rows.
@@ -95,16 +111,24 @@ class PartitionedTable:
         self._apply(stage)
         stage.remove()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[str] | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] | None = None) -> None:
         """Overwrite the rows with equal ``keys``, add the new ones and keep all others.
 
         ``rows`` must hold each key once, and a key must always fall into the same partition. Naming the
         ``partitions`` of ``rows`` saves a pass over them. No other partition is read or written.
         """
-        if partitions is None and self.partitions():
+        self.finish_interrupted_update()
+        if not self.partitions(partitions):
+            self.overwrite(rows)
+            return
+        if partitions is None:
             partitions = partition_values(rows, self.partition_by[0])
-        incoming = rows.select(*self.columns)
-        self.update(partitions, lambda old: join_on_labels(old, rows.select(*keys), keys, "anti").unionByName(incoming))
+        incoming = rows.select(*self.columns).withColumn("_age", F.lit(0))
+
+        def newest(stored: DataFrame) -> DataFrame:
+            return top_per_group(incoming.unionByName(stored.withColumn("_age", F.lit(1))), keys, ["_age"], 1)
+
+        self.update(partitions, newest)
 
     def finish_interrupted_update(self) -> None:
         """Apply what a stopped run had completely staged but not completely swapped in."""
@@ -116,22 +140,15 @@ class PartitionedTable:
 
     def _apply(self, stage: Location) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{stage.path}/rows")
-        self._replace(staged, (stage / "partitions").read_text().splitlines())
+        with self.emptied_unless_written((stage / "partitions").read_text().splitlines()):
+            self.overwrite(staged)
         (stage / "status").write_text("applied")
 
-    def _replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        folders = [self.partition_path(value) for value in self.partitions(partitions)]
-        old_files = {folder: Location(self.spark, folder).any_data_file() for folder in folders}
-        self.overwrite(rows)
-        # An old file that is still there marks a partition that got no rows and has to become empty.
-        for folder, old_file in old_files.items():
-            if old_file and old_file.exists():
-                self._formatted(self.read([]).drop(*self.partition_by)).mode("overwrite").save(folder)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+            rows = lanes.hint("rebalance", *self.partition_by, "_lane").drop("_lane")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return self._formatted(rows).partitionBy(*self.partition_by)

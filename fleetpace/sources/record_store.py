@@ -1,7 +1,7 @@
 """The keyed statistics store: one typed Parquet table per layout, addressed by row key."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ class RecordStore:
         types |= {"row_key": "string", **dict(FIELDS[name] for name in layout.families), "key_day": "string"}
         return PartitionedTable(self.spark, f"{self.path}/{layout.name}", ddl(types), ["key_day"], sort_by=["row_key"])
 
-    def upsert(self, layout: Layout, records: DataFrame, days: Iterable[str] | None = None) -> None:
+    def upsert(self, layout: Layout, records: DataFrame, days: Sequence[str] | None = None) -> None:
         """Overwrite equal row keys and keep all others. ``days``, if known, are those of ``records``."""
         keys = ["store_table", "row_key"] if layout is ANY_TABLE else ["row_key"]
         self.table(layout).upsert(_with_key_day(records), keys, days)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace import schemas
+from fleetpace.sources.folders import Location
 from fleetpace.sources.formats import CSV
 from fleetpace.sources.partitioned import PartitionedTable
 
@@ -39,6 +40,11 @@ class WeatherFiles(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year string", ["year"], CSV, ["obs_date", "obs_hour"])
 
+    def partitions(self, among: Iterable[str] | None = None) -> list[str]:
+        """A folder without files has no header to read, and so counts as missing."""
+        years = super().partitions(among)
+        return [year for year in years if Location(self.spark, self.partition_path(year)).any_data_file()]
+
     def conform(self, weather: DataFrame) -> DataFrame:
         """``weather`` with all columns of the files, absent ones as nulls, and its ``year``."""
         complete = super().read([]).unionByName(weather, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.distributions import top_per_group
 from fleetpace.session import materialize
 from fleetpace.streaming.history import TouchedHours, with_clock_hour
@@ -10,7 +11,7 @@ from fleetpace.streaming.job import LiveJob
 
 STUCK_AFTER_LANDINGS = 5
 
-_REPORT = ["service_day", "vehicle_number", "ping_time"]
+_REPORT = ["vehicle_number", "service_day", "ping_time"]
 _REPORT_TYPES = "service_day string, vehicle_number string, ping_time string"
 
 
@@ -20,11 +21,11 @@ class StuckTrackers(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         landing = f"{_REPORT_TYPES}, clock_hour int, landed_at timestamp_ntz"
-        self.landings = self.table("landings", landing, "service_day", sort_by=["clock_hour"])
+        self.landings = self.table("landings", landing, "service_day", sort_by=["clock_hour"], rebalance=False)
         self.alerts = self.table("alerts", f"{_REPORT_TYPES}, first_landed_at timestamp_ntz, alerted_at timestamp_ntz", "service_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_clock_hour(stream.dropna(subset=_REPORT)).select(*self.landings.columns)
+        return with_clock_hour(stream.dropna(subset=_REPORT), parse_clock("ping_time")).select(*self.landings.columns)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         touched = TouchedHours.of(batch)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace import schemas
+from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.feed import feed_entries
 from fleetpace.operators.skew import join_on_labels
 from fleetpace.session import concurrently, materialize
@@ -23,7 +24,7 @@ class FeedLanding(LiveJob):
         self.quarantine = self.table("quarantine", f"{FEED_REJECTS}, batch_no bigint", "service_day", "batch_no")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_clock_hour(feed_entries(stream))
+        return with_clock_hour(feed_entries(stream), parse_clock("ping_time"))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         entries = materialize(batch)

@@ -5,22 +5,24 @@ their history in tables instead, partitioned by service day and sorted by ``cloc
 only the hours that it has pings for: Parquet's page statistics skip the rest of the day.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import day_date, hour_number, parse_clock
+from fleetpace.functions import ColumnOrName
+from fleetpace.functions.clock import day_date, hour_number
 from fleetpace.sources.partitioned import PartitionedTable
 
-_NO_CLOCK, _BEFORE_DAY, _AFTER_DAY = -2, -1, 24
 
-
-def with_clock_hour(pings: DataFrame) -> DataFrame:
-    """Add the hour of the service day that a ping's clock shows. Unreadable, earlier and later clocks get one each."""
-    hour = hour_number(parse_clock("ping_time")) - F.unix_date(day_date("service_day")) * 24
-    bounded = F.when(hour.isNull(), _NO_CLOCK).otherwise(F.least(F.greatest(hour, F.lit(_BEFORE_DAY)), F.lit(_AFTER_DAY)))
-    return pings.withColumn("clock_hour", bounded.cast("int"))
+def with_clock_hour(pings: DataFrame, time: ColumnOrName) -> DataFrame:
+    """Add the hour of the service day that ``time`` lies in, from 1 to 24; 0 before it, 25 after it, -1 for null."""
+    hour = hour_number(time) - F.unix_date(day_date("service_day")) * 24
+    bounded = F.width_bucket(hour, F.lit(0), F.lit(24), F.lit(24)).cast("int")
+    return pings.withColumn("clock_hour", F.coalesce(bounded, F.lit(-1)))
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,14 @@ class TouchedHours:
 
     @property
     def contains_row(self) -> Column:
-        terms = [f"service_day = '{day}' AND clock_hour IN ({', '.join(map(str, hours))})" for day, hours in self.by_day.items()]
-        return F.expr(" OR ".join(terms) or "false")
+        """A filter for these hours. Days with equal hours share a term, which keeps it short for a backfill."""
+        days_by_hours = defaultdict(list)
+        for day, hours in self.by_day.items():
+            days_by_hours[",".join(map(str, sorted(hours)))].append(day)
+        terms = (
+            F.col("service_day").isin(days) & F.expr(f"clock_hour IN ({hours})") for hours, days in days_by_hours.items()
+        )
+        return reduce(or_, terms, F.lit(False))
 
     def read(self, history: PartitionedTable) -> DataFrame:
         return history.read(self.days).where(self.contains_row)

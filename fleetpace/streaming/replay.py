@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import clock_seconds
+from fleetpace.functions.clock import clock_seconds, clock_time
 from fleetpace.session import concurrently, scratch_folder
 from fleetpace.sources.folders import OwnFolder
 from fleetpace.streaming.job import LiveJob
@@ -17,16 +17,21 @@ class Replay:
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 2):
         self.deliveries = deliveries
         self._rows = rows
+        self._arrival = F.col(arrival)
         self._inbox = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "inbox")).path
-        arrival_s = clock_seconds(arrival)
-        first, last = (second or 0 for second in rows.agg(F.min(arrival_s), F.max(arrival_s)).first())
-        self._delivery_no = F.floor((arrival_s - first) * deliveries / (last - first + 1))
+        extent = rows.agg(clock_seconds(F.min(arrival)) - 1, clock_seconds(F.max(arrival)) + 1).first()
+        start_s, end_s = (second or 0 for second in extent)
+        self._borders = [start_s + (end_s - start_s) * number // deliveries for number in range(deliveries + 1)]
 
     def stream(self) -> DataFrame:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
 
     def deliver(self, number: int) -> None:
-        self._rows.where(self._delivery_no == number).write.mode("append").parquet(self._inbox)
+        """Add the files of one span to the stream. Rows that arrived together are delivered together."""
+        if number < self.deliveries:
+            since, until = (clock_time(F.lit(border)) for border in self._borders[number : number + 2])
+            due = self._rows.where((self._arrival >= since) & (self._arrival < until))
+            due.write.mode("append").parquet(self._inbox)
 
 
 def replay(job: LiveJob, *inputs: Replay) -> DataFrame:

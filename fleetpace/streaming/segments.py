@@ -17,17 +17,18 @@ _POSITION = "struct<ping_time: timestamp_ntz, lat: double, lon: double>"
 
 def accepted_segments(pings: DataFrame, last_positions: DataFrame) -> DataFrame:
     """A segment for each ping whose clock is ahead of all that arrived before it, ``last_positions`` included."""
+    usable = timed_pings(pings.dropna(subset=["vehicle_number", "lat", "lon"])).where("ping_time <= landed_at")
     # Known positions have no landed_at and so come first.
-    arrivals = pings.unionByName(last_positions, allowMissingColumns=True)
+    arrivals = usable.drop("brigade", "clock_s").unionByName(last_positions, allowMissingColumns=True)
     order = ["landed_at", "ping_time", "lat", "lon", F.asc_nulls_last("line")]
     # The greatest mark so far is the latest clock's first arrival, which is the last ping that was accepted.
     mark = F.expr("struct(ping_time, coalesce(ping_time - landed_at, INTERVAL 1 SECOND) AS lead, -lat AS lat, -lon AS lon)")
     previous = {"prev_time": F.col("best.ping_time"), "prev_lat": -F.col("best.lat"), "prev_lon": -F.col("best.lon")}
     return with_movement(
-        with_max_before(arrivals.withColumn("mark", mark), VEHICLE_DAY, order, "best", "mark")
+        with_max_before(arrivals, VEHICLE_DAY, order, "best", mark)
         .where("landed_at IS NOT NULL AND (best IS NULL OR ping_time > best.ping_time)")
         .withColumns(previous)
-        .drop("mark", "best", "landed_at")
+        .drop("best", "landed_at")
     )
 
 
@@ -37,16 +38,12 @@ class LiveSegments(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         segment = f"{_VEHICLE_DAY}, ping_time timestamp_ntz, line string, lat double, lon double, {schemas.MOVEMENT}"
-        self.segments = self.table("segments", f"{segment}, batch_no bigint", "service_day", "batch_no")
+        self.segments = self.table("segments", f"{segment}, batch_no bigint", "service_day", "batch_no", rebalance=False)
         # A batch that is run again needs the position from before its first attempt, so that is kept as well.
         self.positions = self.table(
             "positions", f"{_VEHICLE_DAY}, batch_no bigint, before_batch {_POSITION}, latest {_POSITION}", "service_day"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        usable = timed_pings(stream.dropna(subset=["vehicle_number", "lat", "lon"])).where("ping_time <= landed_at")
-        return usable.select(*VEHICLE_DAY, "landed_at", "ping_time", "line", "lat", "lon")
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         days = partition_values(batch, "service_day")
         self.positions.finish_interrupted_update()

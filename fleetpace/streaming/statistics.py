@@ -8,6 +8,7 @@ from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.segments import PING_ORDER, PREVIOUS_POSITION, VEHICLE_DAY, with_movement
 from fleetpace.operators.skew import join_on_labels, with_previous
 from fleetpace.operators.statistics import VEHICLE_KEY, travel_totals
+from fleetpace.sources.partitioned import partition_values
 from fleetpace.streaming.history import TouchedHours, with_clock_hour
 from fleetpace.streaming.job import LiveJob
 
@@ -45,22 +46,21 @@ class LiveVehicleStats(LiveJob):
         super().__init__(spark, folder)
         ping = f"{_KEY}, ping_time timestamp_ntz, lat double, lon double, clock_hour int, batch_no bigint"
         movement = "segments bigint, delta_dist_m double, delta_time_s bigint"
-        self.pings = self.table("pings", ping, "service_day", "batch_no", sort_by=["clock_hour"])
+        self.pings = self.table("pings", ping, "service_day", "batch_no", sort_by=["clock_hour"], rebalance=False)
         self.hours = self.table("hours", f"{_KEY}, clock_hour int, {movement}, first_ping {_PING}, last_ping {_PING}", "service_day")
         self.stats = self.table("stats", f"{_KEY}, segments bigint, {schemas.TOTALS}", "service_day")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_clock_hour(stream).withColumn("ping_time", parse_clock("ping_time"))
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        touched = TouchedHours.of(batch)
-        self.pings.overwrite(batch.withColumn("batch_no", F.lit(batch_no)))
+        parsed = batch.withColumns({"ping_time": parse_clock("ping_time"), "batch_no": F.lit(batch_no)})
+        self.pings.overwrite(with_clock_hour(parsed, "ping_time"))
+        arrived = self.pings.read(partition_values(batch, "service_day")).where(F.col("batch_no") == batch_no)
+        touched = TouchedHours.of(arrived)
 
         recomputed = hour_summaries(touched.read(self.pings))
         self.hours.update(touched.days, lambda stored: stored.where(~touched.contains_row).unionByName(recomputed))
 
         stats = stats_from_summaries(self.hours.read(touched.days))
-        changed = join_on_labels(stats, batch.select(*VEHICLE_DAY).distinct(), VEHICLE_DAY, "semi")
+        changed = join_on_labels(stats, arrived.select(*VEHICLE_DAY).distinct(), VEHICLE_DAY, "semi")
         self.stats.upsert(changed, VEHICLE_KEY, touched.days)
 
     def read(self) -> DataFrame:

@@ -27,7 +27,7 @@ def test_lookbacks_equal_plain_windows(splitting_spark, pairs):
     mixed = rows.withColumn("other", F.col("value") * 5 % 7)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
-        skew.with_max_before(mixed, ["key"], ["value"], "top", "other"), mixed.select("*", F.max("other").over(earlier))
+        skew.with_max_before(mixed, ["key"], ["value"], "top", F.col("other")), mixed.select("*", F.max("other").over(earlier))
     )
 
 
