@@ -20,6 +20,7 @@ from fleetpace.session import materialize, shuffle_partitions
 BUNCHING_M = 200.0
 _SPOT_SIDE_M = 0.7 * BUNCHING_M
 _SEARCH_CELLS_PER_DEGREE = 60
+_COURSE = ("lat", "lon", "north", "east")
 
 _OVERLAP_SLOT_S = 900
 _SPANS_PER_SHARE = 200
@@ -27,9 +28,7 @@ _SPANS_PER_SHARE = 200
 
 def _spot() -> Column:
     """A square with a diagonal below the bunching distance, and one of four headings less than 90 degrees wide."""
-    heading = F.expr(
-        "CASE WHEN east > 0 AND north >= 0 THEN 0 WHEN north > 0 THEN 1 WHEN east < 0 THEN 2 ELSE 3 END"
-    )
+    heading = F.expr("CASE WHEN east > 0 AND north >= 0 THEN 0 WHEN north > 0 THEN 1 WHEN east < 0 THEN 2 ELSE 3 END")
     row = grid_index("lat", METRES_PER_DEGREE / _SPOT_SIDE_M).cast("bigint")
     return F.shiftleft(row, 32) + grid_index("lon", WIDEST_LON_DEGREE_M / _SPOT_SIDE_M) * 4 + heading
 
@@ -40,11 +39,30 @@ def _cells_within_reach(coordinate: str, degree_m: float) -> Column:
     return F.explode(F.sequence(*ends))
 
 
+def _lone_but_bunched(spots: DataFrame, buses: DataFrame) -> DataFrame:
+    """The spots that hold one bus, which has another close by and going its way."""
+    searches = (
+        spots.where("buses = 1")
+        .withColumn("cell_y", _cells_within_reach("lat", METRES_PER_DEGREE))
+        .withColumn("cell_x", _cells_within_reach("lon", NARROWEST_LON_DEGREE_M))
+    )
+    others = buses.withColumns(grid_cell(_SEARCH_CELLS_PER_DEGREE)).withColumnsRenamed(
+        {name: f"other_{name}" for name in (*_COURSE, "spot")}
+    )
+    return (
+        searches.join(others, ["line", "minute_no", "cell_y", "cell_x"])
+        .where("spot != other_spot AND north * other_north + east * other_east > 0")
+        .where(equirectangular_m("lat", "other_lat", "lon", "other_lon") <= BUNCHING_M)
+        .select("line", "minute_no", "spot")
+        .distinct()
+    )
+
+
 def bunching(legs: DataFrame) -> DataFrame:
     """Per line and date, the minutes that its moving buses spent within 200 m of another one going their way.
 
-    Buses that share a *spot* are bunched for certain. So each spot is looked up only once among the buses
-    of the map cells around it, and since few spots fit a cell, the work stays linear in any crowd.
+    Buses that share a *spot* are bunched for certain and need no comparison. Only a bus that is alone in its
+    spot is looked up in the map cells around it. Few spots fit a cell, so the work stays linear in any crowd.
     """
     buses = materialize(
         legs.where(F.isnotnull("line") & (F.col("speed_mps") >= STANDING_MPS))
@@ -54,28 +72,15 @@ def bunching(legs: DataFrame) -> DataFrame:
         .selectExpr("line", "minute_no", "lat", "lon", "lat - prev_lat AS north", "lon - prev_lon AS east")
         .withColumn("spot", _spot())
     )
-    course = ("lat", "lon", "north", "east")
-    spots = (
-        buses.groupBy("line", "minute_no", "spot")
-        .agg(F.count("*").alias("buses"), *(F.max(name).alias(name) for name in course))
-        .withColumn("cell_y", _cells_within_reach("lat", METRES_PER_DEGREE))
-        .withColumn("cell_x", _cells_within_reach("lon", NARROWEST_LON_DEGREE_M))
-    )
-    others = buses.withColumns(grid_cell(_SEARCH_CELLS_PER_DEGREE)).withColumnsRenamed(
-        {name: f"other_{name}" for name in (*course, "spot")}
-    )
-    follows = F.expr("spot != other_spot AND north * other_north + east * other_east > 0") & (
-        equirectangular_m("lat", "other_lat", "lon", "other_lon") <= BUNCHING_M
-    )
-    # A spot always meets its own buses, so the inner join loses none.
-    judged = (
-        spots.join(others, ["line", "minute_no", "cell_y", "cell_x"])
-        .groupBy("line", "minute_no", "spot", "buses")
-        .agg(F.bool_or((F.col("buses") > 1) | follows).alias("bunched"))
+    spots = buses.groupBy("line", "minute_no", "spot").agg(
+        F.count("*").alias("buses"), *(F.max(name).alias(name) for name in _COURSE)
     )
-    leg_date = clock_time(F.col("minute_no") * MINUTE_S).cast("date").alias("leg_date")
-    return judged.groupBy("line", leg_date).agg(
-        F.sum("buses").alias("vehicle_minutes"), F.expr("sum(IF(bunched, buses, 0))").alias("bunched_minutes")
+    crowded = spots.selectExpr("line", "minute_no", "buses", "IF(buses > 1, buses, 0) AS bunched")
+    lone = _lone_but_bunched(spots, buses).selectExpr("line", "minute_no", "0 AS buses", "1 AS bunched")
+    return (
+        crowded.unionByName(lone)
+        .groupBy("line", clock_time(F.col("minute_no") * MINUTE_S).cast("date").alias("leg_date"))
+        .agg(F.sum("buses").alias("vehicle_minutes"), F.sum("bunched").alias("bunched_minutes"))
     )
 
 

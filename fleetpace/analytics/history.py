@@ -21,8 +21,14 @@ def distance_rollup(vehicle_reports: DataFrame) -> DataFrame:
     day = day_date("report_day")
     finest = (
         _measured(vehicle_reports)
-        .groupBy(F.date_sub(day, F.weekday(day)).alias("week_start"), "line", weather_band(unknown="unknown").alias("band"))
-        .agg(F.count("*").alias("report_rows"), F.sum("total_dist_km").alias("dist_km"), F.sum("total_time_h").alias("time_h"))
+        .groupBy(
+            F.date_sub(day, F.weekday(day)).alias("week_start"), "line", weather_band(unknown="unknown").alias("band")
+        )
+        .agg(
+            F.count("*").alias("report_rows"),
+            F.sum("total_dist_km").alias("dist_km"),
+            F.sum("total_time_h").alias("time_h"),
+        )
     )
     grain = (
         F.when(F.grouping("week_start") == 1, "all")
@@ -44,12 +50,14 @@ def line_speed_trend(line_reports: DataFrame) -> DataFrame:
         .agg(F.avg("avg_speed_line_mps").alias("speed_mps"))
     )
     # A line has one row per day here, however many reports it had.
-    week_before = Window.partitionBy("line").orderBy(F.unix_date(day_date("report_day"))).rangeBetween(-BASELINE_DAYS, -1)
+    week_before = (
+        Window.partitionBy("line").orderBy(F.unix_date(day_date("report_day"))).rangeBetween(-BASELINE_DAYS, -1)
+    )
     baseline = {
         "baseline_days": F.count("*").over(week_before),
         "baseline_mps": F.percentile("speed_mps", 0.5).over(week_before),
     }
-    slowdown = (F.col("baseline_days") >= MIN_BASELINE_DAYS) & (F.col("speed_mps") < SLOWDOWN_SHARE * F.col("baseline_mps"))
+    slowdown = F.expr(f"baseline_days >= {MIN_BASELINE_DAYS} AND speed_mps < {SLOWDOWN_SHARE} * baseline_mps")
     return daily.withColumns(baseline).withColumn("slowdown", slowdown)
 
 
@@ -64,4 +72,6 @@ def slowest_vehicles(vehicle_reports: DataFrame, count: int = 3) -> DataFrame:
     )
     lines = vehicles.groupBy("line").agg(F.try_divide(F.sum("dist_km"), F.sum("time_h")).alias("line_speed_kmph"))
     slowest = top_per_group(vehicles, ["line"], [F.round("speed_kmph", 6), "vehicle_number"], count)
-    return slowest.join(lines, "line").select("line", "place", "vehicle_number", "time_h", "speed_kmph", "line_speed_kmph")
+    return slowest.join(lines, "line").select(
+        "line", "place", "vehicle_number", "time_h", "speed_kmph", "line_speed_kmph"
+    )

@@ -16,13 +16,14 @@ MAX_HEADWAY_S = 3600
 
 def plausible_line_stats(legs: DataFrame) -> DataFrame:
     """Line totals per calendar date without repeats, jumps and silences. Standing time counts."""
-    return legs.groupBy("track_date", "line").agg(
+    totals = legs.groupBy("track_date", "line").agg(
         F.count("*").alias("legs"),
         F.count_distinct("vehicle_number").alias("vehicles"),
         summed_km().alias("dist_km"),
         summed_hours().alias("time_h"),
         overall_kmph().alias("speed_kmph"),
-    ).withColumnRenamed("track_date", "leg_date")
+    )
+    return totals.withColumnRenamed("track_date", "leg_date")
 
 
 def hourly_speed(legs: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def standstill_sites(legs: DataFrame) -> DataFrame:
     # Moving legs are only counted, so they share one row per cell with a null vehicle.
     visits = materialize(
         legs.groupBy(
-            _node("lat", "lon", SITE_CELLS_PER_DEGREE).alias("node"), F.when(stands, F.col("vehicle_number")).alias("stander")
+            _node("lat", "lon", SITE_CELLS_PER_DEGREE).alias("node"),
+            F.when(stands, F.col("vehicle_number")).alias("stander"),
         ).agg(F.count("*").alias("legs"), F.sum("delta_time_s").alias("time_s"))
     )
     cells = materialize(
@@ -72,7 +73,9 @@ def standstill_sites(legs: DataFrame) -> DataFrame:
         .select("node")
     )
     east_and_north = F.array(*(F.col("node") + step for step in (1, _ROW - 1, _ROW, _ROW + 1)))
-    touching = cells.withColumn("neighbour", F.explode(east_and_north)).join(cells.toDF("neighbour"), "neighbour", "semi")
+    touching = cells.withColumn("neighbour", F.explode(east_and_north)).join(
+        cells.toDF("neighbour"), "neighbour", "semi"
+    )
     sites = _with_component(cells, connected_components(touching, "node", "neighbour"))
     return (
         join_lookup(visits.where("stander IS NOT NULL"), sites, ["node"])
@@ -97,7 +100,9 @@ def travel_times(legs: DataFrame) -> DataFrame:
     if hub is None:
         return legs.sparkSession.createDataFrame([], "cell_y int, cell_x int, travel_s double")
 
-    centres = ((axis(end) + 0.5) / ROUTE_CELLS_PER_DEGREE for axis in (_cell_y, _cell_x) for end in ("target", "source"))
+    centres = (
+        (axis(end) + 0.5) / ROUTE_CELLS_PER_DEGREE for axis in (_cell_y, _cell_x) for end in ("target", "source")
+    )
     edges = moves.where(f"source != target AND legs >= {MIN_EDGE_LEGS}")
     costed = edges.withColumn("cost", equirectangular_m(*centres) * F.col("s_per_m"))
 
@@ -108,4 +113,6 @@ def travel_times(legs: DataFrame) -> DataFrame:
         return F.floor((_cell_y(node) - south) / _REGION_CELLS) * _ROW + F.floor((_cell_x(node) - west) / _REGION_CELLS)
 
     reached = shortest_paths(costed, hub.target, square)
-    return reached.select(_cell_y("node").alias("cell_y"), _cell_x("node").alias("cell_x"), F.col("cost").alias("travel_s"))
+    return reached.select(
+        _cell_y("node").alias("cell_y"), _cell_x("node").alias("cell_x"), F.col("cost").alias("travel_s")
+    )

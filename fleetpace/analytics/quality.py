@@ -34,7 +34,9 @@ def ping_quality(pings: DataFrame, drifted_pings: DataFrame) -> DataFrame:
         "outside_area": ~no_position & ~in_service_area(),
         "no_label": ~(is_filled("line") & is_filled("vehicle_number") & is_filled("brigade")),
     }
-    counts = {"repeats": F.col("pings") - 1} | {name: F.when(flaw, F.col("pings")).otherwise(0) for name, flaw in flaws.items()}
+    counts = {"repeats": F.col("pings") - 1} | {
+        name: F.when(flaw, F.col("pings")).otherwise(0) for name, flaw in flaws.items()
+    }
     return (
         reports.withColumn("time", parse_clock("ping_time"))
         .withColumns(counts)

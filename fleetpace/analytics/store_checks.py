@@ -25,7 +25,9 @@ def audit_records(cells: DataFrame) -> DataFrame:
         name: F.concat_ws(KEY_SEPARATOR, *(current_value(layout.cell_name(field)) for field in layout.key))
         for name, layout in LAYOUTS.items()
     }
-    records = cells.groupBy(*RECORD_KEY).agg(F.bit_or(bit).alias("present"), _of_own_table(keys_from_ids).alias("id_key"))
+    records = cells.groupBy(*RECORD_KEY).agg(
+        F.bit_or(bit).alias("present"), _of_own_table(keys_from_ids).alias("id_key")
+    )
 
     def expected(family: str | None = None) -> Column:
         return _of_own_table({name: sum(map(bits.get, layout.cell_names(family))) for name, layout in LAYOUTS.items()})
@@ -45,10 +47,11 @@ def audit_records(cells: DataFrame) -> DataFrame:
 def reconcile_lines(cells: DataFrame) -> DataFrame:
     """Per day and line, whether the stored line distance equals the sum over its stored vehicles."""
     is_vehicle = F.col("store_table") == VEH_STATS.name
-    distance = F.when(is_vehicle, current_value("stats:TotalDist_km")).otherwise(current_value("stats:TotalDistLine_km"))
+    vehicle_km, line_km = VEH_STATS.cell_name("TotalDist_km"), LINE_STATS.cell_name("TotalDistLine_km")
+    distance = F.when(is_vehicle, current_value(vehicle_km)).otherwise(current_value(line_km))
     records = (
         cells.where(F.col("store_table").isin(VEH_STATS.name, LINE_STATS.name))
-        .where(F.col("cell_name").isin("id:Date", "id:Lines", "stats:TotalDist_km", "stats:TotalDistLine_km"))
+        .where(F.col("cell_name").isin("id:Date", "id:Lines", vehicle_km, line_km))
         .groupBy(*RECORD_KEY)
         .agg(
             current_value("id:Date").alias("service_day"),

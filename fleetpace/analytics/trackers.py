@@ -108,7 +108,9 @@ def tracker_scores(pings: DataFrame) -> DataFrame:
     fleet = counts.agg(*(F.percentile_approx(_stabilized_rate(fault), [0.25, 0.5, 0.75]) for fault in FAULTS)).first()
     excesses = {fault: _excess(fault, *(quartiles or (0.0, 0.0, 0.0))) for fault, quartiles in zip(FAULTS, fleet)}
     score = F.sqrt(reduce(add, (excess * excess for excess in excesses.values())))
-    worst = F.greatest(*(F.struct(excess.alias("excess"), F.lit(fault).alias("fault")) for fault, excess in excesses.items()))
+    worst = F.greatest(
+        *(F.struct(excess.alias("excess"), F.lit(fault).alias("fault")) for fault, excess in excesses.items())
+    )
     scored = counts.withColumns({"score": score, "main_fault": F.when(score > 0, worst.fault)})
     ranked = with_rows_before(scored, [], [F.desc("score"), "vehicle_number"], "ahead")
     return ranked.select((F.col("ahead") + 1).alias("place"), *scored.columns)

@@ -40,7 +40,9 @@ def line_termini(pings: DataFrame) -> DataFrame:
         .where(is_filled("line"))
         .withColumns(grid_cell(LAYOVER_CELLS_PER_DEGREE))
         .groupBy("line", "cell_y", "cell_x")
-        .agg(F.struct(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("layovers")).alias("site"))
+        .agg(
+            F.struct(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("layovers")).alias("site")
+        )
     )
     # A line has one row per map cell here, however many buses it has.
     busiest_first = [F.desc("site.layovers"), "cell_y", "cell_x"]
@@ -48,7 +50,8 @@ def line_termini(pings: DataFrame) -> DataFrame:
     apart = paired.where(equirectangular_m("site.lat", "busiest.lat", "site.lon", "busiest.lon") > MIN_ROUTE_M)
     ends = {"a": F.least("site", "busiest"), "b": F.greatest("site", "busiest")}
     return top_per_group(apart, ["line"], busiest_first, 1).select(
-        "line", *(site[name].alias(f"{end}_{name}") for end, site in ends.items() for name in ("lat", "lon", "layovers"))
+        "line",
+        *(site[name].alias(f"{end}_{name}") for end, site in ends.items() for name in ("lat", "lon", "layovers")),
     )
 
 
@@ -78,7 +81,8 @@ def trip_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame:
     )
     outing = Window.partitionBy(*TRACK_KEY, "departed_s")
     return (
-        under_way.withColumns({"destination": F.max("terminus").over(outing), "arrived_s": F.max("clock_s").over(outing)})
+        under_way.withColumn("destination", F.max("terminus").over(outing))
+        .withColumn("arrived_s", F.max("clock_s").over(outing))
         .where(f"destination IS DISTINCT FROM origin.terminus AND arrived_s - departed_s <= {MAX_TRIP_S}")
         .withColumn("direction", F.expr("IF(origin.terminus = 'a' OR destination = 'b', 'a_to_b', 'b_to_a')"))
         .withColumn("complete", F.expr("origin.terminus IS NOT NULL AND destination IS NOT NULL"))
@@ -111,7 +115,11 @@ def running_times(trips: DataFrame) -> DataFrame:
 
     ``trips`` are the rows of :func:`detect_trips`. Each complete trip counts under the worst weather that it met.
     """
-    whole = trips.where("complete").groupBy("vehicle_number", "start_time", "line", "direction", "trip_s").agg(F.max("coco").alias("coco"))
+    whole = (
+        trips.where("complete")
+        .groupBy("vehicle_number", "start_time", "line", "direction", "trip_s")
+        .agg(F.max("coco").alias("coco"))
+    )
     banded = materialize(whole.select("line", "direction", weather_band(unknown="unknown").alias("band"), "trip_s"))
     summary = exact_quantiles(banded, ["line", "direction", "band"], "trip_s", {"median_s": 0.5, "p90_s": 0.9})
     return summary.withColumnRenamed("n", "trips")

@@ -68,6 +68,7 @@ def standstills(pings: DataFrame, min_duration_s: int = MIN_STANDSTILL_S) -> Dat
 def odometer(legs: DataFrame) -> DataFrame:
     """Each vehicle's daily and running mileage, and the days that it stood idle before each date."""
     daily = legs.groupBy(*TRACK_KEY).agg(summed_km().alias("dist_km"), F.count_distinct("line").alias("lines_served"))
+    # A vehicle has one row per date here, however many legs it drove.
     by_date = Window.partitionBy("vehicle_number").orderBy("track_date")
     return daily.select(
         "vehicle_number",

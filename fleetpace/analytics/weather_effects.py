@@ -1,11 +1,11 @@
 """What the weather does to bus speed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import CITY_ZONE, HOUR_S, period_number
 from fleetpace.functions.geo import grid_cell
-from fleetpace.functions.measures import KMPH_PER_MPS, overall_kmph, weather_band
+from fleetpace.functions.measures import kmph_where, overall_kmph, weather_band
 from fleetpace.operators.statistics import LINE_KEY, travel_totals
 from fleetpace.operators.weather_join import with_hour_conditions, with_latest_condition
 
@@ -17,21 +17,18 @@ def line_hours(legs: DataFrame) -> DataFrame:
     """Legs summed per line and clock hour, with the hour's first second as ``clock_s``."""
     hour_s = (period_number("clock_s", HOUR_S) * HOUR_S).alias("clock_s")
     return legs.groupBy("line", hour_s).agg(
-        F.count("*").alias("legs"), F.sum("delta_dist_m").alias("delta_dist_m"), F.sum("delta_time_s").alias("delta_time_s")
+        F.count("*").alias("legs"),
+        F.sum("delta_dist_m").alias("delta_dist_m"),
+        F.sum("delta_time_s").alias("delta_time_s"),
     )
 
 
-def _kmph_where(condition: Column) -> Column:
-    metres, secs = (F.sum(F.when(condition, F.col(name))) for name in ("delta_dist_m", "delta_time_s"))
-    return F.try_divide(metres, secs) * KMPH_PER_MPS
-
-
 def rain_effect(legs: DataFrame, weather: DataFrame) -> DataFrame:
     """Each line's wet and dry speed over the hours of the day that have both, so rush hours cannot pose as rain."""
     hours = with_hour_conditions(line_hours(legs), weather, ["prcp"])
     comparable = (
         hours.groupBy("line", F.pmod(period_number("clock_s", HOUR_S), F.lit(24)))
-        .agg(_kmph_where(F.col("prcp") > 0).alias("wet_kmph"), _kmph_where(F.col("prcp") <= 0).alias("dry_kmph"))
+        .agg(kmph_where(F.col("prcp") > 0).alias("wet_kmph"), kmph_where(F.col("prcp") <= 0).alias("dry_kmph"))
         .dropna(subset=["wet_kmph", "dry_kmph"])
     )
     lines = comparable.groupBy("line").agg(
@@ -51,7 +48,9 @@ def speed_correlations(legs: DataFrame, weather: DataFrame) -> DataFrame:
     defined = F.expr("count(level) >= 3 AND min(level) < max(level) AND min(speed) < max(speed)")
     # corr() itself raises an error on a constant group under ANSI arithmetic.
     pearson = F.try_divide(F.covar_pop("speed", "level"), F.stddev_pop("speed") * F.stddev_pop("level"))
-    return pairs.groupBy("line", "factor").agg(F.count("level").alias("n"), F.when(defined, pearson).alias("correlation"))
+    return pairs.groupBy("line", "factor").agg(
+        F.count("level").alias("n"), F.when(defined, pearson).alias("correlation")
+    )
 
 
 def zone_aligned_line_stats(segments: DataFrame, weather: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
@@ -64,5 +63,7 @@ def speed_grid(legs: DataFrame, weather: DataFrame) -> DataFrame:
     """Speed per map cell and weather band, to show where the weather slows traffic."""
     placed = with_hour_conditions(legs, weather, ["coco"]).withColumns(grid_cell(MAP_CELLS_PER_DEGREE))
     return placed.groupBy("cell_y", "cell_x", weather_band(unknown="unknown").alias("band")).agg(
-        F.count("*").alias("legs"), F.count_distinct("vehicle_number").alias("vehicles"), overall_kmph().alias("speed_kmph")
+        F.count("*").alias("legs"),
+        F.count_distinct("vehicle_number").alias("vehicles"),
+        overall_kmph().alias("speed_kmph"),
     )

@@ -41,7 +41,8 @@ _LIVE_JOBS = {
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Archive the position reports in raw feed answers."""
-    landing.land_responses(Warehouse.at(spark, args.root), spark.read.schema(schemas.FEED_RESPONSES).parquet(args.responses))
+    responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(args.responses)
+    landing.land_responses(Warehouse.at(spark, args.root), responses)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +73,8 @@ def _extract_weather(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_weather(spark: SparkSession, args: Namespace) -> None:
     """Merge a CSV download into the yearly weather files."""
-    download = read_weather_csv(spark, args.download).withColumn("extracted_at", clock_literal(local_clock(args.now, "UTC")))
+    extracted_at = clock_literal(local_clock(args.now, "UTC"))
+    download = read_weather_csv(spark, args.download).withColumn("extracted_at", extracted_at)
     weather.merge_extracts(Warehouse.at(spark, args.root), download)
 
 
@@ -90,12 +92,15 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the views of the given days' segments, weather and statistics."""
     warehouse = Warehouse.at(spark, args.root)
-    return views.query_views(warehouse.segments.read(args.days), warehouse.weather.read_for_days(args.days), args.statement)
+    return views.query_views(
+        warehouse.segments.read(args.days), warehouse.weather.read_for_days(args.days), args.statement
+    )
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Load a dump of text cells into the typed store."""
-    store_transfer.migrate_cells(spark.read.schema(schemas.STORED_CELLS).parquet(args.cells), Warehouse.at(spark, args.root).store)
+    cells = spark.read.schema(schemas.STORED_CELLS).parquet(args.cells)
+    store_transfer.migrate_cells(cells, Warehouse.at(spark, args.root).store)
 
 
 def _cells_under_prefix(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,7 +125,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job, input_schemas = _LIVE_JOBS[args.job]
     if len(args.inboxes) != len(input_schemas):
         raise SystemExit(f"the job {args.job} reads {len(input_schemas)} folder(s)")
-    streams = [spark.readStream.schema(schema).parquet(inbox) for schema, inbox in zip(input_schemas, args.inboxes)]
+    streams = [
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", args.files_per_batch).parquet(inbox)
+        for schema, inbox in zip(input_schemas, args.inboxes)
+    ]
     job(spark, args.folder).start(*streams, every=args.every).awaitTermination()
 
 
@@ -140,7 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     rooted, clocked, printed, keyed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     rooted.add_argument("--root", required=True, help="the warehouse folder")
-    clocked.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="the clock, in ISO format")
+    clocked.add_argument(
+        "--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="the clock, in ISO format"
+    )
     printed.add_argument("--out", help="write all rows to this new Parquet folder instead of showing the first")
     origin = keyed.add_mutually_exclusive_group(required=True)
     origin.add_argument("--root", help="read the store of this warehouse")
@@ -183,6 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its checkpoint and tables")
     stream.add_argument("inboxes", nargs="+")
     stream.add_argument("--every", help="batch interval such as '1 minute'; without it, stop when no file is left")
+    stream.add_argument("--files-per-batch", type=int, default=10_000, help="further files wait for the next batch")
 
     query = command(_query, printed)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

@@ -40,6 +40,12 @@ def overall_kmph() -> Column:
     return F.try_divide(summed_km(), summed_hours())
 
 
+def kmph_where(condition: Column) -> Column:
+    """Aggregate: :func:`overall_kmph` of the rows that meet ``condition``; null if there are none."""
+    metres, seconds = (F.sum(F.when(condition, F.col(name))) for name in ("delta_dist_m", "delta_time_s"))
+    return F.try_divide(metres / 1000, seconds / HOUR_S)
+
+
 def rain_flag(prcp: ColumnOrName = "prcp") -> Column:
     """1 for any precipitation, and 0 for none or an unknown amount."""
     return F.when(as_column(prcp) > 0, 1).otherwise(0)

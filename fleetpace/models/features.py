@@ -1,6 +1,7 @@
 """Features that the predictive models share. Examples have a numeric ``label`` and a flag ``training``."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -32,11 +33,15 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def linear_score(estimator: LinearRegression | LogisticRegression, examples: DataFrame, inputs: Sequence[Column]) -> Column:
+def linear_score(
+    estimator: LinearRegression | LogisticRegression, examples: DataFrame, inputs: Sequence[Column]
+) -> Column:
     """Fit ``estimator`` on the training examples, and return its weighted sum of ``inputs`` as a plain expression."""
     features = numeric_features(inputs)
     model = estimator.fit(examples.where("training").select("label", feature_vector(features)))
-    return sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    return sum(
+        (float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
+    )
 
 
 def training_mean(examples: DataFrame) -> float | None:
@@ -54,8 +59,10 @@ def with_group_effects(
     """
     residual = F.col("label") - mean
     training = examples.where("training")
-    totals = [training.groupBy(*keys).agg(F.sum(residual).alias("_sum"), F.count("*").alias("_n")) for keys in groups.values()]
-    stored = concurrently(examples.sparkSession, *(lambda total=total: materialize(total) for total in totals))
+    totals = [
+        training.groupBy(*keys).agg(F.sum(residual).alias("_sum"), F.count("*").alias("_n")) for keys in groups.values()
+    ]
+    stored = concurrently(examples.sparkSession, *(partial(materialize, total) for total in totals))
 
     own = F.col("training").cast("int")
     effect = F.coalesce((F.col("_sum") - own * residual) / (F.col("_n") - own + prior_weight), F.lit(0.0))

@@ -1,9 +1,10 @@
 """Grouping lines by how the morning and afternoon rush slow them."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpace.functions.measures import kmph_where, overall_kmph
 from fleetpace.models.features import feature_vector
 from fleetpace.session import materialize
 
@@ -14,11 +15,6 @@ _MAX_ITERATIONS = 1000
 _MAX_STARTS = 20
 
 
-def _speed_in_hours(first: int, last: int) -> Column:
-    within = F.hour("ping_time").between(first, last)
-    return F.try_divide(*(F.sum(F.when(within, F.col(name))) for name in ("delta_dist_m", "delta_time_s")))
-
-
 def line_profiles(legs: DataFrame) -> DataFrame:
     """Each well-observed line's speed in the two peaks relative to its overall speed; 1 if it did not run then."""
     lines = (
@@ -26,8 +22,8 @@ def line_profiles(legs: DataFrame) -> DataFrame:
         .groupBy("line")
         .agg(
             F.count("*").alias("legs"),
-            F.try_divide(F.sum("delta_dist_m"), F.sum("delta_time_s")).alias("overall"),
-            *(_speed_in_hours(*hours).alias(name) for name, hours in PEAKS.items()),
+            overall_kmph().alias("overall"),
+            *(kmph_where(F.hour("ping_time").between(*hours)).alias(name) for name, hours in PEAKS.items()),
         )
         .where(f"legs >= {MIN_LEGS} AND overall > 0")
     )

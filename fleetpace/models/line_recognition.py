@@ -23,7 +23,11 @@ _CELL = ("scale", "cell_y", "cell_x")
 def _track_cells(fixes: DataFrame) -> DataFrame:
     """The distinct map cells, at every scale, of each track that is long enough."""
     cells = [
-        F.struct(F.lit(scale).alias("scale"), grid_index("lat", scale).alias("cell_y"), grid_index("lon", scale).alias("cell_x"))
+        F.struct(
+            F.lit(scale).alias("scale"),
+            grid_index("lat", scale).alias("cell_y"),
+            grid_index("lon", scale).alias("cell_x"),
+        )
         for scale in CELLS_PER_DEGREE
     ]
     sized = fixes.withColumn("fixes", F.count("*").over(Window.partitionBy(*_TRACK)))
@@ -62,5 +66,8 @@ def recognise_lines(fixes: DataFrame, train_before: date) -> DataFrame:
     )
     winners = votes.groupBy(*_TRACK).agg(F.expr("min_by(owner, struct(-votes, owner))").alias("winner"))
     return winners.select(
-        "vehicle_number", F.col("track_date").alias("fix_date"), "line", F.coalesce("winner", commonest).alias("predicted_line")
+        "vehicle_number",
+        F.col("track_date").alias("fix_date"),
+        "line",
+        F.coalesce("winner", commonest).alias("predicted_line"),
     )

@@ -50,12 +50,15 @@ def speed_regression(legs: DataFrame, weather: DataFrame) -> DataFrame:
         .dropna(subset=list(WEATHER_TERMS))
         .withColumns({"intercept": F.lit(1.0), "rush": is_rush_hour(clock_time("clock_s")).cast("double")})
     )
+    term_pairs = combinations_with_replacement(TERMS, 2)
     sums = design.agg(
         F.sum("legs").alias("n"),
-        F.array(*(F.expr(f"sum(legs * {a} * {b})") for a, b in combinations_with_replacement(TERMS, 2))).alias("products"),
+        F.array(*(F.expr(f"sum(legs * {one} * {other})") for one, other in term_pairs)).alias("products"),
         F.array(*(F.expr(f"sum(speeds * {term})") for term in TERMS)).alias("with_speed"),
         F.array(*(F.expr(f"min({term}) < max({term})") for term in TERMS[1:])).alias("varies"),
     ).first()
     coefficients = _solve(sums) or [None] * len(TERMS)
-    fit = pa.table({"term": TERMS, "coefficient": pa.array(coefficients, pa.float64()), "n": [sums.n or 0] * len(TERMS)})
+    fit = pa.table(
+        {"term": TERMS, "coefficient": pa.array(coefficients, pa.float64()), "n": [sums.n or 0] * len(TERMS)}
+    )
     return legs.sparkSession.createDataFrame(fit)

@@ -22,7 +22,8 @@ _GROUPS = {"line_effect": ["line"], "place_effect": ["prev_cell_y", "prev_cell_x
 
 def _earlier(value: Column, steps_back: int) -> Column:
     """``value`` on an earlier step, if that was a leg and began recently enough to be in the date's context."""
-    step = F.lag(F.when(F.col("is_leg"), F.struct("prev_clock_s", value.alias("value"))), steps_back).over(along_track())
+    on_leg = F.when(F.col("is_leg"), F.struct("prev_clock_s", value.alias("value")))
+    step = F.lag(on_leg, steps_back).over(along_track())
     return F.when(F.col("prev_clock_s") - step.prev_clock_s <= _EARLIER_LEGS * MAX_LEG_S, step.value)
 
 

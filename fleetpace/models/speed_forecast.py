@@ -27,7 +27,11 @@ def forecast_line_speed(legs: DataFrame, weather: DataFrame, train_before: datet
     A ridge regression weighs the line's past speed, overall and in the same peak, the clock and the weather.
     """
     hour = F.col("hour_start")
-    hours = line_hours(legs).where(f"line IS NOT NULL AND legs >= {MIN_LEGS}").withColumn("hour_start", clock_time("clock_s"))
+    hours = (
+        line_hours(legs)
+        .where(f"line IS NOT NULL AND legs >= {MIN_LEGS}")
+        .withColumn("hour_start", clock_time("clock_s"))
+    )
     examples = materialize(
         with_hour_conditions(hours, weather, WEATHER_INPUTS).withColumns(
             {

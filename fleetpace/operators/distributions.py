@@ -6,19 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpace.functions import ColumnOrName
-from fleetpace.operators.skew import join_lookup, split_oversized, with_rows_before
+from fleetpace.operators.skew import join_lookup, join_on_labels, split_oversized, with_sum_before
 from fleetpace.session import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
-
-def _quantile_by_rank(value: str, share: float) -> Column:
-    """Aggregate over rows that know their ``_rank`` and their group's ``_size``."""
-    target = (F.col("_size") - 1) * share
-    below = F.max(F.when(F.col("_rank") == F.floor(target), F.col(value)))
-    above = F.max(F.when(F.col("_rank") == F.ceil(target), F.col(value)))
-    return below + (above - below) * F.max(target - F.floor(target))
+# A sketch of this accuracy is off by at most a ten-thousandth of the ranks. Brackets reach ten times as far.
+_SKETCH_ACCURACY = 10_000
+_BRACKET_REACH = 0.001
 
 
 def _summarize(
@@ -28,22 +24,58 @@ def _summarize(
     return summary.withColumns({name: F.col("_quantiles")[i] for i, name in enumerate(names)}).drop("_quantiles")
 
 
+def _brackets(value: str, shares: Sequence[float]) -> Column:
+    """Aggregate: per share, two values that surely enclose its quantile. Null, for no limits, in a small group."""
+    ends = [min(max(share + shift, 0.0), 1.0) for share in shares for shift in (-_BRACKET_REACH, _BRACKET_REACH)]
+    return F.when(F.count("*") >= _SKETCH_ACCURACY, F.percentile_approx(value, ends, _SKETCH_ACCURACY))
+
+
+def _quantile_by_rank(bracket_no: int, share: float) -> Column:
+    """Aggregate over distinct values that know how many rows lie ``_below`` them."""
+    target = (F.col("n") - 1) * share
+    lower, upper = (
+        F.max(F.when((F.col("_bracket") == bracket_no) & (F.col("_below") <= rank), F.col("_value")))
+        for rank in (F.floor(target), F.ceil(target))
+    )
+    return lower + (upper - lower) * F.max(target - F.floor(target))
+
+
+def _bracketed_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], also: Sequence[Column]
+) -> DataFrame:
+    """Exact quantiles without sorting or shuffling the rows.
+
+    Moving all values outside a bracket onto its ends leaves the quantile inside it unchanged. Those values
+    then collapse into two counts before the shuffle, and only the few inside have to be put in order.
+    """
+    brackets = _brackets(value, list(shares.values())).alias("_ends")
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n"), *also, brackets))
+    ends = F.col("_ends")
+    clamped = F.array(*(F.least(F.greatest(value, ends[2 * i]), ends[2 * i + 1]) for i in range(len(shares))))
+    counts = materialize(
+        join_lookup(rows, groups.select(*keys, "n", "_ends"), keys)
+        .select(*keys, "n", F.posexplode(clamped).alias("_bracket", "_value"))
+        .groupBy(*keys, "n", "_bracket", "_value")
+        .count()
+    )
+    ranked = with_sum_before(counts, [*keys, "_bracket"], ["_value"], "_below", F.col("count"))
+    quantiles = [_quantile_by_rank(i, share).alias(name) for i, (name, share) in enumerate(shares.items())]
+    return join_on_labels(groups.drop("_ends"), ranked.groupBy(*keys).agg(*quantiles), keys)
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], also: Sequence[Column] = ()
 ) -> DataFrame:
     """Per group: ``n``, the aggregates in ``also``, and the named quantiles of a non-null ``value``.
 
     Quantiles interpolate linearly at the zero-based rank ``(n - 1) * share``. Spark's ``percentile``
-    holds a group in memory, so it gets only groups known to fit; the rest are ranked across tasks.
+    holds a group in memory, so it gets only the groups that are known to fit.
     """
     ordinary, oversized = split_oversized(rows, keys)
     result = _summarize(ordinary, keys, F.percentile(value, list(shares.values())), list(shares), also)
     if oversized is None:
         return result
-    sizes = materialize(oversized.groupBy(*keys).agg(F.count("*").alias("_size")))
-    ranked = join_lookup(with_rows_before(oversized, keys, [value], "_rank"), sizes, keys)
-    by_rank = F.array(*(_quantile_by_rank(value, share) for share in shares.values()))
-    return result.unionByName(_summarize(ranked, keys, by_rank, list(shares), also))
+    return result.unionByName(_bracketed_quantiles(oversized, keys, value, shares, also))
 
 
 def approximate_quantiles(

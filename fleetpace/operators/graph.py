@@ -28,7 +28,8 @@ def _forms_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to the least node of its neighbourhood."""
-    least = _both_ways(links).groupBy(F.col("node").alias("parent")).agg(F.min(F.least("node", "neighbour")).alias("least"))
+    neighbourhoods = _both_ways(links).groupBy(F.col("node").alias("parent"))
+    least = neighbourhoods.agg(F.min(F.least("node", "neighbour")).alias("least"))
     return _links(join_lookup(links, materialize(least), ["parent"]), "node", "least")
 
 
@@ -60,19 +61,23 @@ def shortest_paths(edges: DataFrame, start: int, region_of: Callable[[Column], C
     fit one task. A pass solves all regions in parallel and then exchanges the costs at their borders,
     so the passes count the borders that a path crosses, not its edges.
     """
-    by_region = materialize(edges.select(region_of(F.col("source")).cast("bigint").alias("region"), "source", "target", "cost"))
-    region = region_of(F.col("node")).cast("bigint")
-    best = edges.sparkSession.range(start, start + 1, numPartitions=1).selectExpr("id AS node", "0D AS cost", "true AS pending")
-    while True:
-        frontier = best.where("pending").select(region.alias("region"), "node", "cost")
+
+    def region(node: str) -> Column:
+        return region_of(F.col(node)).cast("bigint").alias("region")
+
+    by_region = materialize(edges.select(region("source"), "source", "target", "cost"))
+    best = edges.sparkSession.sql(f"SELECT {start:d}L AS node, 0D AS cost, true AS pending")
+    while not best.where("pending").isEmpty():
+        frontier = best.where("pending").select(region("node"), "node", "cost")
         offers = (
-            by_region.groupBy("region")
+            by_region.join(frontier.select("region").distinct(), "region", "semi")
+            .groupBy("region")
             .cogroup(frontier.groupBy("region"))
-            .applyInArrow(kernels.relax_region, "node bigint, cost double, region bigint")
-            .select("node", "cost", (region != F.col("region")).alias("pending"))
+            .applyInArrow(kernels.relax_region, "node bigint, cost double, solved_in bigint")
+            .select("node", "cost", (region("node") != F.col("solved_in")).alias("pending"))
         )
         # At equal cost the known row wins, since false sorts first, and the node is not visited again.
+        cheapest = F.min(F.struct("cost", "pending")).alias("cheapest")
         candidates = best.withColumn("pending", F.lit(False)).unionByName(offers)
-        best = materialize(candidates.groupBy("node").agg(F.min(F.struct("cost", "pending")).alias("best")).select("node", "best.*"))
-        if best.where("pending").isEmpty():
-            return best.drop("pending")
+        best = materialize(candidates.groupBy("node").agg(cheapest).select("node", "cheapest.*"))
+    return best.drop("pending")

@@ -42,7 +42,8 @@ def relax_region(key: tuple, edges: pa.Table, starts: pa.Table) -> pa.Table:
         settled = cost.copy()
         np.minimum.at(cost, target[active], settled[source[active]] + edge_cost[active])
     reached = np.isfinite(cost)
-    return pa.table({"node": nodes[reached], "cost": cost[reached], "region": np.full(reached.sum(), key[0].as_py())})
+    solved_in = np.full(reached.sum(), key[0].as_py())
+    return pa.table({"node": nodes[reached], "cost": cost[reached], "solved_in": solved_in})
 
 
 def thin_tracks(tracks: pa.ListArray, tolerance_m: float) -> pa.ListArray:

@@ -169,6 +169,13 @@ def with_rows_before(
     return _look_back(rows, keys, order, name, F.lit(1), _SUM, sized_by)
 
 
+def with_sum_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: Column
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's preceding rows; 0 on its first row."""
+    return _look_back(rows, keys, order, name, value, _SUM)
+
+
 def with_max_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, value: Column
 ) -> DataFrame:

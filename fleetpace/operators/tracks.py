@@ -99,7 +99,9 @@ def summarize_runs(
     the two pieces per date that touch a midnight have to be put in order across dates.
     """
     piece_no = F.count_if("opens").over(along_track().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = steps.withColumns({"piece_no": piece_no, "first_s": F.col("clock_s"), "last_s": F.col("clock_s"), **sums})
+    numbered = steps.withColumns(
+        {"piece_no": piece_no, "first_s": F.col("clock_s"), "last_s": F.col("clock_s"), **sums}
+    )
     summary = [
         F.min("first_s").alias("first_s"),
         F.max("last_s").alias("last_s"),

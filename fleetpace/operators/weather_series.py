@@ -39,7 +39,12 @@ def latest_hours(downloads: DataFrame) -> DataFrame:
     Ties go to the greatest measures, so merging in any order, or twice, gives the same rows.
     """
     latest = F.max(F.struct("extracted_at", *WEATHER_MEASURES)).alias("latest")
-    return downloads.where(VALID_HOUR).groupBy("obs_date", "obs_hour").agg(latest).select("obs_date", "obs_hour", "latest.*")
+    return (
+        downloads.where(VALID_HOUR)
+        .groupBy("obs_date", "obs_hour")
+        .agg(latest)
+        .select("obs_date", "obs_hour", "latest.*")
+    )
 
 
 def every_hour(hours: DataFrame, *keys: str) -> DataFrame:
@@ -75,7 +80,10 @@ def fill_gaps(observations: DataFrame) -> DataFrame:
     neighbours = {
         "before": F.last(reading, ignorenulls=True).over(hourly.rowsBetween(-reach, -1)),
         "after": F.first(reading, ignorenulls=True).over(hourly.rowsBetween(1, reach)),
-        **{name: F.last(name, ignorenulls=True).over(hourly.rowsBetween(-MAX_CARRIED_H, 0)) for name in ("coco", "wind")},
+        **{
+            name: F.last(name, ignorenulls=True).over(hourly.rowsBetween(-MAX_CARRIED_H, 0))
+            for name in ("coco", "wind")
+        },
     }
     return (
         series.withColumn("block", F.explode(blocks))

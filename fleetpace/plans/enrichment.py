@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EnrichmentRun:
-    """What one run wrote. A day without pings is in neither list."""
+    """What one run wrote: the days that got their main dataset, and those that already had one."""
 
     run_stamp: str
     rows: int
@@ -41,9 +41,10 @@ def day_segments(
     return to_segments(pings, distance)
 
 
-def _append_counting(table: PartitionedTable, segments: DataFrame) -> int:
+def _write_new_folders(table: PartitionedTable, segments: DataFrame) -> int:
+    """Write to folders that do not exist yet, and count the rows. Unlike an append, each folder appears whole."""
     written = Observation()
-    table.append(segments.observe(written, F.count("*").alias("rows")))
+    table.overwrite(segments.observe(written, F.count("*").alias("rows")))
     return written.get["rows"]
 
 
@@ -66,11 +67,11 @@ def enrich(
 
     rows = 0
     if free:
-        rows += _append_counting(warehouse.segments, day_segments(warehouse, free, landed_before, distance))
+        rows += _write_new_folders(warehouse.segments, day_segments(warehouse, free, landed_before, distance))
     if taken:
         backups = warehouse.segment_backups
         log.warning("segments exist for %s; writing backup %s under %s", ", ".join(taken), run_stamp, backups.path)
         segments = day_segments(warehouse, taken, landed_before, distance)
-        rows += _append_counting(backups, segments.withColumn("run_stamp", F.lit(run_stamp)))
+        rows += _write_new_folders(backups, segments.withColumn("run_stamp", F.lit(run_stamp)))
     log.info("enriched %d rows of %d day(s)", rows, len(days))
     return EnrichmentRun(run_stamp, rows, warehouse.segments.partitions(free), taken)

@@ -32,7 +32,9 @@ def migrate_table(cells: DataFrame, store: RecordStore, layout: Layout) -> None:
 
 def migrate_cells(cells: DataFrame, store: RecordStore) -> None:
     """Move a whole cell dump into the five typed tables. Records of any other table are kept in a sixth."""
-    concurrently(store.spark, *(partial(migrate_table, cells, store, layout) for layout in (*LAYOUTS.values(), ANY_TABLE)))
+    concurrently(
+        store.spark, *(partial(migrate_table, cells, store, layout) for layout in (*LAYOUTS.values(), ANY_TABLE))
+    )
 
 
 def dump_cells(store: RecordStore, prefix: str = "") -> DataFrame:
@@ -83,7 +85,9 @@ def copy_with_layout(cells: DataFrame, source: Layout, target: Layout, folder: s
 
 
 def _export_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "value string, store_table string", ["store_table"], TEXT_LINES, rebalance=False)
+    return PartitionedTable(
+        spark, path, "value string, store_table string", ["store_table"], TEXT_LINES, rebalance=False
+    )
 
 
 def export_json(cells: DataFrame, prefix: str, path: str) -> None:
@@ -108,4 +112,6 @@ def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     parsed = _export_table(spark, path).read().withColumn("record", F.from_json("value", "map<string, string>"))
     members = parsed.select("store_table", F.col("record")["row_key"].alias("row_key"), F.explode("record"))
     name = F.when(F.col("key") == _ROW_KEY_CELL, "row_key").otherwise(F.col("key"))
-    return members.where("key != 'row_key'").select(*RECORD_KEY, name.alias("field_name"), F.col("value").alias("field_value"))
+    return members.where("key != 'row_key'").select(
+        *RECORD_KEY, name.alias("field_name"), F.col("value").alias("field_value")
+    )

@@ -73,7 +73,9 @@ def analyse_days(spark: SparkSession, data_dir: str) -> DataFrame:
         if days := warehouse.pings.days():
             enrich(warehouse, days)
 
-    concurrently(spark, prepare_segments, lambda: migrate_cells(load_table(spark, data_dir, "stored_cells"), warehouse.store))
+    concurrently(
+        spark, prepare_segments, lambda: migrate_cells(load_table(spark, data_dir, "stored_cells"), warehouse.store)
+    )
     if days := warehouse.segments.partitions():
         analyse(warehouse, days, ANALYSIS_RUN_AT)
 
@@ -104,7 +106,9 @@ def _stored_line_totals(warehouse: Warehouse) -> DataFrame:
 
 def _totals_so_far(warehouse: Warehouse) -> DataFrame:
     totals = _stored_line_totals(warehouse)
-    return materialize(totals.selectExpr(*LINE_KEY, "segments AS segments_before", "total_dist_line_km AS dist_before_km"))
+    return materialize(
+        totals.selectExpr(*LINE_KEY, "segments AS segments_before", "total_dist_line_km AS dist_before_km")
+    )
 
 
 def _compared_with(before: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -42,7 +42,8 @@ def _stored(rows: DataFrame, layout: Layout, data_dir: str) -> DataFrame:
     """Upsert statistics into a new store, and return all of them, even those that share a row key."""
     spark, computed = rows.sparkSession, materialize(rows)
     source = F.concat(F.lit(f"segments of {data_dir} on "), "service_day")
-    RecordStore(spark, scratch_folder(spark, "store")).upsert(layout, as_records(computed, layout, ANALYSIS_RUN_AT, source))
+    store = RecordStore(spark, scratch_folder(spark, "store"))
+    store.upsert(layout, as_records(computed, layout, ANALYSIS_RUN_AT, source))
     key_columns = {FIELDS[name].column for name in layout.key}
     ids = [name for name in rows.columns if name in key_columns]
     return with_row_key(computed, layout).select(*ids, "row_key", *(name for name in rows.columns if name not in ids))
@@ -86,8 +87,10 @@ def enrich_custom_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every segment the weather of its hour and a rain flag."""
-    joined = join_weather(to_segments(load_table(spark, data_dir, "pings")), load_table(spark, data_dir, "weather_hours"))
-    return with_rain(joined.select(*statistics.VEHICLE_KEY, "ping_time", "delta_time_s", "delta_dist_m", "prcp", "coco", "wind"))
+    segments = to_segments(load_table(spark, data_dir, "pings"))
+    weather = load_table(spark, data_dir, "weather_hours").select("obs_date", "obs_hour", "prcp", "coco", "wind")
+    movement = segments.select(*statistics.VEHICLE_KEY, "ping_time", "delta_time_s", "delta_dist_m")
+    return with_rain(join_weather(movement, weather)).drop("obs_date", "obs_hour")
 
 
 def sql_views_rain_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def migrate_store_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vehicle reports as text cells for a bulk load, and list them with their numbers read back."""
-    cells = store_transfer.write_bulk_load(_report_records(spark, data_dir), BUS_WEATHER_STATS, scratch_folder(spark, "cells"))
+    cells = store_transfer.write_bulk_load(
+        _report_records(spark, data_dir), BUS_WEATHER_STATS, scratch_folder(spark, "cells")
+    )
     number = F.when(F.col("cell_name").startswith("stats:"), cell_number("cell_value"))
     return cells.withColumn("number_value", number).selectExpr(
         "row_key", "cell_name", "IF(number_value IS NULL, cell_value, NULL) AS text_value", "number_value"
@@ -99,7 +101,9 @@ def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_custom_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the vehicle statistics under a vehicle-first key, so that one prefix finds a vehicle's history."""
-    copy, _ = store_transfer.copy_with_layout(_cells(spark, data_dir), VEH_STATS, VEHICLE_FIRST, scratch_folder(spark, "rekeyed"))
+    copy, _ = store_transfer.copy_with_layout(
+        _cells(spark, data_dir), VEH_STATS, VEHICLE_FIRST, scratch_folder(spark, "rekeyed")
+    )
     return copy
 
 

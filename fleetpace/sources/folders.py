@@ -20,7 +20,9 @@ class Location:
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path)) if self.exists() else []
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def any_data_file(self) -> "Location | None":
         """One of the files that Spark would read from this folder, found without listing them all."""
@@ -46,7 +48,7 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str = "") -> None:
+    def write_text(self, text: str) -> None:
         stream = self._files.create(self._path, True)
         try:
             stream.write(bytearray(text.encode()))

@@ -1,8 +1,11 @@
 """File formats, with the options under which every value survives a round trip."""
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -12,6 +15,17 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format(self.source).options(**self.read_options)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that works in an attempt folder of its own.
+
+        By default all writes to a path share one, and a write would commit the files that a killed run left there.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        return rows.write.format(self.source).options(**self.write_options, **attempt)
+
 
 PARQUET = FileFormat("parquet")
 TEXT_LINES = FileFormat("text")

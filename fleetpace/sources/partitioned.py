@@ -4,11 +4,13 @@ The files are plain Spark output that any reader can open. One job at a time may
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from fleetpace.sources.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
 
+# The characters that Spark percent-encodes when a value becomes a folder name.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 # Spark's readers skip names that begin with an underscore.
 _STAGING = "_staging"
 
@@ -53,21 +58,22 @@ class PartitionedTable:
         return StructType.fromDDL(self.schema).names
 
     def partition_path(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+        escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
+        return f"{self.path}/{self.partition_by[0]}={escaped}"
 
     def partitions(self, among: Iterable[str] | None = None) -> list[str]:
         """The partitions that exist, or those of ``among`` that do."""
-        prefix = f"{self.partition_by[0]}="
-        found = {name.removeprefix(prefix) for name in Location(self.spark, self.path).names() if name.startswith(prefix)}
+        names = (name.partition("=") for name in Location(self.spark, self.path).names())
+        found = {unquote(value) for column, _, value in names if column == self.partition_by[0]}
         return sorted(found if among is None else found.intersection(among))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the others. What is missing gives no rows."""
         paths = [self.partition_path(value) for value in self.partitions(partitions)]
-        reader = self.spark.read.format(self.file_format.source).schema(self.schema)
+        reader = self.file_format.reader(self.spark).schema(self.schema)
         if not paths:
             return reader.load([]).limit(0)
-        return reader.options(basePath=self.path, **self.file_format.read_options).load(paths).select(*self.columns)
+        return reader.option("basePath", self.path).load(paths).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)
@@ -90,7 +96,7 @@ class PartitionedTable:
         yield
         for folder, old_file in old_files.items():
             if old_file and old_file.exists():
-                self._formatted(self.read([]).drop(*self.partition_by)).mode("overwrite").save(folder)
+                self.file_format.writer(self.read([]).drop(*self.partition_by)).mode("overwrite").save(folder)
 
     def update(self, partitions: Iterable[str] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some partitions, or all for None, by ``change`` of their current rows.
@@ -151,7 +157,4 @@ class PartitionedTable:
             rows = lanes.hint("rebalance", *self.partition_by, "_lane").drop("_lane")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return self._formatted(rows).partitionBy(*self.partition_by)
-
-    def _formatted(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format.source).options(**self.file_format.write_options)
+        return self.file_format.writer(rows).partitionBy(*self.partition_by)

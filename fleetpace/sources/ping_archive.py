@@ -59,7 +59,7 @@ class PingArchive:
     def append(self, pings: DataFrame) -> None:
         """Add files for ``pings`` in the types that they come in."""
         named = pings.withColumnsRenamed(FEED_NAMES)
-        writer = named.write.format(AVRO.source).option("avroSchema", _avro_schema(named.drop("service_day").schema))
+        writer = AVRO.writer(named).option("avroSchema", _avro_schema(named.drop("service_day").schema))
         writer.partitionBy("service_day").mode("append").save(self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ class PingArchive:
         wanted = None if days is None else set(days)
         folders = [folder for folder, day in self._folders().items() if wanted is None or day in wanted]
         schema = StructType.fromDDL(_FILE_SCHEMA)
-        reader = self.spark.read.format(AVRO.source).schema(schema)
+        reader = AVRO.reader(self.spark).schema(schema)
         files = reader.options(avroSchema=_avro_schema(schema), recursiveFileLookup=True).load(folders)
         dated = files.selectExpr(f"{_DAY_OF_FILE} AS service_day", "*")
         return dated.withColumnsRenamed({member: column for column, member in FEED_NAMES.items()})

@@ -27,7 +27,7 @@ _PROVIDER_NAMES = {"date": "obs_date", "hour": "obs_hour", "temp": "temp_c"}
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the weather columns that a CSV's header names, in any order, with their declared types."""
-    text = spark.read.options(**CSV.read_options).csv(path)
+    text = CSV.reader(spark).load(path)
     headers = {_PROVIDER_NAMES.get(header.lower(), header.lower()): header for header in text.columns}
     return text.selectExpr(
         *(f"try_cast(`{headers[name]}` AS {kind}) AS {name}" for name, kind in _COLUMN_TYPES.items() if name in headers)
@@ -38,7 +38,9 @@ class WeatherFiles(PartitionedTable):
     """Yearly datasets, which need not all have the same columns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year string", ["year"], CSV, ["obs_date", "obs_hour"])
+        super().__init__(
+            spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year string", ["year"], CSV, ["obs_date", "obs_hour"]
+        )
 
     def partitions(self, among: Iterable[str] | None = None) -> list[str]:
         """A folder without files has no header to read, and so counts as missing."""

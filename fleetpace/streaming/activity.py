@@ -74,12 +74,16 @@ class WeatherExposure(LiveJob):
         hour, conditions = "hour_start timestamp_ntz", "coco double, wind string"
         self.weather = self.table("weather", f"{hour}, prcp double, {conditions}, day string", "day")
         self.exposure = self.table(
-            "exposure", f"line string, {hour}, {_COUNTS}, has_weather boolean, {conditions}, rain int, day string", "day"
+            "exposure",
+            f"line string, {hour}, {_COUNTS}, has_weather boolean, {conditions}, rain int, day string",
+            "day",
         )
 
     def transform(self, stream: DataFrame, observations: DataFrame) -> DataFrame:
         activity = windowed_activity(stream, "1 hour", "1 hour").withColumnRenamed("window_start", "hour_start")
-        readings = observations.where(F.col("station") == self.station).selectExpr("observed_at AS hour_start", "prcp", "coco", "wind")
+        readings = observations.where(F.col("station") == self.station).selectExpr(
+            "observed_at AS hour_start", "prcp", "coco", "wind"
+        )
         return activity.unionByName(readings, allowMissingColumns=True).withColumn("day", day_text("hour_start"))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:

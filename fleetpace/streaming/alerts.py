@@ -22,7 +22,9 @@ class StuckTrackers(LiveJob):
         super().__init__(spark, folder)
         landing = f"{_REPORT_TYPES}, clock_hour int, landed_at timestamp_ntz"
         self.landings = self.table("landings", landing, "service_day", sort_by=["clock_hour"], rebalance=False)
-        self.alerts = self.table("alerts", f"{_REPORT_TYPES}, first_landed_at timestamp_ntz, alerted_at timestamp_ntz", "service_day")
+        self.alerts = self.table(
+            "alerts", f"{_REPORT_TYPES}, first_landed_at timestamp_ntz, alerted_at timestamp_ntz", "service_day"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_clock_hour(stream.dropna(subset=_REPORT), parse_clock("ping_time")).select(*self.landings.columns)

@@ -46,7 +46,8 @@ class TouchedHours:
         for day, hours in self.by_day.items():
             days_by_hours[",".join(map(str, sorted(hours)))].append(day)
         terms = (
-            F.col("service_day").isin(days) & F.expr(f"clock_hour IN ({hours})") for hours, days in days_by_hours.items()
+            F.col("service_day").isin(days) & F.expr(f"clock_hour IN ({hours})")
+            for hours, days in days_by_hours.items()
         )
         return reduce(or_, terms, F.lit(False))
 

@@ -9,7 +9,10 @@ from fleetpace.operators.pings import timed_pings
 from fleetpace.session import materialize
 from fleetpace.streaming.job import LiveJob
 
-_POSITIONS = "vehicle_number string, ping_time timestamp_ntz, line string, brigade string, lat double, lon double, pings bigint"
+_POSITIONS = (
+    "vehicle_number string, ping_time timestamp_ntz, line string, brigade string, lat double, lon double, "
+    "pings bigint, snapshot string"
+)
 
 
 class LatestPositions(LiveJob):
@@ -20,11 +23,12 @@ class LatestPositions(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # Every batch moves vehicles all over the fleet, so more partitions would not save any rewriting.
-        self.positions = self.table("positions", f"{_POSITIONS}, snapshot string", "snapshot", sort_by=["vehicle_number"])
+        self.positions = self.table("positions", _POSITIONS, "snapshot", sort_by=["vehicle_number"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        usable = timed_pings(stream.where(F.isnotnull("vehicle_number") & in_service_area())).where("ping_time <= landed_at")
-        newest = F.min(F.struct((-F.col("clock_s")).alias("age"), "lat", "lon", *nulls_last("line", "brigade"), "ping_time"))
+        placed = stream.where(F.isnotnull("vehicle_number") & in_service_area())
+        usable = timed_pings(placed).where("ping_time <= landed_at").withColumn("age", -F.col("clock_s"))
+        newest = F.min(F.struct("age", "lat", "lon", *nulls_last("line", "brigade"), "ping_time"))
         vehicles = usable.groupBy("vehicle_number").agg(newest.alias("newest"), F.count("*").alias("pings"))
         return vehicles.select("vehicle_number", "newest.*", "pings", F.lit("current").alias("snapshot"))
 

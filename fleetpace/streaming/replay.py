@@ -1,5 +1,6 @@
 """Replaying archived rows through a live job in their order of arrival, as a backfill or a rehearsal."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,23 @@ from fleetpace.session import concurrently, scratch_folder
 from fleetpace.sources.folders import OwnFolder
 from fleetpace.streaming.job import LiveJob
 
+ROWS_PER_DELIVERY = 50_000_000
+
 
 class Replay:
-    """A file stream that receives a table in ``deliveries`` equal spans of its ``arrival`` column."""
+    """A file stream that receives a table in equal spans of its ``arrival`` column.
+
+    There are at least ``min_deliveries`` spans, and more for a large table, so that batches stay manageable.
+    """
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 2):
-        self.deliveries = deliveries
+    def __init__(self, rows: DataFrame, arrival: str, min_deliveries: int = 2):
         self._rows = rows
         self._arrival = F.col(arrival)
         self._inbox = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "inbox")).path
-        extent = rows.agg(clock_seconds(F.min(arrival)) - 1, clock_seconds(F.max(arrival)) + 1).first()
-        start_s, end_s = (second or 0 for second in extent)
-        self._borders = [start_s + (end_s - start_s) * number // deliveries for number in range(deliveries + 1)]
+        extent = rows.agg(F.count("*"), clock_seconds(F.min(arrival)) - 1, clock_seconds(F.max(arrival)) + 1).first()
+        count, start_s, end_s = (number or 0 for number in extent)
+        self.deliveries = max(min_deliveries, math.ceil(count / ROWS_PER_DELIVERY))
+        self._borders = [start_s + (end_s - start_s) * n // self.deliveries for n in range(self.deliveries + 1)]
 
     def stream(self) -> DataFrame:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace import schemas
+from fleetpace.functions.clock import seconds
 from fleetpace.operators.pings import timed_pings
 from fleetpace.operators.segments import VEHICLE_DAY, with_movement
 from fleetpace.operators.skew import with_max_before
@@ -21,8 +22,9 @@ def accepted_segments(pings: DataFrame, last_positions: DataFrame) -> DataFrame:
     # Known positions have no landed_at and so come first.
     arrivals = usable.drop("brigade", "clock_s").unionByName(last_positions, allowMissingColumns=True)
     order = ["landed_at", "ping_time", "lat", "lon", F.asc_nulls_last("line")]
-    # The greatest mark so far is the latest clock's first arrival, which is the last ping that was accepted.
-    mark = F.expr("struct(ping_time, coalesce(ping_time - landed_at, INTERVAL 1 SECOND) AS lead, -lat AS lat, -lon AS lon)")
+    # The greatest mark so far belongs to the first arrival of the latest clock, which is the last accepted ping.
+    promptness = F.coalesce(F.col("ping_time") - F.col("landed_at"), seconds(1))
+    mark = F.struct("ping_time", promptness, (-F.col("lat")).alias("lat"), (-F.col("lon")).alias("lon"))
     previous = {"prev_time": F.col("best.ping_time"), "prev_lat": -F.col("best.lat"), "prev_lon": -F.col("best.lon")}
     return with_movement(
         with_max_before(arrivals, VEHICLE_DAY, order, "best", mark)
@@ -38,7 +40,9 @@ class LiveSegments(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         segment = f"{_VEHICLE_DAY}, ping_time timestamp_ntz, line string, lat double, lon double, {schemas.MOVEMENT}"
-        self.segments = self.table("segments", f"{segment}, batch_no bigint", "service_day", "batch_no", rebalance=False)
+        self.segments = self.table(
+            "segments", f"{segment}, batch_no bigint", "service_day", "batch_no", rebalance=False
+        )
         # A batch that is run again needs the position from before its first attempt, so that is kept as well.
         self.positions = self.table(
             "positions", f"{_VEHICLE_DAY}, batch_no bigint, before_batch {_POSITION}, latest {_POSITION}", "service_day"
@@ -53,13 +57,19 @@ class LiveSegments(LiveJob):
             .where("position IS NOT NULL")
             .select(*VEHICLE_DAY, "position.*")
         )
-        segments = materialize(accepted_segments(batch, last_positions)).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        accepted = accepted_segments(batch, last_positions)
+        segments = materialize(accepted).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
 
         origin = F.expr("IF(prev_time IS NULL, NULL, struct(prev_time AS ping_time, prev_lat AS lat, prev_lon AS lon))")
         moved = segments.groupBy(*VEHICLE_DAY, "batch_no").agg(
-            F.min_by(origin, "ping_time").alias("before_batch"), F.max(F.struct("ping_time", "lat", "lon")).alias("latest")
+            F.min_by(origin, "ping_time").alias("before_batch"),
+            F.max(F.struct("ping_time", "lat", "lon")).alias("latest"),
+        )
+        concurrently(
+            self.spark,
+            lambda: self.segments.overwrite(segments),
+            lambda: self.positions.upsert(moved, VEHICLE_DAY, days),
         )
-        concurrently(self.spark, lambda: self.segments.overwrite(segments), lambda: self.positions.upsert(moved, VEHICLE_DAY, days))
 
     def read(self) -> DataFrame:
         return self.segments.read().drop("batch_no")

@@ -16,7 +16,9 @@ SESSION_GAP_S = 300
 STILL_OPEN = "open"
 
 _SPANS = "vehicle_number string, line string, first_s bigint, last_s bigint, pings bigint"
-_SESSIONS = "vehicle_number string, first_time timestamp_ntz, last_time timestamp_ntz, pings bigint, lines_served bigint"
+_SESSIONS = (
+    "vehicle_number string, first_time timestamp_ntz, last_time timestamp_ntz, pings bigint, lines_served bigint"
+)
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:

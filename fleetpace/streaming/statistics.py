@@ -47,7 +47,9 @@ class LiveVehicleStats(LiveJob):
         ping = f"{_KEY}, ping_time timestamp_ntz, lat double, lon double, clock_hour int, batch_no bigint"
         movement = "segments bigint, delta_dist_m double, delta_time_s bigint"
         self.pings = self.table("pings", ping, "service_day", "batch_no", sort_by=["clock_hour"], rebalance=False)
-        self.hours = self.table("hours", f"{_KEY}, clock_hour int, {movement}, first_ping {_PING}, last_ping {_PING}", "service_day")
+        self.hours = self.table(
+            "hours", f"{_KEY}, clock_hour int, {movement}, first_ping {_PING}, last_ping {_PING}", "service_day"
+        )
         self.stats = self.table("stats", f"{_KEY}, segments bigint, {schemas.TOTALS}", "service_day")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:

@@ -40,7 +40,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def arrow_table(rows: Iterable[Sequence | Mapping], schema: str) -> pa.Table:
     """Rows as tuples in the order of ``schema``, or as dictionaries whose absent columns are null."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) (\w+(?:<.*>)?)", schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:

@@ -43,7 +43,9 @@ ODD_CLOCKS = [
     "2022-10-30 03:00:00",
     "2042-08-15 01:27:54",
 ]
-ODD_POSITIONS = [(None, 21.0), (52.2, None), (None, None), (0.0, 0.0), (91.0, 181.0), (51.0, 19.0), (54.0, 23.0), (52.5, 21.0)]
+ODD_POSITIONS = [
+    (None, 21.0), (52.2, None), (None, None), (0.0, 0.0), (91.0, 181.0), (51.0, 19.0), (54.0, 23.0), (52.5, 21.0)
+]
 ODD_NUMBERS = [None, 0.0, math.nan, math.inf, -math.inf, -3.0, 4e-05, 2.5e7]
 STEP_SECONDS = [60] * 14 + [0, 1, 20, 20, 45, 299, 300, 301]
 
@@ -66,11 +68,15 @@ def _drive(rng: random.Random, vehicle: str | None, start: datetime) -> list[dic
         if rng.random() < 0.02:
             labels["brigade"] = rng.choice(["1", "2", None, ""])
         time += timedelta(seconds=step_s)
-        lat, lon = (round(value + way * step_s * rng.uniform(1e-5, 4e-5), 6) for value, way in ((lat, north), (lon, east)))
+        lat, lon = (
+            round(value + way * step_s * rng.uniform(1e-5, 4e-5), 6) for value, way in ((lat, north), (lon, east))
+        )
         row = ping(vehicle, time, *_sometimes(rng, 0.04, ODD_POSITIONS, (lat, lon)), **labels)
         row["ping_time"] = _sometimes(rng, 0.05, ODD_CLOCKS, row["ping_time"])
         row["line"] = _sometimes(rng, 0.04, ODD_LABELS, row["line"])
-        row["landed_at"] = time + timedelta(seconds=_sometimes(rng, 0.15, [-1, 0, 400, 600, 600.000001, 4000, 200_000], 20))
+        row["landed_at"] = time + timedelta(
+            seconds=_sometimes(rng, 0.15, [-1, 0, 400, 600, 600.000001, 4000, 200_000], 20)
+        )
         rows.append(row)
         if rng.random() < 0.1:
             rows.append({**row, **rng.choice([{}, {"line": None}, {"brigade": "0"}, {"lat": 52.19}])})
@@ -93,20 +99,40 @@ def _pings(rng: random.Random) -> list[dict]:
 def _drifted(row: dict, rng: random.Random) -> dict:
     lon = row["lon"]
     union = {"member1": int(lon)} if lon is not None and lon.is_integer() else {"member0": lon}
-    return {**row, "lon": _sometimes(rng, 0.1, [None, {}, {"member0": 21.01, "member1": 22}, {"member1": 16777217}], union)}
+    return {
+        **row, "lon": _sometimes(rng, 0.1, [None, {}, {"member0": 21.01, "member1": 22}, {"member1": 16777217}], union)
+    }
 
 
 def _responses(rng: random.Random, pings: list[dict]) -> list[tuple]:
     def item(row: dict) -> object:
-        members = {name: _sometimes(rng, 0.05, [7, "52.2", True, [1], {"a": 1}], row[column]) for column, name in FEED_NAMES.items()}
+        members = {
+            name: _sometimes(rng, 0.05, [7, "52.2", True, [1], {"a": 1}], row[column])
+            for column, name in FEED_NAMES.items()
+        }
         return _sometimes(rng, 0.1, [None, 3, json.dumps(members), [members], {}, {"lines": "18", "Lon": 21}], members)
 
-    good = [json.dumps({"result": [item(row) for row in rng.sample(pings, 12)]}, ensure_ascii=flag) for flag in [True, False] * 10]
-    payloads = good + good[:3] + [None, "", "null", "[]", "<html></html>", good[0][:-1], good[0] + " x", good[0] + good[1]]
-    payloads += [f"{good[0]},{good[1]}", f"[{good[0]}]", f" {good[0]}\n", good[0].replace("result", "Result"), "{'result': []}"]
-    payloads += ['{"result": []}', '{"result": null}', '{"result": "[]"}', '{"result": {}}', '{"result": [{"Lat": 5e1, "Lat": 50}]}']
+    good = [
+        json.dumps({"result": [item(row) for row in rng.sample(pings, 12)]}, ensure_ascii=flag)
+        for flag in [True, False] * 10
+    ]
+    payloads = (
+        good + good[:3] + [None, "", "null", "[]", "<html></html>", good[0][:-1], good[0] + " x", good[0] + good[1]]
+    )
+    payloads += [
+        f"{good[0]},{good[1]}", f"[{good[0]}]", f" {good[0]}\n", good[0].replace("result", "Result"), "{'result': []}"
+    ]
+    payloads += [
+        '{"result": []}',
+        '{"result": null}',
+        '{"result": "[]"}',
+        '{"result": {}}',
+        '{"result": [{"Lat": 5e1, "Lat": 50}]}',
+    ]
     start = datetime(2023, 1, 4, 18)
-    return [(number, start + timedelta(minutes=rng.randrange(3000)), payload) for number, payload in enumerate(payloads)]
+    return [
+        (number, start + timedelta(minutes=rng.randrange(3000)), payload) for number, payload in enumerate(payloads)
+    ]
 
 
 def _readings(rng: random.Random) -> dict:
@@ -121,13 +147,30 @@ def _hours(start: datetime, count: int) -> list[datetime]:
 
 
 def _weather_hours(rng: random.Random) -> list[dict]:
-    times = _hours(datetime(2022, 12, 30, 20), 80) + _hours(datetime(2022, 3, 26, 22), 6) + _hours(datetime(2022, 10, 29, 22), 6)
-    rows = [{"obs_date": time.date(), "obs_hour": time.hour, **_readings(rng)} for time in times for _ in range(rng.choice([0, 1, 1, 2]))]
-    return rows + rows[:9] + [{**rows[0], **flaw} for flaw in ({"obs_date": None}, {"obs_hour": None}, {"obs_hour": 24})] + [{}]
+    times = (
+        _hours(datetime(2022, 12, 30, 20), 80)
+        + _hours(datetime(2022, 3, 26, 22), 6)
+        + _hours(datetime(2022, 10, 29, 22), 6)
+    )
+    rows = [
+        {"obs_date": time.date(), "obs_hour": time.hour, **_readings(rng)}
+        for time in times
+        for _ in range(rng.choice([0, 1, 1, 2]))
+    ]
+    return (
+        rows
+        + rows[:9]
+        + [{**rows[0], **flaw} for flaw in ({"obs_date": None}, {"obs_hour": None}, {"obs_hour": 24})]
+        + [{}]
+    )
 
 
 def _observations(rng: random.Random) -> list[dict]:
-    series = {"12375": (datetime(2022, 12, 27, 20), 220), "12375 ": (datetime(2022, 11, 1), 2100), "": (datetime(2099, 1, 1), 2)}
+    series = {
+        "12375": (datetime(2022, 12, 27, 20), 220),
+        "12375 ": (datetime(2022, 11, 1), 2100),
+        "": (datetime(2099, 1, 1), 2),
+    }
     return [
         {"station": station, "observed_at": time, **_readings(rng)}
         for station, span in series.items()
@@ -153,7 +196,11 @@ def _vehicle_reports(rng: random.Random) -> list[tuple]:
 
 def _line_reports(rng: random.Random) -> list[tuple]:
     rows = [
-        (f"202212{rng.randrange(10, 28)}", _sometimes(rng, 0.3, ODD_LABELS, "18"), _sometimes(rng, 0.2, ODD_NUMBERS, rng.uniform(2, 6)))
+        (
+            f"202212{rng.randrange(10, 28)}",
+            _sometimes(rng, 0.3, ODD_LABELS, "18"),
+            _sometimes(rng, 0.2, ODD_NUMBERS, rng.uniform(2, 6)),
+        )
         for _ in range(150)
     ]
     return rows + [("20221130", "18", speed) for speed in (0.0, 0.0, 0.0, 100.0)]
@@ -173,8 +220,12 @@ def _stored_cells(rng: random.Random) -> list[tuple]:
             "Rain": rng.choice(["0", "1", "2"]),
         }
         table = _sometimes(rng, 0.04, ["old stats/2021"], layout.name)
-        row_key = _sometimes(rng, 0.08, ["", "x", "2022", f"20221231x{rng.random()}"], "_".join(ids[name] for name in layout.key))
-        extras = _sometimes(rng, 0.1, [["stats:Lines"], ["id:lines"], ["loose"], ["meta:row_key"], ["a:b:c"], ["id:Rain "]], [])
+        row_key = _sometimes(
+            rng, 0.08, ["", "x", "2022", f"20221231x{rng.random()}"], "_".join(ids[name] for name in layout.key)
+        )
+        extras = _sometimes(
+            rng, 0.1, [["stats:Lines"], ["id:lines"], ["loose"], ["meta:row_key"], ["a:b:c"], ["id:Rain "]], []
+        )
         for cell_name in [name for name in layout.cell_names() if rng.random() < 0.96] + extras:
             for _ in range(rng.choice([1, 1, 3])):
                 measure = _sometimes(rng, 0.3, ["None", "nan", "inf", "", "4e-05", "1e999", "5d", "two\nlines"], "12.5")

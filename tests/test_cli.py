@@ -21,8 +21,12 @@ def test_daily_commands_need_a_real_day(tmp_path, arguments):
 
 def test_from_feed_to_export(spark, tmp_path, capsys):
     payload = json.dumps({"result": [dict(zip(FEED_NAMES.values(), row[2:])) for row in NEW_YEARS_EVE_PINGS]})
-    pq.write_table(arrow_table([(1, datetime(2022, 12, 31, 14), payload)], schemas.FEED_RESPONSES), tmp_path / "feed.parquet")
-    readings = [{"station": "12375", "observed_at": datetime(2022, 12, 31, hour), "coco": 1, "wind": "low"} for hour in (10, 11)]
+    pq.write_table(
+        arrow_table([(1, datetime(2022, 12, 31, 14), payload)], schemas.FEED_RESPONSES), tmp_path / "feed.parquet"
+    )
+    readings = [
+        {"station": "12375", "observed_at": datetime(2022, 12, 31, hour), "coco": 1, "wind": "low"} for hour in (10, 11)
+    ]
     pq.write_table(arrow_table(readings, schemas.STATION_OBSERVATIONS), tmp_path / "stations.parquet")
     root = tmp_path / "warehouse"
 
@@ -42,13 +46,19 @@ def test_from_feed_to_export(spark, tmp_path, capsys):
     assert "|11 " in run("sql", "SELECT count(*) FROM bus_weather", NEW_YEARS_EVE)
     assert "report_line_speed_box" in run("report", NEW_YEARS_EVE)
     files = (tmp_path / "export/store_table=line_stats").glob("part-*")
-    speeds = {record["Lines"]: record["AvgSpeedLine_kmph"] for file in files for record in map(json.loads, file.read_text().splitlines())}
+    speeds = {
+        record["Lines"]: record["AvgSpeedLine_kmph"]
+        for file in files
+        for record in map(json.loads, file.read_text().splitlines())
+    }
     assert float(speeds["180"]) == pytest.approx(16.738987) and speeds["N01"] == "None"
 
 
 def test_a_named_query_is_written_whole(spark, odd_dir, tmp_path):
     main(["query", "enrich_custom_distance", odd_dir, "--out", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(f"{odd_dir}/pings.parquet").count()
+    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(
+        f"{odd_dir}/pings.parquet"
+    ).count()
 
 
 def test_a_live_job_works_through_its_inbox(spark, tmp_path):

@@ -13,7 +13,9 @@ MEASURES = {
 
 def test_analysis_overwrites_equal_keys_and_keeps_all_other_records(spark, sample_dir):
     with duckdb_over(sample_dir) as database:
-        stored = database.sql(expected_sql("migrate_store_to_tables")).select("store_table, row_key, dist_km, time_h, speed_kmph")
+        stored = database.sql(expected_sql("migrate_store_to_tables")).select(
+            "store_table, row_key, dist_km, time_h, speed_kmph"
+        )
         expected = {(table, key): (False, *measures) for table, key, *measures in stored.fetchall()}
         for table in LAYOUTS:
             columns = MEASURES.get(table, "total_dist_km, total_time_h, avg_speed_kmph")
@@ -21,7 +23,9 @@ def test_analysis_overwrites_equal_keys_and_keeps_all_other_records(spark, sampl
             expected |= {(table, key): (True, *measures) for key, *measures in computed.fetchall()}
 
     records = daily.analyse_days(spark, sample_dir)
-    assert_same_rows(records.drop("analysis_date", "bus_data_source"), [(*key, *rest) for key, rest in expected.items()])
+    assert_same_rows(
+        records.drop("analysis_date", "bus_data_source"), [(*key, *rest) for key, rest in expected.items()]
+    )
     assert rows_of(records.where("written").select("analysis_date").distinct()) == [("2023-01-04T00:11:00",)]
 
 
@@ -33,7 +37,9 @@ def test_each_rerun_holds_what_had_landed_by_then(spark, odd_dir):
                 rows = database.read_parquet(f"{odd_dir}/{table}.parquet")
                 rows.filter(f"landed_at < strptime(service_day, '%Y%m%d') + INTERVAL '{delay}'").create_view(table)
             segments = database.sql(expected_sql("enrich_days"))
-            for day, *totals in segments.aggregate("service_day, count(*), sum(delta_dist_m) / 1000, sum(delta_time_s) / 3600").fetchall():
+            for day, *totals in segments.aggregate(
+                "service_day, count(*), sum(delta_dist_m) / 1000, sum(delta_time_s) / 3600"
+            ).fetchall():
                 expected.append((day, run_no, "backup" if day in seen else "main", *totals))
                 seen.add(day)
 

@@ -1,28 +1,53 @@
 """Quantiles, box summaries and histograms."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from fleetpace.operators.distributions import box_outliers, box_summary, exact_quantiles, histogram
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 
 def grouped(spark, groups):
-    return frame(spark, [(key, float(value)) for key, values in groups.items() for value in values], "key string, value double")
+    return frame(
+        spark, [(key, float(value)) for key, values in groups.items() for value in values], "key string, value double"
+    )
+
+
+def numpy_quantiles(groups, shares):
+    return [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()]
 
 
 @pytest.fixture(scope="module")
 def samples():
     rng = np.random.default_rng(3)
-    return {None: rng.normal(20, 6, 301), "ties": rng.integers(0, 4, 80), "edges": range(11), "constant": [5] * 20, "one": [-2]}
+    return {
+        None: rng.normal(20, 6, 301),
+        "ties": rng.integers(0, 4, 80),
+        "edges": range(11),
+        "constant": [5] * 20,
+        "one": [-2],
+    }
 
 
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_quantiles_equal_numpy(request, session, samples):
     shares = {"least": 0.0, "median": 0.5, "p85": 0.85, "greatest": 1.0}
-    expected = [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in samples.items()]
-    assert_same_rows(exact_quantiles(grouped(request.getfixturevalue(session), samples), ["key"], "value", shares), expected)
+    rows = grouped(request.getfixturevalue(session), samples)
+    assert_same_rows(exact_quantiles(rows, ["key"], "value", shares), numpy_quantiles(samples, shares))
+
+
+def test_quantiles_of_oversized_groups_are_exact(spark):
+    rows = spark.range(0, 400_003, numPartitions=7).selectExpr(
+        "nullif(id % 3, 0) AS key", "IF(id % 3 = 1, floor(sqrt(id) / 100), exp(pmod(hash(id), 1000003) / 1e5)) AS value"
+    )
+    shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "p9999": 0.9999}
+    groups = defaultdict(list)
+    for key, value in rows_of(rows):
+        groups[key].append(value)
+    assert_same_rows(exact_quantiles(rows, ["key"], "value", shares), numpy_quantiles(groups, shares))
 
 
 def test_histograms_equal_numpy(spark, samples):
@@ -43,4 +68,6 @@ def test_whiskers_end_at_values_but_never_inside_the_box(spark):
             ("on the fence", 5, 1.0, 2.0, 3.0, -2.0, 6.0, 0),
         ],
     )
-    assert_same_rows(box_outliers(rows, ["key"], "value"), [("spread", 100.0, "high", 14.5), ("clamped", 100.0, "high", 62.5)])
+    assert_same_rows(
+        box_outliers(rows, ["key"], "value"), [("spread", 100.0, "high", 14.5), ("clamped", 100.0, "high", 62.5)]
+    )

@@ -16,18 +16,33 @@ from tests.comparison import rows_of
 
 
 def evaluate(spark, data_type, inputs, expression):
-    return [value for (value,) in rows_of(frame(spark, [(value,) for value in inputs], f"x {data_type}").select(expression))]
+    return [
+        value for (value,) in rows_of(frame(spark, [(value,) for value in inputs], f"x {data_type}").select(expression))
+    ]
 
 
 def test_only_exact_and_valid_clocks_are_parsed(spark):
     # Made-up garbled clocks.
-    garbled = ["2022-12-31T10:00:00", "2022-12-31 10:00", "2022-02-30 10:00:00", "2022-12-31 10:00:00 ", "2022-1-5 10:00:00", "", None]
+    garbled = [
+        "2022-12-31T10:00:00",
+        "2022-12-31 10:00",
+        "2022-02-30 10:00:00",
+        "2022-12-31 10:00:00 ",
+        "2022-1-5 10:00:00",
+        "",
+        None,
+    ]
     parsed = evaluate(spark, "string", ["2022-12-31 10:00:00", *garbled], parse_clock("x"))
     assert parsed == [datetime(2022, 12, 31, 10)] + [None] * len(garbled)
 
 
 def test_clock_arithmetic_ignores_the_session_zone(splitting_spark):
-    times = [datetime(2023, 3, 26, 1, 59, 50), datetime(2023, 3, 26, 2, 30), datetime(2023, 3, 26, 3, 0, 10), datetime(1, 1, 1)]
+    times = [
+        datetime(2023, 3, 26, 1, 59, 50),
+        datetime(2023, 3, 26, 2, 30),
+        datetime(2023, 3, 26, 3, 0, 10),
+        datetime(1, 1, 1),
+    ]
     seconds = evaluate(splitting_spark, "timestamp_ntz", times, clock_seconds("x"))
     assert seconds[2] - seconds[0] == 3620
     assert evaluate(splitting_spark, "bigint", seconds, clock_time("x")) == times
@@ -35,13 +50,19 @@ def test_clock_arithmetic_ignores_the_session_zone(splitting_spark):
 
 @pytest.mark.parametrize("distance", [equirectangular_m, haversine_m])
 def test_distances(spark, distance):
-    pairs = [(52.205, 52.2, 21.0, 21.0), (52.205, 52.205, 21.01, 21.0), (91.0, 91.0, 181.0, 181.0), (52.2, None, 21.0, 21.0)]
+    pairs = [
+        (52.205, 52.2, 21.0, 21.0), (52.205, 52.205, 21.01, 21.0), (91.0, 91.0, 181.0, 181.0), (52.2, None, 21.0, 21.0)
+    ]
     measured = frame(spark, pairs, "a double, b double, c double, d double").select(distance("a", "b", "c", "d"))
-    assert rows_of(measured) == [(pytest.approx(555.975, abs=1e-3),), (pytest.approx(681.445, abs=1e-3),), (0.0,), (None,)]
+    assert rows_of(measured) == [
+        (pytest.approx(555.975, abs=1e-3),), (pytest.approx(681.445, abs=1e-3),), (0.0,), (None,)
+    ]
 
 
 def test_haversine_is_defined_for_antipodes_and_beyond_the_pole(spark):
-    pairs = frame(spark, [(52.2, -52.2, 21.0, -159.0), (91.0, 89.0, 181.0, 1.0)], "a double, b double, c double, d double")
+    pairs = frame(
+        spark, [(52.2, -52.2, 21.0, -159.0), (91.0, 89.0, 181.0, 1.0)], "a double, b double, c double, d double"
+    )
     measured = [value for (value,) in rows_of(pairs.select(haversine_m("a", "b", "c", "d")))]
     assert measured == pytest.approx([math.pi * EARTH_RADIUS_M, 0], abs=1)
 
@@ -57,7 +78,23 @@ def test_only_ordinary_numbers_are_finite(spark):
 
 
 def test_cell_text_is_how_python_prints_a_value(spark):
-    values = [7.0, 0.0, -2.5, 4e-05, -1.25e-9, 0.0001, 0.00025, 1e7, 123456789.125, 1e16, 1.5e300, math.nan, math.inf, -math.inf, None]
+    values = [
+        7.0,
+        0.0,
+        -2.5,
+        4e-05,
+        -1.25e-9,
+        0.0001,
+        0.00025,
+        1e7,
+        123456789.125,
+        1e16,
+        1.5e300,
+        math.nan,
+        math.inf,
+        -math.inf,
+        None,
+    ]
     assert evaluate(spark, "double", values, cell_text("x", "double")) == list(map(str, values))
 
 

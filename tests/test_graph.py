@@ -36,20 +36,26 @@ def test_components_of_a_long_chain_a_star_and_a_pair(request, session):
     chain, star, pair = names[:50], names[50:88], names[88:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], ("alone", "alone")]
     expected = [(node, min(group)) for group in (chain, star, pair) for node in group if node != min(group)]
-    assert_same_rows(connected_components(frame(request.getfixturevalue(session), edges, "a string, b string"), "a", "b"), expected)
+    assert_same_rows(
+        connected_components(frame(request.getfixturevalue(session), edges, "a string, b string"), "a", "b"), expected
+    )
 
 
 def test_shortest_paths_may_leave_and_reenter_a_region(spark):
     rng = random.Random(2)
     edges = [(rng.randrange(60), rng.randrange(70), rng.choice([0.0, rng.random(), 5.0])) for _ in range(220)]
-    found = shortest_paths(frame(spark, edges, "source bigint, target bigint, cost double"), 3, lambda node: F.floor(node / 20))
+    found = shortest_paths(
+        frame(spark, edges, "source bigint, target bigint, cost double"), 3, lambda node: F.floor(node / 20)
+    )
     assert_same_rows(found, dijkstra(edges, 3).items())
 
 
 def test_travel_times_equal_dijkstra_over_the_observed_moves(spark, sample_dir):
     legs = track_legs(load_table(spark, sample_dir, "pings"))
     moves, arrivals = defaultdict(list), Counter()
-    for *ends, length, duration in rows_of(legs.select("prev_lat", "prev_lon", "lat", "lon", "delta_dist_m", "delta_time_s")):
+    for *ends, length, duration in rows_of(
+        legs.select("prev_lat", "prev_lon", "lat", "lon", "delta_dist_m", "delta_time_s")
+    ):
         indexes = tuple(math.floor(degrees * 200) for degrees in ends)
         moves[indexes[:2], indexes[2:]].append((length, duration))
         arrivals[indexes[2:]] += 1

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from fleetpace import layouts, schemas
+from fleetpace.functions.clock import clock_literal
 from fleetpace.plans.analysis import analyse
 from fleetpace.plans.enrichment import enrich
 from fleetpace.plans.landing import clean_archive, land_responses
@@ -17,7 +18,9 @@ from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, NEW_YEARS_EVE_WEA
 from tests.comparison import assert_same_rows, rows_of
 
 RUN_AT = datetime(2023, 1, 1, 0, 11)
-TABLE_SIZES = {"veh_stats": 6, "line_stats": 3, "bus_weather_stats": 7, "bus_weather_wind_stats": 7, "bus_weather_line_stats": 4}
+TABLE_SIZES = {
+    "veh_stats": 6, "line_stats": 3, "bus_weather_stats": 7, "bus_weather_wind_stats": 7, "bus_weather_line_stats": 4
+}
 
 
 @pytest.fixture
@@ -49,14 +52,17 @@ def test_reruns_leave_the_main_dataset_alone_and_get_a_backup_each(stocked, capl
 
     reruns = [enrich(stocked, [NEW_YEARS_EVE], RUN_AT) for _ in range(2)]
     assert files_of(stocked.segments.path, NEW_YEARS_EVE) == main_files
-    assert_same_rows(stocked.segment_backups.read().groupBy("run_stamp").count(), [(run.run_stamp, 14) for run in reruns])
+    assert_same_rows(
+        stocked.segment_backups.read().groupBy("run_stamp").count(), [(run.run_stamp, 14) for run in reruns]
+    )
     assert all(run.run_stamp in caplog.text for run in reruns)
 
 
 def test_a_day_without_pings_writes_nothing(stocked):
     Path(stocked.pings.path, "service_day=20230101").mkdir()
     run = enrich(stocked, ["20230101", "20230102"])
-    assert (run.rows, run.main_days, stocked.segments.partitions()) == (0, [], [])
+    too_early = enrich(stocked, [NEW_YEARS_EVE], landed_before=clock_literal(datetime(2022, 12, 31)))
+    assert (run.rows, too_early.rows, stocked.segments.partitions()) == (0, 0, [])
 
 
 def test_an_analysis_that_stopped_between_tables_can_be_run_again(stocked, monkeypatch):
@@ -85,7 +91,9 @@ def test_weather_without_a_wind_column_skips_only_the_wind_table(spark, warehous
     warehouse.pings.append(frame(spark, NEW_YEARS_EVE_PINGS, schemas.PINGS))
     year = Path(warehouse.weather.partition_path("2022"))
     year.mkdir(parents=True)
-    (year / "2022.csv").write_text("date,hour,prcp,coco\n2022-12-31,10,0.0,2.0\n2022-12-31,11,0.4,7.0\n2022-12-31,13,,\n")
+    (year / "2022.csv").write_text(
+        "date,hour,prcp,coco\n2022-12-31,10,0.0,2.0\n2022-12-31,11,0.4,7.0\n2022-12-31,13,,\n"
+    )
     refresh(warehouse)
     assert table_sizes(warehouse) == {name: size for name, size in TABLE_SIZES.items() if "wind" not in name}
     assert "no wind column" in caplog.text
@@ -130,7 +138,9 @@ def test_landing_answers_again_adds_nothing(spark, warehouse):
     # Made-up answers, two of them deliberately corrupted.
     good = json.dumps({"result": [None, {"Lines": "18", "Lon": 21, "Lat": "52.2", "Brigade": 1, "time": "x"}]})
     payloads = [good, good, good[:-1], f"{good} trailing", '{"result": "refused"}', '{"result": []}']
-    responses = frame(spark, [(n, datetime(2023, 1, 4, 6), text) for n, text in enumerate(payloads)], schemas.FEED_RESPONSES)
+    responses = frame(
+        spark, [(n, datetime(2023, 1, 4, 6), text) for n, text in enumerate(payloads)], schemas.FEED_RESPONSES
+    )
     land_responses(warehouse, responses.where("response_id % 2 = 0"))
     land_responses(warehouse, responses)
 
@@ -138,7 +148,13 @@ def test_landing_answers_again_adds_nothing(spark, warehouse):
     assert_same_rows(landed, [(number, 1, "18", None, None, None, None, 21.0) for number in (0, 1)])
     assert_same_rows(
         warehouse.feed_quarantine.read().select("response_id", "item_no", "reason"),
-        [(0, 0, "not_an_object"), (1, 0, "not_an_object"), (2, None, "broken"), (3, None, "broken"), (4, None, "refused")],
+        [
+            (0, 0, "not_an_object"),
+            (1, 0, "not_an_object"),
+            (2, None, "broken"),
+            (3, None, "broken"),
+            (4, None, "refused"),
+        ],
     )
 
 
@@ -150,7 +166,11 @@ def test_cleaning_the_clean_rows_rejects_nothing(spark, odd_dir, tmp_path):
 
 
 def test_a_new_extract_replaces_the_previous_one(spark, warehouse):
-    hours = [{"station": station, "observed_at": datetime(2023, 1, day, 5)} for station in ("12375", "1") for day in (2, 9, 11)]
+    hours = [
+        {"station": station, "observed_at": datetime(2023, 1, day, 5)}
+        for station in ("12375", "1")
+        for day in (2, 9, 11)
+    ]
     observations = frame(spark, hours, schemas.STATION_OBSERVATIONS)
     extract_weather(warehouse, observations, "12375", datetime(2023, 1, 3))
     extract = extract_weather(warehouse, observations, "12375", datetime(2023, 1, 10))
@@ -162,7 +182,10 @@ def test_a_new_extract_replaces_the_previous_one(spark, warehouse):
 
 def test_downloads_can_be_merged_in_any_order_and_twice(spark, stocked):
     def download(day, coco):
-        hours = [{"extracted_at": datetime(2023, 1, day), "obs_date": date(2022, 12, 31), "obs_hour": h, "coco": coco} for h in (11, 24)]
+        hours = [
+            {"extracted_at": datetime(2023, 1, day), "obs_date": date(2022, 12, 31), "obs_hour": h, "coco": coco}
+            for h in (11, 24)
+        ]
         return frame(spark, hours, schemas.WEATHER_EXTRACTS)
 
     for day, coco in [(2, None), (1, 9.0), (2, None)]:

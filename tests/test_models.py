@@ -24,23 +24,34 @@ def drive(vehicle, start, minutes, step=0.002, lon=21.0, **changes):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_regression_equals_least_squares_over_all_legs(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    usable = "SELECT 3.6 * mps, 1, prcp, wspd, temp_c, hour(t) IN (7, 8, 15, 16, 17) FROM legs_in_weather WHERE prcp + wspd + temp_c IS NOT NULL"
+    usable = """
+        SELECT 3.6 * mps, 1, prcp, wspd, temp_c, hour(t) IN (7, 8, 15, 16, 17)
+        FROM legs_in_weather WHERE prcp + wspd + temp_c IS NOT NULL
+    """
     legs = np.array(shared_sql_rows(usable, data_dir), dtype=float)
     coefficients = np.linalg.lstsq(legs[:, 1:], legs[:, 0])[0].tolist()
     expected = [(term, value, len(legs)) for term, value in zip(regression.TERMS, coefficients)]
     assert_same_rows(predictions.speed_weather_regression(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("wspd", [lambda hour: 0.1, lambda hour: 0.3 * hour + 1, lambda hour: None], ids=["constant", "collinear", "absent"])
+@pytest.mark.parametrize(
+    "wspd", [lambda hour: 0.1, lambda hour: 0.3 * hour + 1, lambda hour: None], ids=["constant", "collinear", "absent"]
+)
 def test_a_fit_that_is_not_unique_has_no_coefficients(spark, wspd):
-    hours = [{"obs_date": date(2023, 1, 1), "obs_hour": h, "temp_c": h, "prcp": h * h % 7, "wspd": wspd(h)} for h in range(24)]
+    hours = [
+        {"obs_date": date(2023, 1, 1), "obs_hour": h, "temp_c": h, "prcp": h * h % 7, "wspd": wspd(h)}
+        for h in range(24)
+    ]
     legs = track_legs(frame(spark, drive("1", datetime(2023, 1, 1, 3), 600), schemas.PINGS))
     fit = regression.speed_regression(legs, frame(spark, hours, schemas.WEATHER_HOURS))
     assert rows_of(fit) == [(term, None, 599 if wspd(0) else 0) for term in regression.TERMS]
 
 
 def test_the_forecast_beats_the_training_mean_on_later_days(spark, sample_dir):
-    hourly = "SELECT line, date_trunc('hour', t), 3.6 * sum(metres) / sum(secs) FROM legs WHERE line IS NOT NULL GROUP BY ALL HAVING count(*) >= 10"
+    hourly = """
+        SELECT line, date_trunc('hour', t), 3.6 * sum(metres) / sum(secs)
+        FROM legs WHERE line IS NOT NULL GROUP BY ALL HAVING count(*) >= 10
+    """
     examples = shared_sql_rows(hourly, sample_dir)
     forecast = rows_of(predictions.forecast_line_speed(spark, sample_dir))
     assert_same_rows([row[:3] for row in forecast], [row for row in examples if row[1] >= TRAIN_BEFORE])
@@ -53,7 +64,12 @@ def test_the_forecast_beats_the_training_mean_on_later_days(spark, sample_dir):
 def test_the_forecast_does_not_depend_on_later_speeds(spark, odd_dir):
     legs, weather = track_legs(load_table(spark, odd_dir, "pings")), load_table(spark, odd_dir, "weather_hours")
     faster = legs.withColumn("delta_dist_m", F.expr("delta_dist_m + IF(track_date >= DATE '2023-01-02', 500, 0)"))
-    assert_same_rows(*(speed_forecast.forecast_line_speed(rows, weather, TRAIN_BEFORE).drop("actual_kmph") for rows in (legs, faster)))
+    assert_same_rows(
+        *(
+            speed_forecast.forecast_line_speed(rows, weather, TRAIN_BEFORE).drop("actual_kmph")
+            for rows in (legs, faster)
+        )
+    )
 
 
 def test_slow_leg_probabilities_beat_the_training_share(spark, sample_dir):
@@ -78,17 +94,24 @@ def test_a_slow_leg_probability_does_not_depend_on_the_legs_end(spark, odd_dir):
     assert stands.probability == speeds.probability
 
 
-@pytest.mark.parametrize("history", [[], drive("1", datetime(2023, 1, 1, 8), 15, step=0)], ids=["no history", "one outcome"])
+@pytest.mark.parametrize(
+    "history", [[], drive("1", datetime(2023, 1, 1, 8), 15, step=0)], ids=["no history", "one outcome"]
+)
 def test_predictions_exist_with_next_to_nothing_to_learn_from(spark, history):
     pings = frame(spark, history + drive("1", datetime(2023, 1, 3, 8), 30, line="new"), schemas.PINGS)
     weather = frame(spark, [], schemas.WEATHER_HOURS)
-    assert speed_forecast.forecast_line_speed(track_legs(pings), weather, TRAIN_BEFORE).where("predicted_kmph < 99").count() == 1
+    assert speed_forecast.forecast_line_speed(
+        track_legs(pings), weather, TRAIN_BEFORE
+    ).where("predicted_kmph < 99").count() == 1
     assert slow_legs.predict_slow_legs(pings, weather, TRAIN_BEFORE).where("probability BETWEEN 0 AND 1").count() == 29
-    assert rows_of(line_recognition.recognise_lines(track_fixes(pings), TRAIN_BEFORE.date())) == [("1", date(2023, 1, 3), "new", None)]
+    assert rows_of(
+        line_recognition.recognise_lines(track_fixes(pings), TRAIN_BEFORE.date())
+    ) == [("1", date(2023, 1, 3), "new", None)]
 
 
 def test_every_line_is_nearest_to_the_mean_of_its_own_cluster(spark, sample_dir):
-    ratio = "coalesce(sum(metres) FILTER (hour(t) BETWEEN {0}) / sum(secs) FILTER (hour(t) BETWEEN {0}) / (sum(metres) / sum(secs)), 1)"
+    speed = "sum(metres) FILTER (hour(t) BETWEEN {0}) / sum(secs) FILTER (hour(t) BETWEEN {0})"
+    ratio = f"coalesce({speed} / (sum(metres) / sum(secs)), 1)"
     profiles = f"""
         SELECT line, {ratio.format("6 AND 9")}, {ratio.format("14 AND 17")}
         FROM legs WHERE line IS NOT NULL GROUP BY line HAVING count(*) >= 100 AND sum(metres) > 0
@@ -104,13 +127,19 @@ def test_every_line_is_nearest_to_the_mean_of_its_own_cluster(spark, sample_dir)
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_a_few_rare_profiles_each_get_a_cluster(spark, distinct):
-    rows = [(f"copy {n}", 1.0, 1.0) for n in range(200)] + [(f"rare {n}", 1.0 + n / 1000, 1.0) for n in range(1, distinct)]
-    clustered = line_profiles.cluster_profiles(frame(spark, rows, "line string, morning_ratio double, afternoon_ratio double"))
+    rows = [(f"copy {n}", 1.0, 1.0) for n in range(200)] + [
+        (f"rare {n}", 1.0 + n / 1000, 1.0) for n in range(1, distinct)
+    ]
+    clustered = line_profiles.cluster_profiles(
+        frame(spark, rows, "line string, morning_ratio double, afternoon_ratio double")
+    )
     assert_same_rows(clustered.groupBy("cluster_no").count(), [(0, 200)] + [(n, 1) for n in range(1, distinct)])
 
 
 def test_lines_are_recognised_on_later_days(spark, sample_dir):
-    tracks = shared_sql_rows("SELECT vehicle_number, t::DATE, line FROM fixes GROUP BY ALL HAVING count(*) >= 20", sample_dir)
+    tracks = shared_sql_rows(
+        "SELECT vehicle_number, t::DATE, line FROM fixes GROUP BY ALL HAVING count(*) >= 20", sample_dir
+    )
     recognised = rows_of(predictions.infer_line_from_track(spark, sample_dir))
     assert_same_rows([row[:3] for row in recognised], [track for track in tracks if track[1] >= TRAIN_BEFORE.date()])
 
@@ -121,8 +150,14 @@ def test_lines_are_recognised_on_later_days(spark, sample_dir):
 
 def test_recognition_ignores_the_tracks_own_label(spark):
     before, after = datetime(2023, 1, 1, 8), datetime(2023, 1, 2, 8)
-    pings = drive("1", before, 20, line="west") + drive("2", before, 20, line="west") + drive("3", before, 20, lon=21.1, line="east")
+    pings = (
+        drive("1", before, 20, line="west")
+        + drive("2", before, 20, line="west")
+        + drive("3", before, 20, lon=21.1, line="east")
+    )
     pings += drive("1", after, 20, lon=21.1, line="west") + drive("2", after, 20, lon=21.1, line=None)
     pings += drive("3", after, 20, lon=22.0, line="east") + drive("4", after, 19, line="west")
     recognised = line_recognition.recognise_lines(track_fixes(frame(spark, pings, schemas.PINGS)), TRAIN_BEFORE.date())
-    assert_same_rows(recognised.select("vehicle_number", "predicted_line"), [("1", "east"), ("2", "east"), ("3", "west")])
+    assert_same_rows(
+        recognised.select("vehicle_number", "predicted_line"), [("1", "east"), ("2", "east"), ("3", "west")]
+    )

@@ -32,7 +32,9 @@ def test_weather_statistics_reuse_the_shuffle_of_the_segments(spark, sample_dir)
 
 
 def test_weather_beyond_the_size_limit_is_not_broadcast(spark, sample_dir):
-    session = session_with(spark, {"spark.fleetpace.maxBroadcastBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session = session_with(
+        spark, {"spark.fleetpace.maxBroadcastBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
     assert "Broadcast" not in plan_of(statistics.segment_weather_join(session, sample_dir))
 
 

@@ -17,7 +17,9 @@ from tests.comparison import assert_same_rows
 
 def cells_of(spark, *cells):
     """Cells in the order in which they were written."""
-    return frame(spark, [(*cell, datetime(2023, 1, 1, 0, minute)) for minute, cell in enumerate(cells)], schemas.STORED_CELLS)
+    return frame(
+        spark, [(*cell, datetime(2023, 1, 1, 0, minute)) for minute, cell in enumerate(cells)], schemas.STORED_CELLS
+    )
 
 
 def test_a_layout_decides_the_key_and_the_families(spark):
@@ -33,7 +35,9 @@ def test_a_column_without_a_family_is_refused(spark):
 
 
 def test_fetch_gives_the_newest_version_and_nothing_for_an_unknown_prefix(spark):
-    cells = cells_of(spark, ("line_stats", "20221231_18", "id:Lines", "old"), ("line_stats", "20221231_18", "id:Lines", "None"))
+    cells = cells_of(
+        spark, ("line_stats", "20221231_18", "id:Lines", "old"), ("line_stats", "20221231_18", "id:Lines", "None")
+    )
     assert_same_rows(records.fetch_records(cells, LINE_STATS, "202212").select("line", "service_day"), [("None", None)])
     assert records.fetch_records(cells, LINE_STATS, "2022123__").isEmpty()
 
@@ -63,7 +67,9 @@ def test_a_copy_reports_what_it_leaves_out(spark, tmp_path, caplog):
     )
     copy, left_out = copy_with_layout(cells, LINE_STATS, Layout("by_line", ("Lines",), {"lines": "k"}), str(tmp_path))
     assert_same_rows(copy, [("18", "id:Lines", "a", "k:Lines", "18")])
-    assert_same_rows(left_out.select("old_key", "left_out"), [("a", "unmapped_cell"), ("b", "key_taken"), ("c", "incomplete_key")])
+    assert_same_rows(
+        left_out.select("old_key", "left_out"), [("a", "unmapped_cell"), ("b", "key_taken"), ("c", "incomplete_key")]
+    )
     assert "1 cell(s) of 1 record(s): key_taken" in caplog.text
 
 

@@ -39,7 +39,9 @@ def test_line_speed_quantiles(request, spark, tables):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_whiskers_follow_exactly_from_approximate_quartiles(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    speeds = sorted_by_key(charts.banded_speeds(load_table(spark, data_dir, "vehicle_reports")).select("band", "avg_speed_kmph"))
+    speeds = sorted_by_key(
+        charts.banded_speeds(load_table(spark, data_dir, "vehicle_reports")).select("band", "avg_speed_kmph")
+    )
     boxes = reports.approx_speed_box_by_band(spark, data_dir).collect()
     assert {box.band: box.n for box in boxes} == {band: len(values) for band, values in speeds.items()}
     for box in boxes:
@@ -61,9 +63,14 @@ def test_small_fleets_are_counted_exactly_at_every_grain(spark, odd_dir):
 
 
 def test_a_large_fleet_is_estimated_from_bounded_summaries_whatever_the_repeats(spark):
-    pings = spark.range(300_000).selectExpr("'2023010' || (id % 2 + 1) AS service_day", "'180' AS line", "string(id) AS vehicle_number")
+    pings = spark.range(300_000).selectExpr(
+        "'2023010' || (id % 2 + 1) AS service_day", "'180' AS line", "string(id) AS vehicle_number"
+    )
     summaries = sketches.vehicle_summaries(pings)
     assert summaries.agg(F.max(F.length("vehicles"))).first()[0] < 140_000
     estimates = sketches.active_vehicles(summaries).collect()
     assert [row.vehicles for row in estimates] == pytest.approx([row.pings for row in estimates], rel=0.03)
-    assert_same_rows(sketches.active_vehicles(sketches.vehicle_summaries(pings.unionAll(pings).repartition(3))).drop("pings"), [row[:3] + row[4:] for row in estimates])
+    assert_same_rows(
+        sketches.active_vehicles(sketches.vehicle_summaries(pings.unionAll(pings).repartition(3))).drop("pings"),
+        [row[:3] + row[4:] for row in estimates],
+    )

@@ -11,7 +11,9 @@ from tests.builders import SPLIT_EVERYTHING, frame, session_with
 from tests.comparison import assert_same_rows, rows_of
 
 KEYED_VALUES = st.lists(
-    st.tuples(st.sampled_from([None, None, None, "hot", "hot", ""]), st.none() | st.integers(0, 6)), min_size=25, max_size=60
+    st.tuples(st.sampled_from([None, None, None, "hot", "hot", ""]), st.none() | st.integers(0, 6)),
+    min_size=25,
+    max_size=60,
 )
 
 
@@ -23,11 +25,14 @@ def test_lookbacks_equal_plain_windows(splitting_spark, pairs):
     assert_same_rows(
         skew.with_previous(rows, ["key"], ["value"], {"before": "value"}), rows.select("*", F.lag("value").over(window))
     )
-    assert_same_rows(skew.with_rows_before(rows, ["key"], ["value"], "n"), rows.select("*", F.row_number().over(window) - 1))
+    assert_same_rows(
+        skew.with_rows_before(rows, ["key"], ["value"], "n"), rows.select("*", F.row_number().over(window) - 1)
+    )
     mixed = rows.withColumn("other", F.col("value") * 5 % 7)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     assert_same_rows(
-        skew.with_max_before(mixed, ["key"], ["value"], "top", F.col("other")), mixed.select("*", F.max("other").over(earlier))
+        skew.with_max_before(mixed, ["key"], ["value"], "top", F.col("other")),
+        mixed.select("*", F.max("other").over(earlier)),
     )
 
 
@@ -50,6 +55,12 @@ def test_all_groups_are_split_when_too_many_are_oversized_to_list(splitting_spar
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(splitting_spark, how):
-    rows = splitting_spark.range(0, 300, numPartitions=6).selectExpr("id", "CAST(IF(id < 200, nullif(id % 3, 0), id) AS INT) AS key")
-    lookup = frame(splitting_spark, [(None, "null"), (1, "one"), (1, "again"), (250, "rare"), (999, "unused")], "key bigint, name string")
+    rows = splitting_spark.range(0, 300, numPartitions=6).selectExpr(
+        "id", "CAST(IF(id < 200, nullif(id % 3, 0), id) AS INT) AS key"
+    )
+    lookup = frame(
+        splitting_spark,
+        [(None, "null"), (1, "one"), (1, "again"), (250, "rare"), (999, "unused")],
+        "key bigint, name string",
+    )
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), skew.join_on_labels(rows, lookup, ["key"], how))

@@ -51,6 +51,21 @@ def test_an_upsert_that_stops_while_swapping_loses_no_row(spark, table, monkeypa
     assert_same_rows(table.read(), [("a", 4, "01"), ("b", 2, "02"), ("c", 3, "02"), (None, 1, "02")])
 
 
+def test_an_append_does_not_pick_up_the_files_of_a_killed_run(spark, table):
+    leftover = frame(spark, [("z", 9)], "key string, value int")
+    leftover.write.parquet(f"{table.path}/_temporary/0/task_202301010000_0001_m_000000/day=03")
+    table.append(frame(spark, [("z", 9, "03")], KEYED))
+    assert_same_rows(table.read(["03"]), [("z", 9, "03")])
+
+
+def test_any_text_can_name_a_partition(spark, table):
+    name = "../50% a:b*"
+    for value in (1, 2):
+        table.upsert(frame(spark, [("z", value, name)], KEYED), ["key"])
+    assert table.partitions() == [name, "01", "02"]
+    assert_same_rows(table.read([name]), [("z", 2, name)])
+
+
 def test_replace_empties_a_partition_that_gets_no_rows(spark, table):
     table.replace(frame(spark, [("z", 9, "01")], KEYED), ["01", "02"])
     assert_same_rows(table.read(), [("z", 9, "01")])
@@ -59,7 +74,9 @@ def test_replace_empties_a_partition_that_gets_no_rows(spark, table):
 def test_one_scan_reads_files_with_any_longitude_type_and_field_order(spark, warehouse):
     time = datetime(2022, 12, 31, 8)
     warehouse.pings.append(frame(spark, [ping("plain", time, lon=21.01)], schemas.PINGS))
-    unions = [ping("float", time, lon={"member0": 21.01}), ping("int", time, lon={"member1": 21}), ping("none", time, lon={})]
+    unions = [
+        ping("float", time, lon={"member0": 21.01}), ping("int", time, lon={"member1": 21}), ping("none", time, lon={})
+    ]
     warehouse.pings.append(frame(spark, unions, schemas.DRIFTED_PINGS))
     as_the_feed_names_them = frame(spark, [(22, "extra", "feed")], "Lon int, Note string, VehicleNumber string")
     as_the_feed_names_them.write.format(AVRO.source).save(f"{warehouse.pings.path}/20230101")
@@ -84,15 +101,22 @@ def test_every_label_and_number_survives_a_csv_report(spark, warehouse):
 def test_weather_columns_are_found_by_their_header(spark, tmp_path):
     (tmp_path / "download.csv").write_text("Wind,date,hour,note,temp,coco\nlow,2022-12-31,7,x,-1.5,\n")
     weather = read_weather_csv(spark, str(tmp_path / "download.csv"))
-    assert weather.first().asDict() == {"obs_date": date(2022, 12, 31), "obs_hour": 7, "temp_c": -1.5, "coco": None, "wind": "low"}
+    assert weather.first().asDict() == {
+        "obs_date": date(2022, 12, 31), "obs_hour": 7, "temp_c": -1.5, "coco": None, "wind": "low"
+    }
 
 
 def test_prefix_scans_are_literal(spark, warehouse):
     keys = ["20221231_18", "20221231_18_x", "20221231_180", "20221230_18", "2022", "other"]
-    records = warehouse.store.read(LINE_STATS).unionByName(frame(spark, zip(keys), "row_key string"), allowMissingColumns=True)
+    records = warehouse.store.read(LINE_STATS).unionByName(
+        frame(spark, zip(keys), "row_key string"), allowMissingColumns=True
+    )
     warehouse.store.upsert(LINE_STATS, records)
     for prefix in ["20221231_18", "20221231_18_", "2022", "o", "", "2021"]:
-        assert_same_rows(warehouse.store.scan(LINE_STATS, prefix).select("row_key"), [(key,) for key in keys if key.startswith(prefix)])
+        assert_same_rows(
+            warehouse.store.scan(LINE_STATS, prefix).select("row_key"),
+            [(key,) for key in keys if key.startswith(prefix)],
+        )
     assert all("key_day=20221230" in path for path in warehouse.store.scan(LINE_STATS, "20221230").inputFiles())
 
 

@@ -26,7 +26,9 @@ def weather(spark):
 
 
 def test_repeats_and_unreadable_clocks_stay_in_the_segments(segments):
-    movement = segments.where("vehicle_number IN ('1000', '1004')").select("delta_time_s", F.round("delta_dist_m", 3), "speed_instant_mps")
+    movement = segments.where("vehicle_number IN ('1000', '1004')").select(
+        "delta_time_s", F.round("delta_dist_m", 3), "speed_instant_mps"
+    )
     assert_same_rows(
         movement,
         [
@@ -48,7 +50,9 @@ def test_each_service_day_starts_without_a_predecessor(spark):
 
 
 def test_a_distance_formula_gets_both_latitudes_first(spark):
-    pings = frame(spark, [ping("1", datetime(2023, 1, 1, 8), 2, 4), ping("1", datetime(2023, 1, 1, 9), 1, 3)], schemas.PINGS)
+    pings = frame(
+        spark, [ping("1", datetime(2023, 1, 1, 8), 2, 4), ping("1", datetime(2023, 1, 1, 9), 1, 3)], schemas.PINGS
+    )
     digits = to_segments(pings, lambda lat, prev_lat, lon, prev_lon: lat * 1000 + prev_lat * 100 + lon * 10 + prev_lon)
     assert_same_rows(digits.select("delta_dist_m"), [(None,), (1234.0,)])
 
@@ -57,7 +61,9 @@ def test_union_widens_each_member_exactly_and_matches_columns_by_name(spark):
     unions = [{"member0": 21.01}, {"member1": 16777217}, {}, None]
     drifted = frame(spark, [(52.0, lon) for lon in unions], "lat double, lon struct<member0: float, member1: int>")
     combined = union_pings(drifted, frame(spark, [(21, 53.0)], "lon int, lat double"))
-    assert_same_rows(combined, [(52.0, 21.010000228881836), (52.0, 16777217.0), (52.0, None), (52.0, None), (53.0, 21.0)])
+    assert_same_rows(
+        combined, [(52.0, 21.010000228881836), (52.0, 16777217.0), (52.0, None), (52.0, None), (53.0, 21.0)]
+    )
 
 
 def test_vehicle_speed_is_a_ratio_of_sums(segments):
@@ -96,13 +102,18 @@ def test_line_statistics_by_rain(segments, weather):
 def test_a_missing_hour_drops_segments_and_a_repeated_one_doubles_them(segments, weather):
     assert join_weather(segments, weather).count() == 12
     doubled = vehicle_weather_stats(segments, weather.unionAll(weather), "coco").where("vehicle_number = '1000'")
-    assert_same_rows(doubled.select("coco", "total_dist_km", "avg_speed_kmph"), [(2.0, 1.111949, 33.358478), (7.0, 1.36289, 20.443346)])
+    assert_same_rows(
+        doubled.select("coco", "total_dist_km", "avg_speed_kmph"),
+        [(2.0, 1.111949, 33.358478), (7.0, 1.36289, 20.443346)],
+    )
 
 
 def test_the_service_day_picks_the_year_of_weather(spark):
     stale = frame(spark, [ping("1", datetime(2021, 12, 31, 10), service_day="20221231")], schemas.PINGS)
     years = [{"obs_date": date(year, 12, 31), "obs_hour": 10, "coco": year} for year in (2021, 2022)]
-    assert rows_of(join_weather(to_segments(stale), frame(spark, years, schemas.WEATHER_HOURS)).select("coco")) == [(2022.0,)]
+    assert rows_of(
+        join_weather(to_segments(stale), frame(spark, years, schemas.WEATHER_HOURS)).select("coco")
+    ) == [(2022.0,)]
 
 
 def test_a_condition_is_valid_for_exactly_three_utc_hours(spark):
@@ -114,5 +125,12 @@ def test_a_condition_is_valid_for_exactly_three_utc_hours(spark):
 
 def test_analysts_can_query_every_view(spark, segments, weather):
     sizes = {name: spark.table(name).count() for name in register_views(segments, weather)}
-    assert sizes == {"segments": 14, "weather": 3, "veh_stats": 6, "bus_weather": 12, "bus_weather_rain": 12, "bus_weather_rain_stats": 7}
+    assert sizes == {
+        "segments": 14,
+        "weather": 3,
+        "veh_stats": 6,
+        "bus_weather": 12,
+        "bus_weather_rain": 12,
+        "bus_weather_rain_stats": 7,
+    }
     assert rows_of(query_views(segments, weather, "SELECT sum(rain) FROM bus_weather_rain")) == [(4,)]

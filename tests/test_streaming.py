@@ -58,7 +58,10 @@ def replay_with_failures(spark, name, data_dir, folder):
 def results(spark, odd_dir, tmp_path_factory):
     """All jobs run side by side, since one small stream leaves most cores idle."""
     with ThreadPoolExecutor(len(JOBS)) as pool:
-        return {name: pool.submit(replay_with_failures, spark, name, odd_dir, str(tmp_path_factory.mktemp(name))) for name in JOBS}
+        return {
+            name: pool.submit(replay_with_failures, spark, name, odd_dir, str(tmp_path_factory.mktemp(name)))
+            for name in JOBS
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -84,7 +87,9 @@ def test_a_ping_out_of_order_joins_two_open_sessions(spark, tmp_path):
     for batch in batches:
         job.start(arrive(spark, tmp_path / "inbox", batch, schemas.PINGS)).awaitTermination()
     assert_same_rows(job.sessions.read(["1"]).drop("closed_by"), [("1", at(0), at(600), 3, 2)])
-    assert_same_rows(job.sessions.read([STILL_OPEN]).select("vehicle_number", "first_time"), [("2", at(900)), ("2", at(1501))])
+    assert_same_rows(
+        job.sessions.read([STILL_OPEN]).select("vehicle_number", "first_time"), [("2", at(900)), ("2", at(1501))]
+    )
 
 
 def test_weather_that_arrives_days_after_its_pings_is_applied(spark, tmp_path):

@@ -27,7 +27,12 @@ def douglas_peucker(track):
     errors = [0.0]
     for time, lat, lon in track[1:-1]:
         share = (time - start) / (end - start)
-        errors.append(round(metres(lat, start_lat + (end_lat - start_lat) * share, lon, start_lon + (end_lon - start_lon) * share), 3))
+        errors.append(
+            round(
+                metres(lat, start_lat + (end_lat - start_lat) * share, lon, start_lon + (end_lon - start_lon) * share),
+                3,
+            )
+        )
     worst = errors.index(max(errors))
     if errors[worst] <= 100:
         return {track[0], track[-1]}
@@ -55,7 +60,9 @@ def test_a_spike_is_found_even_if_its_neighbours_are_hours_away_on_another_date(
 def test_simplified_tracks_equal_the_recursive_definition(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     tracks = defaultdict(list)
-    for vehicle, *fix in rows_of(track_fixes(load_table(spark, data_dir, "pings")).select("vehicle_number", "ping_time", "lat", "lon")):
+    for vehicle, *fix in rows_of(
+        track_fixes(load_table(spark, data_dir, "pings")).select("vehicle_number", "ping_time", "lat", "lon")
+    ):
         tracks[vehicle, fix[0].date()].append(tuple(fix))
     expected = [(vehicle, *fix) for (vehicle, _), track in tracks.items() for fix in douglas_peucker(sorted(track))]
     assert_same_rows(fleet.simplify_tracks(spark, data_dir), expected)
@@ -82,7 +89,9 @@ def test_bunching_in_a_crowd_equals_comparing_all_pairs(spark, centre):
         if metres(one[0], other[0], one[1], other[1]) <= 200 and one[2] * other[2] + one[3] * other[3] > 0:
             bunched |= {one, other}
     assert 100 < len(bunched) < 400
-    assert rows_of(encounters.bunching(track_legs(frame(spark, pings, schemas.PINGS)))) == [("180", MIDNIGHT.date(), 400, len(bunched))]
+    assert rows_of(
+        encounters.bunching(track_legs(frame(spark, pings, schemas.PINGS)))
+    ) == [("180", MIDNIGHT.date(), 400, len(bunched))]
 
 
 def test_conflicts_in_a_crowded_brigade_equal_comparing_all_pairs(spark):
@@ -90,9 +99,13 @@ def test_conflicts_in_a_crowded_brigade_equal_comparing_all_pairs(spark):
     starts = {str(vehicle): rng.randrange(1000) for vehicle in range(500)}
     spans = {vehicle: (start, start + rng.choice([0, 1, 5, 5, 20, 900])) for vehicle, start in starts.items()}
     pings = [ping(vehicle, at(second)) for vehicle, span in spans.items() for second in span]
-    overlaps = [(a, b, min(spans[a][1], spans[b][1]) - max(starts[a], starts[b])) for a, b in combinations(sorted(spans), 2)]
+    overlaps = [
+        (a, b, min(spans[a][1], spans[b][1]) - max(starts[a], starts[b])) for a, b in combinations(sorted(spans), 2)
+    ]
     conflicts = encounters.brigade_conflicts(track_fixes(frame(spark, pings, schemas.PINGS)))
-    assert_same_rows(conflicts.select("vehicle_a", "vehicle_b", "overlap_s"), [pair for pair in overlaps if pair[2] > 0])
+    assert_same_rows(
+        conflicts.select("vehicle_a", "vehicle_b", "overlap_s"), [pair for pair in overlaps if pair[2] > 0]
+    )
 
 
 def test_trackers_with_planted_faults_rank_first(splitting_spark):
@@ -105,7 +118,9 @@ def test_trackers_with_planted_faults_rank_first(splitting_spark):
     }
     pings = [ping("short", at(0)), ping("short", at(60), ping_time="no clock"), ping(None, at(0))]
     for vehicle in [*faults, *map(str, range(20))]:
-        pings += [ping(vehicle, at(60 * step), **(faults.get(vehicle, {}) if step % 3 == 2 else {})) for step in range(61)]
+        pings += [
+            ping(vehicle, at(60 * step), **(faults.get(vehicle, {}) if step % 3 == 2 else {})) for step in range(61)
+        ]
 
     scores = trackers.tracker_scores(frame(splitting_spark, pings, schemas.PINGS)).orderBy("place").collect()
     assert [row.place for row in scores] == list(range(1, 26))

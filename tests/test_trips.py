@@ -17,7 +17,9 @@ from tests.comparison import assert_same_rows, rows_of
 
 WEST, CORNER, NORTH = (52.2, 21.0), (52.2, 21.049), (52.23, 21.049)
 TRIP_MINUTES, LAYOVER_MINUTES, TRIPS = 20, 5, 5
-FIRST_DEPARTURES = {"1": datetime(2022, 12, 31, 23), "2": datetime(2022, 12, 31, 23, 8), "3": datetime(2022, 12, 31, 23, 17)}
+FIRST_DEPARTURES = {
+    "1": datetime(2022, 12, 31, 23), "2": datetime(2022, 12, 31, 23, 8), "3": datetime(2022, 12, 31, 23, 17)
+}
 
 
 def position(share):
@@ -37,8 +39,12 @@ def pings(spark):
             lat, lon = (degrees + rng.gauss(0, 3e-5) for degrees in position(1 - done if trip_no % 2 else done))
             rows.append(ping(vehicle, departure + timedelta(minutes=minute), lat, lon))
     jump_to_the_far_end = ping("1", FIRST_DEPARTURES["1"] + timedelta(seconds=150), *NORTH)
-    strays = [ping("4", datetime(2023, 1, 1, 5, minute), line=line) for minute in range(9) for line in ("one stop", None)]
-    return frame(spark, rows + rows[:30] + strays + [jump_to_the_far_end, ping(None, datetime(2023, 1, 1))], schemas.PINGS)
+    strays = [
+        ping("4", datetime(2023, 1, 1, 5, minute), line=line) for minute in range(9) for line in ("one stop", None)
+    ]
+    return frame(
+        spark, rows + rows[:30] + strays + [jump_to_the_far_end, ping(None, datetime(2023, 1, 1))], schemas.PINGS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +54,10 @@ def termini(pings):
 
 @pytest.fixture(scope="module")
 def detected(spark, pings, termini):
-    hours = [{"obs_date": date(2022, 12, 31), "obs_hour": 23, "coco": 1}, {"obs_date": date(2023, 1, 1), "obs_hour": 0, "coco": 8}]
+    hours = [
+        {"obs_date": date(2022, 12, 31), "obs_hour": 23, "coco": 1},
+        {"obs_date": date(2023, 1, 1), "obs_hour": 0, "coco": 8},
+    ]
     return materialize(trips.detect_trips(pings, frame(spark, hours * 2, schemas.WEATHER_HOURS), termini))
 
 
@@ -66,7 +75,9 @@ def test_exactly_the_timetabled_trips_are_found(detected):
     ]
     whole = detected.groupBy("complete", "vehicle_number", "direction", "start_time", "trip_s").sum("running_s")
     assert_same_rows(whole.where("complete").drop("complete"), expected)
-    partial = [(vehicle, "b_to_a", first + timedelta(minutes=125), 420, 420) for vehicle, first in FIRST_DEPARTURES.items()]
+    partial = [
+        (vehicle, "b_to_a", first + timedelta(minutes=125), 420, 420) for vehicle, first in FIRST_DEPARTURES.items()
+    ]
     assert_same_rows(whole.where("NOT complete").drop("complete"), partial)
 
 
@@ -86,7 +97,10 @@ def test_the_shape_follows_the_true_route_in_order(pings, termini):
     shapes = trips.route_shapes(pings, termini).orderBy("point_no").collect()
     for direction in ("a_to_b", "b_to_a"):
         points = [point for point in shapes if point.direction == direction]
-        nearest = [min((metres(point.lat, lat, point.lon, lon), step) for step, (lat, lon) in enumerate(route)) for point in points]
+        nearest = [
+            min((metres(point.lat, lat, point.lon, lon), step) for step, (lat, lon) in enumerate(route))
+            for point in points
+        ]
         assert max(error for error, _ in nearest) < 15
         stops = [round(step / 50) for _, step in nearest]
         assert stops == sorted(stops, reverse=direction == "b_to_a")
