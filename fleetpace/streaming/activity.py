@@ -1,90 +1,110 @@
-"""Reports and vehicles per line and time window, alone and joined with the live weather."""
+"""Reports and vehicles per line and time window, alone and joined with the live weather.
+
+The state store counts pings per window, line and vehicle. Unlike a set of vehicles per line, that is combined
+before the shuffle and spreads a busy line over all tasks. Spark allows no second aggregation in update mode,
+so the sink adds the vehicles up, and carries those of the open windows from batch to batch to do so.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import clock_time, day_text
+from fleetpace.functions.clock import HOUR_S, MINUTE_S, clock_time, day_text
 from fleetpace.operators.pings import FRESH_S, fresh_pings
-from fleetpace.operators.skew import join_lookup, join_on_labels
+from fleetpace.operators.skew import join_lookup
 from fleetpace.operators.weather_join import with_rain
 from fleetpace.operators.weather_series import CITY_STATION
 from fleetpace.session import materialize
 from fleetpace.sources.partitioned import partition_values
+from fleetpace.streaming.carryover import Carryover
 from fleetpace.streaming.job import LiveJob
 
+_VEHICLE_WINDOW = ("vehicle_number", "line", "start_s")
 _COUNTS = "pings bigint, vehicles bigint"
 
 
-def windowed_activity(stream: DataFrame, length: str, slide: str) -> DataFrame:
-    """Running counts of fresh pings and of distinct vehicles per window and line, for update mode.
-
-    Only fresh pings reach the watermark, so a wild clock cannot advance it, and since they are at most ten
-    minutes old on arrival, none falls behind it. Vehicles are counted exactly by letting each through once
-    per window, which spreads a busy line's state over all tasks where a set of its vehicles would not.
-    """
-    windowed = (
-        fresh_pings(stream)
-        .withColumn("event_time", F.timestamp_seconds("clock_s"))
-        .withWatermark("event_time", f"{FRESH_S + 1} seconds")
-        .select(F.window("event_time", length, slide), "line", "vehicle_number")
-    )
-    reports = windowed.selectExpr("window", "line", "1 AS pings", "0 AS vehicles")
-    newcomers = windowed.where("vehicle_number IS NOT NULL").dropDuplicates(["window", "line", "vehicle_number"])
-    return (
-        reports.unionByName(newcomers.selectExpr("window", "line", "0 AS pings", "1 AS vehicles"))
-        .groupBy("window", "line")
-        .agg(F.sum("pings").alias("pings"), F.sum("vehicles").alias("vehicles"))
-        .select(clock_time(F.unix_seconds("window.start")).alias("window_start"), "line", "pings", "vehicles")
-    )
-
-
-class LineActivity(LiveJob):
-    """Ten-minute windows every five minutes. A window is in the table from its first ping and grows there."""
+class WindowedCounts(LiveJob):
+    """Exact counts of fresh pings and of distinct vehicles per window and line."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, length_s: int, slide_s: int):
         super().__init__(spark, folder)
+        self.length_s = length_s
+        self.slide_s = slide_s
+        self.open_windows = Carryover(
+            spark, f"{folder}/open_windows", "vehicle_number string, line string, start_s bigint, pings bigint"
+        )
+
+    def count_per_vehicle(self, stream: DataFrame) -> DataFrame:
+        """The stream's running counts, with the ``day`` of their window.
+
+        Only fresh pings reach the watermark, so a wild clock cannot advance it. They are at most ten minutes
+        old on arrival, so none falls behind it either.
+        """
+        window = F.window("event_time", f"{self.length_s} seconds", f"{self.slide_s} seconds")
+        return (
+            fresh_pings(stream)
+            .withColumn("event_time", F.timestamp_seconds("clock_s"))
+            .withWatermark("event_time", f"{FRESH_S + 1} seconds")
+            .groupBy("vehicle_number", "line", window)
+            .agg(F.count("*").alias("pings"))
+            .withColumn("start_s", F.unix_seconds("window.start"))
+            .select(*_VEHICLE_WINDOW, "pings", day_text(clock_time("start_s")).alias("day"))
+        )
+
+    def count_per_line(self, changed: DataFrame, days: list[str], batch_no: int) -> DataFrame:
+        """The current totals of the windows of ``days`` that were open or have ``changed`` vehicle counts."""
+        known = self.open_windows.received(batch_no).unionByName(changed.select(*_VEHICLE_WINDOW, "pings"))
+        newest_s = known.agg(F.max("start_s")).first()[0] or 0
+        vehicles = known.groupBy(*_VEHICLE_WINDOW).agg(F.max("pings").alias("pings"))
+        self.open_windows.hand_on(vehicles.where(F.col("start_s") + self.length_s >= newest_s - FRESH_S), batch_no)
+        return (
+            vehicles.groupBy(clock_time("start_s").alias("window_start"), "line")
+            .agg(F.sum("pings").alias("pings"), F.count("vehicle_number").alias("vehicles"))
+            .withColumn("day", day_text("window_start"))
+            .where(F.col("day").isin(days))
+        )
+
+
+class LineActivity(WindowedCounts):
+    """Ten-minute windows every five minutes. A window is in the table from its first ping and grows there."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, length_s=10 * MINUTE_S, slide_s=5 * MINUTE_S)
         self.windows = self.table("windows", f"window_start timestamp_ntz, line string, {_COUNTS}, day string", "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return windowed_activity(stream, "10 minutes", "5 minutes").withColumn("day", day_text("window_start"))
+        return self.count_per_vehicle(stream)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
         if days := partition_values(changed, "day"):
-            self.windows.upsert(changed, ["window_start", "line"], days)
+            self.windows.upsert(self.count_per_line(changed, days, batch_no), ["window_start", "line"], days)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("day")
 
 
-class WeatherExposure(LiveJob):
+class WeatherExposure(WindowedCounts):
     """Each line's hourly activity with that hour's weather, from a stream of pings and one of observations.
 
     Either stream may run ahead without limit, which a watermarked stream join cannot allow. Both sides are
     kept in tables instead, and the days that either one changes are joined again.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, station: str = CITY_STATION):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, length_s=HOUR_S, slide_s=HOUR_S)
         self.station = station
         hour, conditions = "hour_start timestamp_ntz", "coco double, wind string"
+        exposure = f"line string, {hour}, {_COUNTS}, has_weather boolean, {conditions}, rain int"
         self.weather = self.table("weather", f"{hour}, prcp double, {conditions}, day string", "day")
-        self.exposure = self.table(
-            "exposure",
-            f"line string, {hour}, {_COUNTS}, has_weather boolean, {conditions}, rain int, day string",
-            "day",
-        )
+        self.exposure = self.table("exposure", f"{exposure}, day string", "day")
 
     def transform(self, stream: DataFrame, observations: DataFrame) -> DataFrame:
-        activity = windowed_activity(stream, "1 hour", "1 hour").withColumnRenamed("window_start", "hour_start")
-        readings = observations.where(F.col("station") == self.station).selectExpr(
-            "observed_at AS hour_start", "prcp", "coco", "wind"
+        readings = observations.where(F.col("station") == self.station).select(
+            F.col("observed_at").alias("hour_start"), "prcp", "coco", "wind", day_text("observed_at").alias("day")
         )
-        return activity.unionByName(readings, allowMissingColumns=True).withColumn("day", day_text("hour_start"))
+        return self.count_per_vehicle(stream).unionByName(readings, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
@@ -93,12 +113,14 @@ class WeatherExposure(LiveJob):
             return
         self.weather.upsert(changed.where("pings IS NULL").dropDuplicates(["hour_start"]), ["hour_start"], days)
         readings = self.weather.read(days).drop("day").withColumn("has_weather", F.lit(True))
-        counts = changed.where("pings IS NOT NULL").select("line", "hour_start", "pings", "vehicles", "day")
+        counts = self.count_per_line(changed.where("pings IS NOT NULL"), days, batch_no)
+        hours = counts.withColumnRenamed("window_start", "hour_start")
 
         def rejoined(stored: DataFrame) -> DataFrame:
-            key = ["line", "hour_start"]
-            unchanged = join_on_labels(stored.select(*counts.columns), counts.select(*key), key, "anti")
-            joined = join_lookup(unchanged.unionByName(counts), readings, ["hour_start"], "left")
+            # Counts only ever grow, so the greater of the stored and the new one is current.
+            versions = stored.select(*hours.columns).unionByName(hours).groupBy("line", "hour_start", "day")
+            current = versions.agg(F.max("pings").alias("pings"), F.max("vehicles").alias("vehicles"))
+            joined = join_lookup(current, readings, ["hour_start"], "left")
             return with_rain(joined.fillna(False, ["has_weather"]))
 
         self.exposure.update(days, rejoined)

@@ -8,7 +8,6 @@ from fleetpace.functions.clock import seconds
 from fleetpace.operators.pings import timed_pings
 from fleetpace.operators.segments import VEHICLE_DAY, with_movement
 from fleetpace.operators.skew import with_max_before
-from fleetpace.session import concurrently, materialize
 from fleetpace.sources.partitioned import partition_values
 from fleetpace.streaming.job import LiveJob
 
@@ -20,8 +19,8 @@ def accepted_segments(pings: DataFrame, last_positions: DataFrame) -> DataFrame:
     """A segment for each ping whose clock is ahead of all that arrived before it, ``last_positions`` included."""
     usable = timed_pings(pings.dropna(subset=["vehicle_number", "lat", "lon"])).where("ping_time <= landed_at")
     # Known positions have no landed_at and so come first.
-    arrivals = usable.drop("brigade", "clock_s").unionByName(last_positions, allowMissingColumns=True)
-    order = ["landed_at", "ping_time", "lat", "lon", F.asc_nulls_last("line")]
+    arrivals = usable.drop("clock_s").unionByName(last_positions, allowMissingColumns=True)
+    order = ["landed_at", "ping_time", "lat", "lon", F.asc_nulls_last("line"), F.asc_nulls_last("brigade")]
     # The greatest mark so far belongs to the first arrival of the latest clock, which is the last accepted ping.
     promptness = F.coalesce(F.col("ping_time") - F.col("landed_at"), seconds(1))
     mark = F.struct("ping_time", promptness, (-F.col("lat")).alias("lat"), (-F.col("lon")).alias("lon"))
@@ -39,10 +38,8 @@ class LiveSegments(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        segment = f"{_VEHICLE_DAY}, ping_time timestamp_ntz, line string, lat double, lon double, {schemas.MOVEMENT}"
-        self.segments = self.table(
-            "segments", f"{segment}, batch_no bigint", "service_day", "batch_no", rebalance=False
-        )
+        segment = f"{schemas.SEGMENTS}, batch_no bigint"
+        self.segments = self.table("segments", segment, "service_day", "batch_no", rebalance=False)
         # A batch that is run again needs the position from before its first attempt, so that is kept as well.
         self.positions = self.table(
             "positions", f"{_VEHICLE_DAY}, batch_no bigint, before_batch {_POSITION}, latest {_POSITION}", "service_day"
@@ -57,19 +54,16 @@ class LiveSegments(LiveJob):
             .where("position IS NOT NULL")
             .select(*VEHICLE_DAY, "position.*")
         )
-        accepted = accepted_segments(batch, last_positions)
-        segments = materialize(accepted).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        self.segments.overwrite(accepted_segments(batch, last_positions).withColumn("batch_no", F.lit(batch_no)))
 
+        written = self.segments.read(days).where(F.col("batch_no") == batch_no)
         origin = F.expr("IF(prev_time IS NULL, NULL, struct(prev_time AS ping_time, prev_lat AS lat, prev_lon AS lon))")
-        moved = segments.groupBy(*VEHICLE_DAY, "batch_no").agg(
+        moved = written.groupBy(*VEHICLE_DAY, "batch_no").agg(
             F.min_by(origin, "ping_time").alias("before_batch"),
             F.max(F.struct("ping_time", "lat", "lon")).alias("latest"),
         )
-        concurrently(
-            self.spark,
-            lambda: self.segments.overwrite(segments),
-            lambda: self.positions.upsert(moved, VEHICLE_DAY, days),
-        )
+        self.positions.upsert(moved, VEHICLE_DAY, days)
 
     def read(self) -> DataFrame:
-        return self.segments.read().drop("batch_no")
+        position = ("service_day", "vehicle_number", "ping_time", "line", "lat", "lon")
+        return self.segments.read().select(*position, "delta_time_s", "delta_dist_m", "speed_instant_mps")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import clock_time, period_number
 from fleetpace.operators.pings import FRESH_S, fresh_pings
 from fleetpace.session import concurrently, materialize
+from fleetpace.streaming.carryover import Carryover
 from fleetpace.streaming.job import LiveJob
 
 SESSION_GAP_S = 300
@@ -51,16 +52,14 @@ class VehicleSessions(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.sessions = self.table("sessions", f"{_SESSIONS}, closed_by string", "closed_by")
-        # Even and odd batches write in turn, so a batch that is run again still finds what it started from.
-        self.carried = self.table("carried", f"{_SPANS}, turn string", "turn")
+        self.open_sessions = Carryover(spark, f"{folder}/open_sessions", _SPANS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         heard = fresh_pings(stream.where("vehicle_number IS NOT NULL"))
         return heard.selectExpr("vehicle_number", "line", "clock_s AS first_s", "clock_s AS last_s", "1L AS pings")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        turn, previous_turn = str(batch_no % 2), str((batch_no + 1) % 2)
-        merged = materialize(merge_spans(self.carried.read([previous_turn]).drop("turn").unionByName(batch)))
+        merged = materialize(merge_spans(self.open_sessions.received(batch_no).unionByName(batch)))
 
         # No fresh ping that is still to come can be more than ten minutes older than the newest so far.
         newest_s = merged.agg(F.max("last_s")).first()[0] or 0
@@ -74,7 +73,7 @@ class VehicleSessions(LiveJob):
         concurrently(
             self.spark,
             lambda: self.sessions.replace(sessions, [STILL_OPEN]),
-            lambda: self.carried.replace(merged.where(is_open).withColumn("turn", F.lit(turn)), [turn]),
+            lambda: self.open_sessions.hand_on(merged.where(is_open), batch_no),
         )
 
     def read(self) -> DataFrame:

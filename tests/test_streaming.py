@@ -92,6 +92,29 @@ def test_a_ping_out_of_order_joins_two_open_sessions(spark, tmp_path):
     )
 
 
+def test_a_window_keeps_growing_across_batches(spark, tmp_path):
+    job = LineActivity(spark, str(tmp_path / "job"))
+    wild_clock = ping("3", at(10), ping_time="2042-01-01 00:00:00")
+    just_in_time = [ping(vehicle, at(299), landed_at=at(899)) for vehicle in ("2", "4", None)]
+    for batch in [
+        [ping("1", at(0)), ping("2", at(5)), wild_clock], [ping("5", at(899), landed_at=at(899))], just_in_time
+    ]:
+        job.start(arrive(spark, tmp_path / "inbox", batch, schemas.PINGS)).awaitTermination()
+    expected = [(at(-300), 5, 3), (at(0), 5, 3), (at(300), 1, 1), (at(600), 1, 1)]
+    assert_same_rows(job.read().drop("line"), expected)
+
+
+def test_late_pings_correct_the_statistics_but_not_the_emitted_segments(spark, tmp_path):
+    segments, statistics = LiveSegments(spark, str(tmp_path / "a")), LiveVehicleStats(spark, str(tmp_path / "b"))
+    overtaken = ping("1", at(3700), lat=52.3, landed_at=at(9000))
+    for batch in [[ping("1", at(0)), ping("1", at(7300))], [overtaken, ping("1", at(10_800))]]:
+        stream = arrive(spark, tmp_path / "inbox", batch, schemas.PINGS)
+        for query in [segments.start(stream), statistics.start(stream)]:
+            query.awaitTermination()
+    assert_same_rows(segments.read().select("delta_time_s", "delta_dist_m"), [(None, None), (7300, 0.0), (3500, 0.0)])
+    assert_same_rows(statistics.read().select("segments", "total_dist_km", "total_time_h"), [(4, 22.238985, 3.0)])
+
+
 def test_weather_that_arrives_days_after_its_pings_is_applied(spark, tmp_path):
     job = WeatherExposure(spark, str(tmp_path / "job"))
     reading = {"station": "12375", "observed_at": at(0), "prcp": 1.0, "coco": 8.0}
