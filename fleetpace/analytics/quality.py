@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import after_day_end, day_date, hour_number, hour_start, parse_clock
+from fleetpace.functions.clock import HOUR_S, after_day_end, day_date, hour_number, hour_start, parse_clock
 from fleetpace.functions.geo import in_service_area
+from fleetpace.functions.measures import rain_flag, summed_hours, summed_km, weather_band
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.feed import RESPONSE_KINDS, classify_responses, item_members
 from fleetpace.operators.pings import union_pings, vehicle_and_date
 from fleetpace.operators.skew import join_lookup, with_rows_before
-from fleetpace.operators.weather_join import by_calendar_hour, with_calendar_hour
-from fleetpace.operators.weather_series import every_hour
+from fleetpace.operators.statistics import LINE_KEY
+from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS
+from fleetpace.operators.weather_join import VALID_HOUR, by_calendar_hour, with_calendar_hour
+from fleetpace.operators.weather_series import every_hour, latest_hours
 from fleetpace.schemas import REPORT_COLUMNS
 from fleetpace.session import materialize
 
@@ -101,3 +104,47 @@ def weather_coverage(pings: DataFrame, weather: DataFrame) -> DataFrame:
         "pings * weather_rows AS joined_rows",
         "CASE weather_rows WHEN 0 THEN 'missing' WHEN 1 THEN 'single' ELSE 'repeated' END AS coverage",
     )
+
+
+def inflated_totals(segments: DataFrame) -> DataFrame:
+    """Per day and line, how much of the stored distance stems from jumps, and of the time from silences.
+
+    A jump is a move at over 30 m/s, or in zero or unknown time. A silence lasts over five minutes.
+    """
+    jump = F.isnull("delta_time_s") | (F.col("delta_dist_m") > MAX_SPEED_MPS * F.col("delta_time_s"))
+    silent = F.col("delta_time_s") > MAX_LEG_S
+    totals = segments.groupBy(*LINE_KEY).agg(
+        summed_km().alias("total_dist_km"),
+        (F.sum(F.when(jump, F.col("delta_dist_m"))) / 1000).alias("jump_dist_km"),
+        summed_hours().alias("total_time_h"),
+        (F.sum(F.when(silent, F.col("delta_time_s"))) / HOUR_S).alias("silent_time_h"),
+    )
+    return totals.fillna(0.0).withColumns(
+        {
+            "jump_share": F.try_divide("jump_dist_km", "total_dist_km"),
+            "silent_share": F.try_divide("silent_time_h", "total_time_h"),
+        }
+    )
+
+
+def weather_revisions(extracts: DataFrame) -> DataFrame:
+    """How far downloaded weather lies from the latest download of the same hour, by its age in days.
+
+    ``age_days`` runs from the hour's date to the download's, so forecasts are negative. It shows how long to
+    wait before a day's weather statistics are final.
+    """
+    readings = extracts.where(VALID_HOUR).select("obs_date", "obs_hour", "extracted_at", "temp_c", "prcp", "coco")
+    latest = latest_hours(extracts).selectExpr(
+        "obs_date", "obs_hour", *(f"{name} AS latest_{name}" for name in readings.columns[2:])
+    )
+    superseded = join_lookup(readings.distinct(), latest, ["obs_date", "obs_hour"])
+    return (
+        superseded.where("extracted_at < latest_extracted_at")
+        .groupBy(F.datediff("extracted_at", "obs_date").alias("age_days"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.expr("avg(abs(temp_c - latest_temp_c))").alias("temp_error_c"),
+            F.count_if(rain_flag("prcp") != rain_flag("latest_prcp")).alias("rain_changed"),
+            F.count_if(~weather_band("coco").eqNullSafe(weather_band("latest_coco"))).alias("band_changed"),
+        )
+    )

@@ -1,9 +1,9 @@
 """What the weather does to bus speed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import CITY_ZONE, HOUR_S, period_number
+from fleetpace.functions.clock import CITY_ZONE, HOUR_S, clock_time, period_number
 from fleetpace.functions.geo import grid_cell
 from fleetpace.functions.measures import kmph_where, overall_kmph, weather_band
 from fleetpace.operators.statistics import LINE_KEY, travel_totals
@@ -23,11 +23,15 @@ def line_hours(legs: DataFrame) -> DataFrame:
     )
 
 
+def _by_hour_of_day(legs: DataFrame, weather: DataFrame) -> GroupedData:
+    hours = with_hour_conditions(line_hours(legs), weather, ["prcp"])
+    return hours.groupBy("line", F.hour(clock_time("clock_s")))
+
+
 def rain_effect(legs: DataFrame, weather: DataFrame) -> DataFrame:
     """Each line's wet and dry speed over the hours of the day that have both, so rush hours cannot pose as rain."""
-    hours = with_hour_conditions(line_hours(legs), weather, ["prcp"])
     comparable = (
-        hours.groupBy("line", F.pmod(period_number("clock_s", HOUR_S), F.lit(24)))
+        _by_hour_of_day(legs, weather)
         .agg(kmph_where(F.col("prcp") > 0).alias("wet_kmph"), kmph_where(F.col("prcp") <= 0).alias("dry_kmph"))
         .dropna(subset=["wet_kmph", "dry_kmph"])
     )
@@ -37,6 +41,30 @@ def rain_effect(legs: DataFrame, weather: DataFrame) -> DataFrame:
     return lines.withColumn("speed_ratio", F.try_divide("wet_kmph", "dry_kmph"))
 
 
+def rain_delay(legs: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per line, the vehicle hours that rain cost: the share of its wet time that it would not have needed when dry.
+
+    ``dry_pace_km`` is how far the line gets in that time at its own dry speed of the same hours of the day.
+    Wet hours of the day without a dry counterpart cannot be judged.
+    """
+    wet = F.col("prcp") > 0
+    by_hour = _by_hour_of_day(legs, weather).agg(
+        (F.sum(F.when(wet, F.col("delta_dist_m"))) / 1000).alias("wet_km"),
+        (F.sum(F.when(wet, F.col("delta_time_s"))) / HOUR_S).alias("wet_h"),
+        kmph_where(~wet).alias("dry_kmph"),
+    )
+    lines = (
+        by_hour.where("wet_h IS NOT NULL AND dry_kmph IS NOT NULL")
+        .groupBy("line")
+        .agg(
+            F.sum("wet_km").alias("wet_km"),
+            F.sum("wet_h").alias("wet_h"),
+            F.expr("sum(wet_h * dry_kmph)").alias("dry_pace_km"),
+        )
+    )
+    return lines.withColumn("lost_h", F.col("wet_h") * (1 - F.try_divide("wet_km", "dry_pace_km")))
+
+
 def speed_correlations(legs: DataFrame, weather: DataFrame) -> DataFrame:
     """Pearson's correlation of each line's hourly speed with each factor; null without three varying hours."""
     pairs = (

@@ -18,8 +18,8 @@ from fleetpace.operators.weather_series import CITY_STATION
 from fleetpace.plans import analysis, enrichment, landing, refresh, reporting, store_transfer, views, weather
 from fleetpace.queries.catalog import named_queries
 from fleetpace.session import build_session
+from fleetpace.sources.foreign_csv import read_weather_csv
 from fleetpace.sources.warehouse import Warehouse
-from fleetpace.sources.weather_files import read_weather_csv
 from fleetpace.streaming import activity, alerts, feed, positions, segments, sessions, statistics
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -84,6 +84,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     reporting.write_reports(warehouse, warehouse.segments.read(args.days), warehouse.weather.read_for_days(args.days))
 
 
+def _import_reports(spark: SparkSession, args: Namespace) -> None:
+    """Take over one day's line and vehicle reports from CSV files that another tool wrote."""
+    warehouse = Warehouse.at(spark, args.root)
+    reporting.import_report(warehouse.line_reports, args.day, args.lines)
+    reporting.import_report(warehouse.vehicle_reports, args.day, args.vehicles)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the numbers behind the charts of published days."""
     return reporting.report_figures(Warehouse.at(spark, args.root), args.days)
@@ -103,10 +110,15 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     store_transfer.migrate_cells(cells, Warehouse.at(spark, args.root).store)
 
 
+def _dump(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn the records under a key prefix into text cells, for a bulk load into a wide-column store."""
+    return store_transfer.dump_cells(Warehouse.at(spark, args.root).store, args.prefix)
+
+
 def _cells_under_prefix(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.cells:
         return spark.read.schema(schemas.STORED_CELLS).parquet(args.cells)
-    return store_transfer.dump_cells(Warehouse.at(spark, args.root).store, args.prefix)
+    return _dump(spark, args)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -178,8 +190,13 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for daily in (enrich, analyse, publish, report, sql):
         daily.add_argument("days", nargs="+", type=day)
+    imported = command(_import_reports, rooted)
+    imported.add_argument("day", type=day)
+    imported.add_argument("lines", help="the line report, with a header")
+    imported.add_argument("vehicles", help="the vehicle report, with a header")
 
     command(_migrate, rooted).add_argument("cells", help="Parquet dump of text cells")
+    command(_dump, rooted, printed).add_argument("prefix")
     fetch = command(_fetch, keyed, printed)
     fetch.add_argument("table", choices=LAYOUTS)
     fetch.add_argument("prefix")

@@ -10,7 +10,8 @@ from fleetpace.days import require_days
 from fleetpace.functions.measures import KMPH_PER_MPS
 from fleetpace.operators.statistics import hourly_movement, line_stats, movement_in_weather, vehicle_stats
 from fleetpace.session import concurrently, materialize
-from fleetpace.sources.partitioned import partition_values
+from fleetpace.sources.foreign_csv import read_report_csv
+from fleetpace.sources.partitioned import PartitionedTable, partition_values
 from fleetpace.sources.warehouse import Warehouse
 
 
@@ -32,6 +33,12 @@ def write_reports(warehouse: Warehouse, segments: DataFrame, weather: DataFrame)
     return days
 
 
+def import_report(reports: PartitionedTable, day: str, path: str) -> None:
+    """Make a CSV from another tool one day's line or vehicle report. Columns that it lacks are null."""
+    rows = read_report_csv(reports.spark, path, reports.schema).withColumn("report_day", F.lit(day))
+    reports.replace(reports.read([]).unionByName(rows, allowMissingColumns=True), require_days([day]))
+
+
 def report_figures(warehouse: Warehouse, days: Iterable[str]) -> DataFrame:
     """Every number behind the charts of one or more days, from their two CSV reports."""
     days = require_days(days)

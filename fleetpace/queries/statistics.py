@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace import layouts
+from fleetpace.analytics.quality import inflated_totals
 from fleetpace.functions.geo import haversine_m
 from fleetpace.layouts import FIELDS, Layout
 from fleetpace.operators import statistics
@@ -80,6 +81,11 @@ def bus_weather_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(lines, layouts.BUS_WEATHER_LINE_STATS, data_dir)
 
 
+def line_stats_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each line's daily distance and time stems from jumps and silences."""
+    return inflated_totals(to_segments(load_all_pings(spark, data_dir)))
+
+
 def enrich_custom_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute segments with a distance formula of the caller's choice, here the great-circle distance."""
     return to_segments(load_table(spark, data_dir, "pings"), distance=haversine_m).drop(*PREVIOUS_POSITION)

@@ -32,6 +32,11 @@ def merge_weather_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.weather.read().drop("year")
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much forecasts and recent readings are revised by later downloads."""
+    return quality.weather_revisions(load_table(spark, data_dir, "weather_extracts"))
+
+
 def fill_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every station's hourly series and bridge its short holes."""
     return fill_gaps(load_table(spark, data_dir, "station_observations"))
@@ -53,6 +58,11 @@ def rain_effect_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_effects.rain_effect(*_legs_and_weather(spark, data_dir))
 
 
+def rain_delay_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the vehicle hours that rain cost each line."""
+    return weather_effects.rain_delay(*_legs_and_weather(spark, data_dir))
+
+
 def weather_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each line's hourly speed with precipitation, wind, temperature and condition code."""
     return weather_effects.speed_correlations(*_legs_and_weather(spark, data_dir))

@@ -72,6 +72,6 @@ class PingArchive:
         folders = [folder for folder, day in self._folders().items() if wanted is None or day in wanted]
         schema = StructType.fromDDL(_FILE_SCHEMA)
         reader = AVRO.reader(self.spark).schema(schema)
-        files = reader.options(avroSchema=_avro_schema(schema), recursiveFileLookup=True).load(folders)
+        files = reader.option("avroSchema", _avro_schema(schema)).load(folders)
         dated = files.selectExpr(f"{_DAY_OF_FILE} AS service_day", "*")
         return dated.withColumnsRenamed({member: column for column, member in FEED_NAMES.items()})

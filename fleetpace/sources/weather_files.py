@@ -9,38 +9,21 @@ from pyspark.sql import functions as F
 
 from fleetpace import schemas
 from fleetpace.sources.folders import Location
+from fleetpace.sources.foreign_csv import read_weather_csv
 from fleetpace.sources.formats import CSV
 from fleetpace.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-_COLUMN_TYPES = {
-    "obs_date": "date",
-    "obs_hour": "int",
-    "extracted_at": "timestamp_ntz",
-    **schemas.WEATHER_MEASURE_TYPES,
-}
-
-# Header names in the provider's downloads that differ from ours by more than case.
-_PROVIDER_NAMES = {"date": "obs_date", "hour": "obs_hour", "temp": "temp_c"}
-
-
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the weather columns that a CSV's header names, in any order, with their declared types."""
-    text = CSV.reader(spark).load(path)
-    headers = {_PROVIDER_NAMES.get(header.lower(), header.lower()): header for header in text.columns}
-    return text.selectExpr(
-        *(f"try_cast(`{headers[name]}` AS {kind}) AS {name}" for name, kind in _COLUMN_TYPES.items() if name in headers)
-    )
+_MEASURES = schemas.ddl(schemas.WEATHER_MEASURE_TYPES)
+_SCHEMA = f"obs_date date, obs_hour int, extracted_at timestamp_ntz, {_MEASURES}, year string"
 
 
 class WeatherFiles(PartitionedTable):
     """Yearly datasets, which need not all have the same columns."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, f"{schemas.ddl(_COLUMN_TYPES)}, year string", ["year"], CSV, ["obs_date", "obs_hour"]
-        )
+        super().__init__(spark, path, _SCHEMA, ["year"], CSV, sort_by=["obs_date", "obs_hour"])
 
     def partitions(self, among: Iterable[str] | None = None) -> list[str]:
         """A folder without files has no header to read, and so counts as missing."""

@@ -1,7 +1,9 @@
 """The command line, from raw feed answers to exported records."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,9 @@ import pytest
 from fleetpace import schemas
 from fleetpace.cli import main
 from fleetpace.operators.feed import FEED_NAMES
+from fleetpace.queries.catalog import named_queries
 from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, arrow_table
+from tests.comparison import assert_same_rows
 
 
 @pytest.mark.parametrize("arguments", [["enrich"], ["analyse"], ["report"], ["enrich", "2022-12-31"]])
@@ -54,6 +58,21 @@ def test_from_feed_to_export(spark, tmp_path, capsys):
     assert float(speeds["180"]) == pytest.approx(16.738987) and speeds["N01"] == "None"
 
 
+def test_reports_from_another_tool_can_be_charted(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("AvgSpeedLine_mps,Lines\n4.0,02\n,18\n")
+    (tmp_path / "vehicles.csv").write_text("Lines,coco,TotalDist_km,AvgSpeed_kmph\n02,1.0,30.0,15.0\n")
+    root = ["--root", str(tmp_path / "warehouse")]
+    main(["import-reports", *root, NEW_YEARS_EVE, str(tmp_path / "lines.csv"), str(tmp_path / "vehicles.csv")])
+    main(["report", *root, NEW_YEARS_EVE, "--out", str(tmp_path / "figures")])
+    figures = spark.read.parquet(str(tmp_path / "figures")).where("measure IN ('median', 'mean_dist_km')")
+    assert_same_rows(figures.select("series", "amount"), [("all", 4.0), ("best", 15.0), ("all", 30.0), ("02", 30.0)])
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(named_queries())
+
+
 def test_a_named_query_is_written_whole(spark, odd_dir, tmp_path):
     main(["query", "enrich_custom_distance", odd_dir, "--out", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(

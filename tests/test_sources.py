@@ -10,9 +10,9 @@ import pytest
 from fleetpace import schemas
 from fleetpace.layouts import LINE_STATS
 from fleetpace.session import shared_folder
+from fleetpace.sources.foreign_csv import read_weather_csv
 from fleetpace.sources.formats import AVRO
 from fleetpace.sources.partitioned import PartitionedTable
-from fleetpace.sources.weather_files import read_weather_csv
 from tests.builders import frame, ping
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_tables import ODD_LABELS
