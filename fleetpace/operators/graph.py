@@ -1,4 +1,4 @@
-"""Connected components and shortest paths. Both run until they are exact, checkpointing each pass."""
+"""Connected components and shortest paths. Both run until they are exact, and store the result of each pass."""
 
 from collections.abc import Callable
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.operators import kernels
 from fleetpace.operators.skew import join_lookup
-from fleetpace.session import materialize
+from fleetpace.session import materialize, materialize_as_table
 
 
 def _links(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     links = _links(edges, left, right)
     while True:
-        links = materialize(links.mapInArrow(kernels.contract_partition, links.schema))
+        links = materialize_as_table(links.mapInArrow(kernels.contract_partition, links.schema))
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -79,5 +79,5 @@ def shortest_paths(edges: DataFrame, start: int, region_of: Callable[[Column], C
         # At equal cost the known row wins, since false sorts first, and the node is not visited again.
         cheapest = F.min(F.struct("cost", "pending")).alias("cheapest")
         candidates = best.withColumn("pending", F.lit(False)).unionByName(offers)
-        best = materialize(candidates.groupBy("node").agg(cheapest).select("node", "cheapest.*"))
+        best = materialize_as_table(candidates.groupBy("node").agg(cheapest).select("node", "cheapest.*"))
     return best.drop("pending")

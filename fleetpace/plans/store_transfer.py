@@ -26,15 +26,18 @@ _ROW_KEY_CELL = ":row_key"
 
 def migrate_table(cells: DataFrame, store: RecordStore, layout: Layout) -> None:
     """Upsert one table's current records from a cell dump into the typed store."""
-    own = ~F.col("store_table").isin(*LAYOUTS) if layout is ANY_TABLE else F.col("store_table") == layout.name
-    store.upsert(layout, records.typed_records(cells.where(own), layout))
+    store.upsert(layout, records.typed_records(records.table_cells(cells, layout.name), layout))
 
 
 def migrate_cells(cells: DataFrame, store: RecordStore) -> None:
-    """Move a whole cell dump into the five typed tables. Records of any other table are kept in a sixth."""
-    concurrently(
-        store.spark, *(partial(migrate_table, cells, store, layout) for layout in (*LAYOUTS.values(), ANY_TABLE))
-    )
+    """Move a whole cell dump into the five typed tables in one scan. Records of any other table go to a sixth."""
+    typed = materialize(records.typed_records(cells, ANY_TABLE))
+    table = F.col("store_table")
+    parts = [(layout, typed.where(table == name)) for name, layout in LAYOUTS.items()]
+    if not (others := typed.where(~table.isin(*LAYOUTS))).isEmpty():
+        log.warning("the dump has records of unknown tables; keeping them in %s", ANY_TABLE.name)
+        parts.append((ANY_TABLE, others))
+    concurrently(store.spark, *(partial(store.upsert, *part) for part in parts))
 
 
 def dump_cells(store: RecordStore, prefix: str = "") -> DataFrame:

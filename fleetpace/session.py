@@ -1,9 +1,11 @@
 """The Spark session, its shared scratch folder, and ways to run several jobs on it."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "fleetpace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +33,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the duration of a block."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a result that the next pass of a loop builds on.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates from pass to pass, until
+    they have so many digits that planning stalls. A written table starts again from its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetpace.session import temporary_setting
 from fleetpace.sources.partitioned import PartitionedTable
 
 
@@ -40,4 +41,6 @@ class LiveJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``, or by default stop once the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        # No job emits rows just because the watermark moved, so expired state can wait for the next batch with data.
+        with temporary_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -3,6 +3,7 @@
 import heapq
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -41,6 +42,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(request, session):
     )
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(splitting_spark, capsys):
+    chain = splitting_spark.range(40).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    connected_components(chain, "a", "b").explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)
+
+
 def test_shortest_paths_may_leave_and_reenter_a_region(spark):
     rng = random.Random(2)
     edges = [(rng.randrange(60), rng.randrange(70), rng.choice([0.0, rng.random(), 5.0])) for _ in range(220)]
