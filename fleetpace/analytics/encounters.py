@@ -50,7 +50,8 @@ def _lone_but_bunched(spots: DataFrame, buses: DataFrame) -> DataFrame:
         {name: f"other_{name}" for name in (*_COURSE, "spot")}
     )
     return (
-        searches.join(others, ["line", "minute_no", "cell_y", "cell_x"])
+        searches.hint("shuffle_hash")
+        .join(others, ["line", "minute_no", "cell_y", "cell_x"])
         .where("spot != other_spot AND north * other_north + east * other_east > 0")
         .where(equirectangular_m("lat", "other_lat", "lon", "other_lon") <= BUNCHING_M)
         .select("line", "minute_no", "spot")

@@ -16,6 +16,8 @@ from fleetpace.session import concurrently, materialize
 
 WEATHER_INPUTS = ("prcp", "coco")
 
+_FOLDS = 5
+
 
 def clock_and_weather(time: Column) -> list[Column]:
     """Indicators of the time of day and of the weather in :data:`WEATHER_INPUTS`."""
@@ -50,22 +52,21 @@ def training_mean(examples: DataFrame) -> float | None:
 
 
 def with_group_effects(
-    examples: DataFrame, groups: Mapping[str, Sequence[str]], mean: float, prior_weight: float
+    examples: DataFrame, groups: Mapping[str, Sequence[str]], mean: float, prior_weight: float, fold_by: Sequence[str]
 ) -> DataFrame:
     """For each named grouping, add how far the training labels of an example's group lie from ``mean``.
 
     This stands in for one indicator per line or place, whose number would grow with the data. Small groups
-    are pulled toward zero by ``prior_weight`` examples, and a training example never sees its own label.
+    are pulled toward zero by ``prior_weight`` examples. A training example gets the effect of the other folds,
+    because leaving out only its own label would give that label away.
     """
-    residual = F.col("label") - mean
-    training = examples.where("training")
-    totals = [
-        training.groupBy(*keys).agg(F.sum(residual).alias("_sum"), F.count("*").alias("_n")) for keys in groups.values()
-    ]
-    stored = concurrently(examples.sparkSession, *(partial(materialize, total) for total in totals))
-
-    own = F.col("training").cast("int")
-    effect = F.coalesce((F.col("_sum") - own * residual) / (F.col("_n") - own + prior_weight), F.lit(0.0))
-    for (name, keys), total in zip(groups.items(), stored):
-        examples = join_lookup(examples, total, keys, "left").withColumn(name, effect).drop("_sum", "_n")
+    fold = F.when(F.col("training"), F.pmod(F.hash(*fold_by), F.lit(_FOLDS))).otherwise(_FOLDS)
+    residuals = [F.when(fold != left_out, F.col("label") - mean) for left_out in range(_FOLDS + 1)]
+    effects = F.array(*(F.sum(kept) / (F.count(kept) + prior_weight) for kept in residuals)).alias("_effects")
+    tables = [examples.where("training").groupBy(*keys).agg(effects) for keys in groups.values()]
+    stored = concurrently(examples.sparkSession, *(partial(materialize, table) for table in tables))
+
+    effect = F.coalesce(F.col("_effects")[fold], F.lit(0.0))
+    for (name, keys), table in zip(groups.items(), stored):
+        examples = join_lookup(examples, table, keys, "left").withColumn(name, effect).drop("_effects")
     return examples

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import clock_literal, clock_time
 from fleetpace.functions.geo import grid_cell
 from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, linear_score, training_mean, with_group_effects
-from fleetpace.operators.tracks import MAX_LEG_S, STANDING_MPS, along_track, track_steps
+from fleetpace.operators.tracks import MAX_LEG_S, STANDING_MPS, TRACK_KEY, along_track, track_steps
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
 
@@ -38,7 +38,7 @@ def _examples(pings: DataFrame, weather: DataFrame, train_before: datetime) -> D
     }
     steps = track_steps(pings, before_s=(_EARLIER_LEGS + 1) * MAX_LEG_S).withColumns(history)
     return with_hour_conditions(steps.where("on_date AND is_leg"), weather, WEATHER_INPUTS, "prev_clock_s").select(
-        "vehicle_number",
+        *TRACK_KEY,
         F.col("ping_time").alias("end_time"),
         (speed < SLOW_MPS).cast("double").alias("label"),
         (F.col("ping_time") < clock_literal(train_before)).alias("training"),
@@ -59,7 +59,7 @@ def predict_slow_legs(pings: DataFrame, weather: DataFrame, train_before: dateti
     share = training_mean(examples)
     probability = F.lit(0.5 if share is None else share)
     if share is not None and 0 < share < 1:
-        examples = with_group_effects(examples, _GROUPS, share, prior_weight=20)
+        examples = with_group_effects(examples, _GROUPS, share, prior_weight=20, fold_by=TRACK_KEY)
         inputs = [*map(F.col, _GROUPS), F.sqrt("last_mps"), *clock_and_weather(clock_time("prev_clock_s"))]
         probability = 1 / (1 + F.exp(-linear_score(LogisticRegression(regParam=0.001, tol=1e-4), examples, inputs)))
     slow = (F.col("label") == 1).alias("slow")

@@ -44,7 +44,7 @@ def forecast_line_speed(legs: DataFrame, weather: DataFrame, train_before: datet
     mean = training_mean(examples)
     prediction = F.lit(DEFAULT_KMPH)
     if mean is not None:
-        examples = with_group_effects(examples, _GROUPS, mean, prior_weight=2)
+        examples = with_group_effects(examples, _GROUPS, mean, prior_weight=2, fold_by=["line", "clock_s"])
         inputs = [*map(F.col, _GROUPS), *clock_and_weather(hour)]
         prediction = linear_score(LinearRegression(regParam=0.05, solver="normal"), examples, inputs)
     predicted = F.greatest(prediction, F.lit(0.0)).alias("predicted_kmph")

@@ -3,5 +3,5 @@ WITH flagged AS (
     FROM fresh_pings WHERE vehicle_number IS NOT NULL
 )
 SELECT vehicle_number, min(t) AS first_time, max(t) AS last_time, count(*) AS pings, count(DISTINCT line) AS lines_served
-FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY vehicle_number ORDER BY t) AS session_no FROM flagged)
+FROM (SELECT *, sum(if(begins, 1, 0)) OVER (PARTITION BY vehicle_number ORDER BY t) AS session_no FROM flagged)
 GROUP BY vehicle_number, session_no

@@ -32,11 +32,15 @@ def _close(actual: object, expected: object) -> bool:
     return actual == expected
 
 
+def same_row(actual: Sequence, expected: Sequence) -> bool:
+    return len(actual) == len(expected) and all(map(_close, actual, expected))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both sides hold the same rows, equally often."""
     got, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for row, wanted_row in zip(got, wanted):
-        assert len(row) == len(wanted_row) and all(map(_close, row, wanted_row)), f"{row} != {wanted_row}"
+        assert same_row(row, wanted_row), f"{row} != {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

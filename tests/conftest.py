@@ -13,7 +13,9 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
     }
     session = build_session("fleetpace-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,9 +1,13 @@
 """The end-to-end queries whose results name the folders of their own run, which SQL cannot know."""
 
+from collections import defaultdict
+
+import pytest
+
 from fleetpace.layouts import LAYOUTS
 from fleetpace.queries import daily
 from fleetpace.queries.catalog import expected_sql
-from tests.comparison import assert_same_rows, duckdb_over, rows_of
+from tests.comparison import assert_same_rows, duckdb_over, rows_of, same_row
 
 MEASURES = {
     "line_stats": "total_dist_line_km, total_time_line_h, avg_speed_line_kmph",
@@ -11,22 +15,26 @@ MEASURES = {
 }
 
 
-def test_analysis_overwrites_equal_keys_and_keeps_all_other_records(spark, sample_dir):
-    with duckdb_over(sample_dir) as database:
-        stored = database.sql(expected_sql("migrate_store_to_tables")).select(
-            "store_table, row_key, dist_km, time_h, speed_kmph"
-        )
-        expected = {(table, key): (False, *measures) for table, key, *measures in stored.fetchall()}
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_analysis_overwrites_equal_keys_and_keeps_all_other_records(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    computed = defaultdict(list)
+    with duckdb_over(data_dir) as database:
+        stored = database.sql(expected_sql("migrate_store_to_tables"))
+        old_rows = stored.select("store_table, row_key, dist_km, time_h, speed_kmph").fetchall()
         for table in LAYOUTS:
             columns = MEASURES.get(table, "total_dist_km, total_time_h, avg_speed_kmph")
-            computed = database.sql(expected_sql(table)).select(f"row_key, {columns}")
-            expected |= {(table, key): (True, *measures) for key, *measures in computed.fetchall()}
-
-    records = daily.analyse_days(spark, sample_dir)
-    assert_same_rows(
-        records.drop("analysis_date", "bus_data_source"), [(*key, *rest) for key, rest in expected.items()]
-    )
-    assert rows_of(records.where("written").select("analysis_date").distinct()) == [("2023-01-04T00:11:00",)]
+            for key, *measures in database.sql(expected_sql(table)).select(f"row_key, {columns}").fetchall():
+                computed[table, key].append(measures)
+
+    # Where different labels give one row key, any one of their rows may be the record.
+    allowed = {(table, key): [measures] for table, key, *measures in old_rows} | computed
+    records = rows_of(daily.analyse_days(spark, data_dir))
+    assert sorted(record[:2] for record in records) == sorted(allowed)
+    for table, key, written, *measures, analysis_date, source in records:
+        assert any(same_row(measures, candidate) for candidate in allowed[table, key])
+        assert written == ((table, key) in computed)
+        assert not written or (analysis_date, source[-8:]) == ("2023-01-04T00:11:00", key[:8])
 
 
 def test_each_rerun_holds_what_had_landed_by_then(spark, odd_dir):

@@ -24,7 +24,7 @@ def comparisons(request, spark, splitting_spark, sample_dir, odd_dir):
         assert_matches_sql(named_queries()[name](session, data_dir), expected_sql(name), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -5,15 +5,18 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpace import schemas
+from fleetpace.analytics.network import travel_times
 from fleetpace.operators.graph import connected_components, shortest_paths
 from fleetpace.operators.tracks import track_legs
 from fleetpace.queries.fleet import travel_time_from_hub
 from fleetpace.sources.tables import load_table
-from tests.builders import frame, metres
+from tests.builders import frame, metres, ping
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -76,3 +79,13 @@ def test_travel_times_equal_dijkstra_over_the_observed_moves(spark, sample_dir):
     expected = dijkstra(edges, min(arrivals, key=lambda cell: (-arrivals[cell], cell)))
     assert len(expected) > 100
     assert_same_rows(travel_time_from_hub(spark, sample_dir), [(*cell, seconds) for cell, seconds in expected.items()])
+
+
+def test_only_moves_seen_twice_and_in_the_right_direction_lead_anywhere(spark):
+    def ride(vehicle, *rows):
+        return [ping(vehicle, datetime(2023, 1, 1, 8, n), 52.2025 + row / 200, 21.0025) for n, row in enumerate(rows)]
+
+    twice = ride("1", -1, 0, 0, 0, 1, 2) + ride("2", -1, 0, 1, 2)
+    once, without_vehicle, jumps = ride("3", 2, 3), ride(None, 2, 3), ride("4", 0, 90) + ride("5", 0, 90)
+    legs = track_legs(frame(spark, twice + once + once + without_vehicle + jumps, schemas.PINGS))
+    assert_same_rows(travel_times(legs), [(10440, 4200, 0.0), (10441, 4200, 60.0), (10442, 4200, 120.0)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpace import schemas
+from fleetpace.functions.clock import RUSH_HOURS
 from fleetpace.models import line_profiles, line_recognition, regression, slow_legs, speed_forecast
 from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.queries import predictions
@@ -61,6 +62,22 @@ def test_the_forecast_beats_the_training_mean_on_later_days(spark, sample_dir):
     assert np.abs(predicted - actual).mean() < 0.7 * np.abs(mean - actual).mean()
 
 
+def test_the_forecast_recovers_planted_effects_of_line_rush_and_rain(spark):
+    pings, weather = [ping(None, datetime(2023, 1, 1)), ping("odd", datetime(2023, 1, 1), ping_time="", lat=None)], []
+    for hour in (datetime(2022, 12, 31) + timedelta(hours=n) for n in range(72)):
+        wet = (hour.day + hour.hour) % 3 == 0
+        weather += [{"obs_date": hour.date(), "obs_hour": hour.hour, "prcp": amount} for amount in (float(wet), None)]
+        for line, usual_kmph in {"slow": 16, "fast": 30, None: 5}.items():
+            kmph = usual_kmph - 4 * wet - 5 * (hour.hour in RUSH_HOURS)
+            pings += drive(f"on {line}", hour, 12, step=kmph / 60 / 111.195, line=line)
+
+    legs = track_legs(frame(spark, pings + pings[:50], schemas.PINGS))
+    forecast = speed_forecast.forecast_line_speed(legs, frame(spark, weather, schemas.WEATHER_HOURS), TRAIN_BEFORE)
+    actual, predicted = zip(*rows_of(forecast.select("actual_kmph", "predicted_kmph")))
+    assert len(actual) == 48
+    assert predicted == pytest.approx(actual, abs=1)
+
+
 def test_the_forecast_does_not_depend_on_later_speeds(spark, odd_dir):
     legs, weather = track_legs(load_table(spark, odd_dir, "pings")), load_table(spark, odd_dir, "weather_hours")
     faster = legs.withColumn("delta_dist_m", F.expr("delta_dist_m + IF(track_date >= DATE '2023-01-02', 500, 0)"))
@@ -83,6 +100,19 @@ def test_slow_leg_probabilities_beat_the_training_share(spark, sample_dir):
     assert np.mean((probability - slow) ** 2) < 0.85 * np.mean((share - slow) ** 2)
 
 
+def test_a_planted_bottleneck_is_predicted_from_the_place_alone(spark):
+    pings = [ping(None, datetime(2023, 1, 1)), ping("odd", datetime(2023, 1, 1), lat=91.0)]
+    for vehicle in range(60):
+        start, first_stop = datetime(2023, 1, 1 + vehicle % 2, 9), vehicle % 7
+        lats = [52.001 + 0.005 * stop for stop in range(first_stop, 12)] + [52.0576, 52.063]
+        pings += [ping(str(vehicle), start + timedelta(minutes=n), lat, line=None) for n, lat in enumerate(lats)]
+
+    weather = frame(spark, [{}], schemas.WEATHER_HOURS)
+    predicted = slow_legs.predict_slow_legs(frame(spark, pings * 2, schemas.PINGS), weather, TRAIN_BEFORE).collect()
+    assert sum(leg.slow for leg in predicted) == 30
+    assert all(leg.slow == (leg.probability > 0.5) for leg in predicted)
+
+
 def test_a_slow_leg_probability_does_not_depend_on_the_legs_end(spark, odd_dir):
     start = datetime(2023, 1, 2, 6, 55)
     twins = drive("stands", start, 5) + [ping("stands", start + timedelta(seconds=270), 52.008)]

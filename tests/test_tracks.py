@@ -13,7 +13,7 @@ from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.queries import fleet
 from fleetpace.sources.tables import load_table
 from tests.builders import frame, metres, ping
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, shared_sql_rows
 
 MIDNIGHT = datetime(2023, 1, 1)
 
@@ -129,3 +129,16 @@ def test_trackers_with_planted_faults_rank_first(splitting_spark):
     }
     assert scores[4].vehicle_number == "short"
     assert {(row.score, row.main_fault) for row in scores[5:]} == {(0.0, None)}
+
+
+def test_fault_counts_equal_a_direct_count(spark, odd_dir):
+    direct = """
+        SELECT vehicle_number, count(*),
+               (SELECT count(*) FROM steps WHERE steps.vehicle_number = p.vehicle_number AND mps > 30),
+               count(*) FILTER (t IS NULL OR t > landed_at OR t < strptime(service_day, '%Y%m%d') - INTERVAL 1 HOUR),
+               count(*) - count(DISTINCT (ping_time, lat, lon)),
+               count(*) - count(*) FILTER (lat BETWEEN 51 AND 54 AND lon BETWEEN 19 AND 23)
+        FROM parsed_pings p WHERE vehicle_number IS NOT NULL GROUP BY vehicle_number
+    """
+    counted = fleet.faulty_tracker_scores(spark, odd_dir).select("vehicle_number", "pings", *trackers.FAULTS)
+    assert_same_rows(counted, shared_sql_rows(direct, odd_dir))
