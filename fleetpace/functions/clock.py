@@ -14,14 +14,14 @@ CITY_ZONE = "Europe/Warsaw"
 RUSH_HOURS = (7, 8, 15, 16, 17)
 
 # Exactly yyyy-MM-dd HH:mm:ss. A cast alone would also take padding, fractions and zone names.
-CLOCK_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CLOCK_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_clock(text: ColumnOrName) -> Column:
     """A tracker's clock text as a timestamp; null unless it is a valid ``yyyy-MM-dd HH:mm:ss``."""
     text = as_column(text)
-    return F.when(text.rlike(CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_CLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def clock_literal(moment: datetime) -> Column:

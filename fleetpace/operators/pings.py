@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpace.functions.clock import CLOCK_PATTERN, clock_seconds, seconds
+from fleetpace.functions.clock import clock_seconds, parse_clock, seconds
 
 FRESH_S = 600
 
@@ -43,12 +43,9 @@ def vehicle_and_date() -> list[Column]:
 
 def timed_pings(pings: DataFrame) -> DataFrame:
     """The pings with a valid clock, with ``ping_time`` parsed and ``clock_s`` as its count of seconds."""
-    return (
-        pings.where(F.col("ping_time").rlike(CLOCK_PATTERN))
-        .withColumn("ping_time", F.col("ping_time").try_cast("timestamp_ntz"))
-        .where("ping_time IS NOT NULL")
-        .withColumn("clock_s", clock_seconds("ping_time"))
-    )
+    # Spark copies a plain expression into every filter on it. Behind a generator, each text is parsed once.
+    parsed = pings.withColumn("ping_time", F.explode(F.array(parse_clock("ping_time"))))
+    return parsed.where("ping_time IS NOT NULL").withColumn("clock_s", clock_seconds("ping_time"))
 
 
 def fresh_pings(pings: DataFrame) -> DataFrame:

@@ -112,7 +112,9 @@ def export_json(cells: DataFrame, prefix: str, path: str) -> None:
 
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     """An export as one row per record and field."""
-    parsed = _export_table(spark, path).read().withColumn("record", F.from_json("value", "map<string, string>"))
+    # Spark reads the folder of an empty table name back as null.
+    lines = _export_table(spark, path).read().fillna("", ["store_table"])
+    parsed = lines.withColumn("record", F.from_json("value", "map<string, string>"))
     members = parsed.select("store_table", F.col("record")["row_key"].alias("row_key"), F.explode("record"))
     name = F.when(F.col("key") == _ROW_KEY_CELL, "row_key").otherwise(F.col("key"))
     return members.where("key != 'row_key'").select(

@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetpace.operators.feed import FEED_NAMES
@@ -63,15 +63,23 @@ class PingArchive:
         writer.partitionBy("service_day").mode("append").save(self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """Every file of ``days``, or of all days, in one scan. An empty or missing folder gives no rows.
+        """Every file of ``days``, or of all days. An empty or missing folder gives no rows.
 
         Avro resolves each file against the declared schema: fields match by name, absent ones are null,
         and coordinates of any number type, or of a union of such types, are widened to doubles.
         """
         wanted = None if days is None else set(days)
         folders = [folder for folder, day in self._folders().items() if wanted is None or day in wanted]
-        schema = StructType.fromDDL(_FILE_SCHEMA)
-        reader = AVRO.reader(self.spark).schema(schema)
-        files = reader.option("avroSchema", _avro_schema(schema)).load(folders)
-        dated = files.selectExpr(f"{_DAY_OF_FILE} AS service_day", "*")
-        return dated.withColumnsRenamed({member: column for column, member in FEED_NAMES.items()})
+        partitions = [folder for folder in folders if folder.startswith(f"{self.path}/service_day=")]
+        reader = self._reader(f"{_FILE_SCHEMA}, service_day string")
+        pings = reader.load(partitions, basePath=self.path) if partitions else reader.load([])
+        # Taking the day from each row's file path doubles the cost of a scan, so only bare names pay for that.
+        if bare := sorted(set(folders).difference(partitions)):
+            dated = self._reader(_FILE_SCHEMA).load(bare).selectExpr("*", f"{_DAY_OF_FILE} AS service_day")
+            pings = pings.unionByName(dated)
+        named = pings.withColumnsRenamed({member: column for column, member in FEED_NAMES.items()})
+        return named.select("service_day", "landed_at", *FEED_NAMES, "response_id", "item_no")
+
+    def _reader(self, schema: str) -> DataFrameReader:
+        declared = _avro_schema(StructType.fromDDL(_FILE_SCHEMA))
+        return AVRO.reader(self.spark).schema(schema).option("avroSchema", declared)

@@ -219,7 +219,7 @@ def _stored_cells(rng: random.Random) -> list[tuple]:
             "Wind": "low",
             "Rain": rng.choice(["0", "1", "2"]),
         }
-        table = _sometimes(rng, 0.04, ["old stats/2021"], layout.name)
+        table = _sometimes(rng, 0.04, ["old stats/2021", ""], layout.name)
         row_key = _sometimes(
             rng, 0.08, ["", "x", "2022", f"20221231x{rng.random()}"], "_".join(ids[name] for name in layout.key)
         )

@@ -71,7 +71,7 @@ def test_replace_empties_a_partition_that_gets_no_rows(spark, table):
     assert_same_rows(table.read(), [("z", 9, "01")])
 
 
-def test_one_scan_reads_files_with_any_longitude_type_and_field_order(spark, warehouse):
+def test_the_archive_reads_files_with_any_longitude_type_and_field_order(spark, warehouse):
     time = datetime(2022, 12, 31, 8)
     warehouse.pings.append(frame(spark, [ping("plain", time, lon=21.01)], schemas.PINGS))
     unions = [
