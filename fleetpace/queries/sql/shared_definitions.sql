@@ -149,7 +149,8 @@ stored_records AS (
            numbers[if(store_table IN ('line_stats', 'bus_weather_line_stats'),
                       'stats:TotalDistLine_km', 'stats:TotalDist_km')] AS dist_km,
            numbers[CASE store_table WHEN 'line_stats' THEN 'stats:TotalTimeLine_h'
-                        WHEN 'bus_weather_line_stats' THEN 'stats:AvgTimeLine_h' ELSE 'stats:TotalTime_h' END] AS time_h,
+                        WHEN 'bus_weather_line_stats' THEN 'stats:AvgTimeLine_h'
+                        ELSE 'stats:TotalTime_h' END] AS time_h,
            numbers[if(store_table IN ('line_stats', 'bus_weather_line_stats'),
                       'stats:AvgSpeedLine_kmph', 'stats:AvgSpeed_kmph')] AS speed_kmph
     FROM (

@@ -12,7 +12,8 @@ from fleetpace import schemas
 from fleetpace.cli import main
 from fleetpace.operators.feed import FEED_NAMES
 from fleetpace.queries.catalog import named_queries
-from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, arrow_table
+from fleetpace.sources.warehouse import Warehouse
+from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, arrow_table, frame
 from tests.comparison import assert_same_rows
 
 
@@ -58,6 +59,18 @@ def test_from_feed_to_export(spark, tmp_path, capsys):
     assert float(speeds["180"]) == pytest.approx(16.738987) and speeds["N01"] == "None"
 
 
+def test_a_refreshed_store_can_be_dumped_and_migrated(spark, tmp_path, capsys):
+    source, target, cells = (str(tmp_path / name) for name in ("source", "target", "cells"))
+    Warehouse.at(spark, source).pings.append(frame(spark, NEW_YEARS_EVE_PINGS, schemas.PINGS))
+    main(["refresh-yesterday", "--root", source, "--now", "2022-12-31T23:10+00:00"])
+    main(["dump", "--root", source, "20221231_N", "--out", cells])
+    main(["migrate", "--root", target, cells])
+    migrated = Warehouse.at(spark, target).store.read_all().select("store_table", "row_key")
+    assert_same_rows(migrated, [("veh_stats", "20221231_N01_1003_1"), ("line_stats", "20221231_N01")])
+    main(["fetch", "--cells", cells, "line_stats", NEW_YEARS_EVE])
+    assert "20221231_N01" in capsys.readouterr().out
+
+
 def test_reports_from_another_tool_can_be_charted(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("AvgSpeedLine_mps,Lines\n4.0,02\n,18\n")
     (tmp_path / "vehicles.csv").write_text("Lines,coco,TotalDist_km,AvgSpeed_kmph\n02,1.0,30.0,15.0\n")
