@@ -2,13 +2,20 @@
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpace.llm.decontamination import contamination_report, find_leaks
 from fleetpace.llm.exact_dedup import exact_duplicate_groups
+from fleetpace.llm.language_id import identify_languages, train_text_model
 from fleetpace.llm.license_notices import standard_notices
 from fleetpace.llm.license_scan import scan_licenses
+from fleetpace.llm.line_dedup import remove_repeated_line_runs
+from fleetpace.llm.lm_scoring import score_pseudo_likelihood, train_masked_model
 from fleetpace.llm.mixing import cyclic_weights, plan_mix
+from fleetpace.llm.near_dedup import near_duplicate_classes
 from fleetpace.llm.substring_dedup import remove_repeated_substrings
+from fleetpace.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +28,17 @@ def expected_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the fifth whose labels are kept from training, to measure a model by."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that a folder's documents and their labels give, without the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when later copies of 100-byte strings are removed."""
     return remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=100).selectExpr(
@@ -32,6 +50,28 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, which share at least 80 percent of their four-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, by a text model from the documents together with markup and address."""
+    model = train_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its later copies of two or more consecutive lines."""
+    return remove_repeated_line_runs(read_table(spark, data_dir, "documents"), min_lines=2)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains with up to a fifth of their words edited."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark"), max_edit_share=0.2))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
@@ -43,6 +83,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"), standard_notices(spark))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that differ at most in white space, and which of them stays."""
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, train_masked_model(docs))

@@ -36,6 +36,13 @@ class Tokens:
         """For each word, its hash."""
         return string_hashes(self.vocabulary)[self.codes]
 
+    def padded(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lay out one value per word with ``gap`` fillers around each text. Also returns where the texts start."""
+        starts = self.offsets[:-1] + gap * np.arange(1, len(self.offsets))
+        row = np.full(len(values) + gap * len(self.offsets), filler, values.dtype)
+        row[ranges(starts, self.sizes)] = values
+        return row, starts
+
     def respelled(self, spellings: pa.Array) -> "Tokens":
         """Replace each entry of the vocabulary by the words of its new spelling, which may be none or several."""
         parts = split_at_spaces(spellings)
@@ -52,10 +59,7 @@ def split_at_spaces(texts: pa.Array) -> Tokens:
     return Tokens(words.dictionary, words.indices.to_numpy(), offsets_of(filled)[pieces.offsets.to_numpy()])
 
 
-def plain_words(texts: pa.Array, marks: str = "") -> Tokens:
-    """Lower-case runs of letters and digits. Other characters only part them, but each of ``marks`` is a word."""
+def plain_words(texts: pa.Array) -> Tokens:
+    """Lower-case runs of letters and digits. Other characters only part them."""
     written = split_at_spaces(texts)
-    spellings = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), rf"[^\pL\pM\pN{marks}]+", " ")
-    if marks:
-        spellings = pc.replace_substring_regex(spellings, f"[{marks}]", r" \0 ")
-    return written.respelled(spellings)
+    return written.respelled(pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), r"[^\pL\pM\pN]+", " "))
