@@ -1,6 +1,7 @@
 """Bringing a table of documents into the form that the operators expect, and keeping what they derive from it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Join documents to what was found about them. That grows with the corpus, so it is never broadcast."""
+    return docs.join(findings.hint("merge"), list(keys), how)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not among the rejected, unchanged."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return join_findings(rows, rejected.select("doc_id"), "anti").select("row.*")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles that made them."""
     with temporary_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):

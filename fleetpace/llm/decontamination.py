@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.llm.arrays import distinct, gram_hashes, offsets_of, portions, ranges, text_blocks
 from fleetpace.llm.cgk import EditHasher, calibrated_hasher
-from fleetpace.llm.corpus import identified, stored, texts_of, whole_text
+from fleetpace.llm.corpus import identified, stored, texts_of, whole_text, without
 from fleetpace.llm.tokens import plain_words
 
 # Items are rounded down to one of these sizes. A longer item is indexed in parts, of which one has few edits.
@@ -204,5 +204,4 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2) -> DataFrame:
     """The rows in which :func:`find_leaks` finds no item, unchanged."""
     docs = identified(docs)
-    leaks = find_leaks(docs, items, max_edit_share).select("doc_id")
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "anti")
+    return without(docs, find_leaks(docs, items, max_edit_share))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.corpus import SPACES, WORD, identified, stored, texts_of
+from fleetpace.llm.corpus import SPACES, WORD, identified, join_findings, stored, texts_of
 from fleetpace.llm.ordering import range_sorted, with_running
 from fleetpace.operators.skew import join_lookup, join_on_labels, with_rows_before, with_sum_before
 
@@ -82,8 +82,7 @@ def mix_sources(
     docs = identified(docs)
     plan = plan_mix(docs, weights, share, max_epochs, seed).where("taken > 0").select("doc_id", "size", "taken")
     copies = (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(plan, "doc_id")
+        join_findings(docs.select("doc_id", F.struct("*").alias("row")), plan, "inner")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int((taken - 1) div size))")))
         .withColumn("words", F.expr("taken - epoch * size"))
     )

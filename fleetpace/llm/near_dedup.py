@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.llm import hyperminhash
 from fleetpace.llm.arrays import distinct, gram_hashes, offsets_of, ranges, raw_bytes, run_borders, text_blocks
-from fleetpace.llm.corpus import identified, stored, texts_of
+from fleetpace.llm.corpus import identified, stored, texts_of, without
 from fleetpace.llm.linking import cluster_within_groups
 from fleetpace.llm.tokens import Tokens, split_at_spaces
 
@@ -146,5 +146,4 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, unchanged."""
     docs = identified(docs)
-    dropped = near_duplicate_classes(docs, shingle_words, threshold).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+    return without(docs, near_duplicate_classes(docs, shingle_words, threshold).where("NOT kept"))
