@@ -27,7 +27,10 @@ SEED_TERMS = ("asshole", "bastard", "bitch", "dumbass", "idiot", "imbecile", "lo
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_STEM_FORMS = 4
-_SEED_DOCUMENTS = 4
+_MIN_TOXIC_DOCUMENTS = 3
+# One document counts for at most so many uses of an entry, and for at most so many independent witnesses.
+_USES_PER_DOCUMENT, _WITNESSES_PER_DOCUMENT = 10, 3
+_SEED_USES = 4
 _MIN_LIFT = 0.5
 # The intercept and the weights of the two features that hold without any labels.
 _DEFAULT_COEFFICIENTS = (-4.0, 2.0, 3.0)
@@ -73,65 +76,66 @@ def _bit_sets(owners: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each entry, its toxic and clean documents, and the contexts and word forms that it has in toxic ones."""
+    """Each entry's ``toxic`` and ``clean`` uses, and the ``documents``, contexts and word forms of the toxic ones."""
     for block in text_blocks(batches):
         words, is_toxic = words_and_quotes(block["text"]), block["toxic"].to_numpy(zero_copy_only=False)
-        numbers, codes = words.text_numbers(), words.codes.astype(np.int64)
-        word, text = np.divmod(distinct(codes * len(block) + numbers), len(block))
+        numbers = words.text_numbers()
         hashes, _ = words.padded(words.hashes(), 1, 0)
         in_toxic = np.flatnonzero(is_toxic[numbers])
         padded = in_toxic + numbers[in_toxic] + 1
         for entries in _entries(words):
             encoded = entries.dictionary_encode("encode")
-            entry_of, size = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
-            entry, holder = np.divmod(distinct(entry_of[word] * len(block) + text), len(block))
+            used, size = encoded.indices.to_numpy().astype(np.int64)[words.codes], len(encoded.dictionary)
+            pairs, uses = np.unique(used * len(block) + numbers, return_counts=True)
+            entry, toxic, uses = pairs // len(block), is_toxic[pairs % len(block)], uses.clip(max=_USES_PER_DOCUMENT)
             columns = {
                 "entry": encoded.dictionary,
-                "toxic": np.bincount(entry[is_toxic[holder]], minlength=size),
-                "clean": np.bincount(entry[~is_toxic[holder]], minlength=size),
-                "contexts": _bit_sets(entry_of[codes[in_toxic]], hashes[padded - 1] + 3 * hashes[padded + 1], size),
-                "forms": _bit_sets(entry_of[codes[in_toxic]], hashes[padded], size),
+                "toxic": np.bincount(entry, uses * toxic, size).astype(np.int64),
+                "clean": np.bincount(entry, uses * ~toxic, size).astype(np.int64),
+                "documents": np.bincount(entry[toxic], minlength=size),
+                "contexts": _bit_sets(used[in_toxic], hashes[padded - 1] + 3 * hashes[padded + 1], size),
+                "forms": _bit_sets(used[in_toxic], hashes[padded], size),
             }
             yield pa.record_batch(columns).drop_null()
 
 
 def _learned_weights(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The entries that lean towards toxic documents by more than chance would allow among so many entries.
+    """The entries whose uses lean towards toxic documents by more than chance would allow among so many entries.
 
     Copies of a toxic document repeat its harmless words too, but in the same contexts. So an entry has only as many
     independent witnesses as it has different contexts. A stem must have been seen with several endings, or "pathetic"
     would condemn "path".
     """
-    documents = F.col("toxic") + F.col("clean")
-    base, tested = counts.agg(F.try_divide(F.sum("toxic"), F.sum(documents)), F.count_if(documents >= 3)).first()
+    uses = F.col("toxic") + F.col("clean")
+    general = ~F.col("entry").endswith(ANY_ENDING) | (F.bit_count("forms") >= _MIN_STEM_FORMS)
+    eligible = general & (F.least("documents", F.bit_count("contexts")) >= _MIN_TOXIC_DOCUMENTS)
+    base, tested = counts.agg(F.try_divide(F.sum("toxic"), F.sum(uses)), F.count_if(eligible)).first()
     if not base or base == 1:
         return {}
-    share = F.col("toxic") / documents
+    share = F.col("toxic") / uses
     clean_part = F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0.0))
-    witnesses = F.least(F.col("toxic"), F.bit_count("contexts"))
+    witnesses = F.least(F.col("documents") * _WITNESSES_PER_DOCUMENT, F.bit_count("contexts"))
     surprise = witnesses / share * (share * F.log(share / base) + clean_part)
-    weight = F.col("toxic") / (documents + 1)
-    general = ~F.col("entry").endswith(ANY_ENDING) | (F.bit_count("forms") >= _MIN_STEM_FORMS)
-    leaning = counts.where(general & ((share - base) / (1 - base) >= _MIN_LIFT)).withColumn("surprise", surprise)
-    # Chance reaches a surprise of s about a tenth as often as its bound exp(-s), so this admits about one false entry.
-    chosen = leaning.where(F.col("surprise") >= math.log(tested / 10 + 20)).orderBy(F.desc("surprise"), "entry")
-    return dict(chosen.select("entry", weight).take(max_terms))
+    leaning = counts.where(eligible & ((share - base) / (1 - base) >= _MIN_LIFT)).withColumn("surprise", surprise)
+    # Chance reaches a surprise of s with a probability below exp(-s), so this admits less than one false entry.
+    chosen = leaning.where(F.col("surprise") >= math.log(tested + 100)).orderBy(F.desc("surprise"), "entry")
+    return dict(chosen.select("entry", F.col("toxic") / (uses + 1)).take(max_terms))
 
 
 def _seed_weights(counts: DataFrame, seeds: list[str]) -> dict[str, float]:
-    weight = (F.col("toxic") + _SEED_DOCUMENTS) / (F.col("toxic") + F.col("clean") + _SEED_DOCUMENTS)
+    weight = (F.col("toxic") + _SEED_USES) / (F.col("toxic") + F.col("clean") + _SEED_USES)
     return dict.fromkeys(seeds, 1.0) | dict(counts.where(F.col("entry").isin(seeds)).select("entry", weight).collect())
 
 
 def _resembling(batches: Iterator[pa.RecordBatch], weights: Mapping[str, float]) -> Iterator[pa.RecordBatch]:
     matcher = LexiconMatcher(weights)
     for batch in batches:
-        matches = map(matcher.match, batch["entry"].to_pylist())
-        yield batch.filter(pa.array([bool(match and match.edits) for match in matches], pa.bool_()))
+        matches = ((word, matcher.match(word)) for word in batch["entry"].to_pylist())
+        yield batch.filter(pa.array([bool(match) and match.term != word for word, match in matches], pa.bool_()))
 
 
 def _ordinary_words(counts: DataFrame, weights: Mapping[str, float], limit: int) -> frozenset[str]:
-    """Words such as "closer", which lie an edit away from a term but are common in clean documents."""
+    """Words such as "closer", which resemble a term but are common in clean documents."""
     common = counts.where(~F.col("entry").endswith(ANY_ENDING) & F.expr("clean >= 2 AND clean > toxic"))
     resembling = common.mapInArrow(partial(_resembling, weights=weights), common.schema)
     return frozenset(row.entry for row in resembling.orderBy(F.desc("clean"), "entry").take(limit))
@@ -183,9 +187,9 @@ def train_toxicity_model(
     verdicts = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = stored(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = texts_of(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "documents")]
     unions = [F.bit_or(name).alias(name) for name in ("contexts", "forms")]
-    schema = "entry string, toxic bigint, clean bigint, contexts bigint, forms bigint"
+    schema = "entry string, toxic bigint, clean bigint, documents bigint, contexts bigint, forms bigint"
     counts = stored(examples.mapInArrow(_count_entries, schema).groupBy("entry").agg(*sums, *unions))
     weights = _learned_weights(counts, max_terms) | _seed_weights(counts, list(seed_terms))
     lexicon = Lexicon(weights, _ordinary_words(counts, weights, 20 * max_terms))
