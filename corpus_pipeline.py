@@ -7,15 +7,18 @@ In every stage, rows that share a ``doc_id`` count once and rows without one are
 through, texts are read whole, ties go to the least id, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpace.llm.corpus import stored
+from fleetpace.llm.corpus import stored_result
 from fleetpace.llm.decontamination import drop_contaminated
 from fleetpace.llm.exact_dedup import drop_exact_duplicates
 from fleetpace.llm.mixing import cyclic_weights, mix_sources
 from fleetpace.llm.near_dedup import drop_near_duplicates
 from fleetpace.llm.queries import read_table, toxicity_model
 from fleetpace.llm.toxicity import drop_toxic
+from fleetpace.session import WorkingTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, handed_on = read_table(spark, sf_dir, "documents"), WorkingTable()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(partial(stage, spark, docs, sf_dir), handed_on)
     return docs

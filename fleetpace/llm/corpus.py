@@ -1,17 +1,20 @@
 """Bringing a table of documents into the form that the operators expect, and keeping what they derive from it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.session import materialize_as_table, temporary_setting
+from fleetpace.session import WorkingTable, temporary_setting
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 _LOG = logging.getLogger(__name__)
 
 
@@ -50,7 +53,21 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_findings(rows, rejected.select("doc_id"), "anti").select("row.*")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, table: WorkingTable | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and free the shuffles that made them."""
+    table = table or WorkingTable()
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(table.close)
     with temporary_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return materialize_as_table(rows)
+        return table.replace(rows)
+
+
+def stored_result(compute: Callable[[], DataFrame], table: WorkingTable | None = None) -> DataFrame:
+    """Store what ``compute`` returns, and then remove the tables that it stored on the way."""
+    with ExitStack() as clean_up:
+        outer = _CLEAN_UP.set(clean_up)
+        try:
+            rows = compute()
+        finally:
+            _CLEAN_UP.reset(outer)
+        return stored(rows, table)
