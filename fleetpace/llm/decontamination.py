@@ -84,12 +84,12 @@ class _KeyTable:
 class BenchmarkIndex:
     """The words and keys of one block of items."""
 
-    def __init__(self, items: pa.Table, max_edit_share: float, recall: float, min_words: int, seed: int):
+    def __init__(self, items: pa.Table, max_edit_share: float, recall: float, seed: int):
         words = plain_words(items["text"].combine_chunks())
         self.item_ids, self.words, self.offsets = items["item_id"].to_pylist(), words.hashes(), words.offsets
         self.max_edits = (words.sizes * max_edit_share + 1e-9).astype(np.int64)
 
-        counts = np.where(words.sizes >= min_words, -(-words.sizes // _WINDOW_SIZES[-1]), 0)
+        counts = -(-words.sizes // _WINDOW_SIZES[-1])
         self.part_item = np.arange(len(counts)).repeat(counts)
         lengths = words.sizes[self.part_item] // counts[self.part_item]
         self.part_offset = ranges(np.zeros_like(counts), counts) * lengths
@@ -167,7 +167,6 @@ def find_leaks(
     items: DataFrame,
     max_edit_share: float = 0.2,
     recall: float = 0.99,
-    min_words: int = 6,
     block_characters: int = 2_000_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -178,13 +177,15 @@ def find_leaks(
     the most edits allowed are found in at least ``recall`` of the cases.
 
     The items are indexed and sent to the executors ``block_characters`` at a time, with one pass over the documents
-    for each block. Items with fewer than ``min_words`` words occur by chance and match nothing; neither do null or
-    empty texts. In both tables, rows that share an id count once, rows without one are left out, and other columns
-    are ignored.
+    for each block. Every item counts however short it is, so leave out those that would occur by chance. Null texts
+    and texts without words match nothing. In both tables, rows that share an id count once, rows without one are left
+    out, and other columns are ignored.
     """
+    if not 0 < recall < 1 or not 0 <= max_edit_share < 1:
+        raise ValueError("recall and max_edit_share must be shares below 1")
     texts, found = texts_of(docs), []
     for block in _item_blocks(items, block_characters):
-        search = partial(_search_texts, index=BenchmarkIndex(block, max_edit_share, recall, min_words, seed))
+        search = partial(_search_texts, index=BenchmarkIndex(block, max_edit_share, recall, seed))
         found.append(stored(texts.mapInArrow(search, "doc_id bigint, item_id bigint, edits bigint, end_word bigint")))
     return reduce(DataFrame.unionByName, found)
 
