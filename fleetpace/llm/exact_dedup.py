@@ -49,8 +49,9 @@ def heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.select("text_sha256").mapInArrow(
         partial(summarize_partition, counters=counters), "text_sha256 string, weight bigint"
     )
-    merged = summaries.groupBy("text_sha256").agg(F.sum("weight").alias("weight"))
-    candidates = stored(merged.orderBy(F.desc("weight"), "text_sha256").limit(counters))
+    merged = stored(summaries.groupBy("text_sha256").agg(F.sum("weight").alias("weight")))
+    # Weight is only ever taken from counters + 1 digests at once, so a heavy one keeps that share of what is left.
+    candidates = merged.where(F.col("weight") * (counters + 1) > F.lit(merged.agg(F.sum("weight")).first()[0]))
     verified = (
         digests.join(F.broadcast(candidates), "text_sha256", "semi")
         .groupBy("text_sha256")
