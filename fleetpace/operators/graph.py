@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.operators import kernels
 from fleetpace.operators.skew import join_lookup
-from fleetpace.session import materialize, materialize_as_table
+from fleetpace.session import WorkingTable, materialize
 
 
 def _links(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -46,9 +46,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Every task first contracts the edges that it holds. What spans tasks is merged by alternating large-star
     and small-star steps (Kiveris et al., 2014), whose number grows only with the logarithm of the graph.
     """
-    links = _links(edges, left, right)
+    links, passes = _links(edges, left, right), WorkingTable()
     while True:
-        links = materialize_as_table(links.mapInArrow(kernels.contract_partition, links.schema))
+        links = passes.replace(links.mapInArrow(kernels.contract_partition, links.schema))
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -67,6 +67,7 @@ def shortest_paths(edges: DataFrame, start: int, region_of: Callable[[Column], C
 
     by_region = materialize(edges.select(region("source"), "source", "target", "cost"))
     best = edges.sparkSession.sql(f"SELECT {start:d}L AS node, 0D AS cost, true AS pending")
+    passes = WorkingTable()
     while not best.where("pending").isEmpty():
         frontier = best.where("pending").select(region("node"), "node", "cost")
         offers = (
@@ -79,5 +80,5 @@ def shortest_paths(edges: DataFrame, start: int, region_of: Callable[[Column], C
         # At equal cost the known row wins, since false sorts first, and the node is not visited again.
         cheapest = F.min(F.struct("cost", "pending")).alias("cheapest")
         candidates = best.withColumn("pending", F.lit(False)).unionByName(offers)
-        best = materialize_as_table(candidates.groupBy("node").agg(cheapest).select("node", "cheapest.*"))
+        best = passes.replace(candidates.groupBy("node").agg(cheapest).select("node", "cheapest.*"))
     return best.drop("pending")

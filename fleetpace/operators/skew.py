@@ -19,7 +19,7 @@ MAX_GROUP_ROWS = "spark.fleetpace.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.fleetpace.maxBroadcastBytes"
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024}
 
-# With more oversized groups than this, they are not listed in the plan and every group is split.
+# With more oversized groups than this, they are not listed in the plan but kept in a table.
 MAX_LISTED_GROUPS = 2000
 
 
@@ -31,19 +31,48 @@ def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _largest_groups(rows: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
-    sizes = rows.groupBy(_group_hash(keys).alias("group_hash")).count()
-    oversized = sizes.where(F.col("count") > _limit(rows, MAX_GROUP_ROWS))
-    return [row.group_hash for row in oversized.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1)]
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread: Column) -> DataFrame:
+    """Deal the rows where ``spread`` holds over all tasks, where they meet copies of their lookup rows."""
+    salts = F.when(spread, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random number, a row's input partition is the same when a lost task is run again.
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on_labels(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+_Marker = Callable[[DataFrame, Column], DataFrame]
+
+
+def _oversized_marker(rows: DataFrame, keys: Sequence[ColumnOrName]) -> _Marker | None:
+    """A function that adds the flag ``_oversized`` to rows by their group's hash, or None if no group needs it."""
+    sizes = rows.groupBy(_group_hash(keys).alias("_hash")).count()
+    hashes = sizes.where(F.col("count") > _limit(rows, MAX_GROUP_ROWS)).select("_hash")
+    listed = [value for (value,) in hashes.orderBy("_hash").take(MAX_LISTED_GROUPS + 1)]
+    if not listed:
+        return None
+    if len(listed) <= MAX_LISTED_GROUPS:
+        return lambda target, group_hash: target.withColumn("_oversized", group_hash.isin(listed))
+
+    table = materialize(hashes.withColumn("_oversized", F.lit(True)))
+    small = _fits_broadcast(table)
+
+    def mark(target: DataFrame, group_hash: Column) -> DataFrame:
+        hashed = target.withColumn("_hash", group_hash)
+        if small:
+            marked = hashed.join(F.broadcast(table), "_hash", "left")
+        else:
+            marked = _salted_join(hashed, table, ["_hash"], "left", F.lit(True))
+        return marked.drop("_hash").fillna(False, ["_oversized"])
+
+    return mark
 
 
 def split_oversized(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit one task from the rest, which is None if all of them fit."""
-    hashes = _largest_groups(rows, keys)
-    if not hashes:
+    if not (mark := _oversized_marker(rows, keys)):
         return rows, None
-    oversized = F.lit(True) if len(hashes) > MAX_LISTED_GROUPS else _group_hash(keys).isin(hashes)
-    return rows.where(~oversized), rows.where(oversized)
+    marked = mark(rows, _group_hash(keys))
+    return marked.where("NOT _oversized").drop("_oversized"), marked.where("_oversized").drop("_oversized")
 
 
 def join_on_labels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,16 +99,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if _fits_broadcast(lookup):
         return join_on_labels(rows, F.broadcast(lookup), keys, how)
-    hashes = _largest_groups(rows, keys)
-    if not hashes:
+    if not (mark := _oversized_marker(rows, keys)):
         return join_on_labels(rows, lookup, keys, how)
     types = dict(rows.dtypes)
-    oversized = _group_hash([F.col(key).cast(types[key]) for key in keys]).isin(hashes)
-    salts = F.when(oversized, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # Unlike a random number, a row's input partition is the same when a lost task is run again.
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on_labels(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+    key_hash = _group_hash([F.col(key).cast(types[key]) for key in keys])
+    return _salted_join(mark(rows, key_hash), mark(lookup, key_hash), keys, how, F.col("_oversized")).drop("_oversized")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpace.sources.folders import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -22,7 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_REPLACED_VALUES: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 
 
 def build_session(
@@ -35,14 +39,17 @@ def build_session(
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the duration of a block."""
+    """Change a session setting for the duration of a block. Where blocks overlap, the last to end restores it."""
     with _SETTINGS_LOCK:
-        before = spark.conf.get(name)
+        _REPLACED_VALUES[spark, name].append(spark.conf.get(name))
         spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, before)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            spark.conf.set(name, _REPLACED_VALUES[spark, name].pop())
+            if not _REPLACED_VALUES[spark, name]:
+                del _REPLACED_VALUES[spark, name]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -74,15 +81,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for a result that the next pass of a loop builds on.
+    """Like :func:`materialize`, as Parquet: for large results, whose readers can then skip columns and rows.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates from pass to pass, until
+    A checkpoint also inherits the size estimate of its plan. Joins multiply those estimates from step to step, until
     they have so many digits that planning stalls. A written table starts again from its true size.
     """
-    path = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+class WorkingTable:
+    """A Parquet table in the shared folder of which only the latest content is needed, as in a loop."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from the content so far, and then remove that."""
+        folder = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "working"))
+        stored = _written_to(f"{folder.path}/rows", rows)
+        self.close()
+        self._folder = folder
+        return stored
+
+    def close(self) -> None:
+        """Remove the content. Nothing that was derived from it can be computed afterwards."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

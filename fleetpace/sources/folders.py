@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on whichever file system Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri_path(self) -> str:
+        """The absolute path without scheme and host, escaped as in the ``file_path`` of Spark's file metadata."""
+        return self._files.makeQualified(self._path).toUri().getRawPath()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -33,6 +39,22 @@ class Location:
                 return self / name
         return None
 
+    def data_files(self) -> list["Location"]:
+        """This file, or the files that Spark would read from this folder."""
+        if self._files.getFileStatus(self._path).isFile():
+            return [self]
+        return [self / name for name in self.names() if not name.startswith(("_", "."))]
+
+    def first_line(self) -> str | None:
+        """The first line of a text file, which may be compressed; None if it is empty."""
+        jvm, configuration = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        streams = getattr(jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+        scanner = getattr(jvm, "java.util.Scanner")(streams.createInputStream(configuration, self._path), "UTF-8")
+        try:
+            return scanner.nextLine() if scanner.hasNextLine() else None
+        finally:
+            scanner.close()
+
     def content_summary(self) -> str:
         """A text that changes whenever a file is added to this folder or grows."""
         summary = self._files.getContentSummary(self._path)
@@ -65,5 +87,21 @@ class OwnFolder(Location):
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
 
+    def publish(self, name: str, path: str) -> bool:
+        """Move an entry of this folder to ``path`` in one step, unless something is there. Tells whether it did."""
+        target = Location(self.spark, path)
+        self._files.mkdirs(target._path.getParent())
+        # A file system's own rename would move the entry into an existing folder instead of failing.
+        context = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileContext")
+        no_options = self.spark.sparkContext._gateway.new_array(self.spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files = context.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename((self / name)._path, target._path, no_options)
+        except Py4JJavaError:
+            if target.exists():
+                return False
+            raise
+        return True
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpace.functions.geo import METRES_PER_DEGREE
@@ -89,3 +90,15 @@ NEW_YEARS_EVE_WEATHER = [
     {"obs_date": date(2022, 12, 31), "obs_hour": 11, "prcp": 0.4, "coco": 7.0, "wind": "high"},
     {"obs_date": date(2022, 12, 31), "obs_hour": 13},
 ]
+
+
+def counted_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads

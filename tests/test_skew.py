@@ -46,13 +46,26 @@ def test_no_task_gets_most_of_a_hot_group(spark, value):
     assert max(map(tasks.count, set(tasks))) < 8000
 
 
-def test_all_groups_are_split_when_too_many_are_oversized_to_list(splitting_spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_only_oversized_groups_are_split_even_if_they_are_too_many_to_list(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
-    rows = splitting_spark.range(100).selectExpr("id % 5 AS key", "id")
-    ranked = skew.with_rows_before(rows, ["key"], [F.desc("id")], "place")
+    session = session_with(spark, {**SPLIT_EVERYTHING, skew.MAX_BROADCAST_BYTES: broadcast_bytes})
+    rows = session.range(103).selectExpr("IF(id < 100, id % 5, id) AS key", "id")
+    assert_same_rows(skew.split_oversized(rows, ["key"])[0], [(number, number) for number in range(100, 103)])
+    ranked = skew.with_rows_before(rows, ["key"], [F.desc("id")], "place").where("id < 100")
     assert_same_rows(ranked, [(number % 5, number, 19 - number // 5) for number in range(100)])
 
 
+def test_a_lookup_spreads_every_hot_key_even_if_they_are_too_many_to_list(splitting_spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
+    session = session_with(splitting_spark, {**SPLIT_EVERYTHING, "spark.sql.shuffle.partitions": "16"})
+    rows = session.range(0, 960, numPartitions=16).selectExpr("id % 6 AS key")
+    joined = skew.join_lookup(rows, session.range(6).selectExpr("id AS key", "-id AS value"), ["key"])
+    spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "value")
+    found = spread.agg(F.count("*"), F.count_distinct("task") > 2)
+    assert_same_rows(found, [(key, -key, 160, True) for key in range(6)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(splitting_spark, how):
     rows = splitting_spark.range(0, 300, numPartitions=6).selectExpr(
