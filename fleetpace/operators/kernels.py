@@ -12,6 +12,9 @@ from fleetpace.functions.geo import METRES_PER_DEGREE
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BOX_FIXES = 256
+_LONG_SPAN_FIXES = 8 * _BOX_FIXES
+
 
 def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one partition's ``(node, parent)`` links by links to the least node that they connect."""
@@ -46,27 +49,71 @@ def relax_region(key: tuple, edges: pa.Table, starts: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[reached], "cost": cost[reached], "solved_in": solved_in})
 
 
+def _errors_m(fixes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How far fixes lie from where interpolation in time puts them. All three are ``(time, lat, lon)``."""
+    time, lat, lon = fixes
+    share = (time - first[0]) / (last[0] - first[0])
+    guess_lat, guess_lon = (first[axis] + (last[axis] - first[axis]) * share for axis in (1, 2))
+    east = (lon - guess_lon) * np.cos(np.radians((lat + guess_lat) / 2))
+    return np.hypot(east, lat - guess_lat) * METRES_PER_DEGREE
+
+
+def _worst_fix(fixes: np.ndarray, boxes: np.ndarray, first: int, last: int) -> tuple[float, int]:
+    """The greatest error inside a span and the earliest fix that has it, without looking at most of the fixes.
+
+    The error is convex in time, in latitude and in longitude, so no fix exceeds the worst corner of its box.
+    """
+    ends, first_box = (fixes[:, first].tolist(), fixes[:, last].tolist()), (first + 1) // _BOX_FIXES
+    time, lat, lon = boxes[:, :, first_box : (last - 1) // _BOX_FIXES + 1]
+    corners = time.clip(fixes[0, first + 1], fixes[0, last - 1])[:, None, None], lat[:, None], lon
+    bounds = np.round(_errors_m(corners, *ends).max(axis=(0, 1, 2)) + 1e-7, 3)
+    worst, pivot = -1.0, last
+    while True:
+        box = int(bounds.argmax())
+        start, stop = max((first_box + box) * _BOX_FIXES, first + 1), min((first_box + box + 1) * _BOX_FIXES, last)
+        if (bounds[box], -start) < (worst, -pivot):
+            return worst, pivot
+        errors, bounds[box] = np.round(_errors_m(fixes[:, start:stop], *ends), 3), -np.inf
+        at = int(errors.argmax())
+        if (errors[at], -start - at) > (worst, -pivot):
+            worst, pivot = errors[at], start + at
+
+
+def _split_long_spans(fixes: np.ndarray, keep: np.ndarray, tolerance_m: float) -> None:
+    """Keep further fixes until every span is short or within the tolerance.
+
+    A track that flips between two places loses only a fix or two per split, so rescanning it would be quadratic.
+    """
+    starts, kept = np.arange(0, len(keep), _BOX_FIXES), np.flatnonzero(keep).tolist()
+    boxes = np.stack([extreme.reduceat(fixes, starts, axis=1) for extreme in (np.minimum, np.maximum)], axis=1)
+    spans = list(zip(kept, kept[1:]))
+    while spans:
+        first, last = spans.pop()
+        if last - first > _LONG_SPAN_FIXES:
+            worst, pivot = _worst_fix(fixes, boxes, first, last)
+            if worst > tolerance_m:
+                keep[pivot] = True
+                spans += [(first, pivot), (pivot, last)]
+
+
 def thin_tracks(tracks: pa.ListArray, tolerance_m: float) -> pa.ListArray:
     """Time-aware Douglas-Peucker on a batch of tracks of ``(clock_s, lat, lon)``, all spans of a depth at once."""
-    fixes = tracks.flatten()
-    time, lat, lon = (fixes.field(name).to_numpy() for name in ("clock_s", "lat", "lon"))
+    rows = tracks.flatten()
+    fixes = np.stack([rows.field(name).to_numpy() for name in ("clock_s", "lat", "lon")])
     offsets = tracks.offsets.to_numpy() - tracks.offsets[0].as_py()
-    first, last = np.repeat(offsets[:-1], np.diff(offsets)), np.repeat(offsets[1:] - 1, np.diff(offsets))
-    index = np.arange(len(fixes))
-    keep = (index == first) | (index == last)
-    undecided = ~keep
-    while undecided.any():
-        index, first, last = index[undecided], first[undecided], last[undecided]
-        share = (time[index] - time[first]) / (time[last] - time[first])
-        guess_lat, guess_lon = (axis[first] + (axis[last] - axis[first]) * share for axis in (lat, lon))
-        east = (lon[index] - guess_lon) * np.cos(np.radians((lat[index] + guess_lat) / 2))
-        error = np.round(np.hypot(east, lat[index] - guess_lat) * METRES_PER_DEGREE, 3)
+    keep = np.isin(np.arange(len(rows)), [offsets[:-1], offsets[1:] - 1])
+    _split_long_spans(fixes, keep, tolerance_m)
 
+    kept, index = np.flatnonzero(keep), np.flatnonzero(~keep)
+    first, last = (kept[np.cumsum(keep)[index] + shift] for shift in (-1, 0))
+    while len(index):
+        error = np.round(_errors_m(*(fixes.take(at, axis=1) for at in (index, first, last))), 3)
         opens_span = np.diff(first, prepend=-1) != 0
         span_starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         worst = np.maximum.reduceat(error, span_starts)[span]
-        pivot = np.minimum.reduceat(np.where(error == worst, index, len(fixes)), span_starts)[span]
+        pivot = np.minimum.reduceat(np.where(error == worst, index, len(rows)), span_starts)[span]
         keep[pivot[worst > tolerance_m]] = True
         undecided = (worst > tolerance_m) & (index != pivot)
         first, last = np.where(index > pivot, pivot, first), np.where(index < pivot, pivot, last)
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(keep))[offsets], fixes.filter(keep))
+        index, first, last = index[undecided], first[undecided], last[undecided]
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(keep))[offsets], rows.filter(keep))

@@ -5,10 +5,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetpace import schemas
 from fleetpace.analytics import encounters, track_forms, trackers, vehicles
+from fleetpace.operators import kernels
 from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.queries import fleet
 from fleetpace.sources.tables import load_table
@@ -74,6 +77,34 @@ def test_of_equally_bad_fixes_the_earliest_is_kept(spark):
     assert_same_rows(kept.select("ping_time"), [(at(0),), (at(60),), (at(180),)])
 
 
+def zigzag(fixes, noise=0.0):
+    """A tracker that flips between two places every second."""
+    rng = random.Random(1)
+    flips = [(n, n % 2 + rng.gauss(0, noise)) for n in range(fixes)]
+    return pa.array([[{"clock_s": n, "lat": 52.2 + 0.004 * flip, "lon": 21.0 + 0.003 * flip} for n, flip in flips]])
+
+
+@pytest.mark.parametrize("tolerance_m", [100.0, 500.0])
+@pytest.mark.parametrize("noise", [0.0, 1e-5, 0.05, 3.0])
+def test_skipping_boxes_of_a_long_track_keeps_the_same_fixes(monkeypatch, noise, tolerance_m):
+    expected = kernels.thin_tracks(zigzag(601, noise), tolerance_m)
+    monkeypatch.setattr(kernels, "_BOX_FIXES", 16)
+    monkeypatch.setattr(kernels, "_LONG_SPAN_FIXES", 2)
+    assert kernels.thin_tracks(zigzag(601, noise), tolerance_m) == expected
+
+
+def test_a_zigzag_is_not_rescanned_for_every_fix(monkeypatch):
+    errors_m, sizes = kernels._errors_m, []
+
+    def counted(*arguments):
+        sizes.append(np.size(errors := errors_m(*arguments)))
+        return errors
+
+    monkeypatch.setattr(kernels, "_errors_m", counted)
+    assert len(kernels.thin_tracks(zigzag(16_000), 100.0)[0]) == 16_000
+    assert sum(sizes) < 0.1 * 16_000**2 / 2
+
+
 @pytest.mark.parametrize("centre", [(51.02, 19.03), (53.98, 22.95)], ids=["south", "north"])
 def test_bunching_in_a_crowd_equals_comparing_all_pairs(spark, centre):
     rng, pings, buses = random.Random(5), [], []
