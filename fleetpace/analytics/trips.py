@@ -1,159 +1,193 @@
-"""Termini, trips and route shapes, recovered from positions alone since there is no timetable.
+"""Termini, trips and layovers, recovered from positions alone since there is no timetable.
 
-A line's termini are where its buses lay over. A trip runs from a duty's last fix at one terminus to its
-first fix at the other. Where a duty begins or ends between the termini, its first or last trip is partial.
-A route is the typical position of all complete trips at each share of their length.
+A line's termini are where its buses lay over. A duty is cut wherever its bus arrives at or leaves a terminus, so its
+pieces follow one another without a gap, however long they last. The ``kind`` of a piece is one of these:
+
+- ``layover``: from the first to the last fix of a stay at a terminus.
+- ``trip``: from one terminus to the other, or once around on a line with one terminus.
+- ``partial``: between a terminus and the place where the duty begins or ends.
+- ``unassigned``: anything else, with a ``reason``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpace.analytics.vehicles import DUTY_BREAK_S, begins_duty, driven_m, standstills
-from fleetpace.functions.clock import HOUR_S, clock_time
+from fleetpace.analytics.vehicles import DUTY_BREAK_S, driven_m, duty_steps, standstills
+from fleetpace.functions.clock import clock_time
 from fleetpace.functions.geo import equirectangular_m, grid_cell
-from fleetpace.functions.measures import overall_kmph, weather_band
+from fleetpace.functions.measures import weather_band
 from fleetpace.functions.text import is_filled
-from fleetpace.operators.distributions import exact_quantiles, top_per_group
+from fleetpace.operators.distributions import exact_quantiles
 from fleetpace.operators.skew import join_lookup
-from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, TRACK_KEY, along_track, track_steps
+from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, along_track, with_runs
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
 
 LAYOVER_CELLS_PER_DEGREE = 400
-MIN_ROUTE_M = 1000.0
 TERMINUS_RADIUS_M = 200.0
-ROUTE_POINTS = 40
 
-# A bus that takes longer than this from end to end has left service in between, which is no trip.
-MAX_TRIP_S = 4 * HOUR_S
+# Buses lay over about equally often at both ends. A place with fewer layovers than this share is a depot or a jam.
+SECOND_TERMINUS_SHARE = 0.2
+
+_PIECE = ("vehicle_number", "line", "brigade", "kind", "direction", "reason", "from_terminus", "to_terminus")
+
+
+def _near_busiest(among: Column) -> Column:
+    """On a line's layover cell: whether it belongs to the place around the busiest of the chosen cells."""
+    cell = F.when(among, F.struct("layovers", "lon", "lat"))
+    busiest = F.max(cell).over(Window.partitionBy("line"))
+    return among & (equirectangular_m("lat", busiest.lat, "lon", busiest.lon) <= TERMINUS_RADIUS_M)
 
-_TRIP = ("vehicle_number", "line", "brigade", "direction", "complete", "departed_s", "arrived_s")
+
+def _place(cells: str) -> Column:
+    """Aggregate: the centre of the flagged cells, and their layovers."""
+    layovers = F.when(F.col(cells), F.col("layovers"))
+    centre = ((F.sum(layovers * F.col(axis)) / F.sum(layovers)).alias(axis) for axis in ("lon", "lat"))
+    return F.struct(*centre, F.sum(layovers).alias("layovers")).alias(cells)
 
 
 def line_termini(pings: DataFrame) -> DataFrame:
-    """Each line's termini: the place with its most layovers, and the next such place over 1 km away.
+    """For every named line, its number of ``termini`` and where they are: the places with its most layovers.
 
-    Terminus ``a`` is the western one. A line whose buses never lay over in two such places has no row.
+    Of two, ``a`` is the western one. A line that lays over in one place runs in a circle and has only ``a``. One whose
+    buses were never seen standing has neither.
     """
-    sites = (
+    # A line has one row per map cell here, however many buses it has.
+    places = (
         standstills(pings)
-        .where(is_filled("line"))
         .withColumns(grid_cell(LAYOVER_CELLS_PER_DEGREE))
         .groupBy("line", "cell_y", "cell_x")
-        .agg(
-            F.struct(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("layovers")).alias("site")
-        )
+        .agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("layovers"))
+        .withColumn("first", _near_busiest(F.lit(True)))
+        .withColumn("second", _near_busiest(~F.col("first")))
+        .groupBy("line")
+        .agg(_place("first"), _place("second"))
     )
-    # A line has one row per map cell here, however many buses it has.
-    busiest_first = [F.desc("site.layovers"), "cell_y", "cell_x"]
-    paired = sites.withColumn("busiest", F.first("site").over(Window.partitionBy("line").orderBy(*busiest_first)))
-    apart = paired.where(equirectangular_m("site.lat", "busiest.lat", "site.lon", "busiest.lon") > MIN_ROUTE_M)
-    ends = {"a": F.least("site", "busiest"), "b": F.greatest("site", "busiest")}
-    return top_per_group(apart, ["line"], busiest_first, 1).select(
+    has_two = F.col("second.layovers") >= SECOND_TERMINUS_SHARE * F.col("first.layovers")
+    ends = {
+        "a": F.when(has_two, F.least("first", "second")).otherwise(F.col("first")),
+        "b": F.when(has_two, F.greatest("first", "second")),
+    }
+    lines = pings.where(is_filled("line")).select("line").distinct()
+    return lines.join(places, "line", "left").select(
         "line",
-        *(site[name].alias(f"{end}_{name}") for end, site in ends.items() for name in ("lat", "lon", "layovers")),
+        F.when(has_two, 2).when(F.isnotnull("first"), 1).otherwise(0).alias("termini"),
+        *(place[name].alias(f"{end}_{name}") for end, place in ends.items() for name in ("lat", "lon", "layovers")),
     )
 
 
-def _terminus() -> Column:
-    """On a step: the terminus at which it ends, if any. A jump into a terminus is no arrival."""
-    jumped = F.expr(f"delta_time_s <= {MAX_LEG_S} AND speed_mps > {MAX_SPEED_MPS}")
-    at_a, at_b = (equirectangular_m("lat", f"{end}_lat", "lon", f"{end}_lon") <= TERMINUS_RADIUS_M for end in "ab")
-    return F.when(jumped, F.lit(None)).when(at_a, "a").when(at_b, "b")
+def _with_terminus(steps: DataFrame) -> DataFrame:
+    """Add the terminus at which a step begins and ends. A lone spike is neither an arrival nor a departure."""
+    radius = F.least(F.lit(TERMINUS_RADIUS_M), equirectangular_m("a_lat", "b_lat", "a_lon", "b_lon") / 4)
+    at_a, at_b = (equirectangular_m("lat", f"{end}_lat", "lon", f"{end}_lon") <= radius for end in "ab")
+    jumped = F.expr(f"(delta_time_s <= {MAX_LEG_S} AND speed_mps > {MAX_SPEED_MPS}) IS TRUE AND NOT begins_duty")
+    seen_at, track = F.col("seen_at"), along_track()
+    spike = F.col("jumped") & F.lead("jumped", default=False).over(track)
+    return (
+        steps.withColumns({"seen_at": F.when(at_a, "a").when(at_b, "b"), "jumped": jumped})
+        .withColumn("to_terminus", F.when(spike, F.lag(seen_at).over(track)).otherwise(seen_at))
+        .withColumn("from_terminus", F.lag("to_terminus").over(track))
+        .drop("seen_at", "jumped")
+    )
+
+
+def _classified(steps: DataFrame) -> DataFrame:
+    origin, destination, circular = F.col("from_terminus"), F.col("to_terminus"), F.col("termini") == 1
+    # One stray fix outside the terminus makes two steps, and is no round.
+    went_around = circular & (origin == destination) & (F.col("run.steps") > 2)
+    kind = (
+        F.when(F.col("stays"), "layover")
+        .when((origin != destination) | went_around, "trip")
+        .when(origin.isNull() != destination.isNull(), "partial")
+        .otherwise("unassigned")
+    )
+    direction = F.when(circular, "loop").when((origin == "a") | (destination == "b"), "a_to_b").otherwise("b_to_a")
+    reason = (
+        F.when(~is_filled("line"), "no_line")
+        .when(F.isnull("a_lat"), "no_termini")
+        .when(origin.isNull(), "no_terminus_reached")
+        .otherwise("turned_back")
+    )
+    labels = {
+        "direction": F.when(F.col("kind").isin("trip", "partial"), direction),
+        "reason": F.when(F.col("kind") == "unassigned", reason),
+    }
+    return steps.withColumn("kind", kind).withColumns(labels)
 
 
-def trip_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame:
-    """The steps of all trips, with ``direction``, ``complete``, ``departed_s`` and ``arrived_s``.
+def piece_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame:
+    """Every step within a duty, with its line's termini and a description of the piece that it belongs to.
 
-    ``termini`` has the columns of :func:`line_termini`, and is found by it unless given. A trip belongs to
-    the date on which it departs, whose track reaches far enough past midnight to hold its arrival.
+    The piece runs from ``start_s`` to ``end_s`` over ``piece_m`` metres, of which ``done_m`` lie behind the bus.
+    ``termini`` has the columns of :func:`line_termini`, and is found by it unless given.
     """
     termini = materialize(line_termini(pings)) if termini is None else termini
-    steps = join_lookup(track_steps(pings, DUTY_BREAK_S, MAX_TRIP_S + DUTY_BREAK_S), termini, ["line"], "left")
-    marked = steps.withColumns({"terminus": _terminus(), "begins_duty": begins_duty()})
-
-    landmark = F.when(F.isnotnull("terminus") | F.col("begins_duty"), F.struct("terminus", "clock_s", "on_date"))
-    origin = F.last(landmark, ignorenulls=True).over(along_track().rowsBetween(Window.unboundedPreceding, -1))
-    under_way = (
-        marked.withColumn("origin", origin)
-        .where("NOT begins_duty AND origin.on_date")
-        .withColumn("departed_s", F.col("origin.clock_s"))
-    )
-    outing = Window.partitionBy(*TRACK_KEY, "departed_s")
-    return (
-        under_way.withColumn("destination", F.max("terminus").over(outing))
-        .withColumn("arrived_s", F.max("clock_s").over(outing))
-        .where(f"destination IS DISTINCT FROM origin.terminus AND arrived_s - departed_s <= {MAX_TRIP_S}")
-        .withColumn("direction", F.expr("IF(origin.terminus = 'a' OR destination = 'b', 'a_to_b', 'b_to_a')"))
-        .withColumn("complete", F.expr("origin.terminus IS NOT NULL AND destination IS NOT NULL"))
+    # Whether a date's first step opens a piece depends on the two fixes before it, and on whether they are spikes.
+    steps = _with_terminus(join_lookup(duty_steps(pings, 2 * DUTY_BREAK_S + MAX_LEG_S), termini, ["line"], "left"))
+    track = along_track()
+    stayed = F.col("stays") & F.lag("stays").over(track)
+    marked = (
+        steps.withColumn("stays", F.expr("(from_terminus = to_terminus) IS TRUE"))
+        .withColumn("first_of_duty", F.lag("begins_duty").over(track))
+        .withColumn("opens", F.col("first_of_duty") | (F.isnotnull("from_terminus") & ~stayed))
+        .where("on_date AND NOT begins_duty")
+        .withColumnsRenamed({"ends_duty": "last_of_duty", "prev_clock_s": "start_s"})
+        .drop("on_date", "begins_duty", "prev_lat", "prev_lon", "prev_line", "prev_brigade")
     )
+    at_end, at_start = ["to_terminus", "last_of_duty"], ["from_terminus", "first_of_duty", "start_s"]
+    described = {name: F.col("run")[name] for name in at_end + at_start}
+    described |= {"end_s": F.col("run.last_s"), "piece_m": F.col("run.metres"), "done_m": F.col("so_far.metres")}
+    runs = with_runs(marked, DUTY_BREAK_S, {"steps": F.lit(1), "metres": driven_m()}, at_end, at_start)
+    return _classified(runs.withColumns(described)).drop("run", "so_far", "stays")
 
 
 def detect_trips(pings: DataFrame, weather: DataFrame, termini: DataFrame | None = None) -> DataFrame:
-    """One row per trip and condition code that it ran under. A trip's ``running_s`` add up to its ``trip_s``."""
-    steps = with_hour_conditions(trip_steps(pings, termini), weather, ["coco"])
-    parts = steps.groupBy("track_date", *_TRIP, "coco").agg(
-        F.sum("delta_time_s").alias("running_s"), (F.sum(driven_m()) / 1000).alias("dist_km")
+    """One row per piece of a duty. The ``duration_s`` and ``dist_km`` of its pieces add up to the duty's.
+
+    ``coco`` is the condition code at the start. ``conditions`` divides the duration between the codes that the
+    piece ran under, and ``first_of_duty`` and ``last_of_duty`` tell whether its start and its end are the duty's.
+    """
+    piece = [*_PIECE, "first_of_duty", "last_of_duty", "start_s", "end_s"]
+    pieces = (
+        with_hour_conditions(piece_steps(pings, termini), weather, ["coco"])
+        .groupBy(*piece, "coco")
+        .agg(F.sum("delta_time_s").alias("running_s"), F.max("piece_m").alias("piece_m"))
+        .groupBy(*piece)
+        .agg(
+            (F.max("piece_m") / 1000).alias("dist_km"),
+            F.sort_array(F.collect_list(F.struct("coco", "running_s"))).alias("conditions"),
+        )
     )
-    return parts.select(
-        "vehicle_number",
-        "line",
-        "brigade",
-        "direction",
-        "complete",
-        clock_time("departed_s").alias("start_time"),
-        clock_time("arrived_s").alias("end_time"),
-        F.expr("arrived_s - departed_s").alias("trip_s"),
-        "coco",
-        "running_s",
+    return with_hour_conditions(pieces, weather, ["coco"], "start_s").select(
+        *_PIECE,
+        clock_time("start_s").alias("start_time"),
+        clock_time("end_s").alias("end_time"),
+        F.expr("end_s - start_s").alias("duration_s"),
         "dist_km",
+        "coco",
+        "conditions",
+        "first_of_duty",
+        "last_of_duty",
     )
 
 
-def running_times(trips: DataFrame) -> DataFrame:
+def running_times(pieces: DataFrame) -> DataFrame:
     """Median and 90th-percentile trip time per line, direction and weather band, for writing timetables.
 
-    ``trips`` are the rows of :func:`detect_trips`. Each complete trip counts under the worst weather that it met.
+    ``pieces`` are the rows of :func:`detect_trips`. Each whole trip counts under the worst weather that it met.
     """
-    whole = (
-        trips.where("complete")
-        .groupBy("vehicle_number", "start_time", "line", "direction", "trip_s")
-        .agg(F.max("coco").alias("coco"))
-    )
-    banded = materialize(whole.select("line", "direction", weather_band(unknown="unknown").alias("band"), "trip_s"))
-    summary = exact_quantiles(banded, ["line", "direction", "band"], "trip_s", {"median_s": 0.5, "p90_s": 0.9})
+    band = weather_band(F.array_max("conditions.coco"), unknown="unknown").alias("band")
+    banded = materialize(pieces.where("kind = 'trip'").select("line", "direction", band, "duration_s"))
+    summary = exact_quantiles(banded, ["line", "direction", "band"], "duration_s", {"median_s": 0.5, "p90_s": 0.9})
     return summary.withColumnRenamed("n", "trips")
 
 
-def route_shapes(pings: DataFrame, termini: DataFrame | None = None, points: int = ROUTE_POINTS) -> DataFrame:
-    """Each line's path per direction, as up to ``points`` ordered points with the distance and speed along it.
+def layover_times(pieces: DataFrame) -> DataFrame:
+    """How long buses recover at a terminus, per line and weather band at their arrival.
 
-    A point is the median of the fixes at the same share of their trips' lengths. Shares line trips up
-    whatever their pace, and medians ignore detours and stray positions.
+    ``pieces`` are the rows of :func:`detect_trips`. A layover counts if both its arrival and its departure were seen.
     """
-    trip = Window.partitionBy(*TRACK_KEY, "departed_s")
-    progress = F.try_divide(F.sum(driven_m()).over(trip.orderBy("clock_s")), F.sum(driven_m()).over(trip))
-    sections = (
-        trip_steps(pings, termini)
-        .where("complete")
-        .withColumn("section", F.ceil(progress * points))
-        .where("is_leg AND section > 0")
-        .groupBy("line", "direction", "section")
-        .agg(
-            *(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lat", "lon")),
-            overall_kmph().alias("speed_kmph"),
-            F.count("*").alias("fixes"),
-        )
-    )
-    route = Window.partitionBy("line", "direction").orderBy("section")
-    step_km = equirectangular_m("lat", F.lag("lat").over(route), "lon", F.lag("lon").over(route)) / 1000
-    return sections.withColumn("step_km", F.coalesce(step_km, F.lit(0.0))).select(
-        "line",
-        "direction",
-        F.row_number().over(route).alias("point_no"),
-        "lat",
-        "lon",
-        F.sum("step_km").over(route).alias("along_km"),
-        "speed_kmph",
-        "fixes",
-    )
+    seen = pieces.where("kind = 'layover' AND NOT first_of_duty AND NOT last_of_duty")
+    banded = materialize(seen.select("line", weather_band(unknown="unknown").alias("band"), "duration_s"))
+    shares, mean = {"p10_s": 0.1, "median_s": 0.5, "p90_s": 0.9}, F.avg("duration_s").alias("mean_s")
+    return exact_quantiles(banded, ["line", "band"], "duration_s", shares, [mean]).withColumnRenamed("n", "layovers")

@@ -24,6 +24,12 @@ def begins_duty() -> Column:
     return F.expr(f"(delta_time_s <= {DUTY_BREAK_S} AND line <=> prev_line AND brigade <=> prev_brigade) IS NOT TRUE")
 
 
+def duty_steps(pings: DataFrame, before_s: int = DUTY_BREAK_S) -> DataFrame:
+    """Steps with enough context around their date to tell whether their fix ``begins_duty`` or ``ends_duty``."""
+    steps = track_steps(pings, before_s, DUTY_BREAK_S).withColumn("begins_duty", begins_duty())
+    return steps.withColumn("ends_duty", F.lead("begins_duty", default=True).over(along_track()))
+
+
 def driven_m() -> Column:
     """On a step: its metres, or 0 for a jump that no bus can have driven."""
     return F.when(F.col("speed_mps") <= MAX_SPEED_MPS, F.col("delta_dist_m")).otherwise(0.0)

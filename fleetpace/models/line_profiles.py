@@ -1,7 +1,9 @@
 """Grouping lines by how the morning and afternoon rush slow them."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.measures import kmph_where, overall_kmph
@@ -11,8 +13,9 @@ from fleetpace.session import materialize
 MIN_LEGS = 100
 PEAKS = {"morning_ratio": (6, 9), "afternoon_ratio": (14, 17)}
 
-_MAX_ITERATIONS = 1000
-_MAX_STARTS = 20
+_TOLERANCE = 1e-12
+
+Centre = tuple[float, ...]
 
 
 def line_profiles(legs: DataFrame) -> DataFrame:
@@ -30,18 +33,37 @@ def line_profiles(legs: DataFrame) -> DataFrame:
     return lines.select("line", *(F.coalesce(F.try_divide(name, "overall"), F.lit(1.0)).alias(name) for name in PEAKS))
 
 
+def _nearest(centres: list[Centre]) -> Column:
+    """A profile's ``distance`` from the nearest centre, and that centre's ``number``."""
+    distances = (F.hypot(*(F.col(name) - value for name, value in zip(PEAKS, centre))) for centre in centres)
+    options = (F.struct(distance.alias("distance"), F.lit(n).alias("number")) for n, distance in enumerate(distances))
+    return F.array_min(F.array(*options))
+
+
+def settle_centres(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+    """Continue k-means until there are so many clusters, none is empty and no centre moves.
+
+    A missing cluster starts at the profile farthest from its centre. Like every other step, that lowers the sum of
+    squared distances, so the loop ends. ``profiles`` must hold at least ``clusters`` distinct ones.
+    """
+    while True:
+        members = profiles.withColumn("nearest", _nearest(centres)).groupBy("nearest.number")
+        farthest = F.max(F.struct("nearest.distance", *PEAKS)).alias("farthest")
+        found = sorted(members.agg(F.struct(*map(F.avg, PEAKS)).alias("mean"), farthest).collect())
+        means = [tuple(cluster.mean) for cluster in found]
+        if len(found) < clusters:
+            means.append(max(cluster.farthest for cluster in found)[1:])
+        elif max(map(math.dist, centres, means)) <= _TOLERANCE:
+            return centres
+        centres = means
+
+
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add ``cluster_no`` by k-means, run until no centre moves. Cluster 0 is the one that the rush slows most."""
-    points = materialize(profiles).withColumn("features", feature_vector([F.col(name) for name in PEAKS]))
+    points = materialize(profiles)
     wanted = len(points.select(*PEAKS).distinct().take(clusters))
     if wanted < 2:
-        return points.select(*profiles.columns, F.lit(0).alias("cluster_no"))
-
-    # An unlucky start can leave a cluster empty, which another start cures.
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=wanted, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    centres = [(centre.sum(), *centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_no"))
+        return points.withColumn("cluster_no", F.lit(0))
+    start = KMeans(k=wanted, seed=0, tol=_TOLERANCE).fit(points.select(feature_vector([*map(F.col, PEAKS)])))
+    centres = settle_centres(points, [tuple(centre.tolist()) for centre in start.clusterCenters()], wanted)
+    return points.withColumn("cluster_no", _nearest(sorted(centres, key=lambda centre: (sum(centre), centre))).number)

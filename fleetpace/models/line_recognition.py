@@ -9,7 +9,7 @@ from fleetpace.functions.geo import grid_index
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.skew import join_lookup
 from fleetpace.operators.tracks import TRACK_KEY
-from fleetpace.session import materialize
+from fleetpace.session import materialize, materialize_as_table
 
 MIN_FIXES = 20
 
@@ -50,7 +50,7 @@ def recognise_lines(fixes: DataFrame, train_before: date) -> DataFrame:
     it, so the work is one lookup per cell however many lines share the city centre. A track through unknown
     cells alone gets the line with most training tracks.
     """
-    visits = materialize(_track_cells(fixes))
+    visits = materialize_as_table(_track_cells(fixes))
     earlier = F.col("track_date") < F.lit(train_before)
     training = visits.where(earlier & is_filled("line"))
     commonest = (

@@ -11,7 +11,7 @@ from fleetpace.functions.geo import grid_cell
 from fleetpace.models.features import WEATHER_INPUTS, clock_and_weather, linear_score, training_mean, with_group_effects
 from fleetpace.operators.tracks import MAX_LEG_S, STANDING_MPS, TRACK_KEY, along_track, track_steps
 from fleetpace.operators.weather_join import with_hour_conditions
-from fleetpace.session import materialize
+from fleetpace.session import materialize_as_table
 
 SLOW_MPS = 3.0
 PLACE_CELLS_PER_DEGREE = 400
@@ -55,7 +55,7 @@ def predict_slow_legs(pings: DataFrame, weather: DataFrame, train_before: dateti
     A logistic regression weighs the bus's last legs, how often buses were slow in that place and on that
     line, and the clock and weather at the leg's start.
     """
-    examples = materialize(_examples(pings, weather, train_before))
+    examples = materialize_as_table(_examples(pings, weather, train_before))
     share = training_mean(examples)
     probability = F.lit(0.5 if share is None else share)
     if share is not None and 0 < share < 1:

@@ -9,7 +9,7 @@ Each piece also gets copies of the fixes just across its midnights. That lets wi
 neighbouring dates with a single shuffle, and no task ever sees a vehicle's whole history.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,12 +20,16 @@ from fleetpace.functions.text import nulls_last
 from fleetpace.operators.pings import timed_pings, vehicle_and_date
 from fleetpace.operators.skew import split_oversized
 from fleetpace.schemas import REPORT_COLUMNS
+from fleetpace.session import materialize_as_table
 
 MAX_LEG_S = 300
 MAX_SPEED_MPS = 30.0
 STANDING_MPS = 0.5
 TRACK_KEY = ("vehicle_number", "track_date")
 
+_PIECE = (*TRACK_KEY, "piece_no")
+_RUN = ("vehicle_number", "complete_run", "run_no")
+
 
 def along_track() -> WindowSpec:
     """The fixes of one vehicle and date in time order. Windows over it need no further shuffle."""
@@ -88,34 +92,76 @@ def track_legs(pings: DataFrame) -> DataFrame:
     return track_steps(pings, before_s=MAX_LEG_S).where("on_date AND is_leg").drop("on_date", "is_leg")
 
 
+def _with_piece_no(steps: DataFrame) -> DataFrame:
+    """Number the runs within each date. Piece 0 continues a run of an earlier date."""
+    so_far = along_track().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.withColumn("piece_no", F.count_if("opens").over(so_far))
+
+
+def _summary(sums: Iterable[str], last_values: Sequence[str], first_values: Sequence[str]) -> dict[str, Column]:
+    """Aggregates that apply alike to steps and to pieces that were summarized from them."""
+    return {
+        "first_s": F.min("first_s"),
+        "last_s": F.max("last_s"),
+        **{name: F.sum(name) for name in sums},
+        **{name: F.max_by(name, "last_s") for name in last_values},
+        **{name: F.min_by(name, "first_s") for name in first_values},
+    }
+
+
+def _pieces(numbered: DataFrame, max_gap_s: int, summary: Mapping[str, Column]) -> DataFrame:
+    """One row per run and date, with the columns of :data:`_RUN` that identify its run.
+
+    Only the two pieces per date that touch a midnight have to be put in order across dates.
+    """
+    pieces = (
+        numbered.withColumns({"first_s": F.col("clock_s"), "last_s": F.col("clock_s")})
+        .groupBy(*_PIECE)
+        .agg(F.bool_or("opens").alias("opens"), *(value.alias(name) for name, value in summary.items()))
+    )
+    complete = F.col("opens") & (F.pmod("last_s", F.lit(DAY_S)) + max_gap_s < DAY_S)
+    in_order = Window.partitionBy("vehicle_number", "complete_run").orderBy("first_s")
+    marked = pieces.withColumn("complete_run", F.when(complete, F.col("first_s")))
+    return marked.withColumn("run_no", F.count_if("opens").over(in_order))
+
+
 def summarize_runs(
-    steps: DataFrame, max_gap_s: int, sums: Mapping[str, Column], last_values: Sequence[str]
+    steps: DataFrame,
+    max_gap_s: int,
+    sums: Mapping[str, Column],
+    last_values: Sequence[str] = (),
+    first_values: Sequence[str] = (),
 ) -> DataFrame:
     """Collapse runs of a vehicle's steps, of any length, into one row each.
 
     ``steps`` are on their own date and have a flag ``opens`` where a run begins; the steps of a run
     lie at most ``max_gap_s`` apart. The result has ``vehicle_number``, ``first_s``, ``last_s``, the
-    ``sums`` and the last step's ``last_values``. Runs are summed within each date first, so only
-    the two pieces per date that touch a midnight have to be put in order across dates.
+    ``sums``, the last step's ``last_values`` and the first step's ``first_values``.
     """
-    piece_no = F.count_if("opens").over(along_track().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = steps.withColumns(
-        {"piece_no": piece_no, "first_s": F.col("clock_s"), "last_s": F.col("clock_s"), **sums}
-    )
-    summary = [
-        F.min("first_s").alias("first_s"),
-        F.max("last_s").alias("last_s"),
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, "last_s").alias(name) for name in last_values),
-    ]
-    pieces = numbered.groupBy(*TRACK_KEY, "piece_no").agg(F.bool_or("opens").alias("opens"), *summary)
+    summary = _summary(sums, last_values, first_values)
+    runs = _pieces(_with_piece_no(steps).withColumns(sums), max_gap_s, summary).groupBy(*_RUN)
+    return runs.agg(*(value.alias(name) for name, value in summary.items())).drop("complete_run", "run_no")
 
-    complete = F.col("opens") & (F.pmod("last_s", F.lit(DAY_S)) + max_gap_s < DAY_S)
-    in_order = Window.partitionBy("vehicle_number", "complete_run").orderBy("first_s")
-    return (
-        pieces.withColumn("complete_run", F.when(complete, F.col("first_s")))
-        .withColumn("run_no", F.count_if("opens").over(in_order))
-        .groupBy("vehicle_number", "complete_run", "run_no")
-        .agg(*summary)
-        .drop("complete_run", "run_no")
+
+def with_runs(
+    steps: DataFrame,
+    max_gap_s: int,
+    sums: Mapping[str, Column],
+    last_values: Sequence[str] = (),
+    first_values: Sequence[str] = (),
+) -> DataFrame:
+    """Add to every step the row that :func:`summarize_runs` gives for its ``run``, and the run's sums ``so_far``."""
+    summary = _summary(sums, last_values, first_values)
+    in_piece = Window.partitionBy(*_PIECE).orderBy("clock_s")
+    running = F.struct(*(F.sum(value).over(in_piece).alias(name) for name, value in sums.items()))
+    numbered = materialize_as_table(_with_piece_no(steps).withColumn("so_far", running))
+
+    whole_run = Window.partitionBy(*_RUN)
+    earlier = whole_run.orderBy("first_s").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = _pieces(numbered.withColumns(sums), max_gap_s, summary).select(
+        *_PIECE,
+        F.struct(*(value.over(whole_run).alias(name) for name, value in summary.items())).alias("run"),
+        F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums)).alias("before"),
     )
+    so_far = F.struct(*((F.col("before")[name] + F.col("so_far")[name]).alias(name) for name in sums))
+    return numbered.join(pieces, list(_PIECE)).select(*steps.columns, "run", so_far.alias("so_far"))

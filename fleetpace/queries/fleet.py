@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpace.analytics import encounters, lines, network, sketches, track_forms, trackers, trips, vehicles
+from fleetpace.analytics import encounters, lines, network, routes, sketches, track_forms, trackers, trips, vehicles
 from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.session import scratch_folder
 from fleetpace.sources.partitioned import PartitionedTable
-from fleetpace.sources.tables import load_all_pings, load_table
+from fleetpace.sources.tables import load_all_pings, load_pings_with_roadworks, load_table
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +84,12 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_termini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate each line's two termini from where its buses lay over."""
+    """Locate each line's termini from where its buses lay over."""
     return trips.line_termini(_pings(spark, data_dir))
 
 
 def detect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split duties into trips between termini, with direction and running time per condition code."""
+    """Split duties into trips and layovers, with direction and running time per condition code."""
     return trips.detect_trips(_pings(spark, data_dir), load_table(spark, data_dir, "weather_hours"))
 
 
@@ -100,7 +100,18 @@ def trip_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each line's route as an ordered path, with the speed along it."""
-    return trips.route_shapes(_pings(spark, data_dir))
+    return routes.route_shapes(_pings(spark, data_dir))
+
+
+def terminus_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the recovery time between an arrival at a terminus and the next departure, per line and weather band."""
+    pings, weather = load_pings_with_roadworks(spark, data_dir), load_table(spark, data_dir, "weather_hours")
+    return trips.layover_times(trips.detect_trips(pings, weather))
+
+
+def route_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find detours: the stretches where a bus left its line's usual route."""
+    return routes.deviations(load_pings_with_roadworks(spark, data_dir))
 
 
 def interlined_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:

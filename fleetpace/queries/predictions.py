@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpace.models import line_profiles, line_recognition, regression, slow_legs, speed_forecast
+from fleetpace.models import arrivals, line_profiles, line_recognition, regression, slow_legs, speed_forecast
 from fleetpace.operators.tracks import track_fixes, track_legs
-from fleetpace.sources.tables import load_table
+from fleetpace.sources.tables import load_pings_with_roadworks, load_table
 
 TRAIN_BEFORE = datetime(2023, 1, 2)
 
@@ -29,6 +29,12 @@ def predict_slow_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return slow_legs.predict_slow_legs(pings, load_table(spark, data_dir, "weather_hours"), TRAIN_BEFORE)
 
 
+def predict_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict from each position of a bus how long it still needs to reach its terminus."""
+    pings = load_pings_with_roadworks(spark, data_dir)
+    return arrivals.predict_arrivals(pings, load_table(spark, data_dir, "weather_hours"), TRAIN_BEFORE)
+
+
 def cluster_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group lines by how the morning and afternoon rush slow them."""
     legs = track_legs(load_table(spark, data_dir, "pings"))

@@ -58,4 +58,5 @@ TABLES = {
     "vehicle_reports": VEHICLE_REPORTS,
     "line_reports": LINE_REPORTS,
     "stored_cells": STORED_CELLS,
+    "roadworks_pings": PINGS,
 }

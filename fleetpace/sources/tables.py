@@ -14,3 +14,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_all_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings of well-formed and of drifted files under one schema."""
     return union_pings(load_table(spark, data_dir, "pings"), load_table(spark, data_dir, "drifted_pings"))
+
+
+def load_pings_with_roadworks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings of the daily folders together with those kept from weekends of roadworks."""
+    return load_table(spark, data_dir, "pings").unionByName(load_table(spark, data_dir, "roadworks_pings"))

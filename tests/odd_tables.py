@@ -254,5 +254,6 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "vehicle_reports": _vehicle_reports(rng),
         "line_reports": _line_reports(rng),
         "stored_cells": _stored_cells(rng),
+        "roadworks_pings": rng.sample(pings, 50) + _pings(rng)[:300],
     }
     write_tables(folder, tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpace import schemas
 from fleetpace.functions.clock import RUSH_HOURS
-from fleetpace.models import line_profiles, line_recognition, regression, slow_legs, speed_forecast
+from fleetpace.models import arrivals, line_profiles, line_recognition, regression, slow_legs, speed_forecast
 from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.queries import predictions
 from fleetpace.queries.predictions import TRAIN_BEFORE
@@ -166,6 +166,33 @@ def test_a_few_rare_profiles_each_get_a_cluster(spark, distinct):
     assert_same_rows(clustered.groupBy("cluster_no").count(), [(0, 200)] + [(n, 1) for n in range(1, distinct)])
 
 
+def test_an_empty_cluster_restarts_at_the_farthest_profile(spark):
+    profiles = frame(spark, [(1.0, 1.0), (1.0, 1.2), (3.0, 1.0), (9.0, 1.0)], "morning_ratio double, afternoon_ratio double")
+    centres = line_profiles.settle_centres(profiles, [(1.0, 1.0), (1.0, 1.0), (-50.0, 0.0)], clusters=3)
+    assert_same_rows(centres, [(1.0, 1.1), (3.0, 1.0), (9.0, 1.0)])
+
+
+def test_arrivals_are_predicted_far_better_than_by_any_constant(spark, sample_dir):
+    actual, predicted = np.array([row[3:] for row in rows_of(predictions.predict_arrivals(spark, sample_dir))]).T
+    assert (actual > 0).all() and (predicted >= 0).all()
+    assert np.abs(actual - predicted).mean() < 0.4 * np.abs(actual - np.median(actual)).mean()
+
+
+@pytest.mark.parametrize("training_days", [0, 1])
+def test_an_arrival_prediction_does_not_know_of_a_later_delay(spark, training_days):
+    def trip(vehicle, start, steps):
+        places = np.cumsum([0] * 5 + steps + [0] * 4) * 0.003 + 52
+        return [ping(vehicle, start + timedelta(minutes=n), lat) for n, lat in enumerate(places.tolist())]
+
+    pings = trip("earlier", TRAIN_BEFORE - timedelta(hours=12), [1] * 8)[: 17 * training_days]
+    pings += trip("prompt", TRAIN_BEFORE, [1] * 8) + trip("held up", TRAIN_BEFORE, [1] * 4 + [0.25] * 8 + [1] * 2)
+    weather = frame(spark, [], schemas.WEATHER_HOURS)
+    found = sorted(rows_of(arrivals.predict_arrivals(frame(spark, pings, schemas.PINGS), weather, TRAIN_BEFORE)))
+    held_up, prompt = found[:13], found[13:]
+    assert [row[3] for row in found] == [*range(780, 0, -60), *range(420, 0, -60)]
+    assert [row[4] for row in held_up[:4]] == pytest.approx([row[4] for row in prompt[:4]])
+
+
 def test_lines_are_recognised_on_later_days(spark, sample_dir):
     tracks = shared_sql_rows(
         "SELECT vehicle_number, t::DATE, line FROM fixes GROUP BY ALL HAVING count(*) >= 20", sample_dir

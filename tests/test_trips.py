@@ -1,5 +1,6 @@
-"""Termini, trips and routes, recovered from made-up buses whose true route and timetable are known."""
+"""Termini, trips, layovers and routes, recovered from made-up buses whose true route and timetable are known."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 
@@ -7,11 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpace import schemas
-from fleetpace.analytics import trips
-from fleetpace.operators.tracks import track_legs
-from fleetpace.queries import fleet
+from fleetpace.analytics import routes, trips, vehicles
 from fleetpace.session import materialize
-from fleetpace.sources.tables import load_table
+from fleetpace.sources.tables import load_pings_with_roadworks, load_table
 from tests.builders import frame, metres, ping
 from tests.comparison import assert_same_rows, rows_of
 
@@ -20,6 +19,7 @@ TRIP_MINUTES, LAYOVER_MINUTES, TRIPS = 20, 5, 5
 FIRST_DEPARTURES = {
     "1": datetime(2022, 12, 31, 23), "2": datetime(2022, 12, 31, 23, 8), "3": datetime(2022, 12, 31, 23, 17)
 }
+EVENING = datetime(2023, 1, 2, 21)
 
 
 def position(share):
@@ -28,23 +28,40 @@ def position(share):
     return tuple(a + (b - a) * part for a, b in zip(start, end))
 
 
+def on_circle(share):
+    return 52.3 + 0.01 * math.sin(2 * math.pi * share), 21.0 + 0.016 * math.cos(2 * math.pi * share)
+
+
+def on_800_metres(share):
+    return 52.4 + 0.0072 * share, 21.0
+
+
+def timetabled(vehicle, departure, route, trip_minutes, minutes, line="180"):
+    """A bus that goes back and forth, from one layover before its first departure."""
+    rng, rows = random.Random(vehicle), []
+    for minute in range(-LAYOVER_MINUTES, minutes):
+        trip_no, elapsed = divmod(minute, trip_minutes + LAYOVER_MINUTES)
+        done = min(elapsed / trip_minutes, 1)
+        lat, lon = (degrees + rng.gauss(0, 3e-5) for degrees in route(1 - done if trip_no % 2 else done))
+        rows.append(ping(vehicle, departure + timedelta(minutes=minute), lat, lon, line=line))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def pings(spark):
-    rng, rows, cycle = random.Random(4), [], TRIP_MINUTES + LAYOVER_MINUTES
+    rows = []
     for vehicle, departure in FIRST_DEPARTURES.items():
         # Every bus signs off eight minutes into one more trip, which therefore is partial.
-        for minute in range(-LAYOVER_MINUTES, TRIPS * cycle + 8):
-            trip_no, elapsed = divmod(minute, cycle)
-            done = min(elapsed / TRIP_MINUTES, 1)
-            lat, lon = (degrees + rng.gauss(0, 3e-5) for degrees in position(1 - done if trip_no % 2 else done))
-            rows.append(ping(vehicle, departure + timedelta(minutes=minute), lat, lon))
+        rows += timetabled(vehicle, departure, position, TRIP_MINUTES, TRIPS * 25 + 8)
     jump_to_the_far_end = ping("1", FIRST_DEPARTURES["1"] + timedelta(seconds=150), *NORTH)
-    strays = [
-        ping("4", datetime(2023, 1, 1, 5, minute), line=line) for minute in range(9) for line in ("one stop", None)
-    ]
-    return frame(
-        spark, rows + rows[:30] + strays + [jump_to_the_far_end, ping(None, datetime(2023, 1, 1))], schemas.PINGS
-    )
+    jump_out_of_a_layover = ping("loop", EVENING + timedelta(minutes=22, seconds=30), *WEST, line="Z1")
+    rows += timetabled("loop", EVENING, on_circle, 20, 76, "Z1")
+    rows += timetabled("shuttle", EVENING, on_800_metres, 3, 33, "Z2")
+    rows += timetabled("coach", EVENING, lambda share: (51.1 + 2.8 * share, 19.1 + 3.8 * share), 1800, 1806, "far")
+    rows += [ping("lost", EVENING + timedelta(minutes=n), 52 + n / 300, line=None) for n in range(3)]
+    rows += [ping("new", EVENING + timedelta(minutes=n), 52 + n / 300, line="unseen") for n in range(4)]
+    odd = [*rows[:30], jump_to_the_far_end, jump_out_of_a_layover, ping(None, datetime(2023, 1, 1))]
+    return frame(spark, rows + odd, schemas.PINGS)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +70,7 @@ def termini(pings):
 
 
 @pytest.fixture(scope="module")
-def detected(spark, pings, termini):
+def pieces(spark, pings, termini):
     hours = [
         {"obs_date": date(2022, 12, 31), "obs_hour": 23, "coco": 1},
         {"obs_date": date(2023, 1, 1), "obs_hour": 0, "coco": 8},
@@ -61,53 +78,106 @@ def detected(spark, pings, termini):
     return materialize(trips.detect_trips(pings, frame(spark, hours * 2, schemas.WEATHER_HOURS), termini))
 
 
-def test_termini_are_the_two_layover_places(termini):
-    (found,) = termini.collect()
-    assert metres(found.a_lat, WEST[0], found.a_lon, WEST[1]) < 15
-    assert metres(found.b_lat, NORTH[0], found.b_lon, NORTH[1]) < 15
+def test_termini_are_the_layover_places(termini):
+    found = {row.line: row for row in termini.collect()}
+    assert {line: row.termini for line, row in found.items()} == {"180": 2, "Z1": 1, "Z2": 2, "far": 2, "unseen": 0}
+    assert metres(found["180"].a_lat, WEST[0], found["180"].a_lon, WEST[1]) < 15
+    assert metres(found["180"].b_lat, NORTH[0], found["180"].b_lon, NORTH[1]) < 15
 
 
-def test_exactly_the_timetabled_trips_are_found(detected):
+def test_exactly_the_timetabled_trips_are_found(pieces):
     expected = [
-        (vehicle, "b_to_a" if number % 2 else "a_to_b", first + timedelta(minutes=25 * number), 1200, 1200)
+        (vehicle, "trip", "b_to_a" if number % 2 else "a_to_b", first + timedelta(minutes=25 * number), 1200)
         for vehicle, first in FIRST_DEPARTURES.items()
         for number in range(TRIPS)
     ]
-    whole = detected.groupBy("complete", "vehicle_number", "direction", "start_time", "trip_s").sum("running_s")
-    assert_same_rows(whole.where("complete").drop("complete"), expected)
-    partial = [
-        (vehicle, "b_to_a", first + timedelta(minutes=125), 420, 420) for vehicle, first in FIRST_DEPARTURES.items()
+    expected += [
+        (vehicle, "partial", "b_to_a", first + timedelta(minutes=125), 420)
+        for vehicle, first in FIRST_DEPARTURES.items()
     ]
-    assert_same_rows(whole.where("NOT complete").drop("complete"), partial)
+    moving = pieces.where("line = '180' AND kind != 'layover'")
+    assert_same_rows(moving.select("vehicle_number", "kind", "direction", "start_time", "duration_s"), expected)
+
+
+def test_loops_short_shuttles_and_a_trip_of_thirty_hours_are_trips(pieces):
+    found = pieces.where("kind = 'trip' AND line != '180'").groupBy("line", "direction", "duration_s").count()
+    expected = [("Z1", "loop", 1200, 3), ("Z2", "a_to_b", 180, 2), ("Z2", "b_to_a", 180, 2)]
+    assert_same_rows(found, [*expected, ("far", "a_to_b", 30 * 3600, 1)])
 
 
-def test_a_trip_across_midnight_is_divided_between_its_conditions(detected):
-    across = detected.where("vehicle_number = '1' AND start_time = TIMESTAMP_NTZ '2022-12-31 23:50:00'")
-    assert_same_rows(across.select("coco", "running_s"), [(1.0, 540), (8.0, 660)])
+def test_stretches_that_fit_no_trip_are_kept_with_a_reason(pieces):
+    unassigned = pieces.where("kind = 'unassigned'").select("vehicle_number", "direction", "reason", "duration_s")
+    assert_same_rows(unassigned, [("lost", None, "no_line", 120), ("new", None, "no_termini", 180)])
 
 
-def test_running_times_count_each_trip_once_under_its_worst_weather(detected):
-    times = trips.running_times(detected)
+def test_a_trip_across_midnight_is_divided_between_its_conditions(pieces):
+    across = pieces.where("vehicle_number = '1' AND start_time = TIMESTAMP_NTZ '2022-12-31 23:50:00'")
+    assert_same_rows(across.select("coco", F.inline("conditions")), [(1.0, 1.0, 540), (1.0, 8.0, 660)])
+
+
+def test_running_times_count_each_trip_once_under_its_worst_weather(pieces):
+    times = trips.running_times(pieces).where("line = '180'")
     assert_same_rows(times.groupBy("band").sum("trips"), [("best", 5), ("worst", 10)])
     assert rows_of(times.select("median_s", "p90_s").distinct()) == [(1200.0, 1200.0)]
 
 
-def test_the_shape_follows_the_true_route_in_order(pings, termini):
+def test_layovers_count_if_arrival_and_departure_were_seen(pieces):
+    counts = [("180", "best", 5), ("180", "worst", 7), ("180", "unknown", 3), ("Z1", "unknown", 2), ("Z2", "unknown", 3)]
+    assert_same_rows(trips.layover_times(pieces), [(*count, 300.0, 300.0, 300.0, 300.0) for count in counts])
+
+
+def test_layover_quantiles_interpolate(spark):
+    durations = frame(spark, [("1", 2.0, 60 * minutes) for minutes in (1, 2, 3, 10)], "line string, coco double, duration_s bigint")
+    stays = durations.selectExpr("*", "'layover' AS kind", "false AS first_of_duty", "false AS last_of_duty")
+    assert_same_rows(trips.layover_times(stays), [("1", "best", 4, 240.0, 78.0, 150.0, 474.0)])
+
+
+def test_shapes_follow_the_true_route_from_terminus_to_terminus(pings, termini):
     route = [position(step / 1000) for step in range(1001)]
-    shapes = trips.route_shapes(pings, termini).orderBy("point_no").collect()
+    shapes = routes.route_shapes(pings, termini).orderBy("point_no").collect()
     for direction in ("a_to_b", "b_to_a"):
-        points = [point for point in shapes if point.direction == direction]
+        points = [point for point in shapes if (point.line, point.direction) == ("180", direction)]
         nearest = [
             min((metres(point.lat, lat, point.lon, lon), step) for step, (lat, lon) in enumerate(route))
             for point in points
         ]
         assert max(error for error, _ in nearest) < 15
-        stops = [round(step / 50) for _, step in nearest]
-        assert stops == sorted(stops, reverse=direction == "b_to_a")
-        assert points[-1].along_km == pytest.approx(6.67, rel=0.07)
-        assert [point.speed_kmph for point in points] == pytest.approx([20] * len(points), rel=0.05)
-
-
-def test_trips_cover_most_of_the_distance_driven(spark, sample_dir):
-    driven_km = track_legs(load_table(spark, sample_dir, "pings")).agg(F.sum("delta_dist_m")).first()[0] / 1000
-    assert 0.75 * driven_km < fleet.detect_trips(spark, sample_dir).agg(F.sum("dist_km")).first()[0] < 1.05 * driven_km
+        stops = [round(step / 50) for _, step in nearest][:: 1 if direction == "a_to_b" else -1]
+        assert stops == sorted(stops) and (stops[0], stops[-1]) == (0, 20)
+        assert points[-1].along_km == pytest.approx(6.67, rel=0.02)
+        assert [point.speed_kmph for point in points[1:-1]] == pytest.approx([20] * (len(points) - 2), rel=0.05)
+
+    loop, far = ([point for point in shapes if point.line == line] for line in ("Z1", "far"))
+    assert (loop[0].lat, loop[0].lon) == (loop[-1].lat, loop[-1].lon)
+    assert far[-1].along_km / len(far) == pytest.approx(routes.POINT_SPACING_M / 1000, rel=0.2)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_the_pieces_of_a_duty_add_up_to_it(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    pings = load_pings_with_roadworks(spark, data_dir)
+    found = trips.detect_trips(pings, load_table(spark, data_dir, "weather_hours"))
+    duty = F.expr("max(IF(first_of_duty, start_time, NULL)) OVER (PARTITION BY vehicle_number ORDER BY start_time)")
+    summed = found.withColumn("duty", duty).groupBy("vehicle_number", "duty").sum("duration_s", "dist_km")
+    duties = vehicles.duties(pings).where("fixes > 1")
+    assert_same_rows(summed, duties.selectExpr("vehicle_number", "start_time", "bigint(end_time - start_time)", "dist_km"))
+
+
+def test_a_detour_needs_three_fixes_and_an_earlier_one_on_the_route(spark):
+    astray = {"spike": [4], "two": [4, 5], "three": [4, 5, 6], "from depot": [0, 1, 2], "to depot": [7, 8, 9]}
+    start = datetime(2022, 12, 31, 23, 55)
+    rows = [
+        ping(vehicle, start + timedelta(minutes=n), 52.0005 + n * 0.004, 21.001 + 0.01 * (side + 1) * (n in minutes))
+        for side, (vehicle, minutes) in enumerate([*astray.items(), ("usual", [])])
+        for n in range(10)
+    ]
+    found = routes.deviations(frame(spark, rows, schemas.PINGS))
+    assert_same_rows(
+        found.select("vehicle_number", "start_time", "fixes", "dist_km", "rejoined"),
+        [
+            ("three", datetime(2022, 12, 31, 23, 59), 3, 0.889559, True),
+            ("to depot", datetime(2023, 1, 1, 0, 2), 3, 0.889559, False),
+        ],
+    )
+    # Among five duties, each is a fifth and makes its own way usual.
+    assert routes.deviations(frame(spark, rows[:50], schemas.PINGS)).isEmpty()
