@@ -42,10 +42,10 @@ def rain_effect(legs: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def rain_delay(legs: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per line, the vehicle hours that rain cost: the share of its wet time that it would not have needed when dry.
+    """Per line, the vehicle hours that rain cost: the wet time that it would not have needed when dry.
 
-    ``dry_pace_km`` is how far the line gets in that time at its own dry speed of the same hours of the day.
-    Wet hours of the day without a dry counterpart cannot be judged.
+    ``dry_pace_h`` is how long each hour's wet distance takes at the line's own dry speed in that hour of the day.
+    An hour of the day in which the line never moved when dry gives no pace to compare with, and is not counted.
     """
     wet = F.col("prcp") > 0
     by_hour = _by_hour_of_day(legs, weather).agg(
@@ -54,15 +54,15 @@ def rain_delay(legs: DataFrame, weather: DataFrame) -> DataFrame:
         kmph_where(~wet).alias("dry_kmph"),
     )
     lines = (
-        by_hour.where("wet_h IS NOT NULL AND dry_kmph IS NOT NULL")
+        by_hour.where("wet_h IS NOT NULL AND dry_kmph > 0")
         .groupBy("line")
         .agg(
             F.sum("wet_km").alias("wet_km"),
             F.sum("wet_h").alias("wet_h"),
-            F.expr("sum(wet_h * dry_kmph)").alias("dry_pace_km"),
+            F.expr("sum(wet_km / dry_kmph)").alias("dry_pace_h"),
         )
     )
-    return lines.withColumn("lost_h", F.col("wet_h") * (1 - F.try_divide("wet_km", "dry_pace_km")))
+    return lines.withColumn("lost_h", F.col("wet_h") - F.col("dry_pace_h"))
 
 
 def speed_correlations(legs: DataFrame, weather: DataFrame) -> DataFrame:
