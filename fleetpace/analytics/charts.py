@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.measures import is_finite, weather_band
 from fleetpace.operators.distributions import box_outliers, box_summary, histogram, top_per_group
-from fleetpace.session import concurrently
+from fleetpace.session import concurrently, materialize
 
 TOP_LINES = 10
 _DAY = ["report_day"]
@@ -90,13 +90,19 @@ def _long_form(figure: str, rows: DataFrame, series: str | None = None, item: st
 
 
 def all_figures(line_reports: DataFrame, vehicle_reports: DataFrame) -> DataFrame:
-    """The five figures in long form, one row per number."""
+    """The five figures in long form, one row per number. Each report is read once."""
+    measures = ("report_day", "line", "coco", "total_dist_km", "avg_speed_kmph")
+    lines, vehicles = concurrently(
+        line_reports.sparkSession,
+        lambda: materialize(line_reports.select("report_day", "avg_speed_line_mps")),
+        lambda: materialize(vehicle_reports.select(*measures)),
+    )
     figures = concurrently(
         line_reports.sparkSession,
-        lambda: _long_form("report_line_speed_box", line_speed_box(line_reports)),
-        lambda: _long_form("report_speed_box_by_band", speed_box_by_band(vehicle_reports), "band"),
-        lambda: _long_form("report_distance_box", distance_box(vehicle_reports)),
-        lambda: _long_form("report_speed_histograms", speed_histograms(vehicle_reports), "band", "bin_no"),
-        lambda: _long_form("report_top_lines", top_lines(vehicle_reports), "line", "place"),
+        lambda: _long_form("report_line_speed_box", line_speed_box(lines)),
+        lambda: _long_form("report_speed_box_by_band", speed_box_by_band(vehicles), "band"),
+        lambda: _long_form("report_distance_box", distance_box(vehicles)),
+        lambda: _long_form("report_speed_histograms", speed_histograms(vehicles), "band", "bin_no"),
+        lambda: _long_form("report_top_lines", top_lines(vehicles), "line", "place"),
     )
     return reduce(DataFrame.unionByName, figures)

@@ -7,7 +7,7 @@ from fleetpace.functions.clock import HOUR_S, after_day_end, day_date, hour_numb
 from fleetpace.functions.geo import in_service_area
 from fleetpace.functions.measures import rain_flag, summed_hours, summed_km, weather_band
 from fleetpace.functions.text import is_filled
-from fleetpace.operators.feed import RESPONSE_KINDS, classify_responses, item_members
+from fleetpace.operators.feed import RESPONSE_KINDS, accepting_repeated_members, classify_responses, item_members
 from fleetpace.operators.pings import union_pings, vehicle_and_date
 from fleetpace.operators.skew import join_lookup, with_rows_before
 from fleetpace.operators.statistics import LINE_KEY
@@ -61,8 +61,9 @@ def feed_health(responses: DataFrame) -> DataFrame:
         **{kind: F.count_if(F.col("kind") == kind) for kind in RESPONSE_KINDS},
         "positions": F.sum(F.when(F.isnotnull("items"), positions)),
     }
-    by_hour = classify_responses(responses).groupBy(hour_number("polled_at").alias("hour_no"))
-    hours = materialize(by_hour.agg(*(count.alias(name) for name, count in counts.items())))
+    with accepting_repeated_members(responses.sparkSession):
+        by_hour = classify_responses(responses).groupBy(hour_number("polled_at").alias("hour_no"))
+        hours = materialize(by_hour.agg(*(count.alias(name) for name, count in counts.items())))
     complete = every_hour(hours.select("hour_no")).join(hours, "hour_no", "left").fillna(0, list(counts))
     return complete.select(hour_start("hour_no").alias("hour_start"), *counts)
 

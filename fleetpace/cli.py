@@ -15,7 +15,7 @@ from fleetpace.functions.geo import equirectangular_m, haversine_m
 from fleetpace.layouts import LAYOUTS
 from fleetpace.operators.records import fetch_records, preview_records
 from fleetpace.operators.weather_series import CITY_STATION
-from fleetpace.plans import analysis, enrichment, landing, refresh, reporting, store_transfer, views, weather
+from fleetpace.plans import analysis, enrichment, landing, refresh, reporting, store_transfer, takeover, views, weather
 from fleetpace.queries.catalog import named_queries
 from fleetpace.session import build_session
 from fleetpace.sources.foreign_csv import read_weather_csv
@@ -29,6 +29,7 @@ _DISTANCES = {"equirectangular": equirectangular_m, "haversine": haversine_m}
 # Each live job with the schemas of its input streams.
 _LIVE_JOBS = {
     "feed": (feed.FeedLanding, [schemas.FEED_RESPONSES]),
+    "daily": (feed.FeedToExport, [schemas.FEED_RESPONSES]),
     "segments": (segments.LiveSegments, [schemas.PINGS]),
     "statistics": (statistics.LiveVehicleStats, [schemas.PINGS]),
     "positions": (positions.LatestPositions, [schemas.PINGS]),
@@ -65,6 +66,16 @@ def _refresh_yesterday(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_yesterday(Warehouse.at(spark, args.root), args.now, args.zone)
 
 
+def _refresh_weather(spark: SparkSession, args: Namespace) -> None:
+    """Restate the weather statistics of the days whose weather has been revised."""
+    refresh.refresh_weather(Warehouse.at(spark, args.root))
+
+
+def _import_archive(spark: SparkSession, args: Namespace) -> None:
+    """Take over an existing installation's segment and weather folders."""
+    takeover.import_archive(Warehouse.at(spark, args.root), args.segments, args.weather, args.zone)
+
+
 def _extract_weather(spark: SparkSession, args: Namespace) -> None:
     """Write a station's last seven days and its forecast as a CSV."""
     observations = spark.read.schema(schemas.STATION_OBSERVATIONS).parquet(args.observations)
@@ -85,10 +96,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import_reports(spark: SparkSession, args: Namespace) -> None:
-    """Take over one day's line and vehicle reports from CSV files that another tool wrote."""
-    warehouse = Warehouse.at(spark, args.root)
-    reporting.import_report(warehouse.line_reports, args.day, args.lines)
-    reporting.import_report(warehouse.vehicle_reports, args.day, args.vehicles)
+    """Take over daily line and vehicle reports from CSV files that another tool wrote."""
+    reporting.import_reports(Warehouse.at(spark, args.root), args.lines, args.vehicles)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,7 +150,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         spark.readStream.schema(schema).option("maxFilesPerTrigger", args.files_per_batch).parquet(inbox)
         for schema, inbox in zip(input_schemas, args.inboxes)
     ]
-    job(spark, args.folder).start(*streams, every=args.every).awaitTermination()
+    job(spark, args.folder).run(*streams, every=args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,6 +189,11 @@ def build_parser() -> argparse.ArgumentParser:
     analyse = command(_analyse, rooted)
     command(_refresh, rooted).add_argument("days", nargs="*", type=day)
     command(_refresh_yesterday, rooted, clocked).add_argument("--zone", default=CITY_ZONE)
+    command(_refresh_weather, rooted)
+    archive = command(_import_archive, rooted)
+    archive.add_argument("segments", help="folder of Avro datasets named yyyyMMdd.avro")
+    archive.add_argument("weather", help="folder of files named yyyy/yyyy.csv")
+    archive.add_argument("--zone", default="UTC", help="the session time zone in which the segments were written")
 
     extract = command(_extract_weather, rooted, clocked)
     extract.add_argument("observations", help="Parquet table of station observations")
@@ -191,9 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     for daily in (enrich, analyse, publish, report, sql):
         daily.add_argument("days", nargs="+", type=day)
     imported = command(_import_reports, rooted)
-    imported.add_argument("day", type=day)
-    imported.add_argument("lines", help="the line report, with a header")
-    imported.add_argument("vehicles", help="the vehicle report, with a header")
+    for report_kind in ("--lines", "--vehicles"):
+        imported.add_argument(report_kind, nargs="+", default=[], help="files or folders with their day in the name")
 
     command(_migrate, rooted).add_argument("cells", help="Parquet dump of text cells")
     command(_dump, rooted, printed).add_argument("prefix")

@@ -1,5 +1,6 @@
 """Service days as job arguments."""
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -20,6 +21,19 @@ def require_days(days: Iterable[str]) -> list[str]:
     return checked
 
 
+def day_in_name(path: str) -> str:
+    """The day that a file or folder is named after. Raises ``ValueError`` unless its name holds exactly one."""
+    found = re.findall(r"(?<!\d)\d{8}(?!\d)", path.rstrip("/").rpartition("/")[2])
+    if len(found) != 1:
+        raise ValueError(f"the name of {path} must hold one day, as yyyyMMdd")
+    return require_days(found)[0]
+
+
+def in_groups(days: list[str], size: int = 10) -> list[list[str]]:
+    """A long backfill as several jobs. Every task writes one file per day of its job, so this keeps files large."""
+    return [days[start : start + size] for start in range(0, len(days), size)]
+
+
 def local_clock(now: datetime, zone: str) -> datetime:
     """What the clocks in ``zone`` show at an instant. A time without a zone already is that reading."""
     return now.astimezone(ZoneInfo(zone)).replace(tzinfo=None) if now.tzinfo else now

@@ -83,12 +83,19 @@ BUS_WEATHER_LINE_STATS = _statistics_layout(
     ("TotalDistLine_km", "AvgDistLine_km", "AvgTimeLine_h", "AvgSpeedLine_kmph"),
 )
 
-LAYOUTS = {
-    layout.name: layout
-    for layout in (VEH_STATS, LINE_STATS, BUS_WEATHER_STATS, BUS_WEATHER_WIND_STATS, BUS_WEATHER_LINE_STATS)
-}
+WEATHER_LAYOUTS = (BUS_WEATHER_STATS, BUS_WEATHER_WIND_STATS, BUS_WEATHER_LINE_STATS)
+LAYOUTS = {layout.name: layout for layout in (VEH_STATS, LINE_STATS, *WEATHER_LAYOUTS)}
 
 # Every field that any of the tables has, for records whose table is none of them.
 ANY_TABLE = Layout(
     "other_tables", (), {field: family for layout in LAYOUTS.values() for field, family in layout.families.items()}
 )
+
+
+def common_measures(layout: Layout) -> dict[str, str]:
+    """The fields that stand for distance, time and speed in a table, under names that all tables share."""
+    fields = {
+        LINE_STATS.name: ("TotalDistLine_km", "TotalTimeLine_h", "AvgSpeedLine_kmph"),
+        BUS_WEATHER_LINE_STATS.name: ("TotalDistLine_km", "AvgTimeLine_h", "AvgSpeedLine_kmph"),
+    }
+    return dict(zip(("dist_km", "time_h", "speed_kmph"), fields.get(layout.name, _VEHICLE_MEASURES)))

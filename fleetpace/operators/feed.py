@@ -1,9 +1,12 @@
 """Reading the JSON answers of the position feed. No payload can fail a job."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import day_text
+from fleetpace.session import WorkingTable, temporary_setting
 
 # The feed's own member names.
 FEED_NAMES = {
@@ -24,12 +27,16 @@ def item_members(item: Column) -> Column:
     return F.try_variant_get(item, "$", _ITEM_TYPE)
 
 
+def accepting_repeated_members(spark: SparkSession) -> AbstractContextManager[None]:
+    """JSON allows a member to be repeated. Within this block, so does the session's parser."""
+    return temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``kind``, one of :data:`RESPONSE_KINDS`, and ``items``, the elements of the ``result`` array.
 
-    JSON allows a member to be repeated, so this lets the session's JSON parser accept that as well.
+    Both call this and compute its result within :func:`accepting_repeated_members`.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and would overlook trailing text. In an array, the payload
     # is one complete value exactly if the seal that follows it comes out as the second element.
     seal = F.xxhash64("payload")
@@ -59,11 +66,7 @@ def _typed_member(column: str) -> Column:
     return F.when(json_type == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def feed_entries(responses: DataFrame) -> DataFrame:
-    """One row per element of each answer, and one per answer that is broken or refused.
-
-    Position reports have a null ``reason``. The other rows say what is wrong and keep the ``raw`` text.
-    """
+def _entries(responses: DataFrame) -> DataFrame:
     exploded = classify_responses(responses).select("*", F.posexplode_outer("items").alias("item_no", "item"))
     whole_answer = F.isnull("item_no")
     reason = F.when(whole_answer, F.col("kind")).when(F.isnull("members"), "not_an_object")
@@ -81,3 +84,12 @@ def feed_entries(responses: DataFrame) -> DataFrame:
         )
         .where("reason IS DISTINCT FROM 'no_items'")
     )
+
+
+def feed_entries(responses: DataFrame, table: WorkingTable) -> DataFrame:
+    """One row per element of each answer, and one per answer that is broken or refused, stored in ``table``.
+
+    Position reports have a null ``reason``. The other rows say what is wrong and keep the ``raw`` text.
+    """
+    with accepting_repeated_members(responses.sparkSession):
+        return table.replace(_entries(responses))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.text import NULL_TEXT, cell_number, cell_text
-from fleetpace.layouts import FIELD_NAMES, FIELDS, KEY_SEPARATOR, PROVENANCE, Layout
+from fleetpace.layouts import ANY_TABLE, FIELD_NAMES, FIELDS, KEY_SEPARATOR, LAYOUTS, PROVENANCE, Layout
 from fleetpace.operators.distributions import top_per_group
 from fleetpace.operators.skew import join_lookup
 from fleetpace.session import materialize
@@ -70,8 +70,7 @@ def text_records(cells: DataFrame, layout: Layout) -> DataFrame:
     return cells.groupBy(*RECORD_KEY).agg(*fields)
 
 
-def _typed_value(column: str, data_type: str) -> Column:
-    text = F.col(column)
+def _typed_value(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return cell_number(text)
     if data_type == "int":
@@ -82,7 +81,24 @@ def _typed_value(column: str, data_type: str) -> Column:
 def typed_records(cells: DataFrame, layout: Layout) -> DataFrame:
     """:func:`text_records` with ids and measures read back into their types. Provenance stays text."""
     fields = [FIELDS[name] for name in layout.families if name not in PROVENANCE]
-    return text_records(cells, layout).withColumns({field.column: _typed_value(*field) for field in fields})
+    return text_records(cells, layout).withColumns({name: _typed_value(F.col(name), kind) for name, kind in fields})
+
+
+def with_extra_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``extra_cells``: the current text, by cell name, of a record's cells that its table has no column for."""
+    table, name = F.col("store_table"), F.col("cell_name")
+    expected = name.isin(ANY_TABLE.cell_names())
+    for layout in LAYOUTS.values():
+        expected = F.when(table == layout.name, name.isin(layout.cell_names())).otherwise(expected)
+    by_name = F.map_from_entries(F.collect_list(F.struct("cell_name", "cell_value"))).alias("extra_cells")
+    extras = current_cells(cells.where(~expected)).groupBy(*RECORD_KEY).agg(by_name)
+    return records.join(extras, list(RECORD_KEY), "left")
+
+
+def with_foreign_fields(records: DataFrame, layout: Layout) -> DataFrame:
+    """Add the typed columns of the other tables, filled from the ``extra_cells`` of a record that has such a cell."""
+    texts = {name: F.col("extra_cells")[ANY_TABLE.cell_name(name)] for name in FIELDS if name not in layout.families}
+    return records.withColumns({FIELDS[n].column: _typed_value(text, FIELDS[n].data_type) for n, text in texts.items()})
 
 
 def table_cells(cells: DataFrame, table: str, prefix: str = "") -> DataFrame:

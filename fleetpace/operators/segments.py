@@ -20,10 +20,14 @@ PREVIOUS_POSITION = {"prev_time": "ping_time", "prev_lat": "lat", "prev_lon": "l
 PING_ORDER = ("ping_time", "lat", "lon", "line", "brigade")
 
 
-def with_previous_position(pings: DataFrame) -> DataFrame:
-    """Parse ``ping_time`` and add the time and position of the vehicle's previous ping of that day."""
-    parsed = pings.select("service_day", *REPORT_COLUMNS).withColumn("ping_time", parse_clock("ping_time"))
-    return with_previous(parsed, VEHICLE_DAY, PING_ORDER, PREVIOUS_POSITION)
+def parsed_reports(pings: DataFrame) -> DataFrame:
+    """The columns that a segment takes over from its ping, with ``ping_time`` parsed."""
+    return pings.select("service_day", *REPORT_COLUMNS).withColumn("ping_time", parse_clock("ping_time"))
+
+
+def with_previous_position(reports: DataFrame) -> DataFrame:
+    """Add to parsed reports the time and position of the vehicle's previous ping of that day."""
+    return with_previous(reports, VEHICLE_DAY, PING_ORDER, PREVIOUS_POSITION)
 
 
 def with_movement(pairs: DataFrame, distance: DistanceFormula = equirectangular_m) -> DataFrame:
@@ -38,4 +42,4 @@ def with_movement(pairs: DataFrame, distance: DistanceFormula = equirectangular_
 
 def to_segments(pings: DataFrame, distance: DistanceFormula = equirectangular_m) -> DataFrame:
     """One segment per ping. A segment carries the line and brigade of the ping that ends it."""
-    return with_movement(with_previous_position(pings), distance)
+    return with_movement(with_previous_position(parsed_reports(pings)), distance)

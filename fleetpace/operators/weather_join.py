@@ -15,6 +15,7 @@ from fleetpace.functions import ColumnOrName
 from fleetpace.functions.clock import CITY_ZONE, HOUR_S, clock_seconds, period_number
 from fleetpace.functions.measures import rain_flag
 from fleetpace.operators.skew import join_lookup
+from fleetpace.schemas import WEATHER_MEASURES
 
 VALID_HOUR = "obs_date IS NOT NULL AND obs_hour BETWEEN 0 AND 23"
 
@@ -37,6 +38,12 @@ def by_calendar_hour(weather: DataFrame) -> DataFrame:
     return weather.where(VALID_HOUR).withColumn("calendar_hour", key)
 
 
+def hour_digests(weather: DataFrame) -> DataFrame:
+    """For each ``calendar_hour``, a ``digest`` that changes when one of its rows is revised, added or removed."""
+    reading = F.xxhash64(F.to_json(F.struct(*WEATHER_MEASURES))).cast("decimal(20, 0)")
+    return by_calendar_hour(weather).groupBy("calendar_hour").agg(F.xxhash64(F.sum(reading)).alias("digest"))
+
+
 def join_weather(segments: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per segment and weather row of its hour, with no conversion between zones."""
     joined = join_lookup(with_calendar_hour(segments), by_calendar_hour(weather), ["calendar_hour"])

@@ -19,6 +19,7 @@ from fleetpace.operators.statistics import (
     movement_in_weather,
     vehicle_stats,
 )
+from fleetpace.operators.weather_join import hour_digests
 from fleetpace.session import concurrently, materialize
 from fleetpace.sources.warehouse import Warehouse
 
@@ -50,15 +51,20 @@ def _weather_of(warehouse: Warehouse, days: list[str]) -> tuple[DataFrame, list[
     if windless:
         log.warning("the weather of %s has no wind column; skipping its wind statistics", ", ".join(windless))
     weather = reduce(DataFrame.unionByName, map(warehouse.weather.conform, years.values()))
-    needed = materialize(weather.select("obs_date", "obs_hour", "prcp", "coco", "wind"))
-    return needed, [day for day in days if day[:4] not in windless]
+    return materialize(weather), [day for day in days if day[:4] not in windless]
 
 
-def analyse(warehouse: Warehouse, days: Iterable[str], run_at: datetime | None = None, replace: bool = False) -> None:
+def analyse(
+    warehouse: Warehouse,
+    days: Iterable[str],
+    run_at: datetime | None = None,
+    replace: bool = False,
+    tables: Iterable[Layout] = layouts.LAYOUTS.values(),
+) -> None:
     """Compute the statistics of one or more days from their main segment datasets, and store them.
 
     Records are upserted by row key, or with ``replace`` become the only ones of their days. Segments are
-    read once for all five tables. Each write is repeatable, so a stopped run can simply be started again.
+    read once for all ``tables``. Each write is repeatable, so a stopped run can simply be started again.
     """
     days = require_days(days)
     run_at = run_at or datetime.now()
@@ -78,6 +84,12 @@ def analyse(warehouse: Warehouse, days: Iterable[str], run_at: datetime | None =
             rows = statistics.where(F.col("service_day").isin(own_days))
             write(layout, as_records(rows, layout, run_at, source), own_days)
 
-    tables = statistics_tables(hourly, weather)
-    concurrently(warehouse.spark, *(partial(store, layouts.LAYOUTS[name], rows) for name, rows in tables.items()))
+    statistics = statistics_tables(hourly, weather)
+    hours = hourly.select("service_day", "calendar_hour").distinct()
+    weather_met, *_ = concurrently(
+        warehouse.spark,
+        partial(materialize, hours.join(hour_digests(weather), "calendar_hour", "left")),
+        *(partial(store, layout, statistics[layout.name]) for layout in tables),
+    )
+    warehouse.weather_met.replace(weather_met, days)
     log.info("stored the statistics of %d day(s)", len(days))

@@ -2,17 +2,19 @@
 
 import logging
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetpace.days import require_days
+from fleetpace.days import in_groups, require_days
 from fleetpace.functions.geo import DistanceFormula, equirectangular_m
-from fleetpace.operators.segments import to_segments
-from fleetpace.sources.partitioned import PartitionedTable
+from fleetpace.operators.segments import parsed_reports, with_movement, with_previous_position
+from fleetpace.session import WorkingTable
+from fleetpace.sources.folders import OwnFolder
 from fleetpace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,24 +30,33 @@ class EnrichmentRun:
     backup_days: list[str]
 
 
+@dataclass(frozen=True)
+class DaySegments:
+    """The segments of some days, and the ``incomplete_days`` among them, which had pings that landed too late."""
+
+    rows: DataFrame
+    incomplete_days: list[str]
+
+
+@contextmanager
 def day_segments(
     warehouse: Warehouse,
     days: Iterable[str],
     landed_before: Column | None = None,
     distance: DistanceFormula = equirectangular_m,
-) -> DataFrame:
-    """The segments of the archived pings of ``days``, as of ``landed_before`` if that is given."""
-    pings = warehouse.pings.read(days)
-    if landed_before is not None:
-        pings = pings.where(F.isnull("landed_at") | (F.col("landed_at") < landed_before))
-    return to_segments(pings, distance)
-
+) -> Iterator[DaySegments]:
+    """For the duration of a block, the segments of the archived pings of ``days``, as of ``landed_before`` if given.
 
-def _write_new_folders(table: PartitionedTable, segments: DataFrame) -> int:
-    """Write to folders that do not exist yet, and count the rows. Unlike an append, each folder appears whole."""
-    written = Observation()
-    table.overwrite(segments.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+    The archive is decoded once, into a columnar table from which oversized groups can be found cheaply.
+    """
+    pings, left_out = warehouse.pings.read(days), None
+    if landed_before is not None:
+        left_out, too_late = Observation(), (F.col("landed_at") >= landed_before).eqNullSafe(True)
+        late_days = F.collect_set(F.when(too_late, F.col("service_day")))
+        pings = pings.observe(left_out, F.array_join(late_days, " ").alias("days")).where(~too_late)
+    with closing(WorkingTable()) as decoded:
+        segments = with_movement(with_previous_position(decoded.replace(parsed_reports(pings))), distance)
+        yield DaySegments(segments, left_out.get["days"].split() if left_out else [])
 
 
 def enrich(
@@ -57,21 +68,28 @@ def enrich(
 ) -> EnrichmentRun:
     """Write the segments of one or more days without ever overwriting a dataset.
 
-    A day that already has its main dataset gets a backup under this run's stamp, which the analysis
-    does not read. To replace a day, use :mod:`fleetpace.plans.refresh`.
+    Each day is written aside and then moved into place by a step that fails if the place is taken, so this also
+    holds for runs that overlap. A day that has its main dataset by then gets a backup under this run's stamp, which
+    the analysis does not read. To replace a day, use :mod:`fleetpace.plans.refresh`.
     """
     days = require_days(days)
     run_stamp = f"{run_at or datetime.now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    taken = warehouse.segments.partitions(days)
-    free = sorted(set(days).difference(taken))
-
-    rows = 0
-    if free:
-        rows += _write_new_folders(warehouse.segments, day_segments(warehouse, free, landed_before, distance))
-    if taken:
-        backups = warehouse.segment_backups
-        log.warning("segments exist for %s; writing backup %s under %s", ", ".join(taken), run_stamp, backups.path)
-        segments = day_segments(warehouse, taken, landed_before, distance)
-        rows += _write_new_folders(backups, segments.withColumn("run_stamp", F.lit(run_stamp)))
+    main, backups = warehouse.segments, warehouse.segment_backups
+    rows, main_days, backup_days = 0, [], []
+    for group in in_groups(days):
+        aside = OwnFolder(warehouse.spark, f"{main.path}/_run_{run_stamp}")
+        written, counted = replace(main, path=aside.path), Observation()
+        with day_segments(warehouse, group, landed_before, distance) as segments:
+            written.append(segments.rows.observe(counted, F.count("*").alias("rows")))
+        rows += counted.get["rows"]
+        for day in written.partitions():
+            name, backup = f"service_day={day}", f"{backups.partition_path(day)}/run_stamp={run_stamp}"
+            if aside.publish(name, main.partition_path(day)):
+                main_days.append(day)
+            else:
+                log.warning("segments exist for %s; keeping this run's in the backup %s", day, backup)
+                aside.publish(name, backup)
+                backup_days.append(day)
+        aside.remove()
     log.info("enriched %d rows of %d day(s)", rows, len(days))
-    return EnrichmentRun(run_stamp, rows, warehouse.segments.partitions(free), taken)
+    return EnrichmentRun(run_stamp, rows, main_days, backup_days)

@@ -1,5 +1,6 @@
 """Jobs that bring positions into the archive, and that repair and clean them."""
 
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,29 +11,38 @@ from fleetpace.analytics.quality import with_verdict
 from fleetpace.operators.feed import feed_entries
 from fleetpace.operators.pings import repair_coordinates, with_lon_source
 from fleetpace.operators.skew import join_on_labels
-from fleetpace.session import concurrently, materialize
+from fleetpace.session import WorkingTable, concurrently
 from fleetpace.sources.partitioned import PartitionedTable, partition_values
 from fleetpace.sources.warehouse import Warehouse
 
 _ENTRY_KEY = ("response_id", "item_no")
 
 
+def _each_once(responses: DataFrame) -> DataFrame:
+    """The earliest answer under each id. Payloads are shuffled only if their ids show that there are repeats."""
+    if responses.groupBy("response_id").count().where("count > 1").isEmpty():
+        return responses
+    first = F.min(F.struct("polled_at", "payload")).alias("first")
+    return responses.groupBy("response_id").agg(first).select("response_id", "first.*")
+
+
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:
     """Archive the reports in raw feed answers, quarantine the rest, and return the days concerned.
 
     Entries that an earlier run has landed are skipped, so answers may be offered any number of times.
     """
-    entries = materialize(feed_entries(responses))
-    days = partition_values(entries, "service_day")
 
     def unseen(rows: DataFrame, landed: DataFrame) -> DataFrame:
         return join_on_labels(rows, landed.where("response_id IS NOT NULL").select(*_ENTRY_KEY), _ENTRY_KEY, "anti")
 
-    reports = unseen(entries.where("reason IS NULL").drop("reason", "raw"), warehouse.pings.read(days))
-    rejects = unseen(entries.where("reason IS NOT NULL"), warehouse.feed_quarantine.read(days))
-    concurrently(
-        warehouse.spark, lambda: warehouse.pings.append(reports), lambda: warehouse.feed_quarantine.append(rejects)
-    )
+    with closing(WorkingTable()) as table:
+        entries = feed_entries(_each_once(responses), table)
+        days = partition_values(entries, "service_day")
+        reports = unseen(entries.where("reason IS NULL").drop("reason", "raw"), warehouse.pings.read(days))
+        rejects = unseen(entries.where("reason IS NOT NULL"), warehouse.feed_quarantine.read(days))
+        concurrently(
+            warehouse.spark, lambda: warehouse.pings.append(reports), lambda: warehouse.feed_quarantine.append(rejects)
+        )
     return days
 
 

@@ -1,17 +1,21 @@
-"""The scheduled job: rebuild whole days from their pings, so that late files get counted.
+"""The scheduled jobs: rebuild days whose pings have grown, and restate days whose weather was revised.
 
 A ledger holds one small file per day with the fingerprint of the ping files that the day was last
-built from. It is written last, so a day whose rebuild stopped halfway still counts as stale.
+built from, and the analysis notes the weather that each day met. Both are written last, so a day
+whose rebuild stopped halfway still counts as stale.
 """
 
 import logging
 from collections.abc import Iterable
 from datetime import datetime
 
-from fleetpace.days import local_clock, previous_day, require_days
+from fleetpace.days import in_groups, local_clock, previous_day, require_days
 from fleetpace.functions.clock import CITY_ZONE, clock_literal
+from fleetpace.layouts import VEH_STATS, WEATHER_LAYOUTS
+from fleetpace.operators.weather_join import hour_digests
 from fleetpace.plans.analysis import analyse
 from fleetpace.plans.enrichment import day_segments
+from fleetpace.sources.partitioned import partition_values
 from fleetpace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +37,7 @@ def refresh(
 ) -> list[str]:
     """Replace the segments and statistics of ``days``, by default the stale ones, and return those days.
 
-    With ``landed_before``, later pings are left out, and the days stay stale for a run without it.
+    With ``landed_before``, later pings are left out, and a day that had any stays stale.
     """
     days = stale_days(warehouse) if days is None else require_days(days)
     if not days:
@@ -45,12 +49,12 @@ def refresh(
         (warehouse.refresh_ledger / day).write_text(_UNFINISHED)
 
     cutoff = None if landed_before is None else clock_literal(landed_before)
-    warehouse.segments.replace(day_segments(warehouse, days, cutoff), days)
-    analyse(warehouse, days, run_at, replace=True)
-
-    if landed_before is None:
-        for day, fingerprint in fingerprints.items():
-            (warehouse.refresh_ledger / day).write_text(fingerprint)
+    for group in in_groups(days):
+        with day_segments(warehouse, group, cutoff) as segments:
+            warehouse.segments.replace(segments.rows, group)
+        analyse(warehouse, group, run_at, replace=True)
+        for day in set(group).difference(segments.incomplete_days):
+            (warehouse.refresh_ledger / day).write_text(fingerprints[day])
     return days
 
 
@@ -59,3 +63,19 @@ def refresh_yesterday(warehouse: Warehouse, now: datetime, zone: str = CITY_ZONE
     day, clock = previous_day(now, zone), local_clock(now, zone)
     refresh(warehouse, [day], run_at=clock, landed_before=clock)
     return day
+
+
+def days_with_revised_weather(warehouse: Warehouse) -> list[str]:
+    """The analysed days for which the weather of any segment's hour has changed since. No segment is read."""
+    days = warehouse.segments.partitions(warehouse.store.table(VEH_STATS).partitions())
+    current = hour_digests(warehouse.weather.read_for_days(days)).withColumnRenamed("digest", "current")
+    revised = warehouse.weather_met.read(days).join(current, "calendar_hour", "left").where("NOT digest <=> current")
+    unrecorded = set(days).difference(warehouse.weather_met.partitions())
+    return sorted(unrecorded.union(partition_values(revised, "service_day")))
+
+
+def refresh_weather(warehouse: Warehouse, run_at: datetime | None = None) -> list[str]:
+    """Replace the days with revised weather in the three weather tables, from their stored segments."""
+    if days := days_with_revised_weather(warehouse):
+        analyse(warehouse, days, run_at, replace=True, tables=WEATHER_LAYOUTS)
+    return days

@@ -1,19 +1,24 @@
 """Jobs that write the daily CSV reports and compute the charts' numbers from them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.analytics.charts import all_figures
-from fleetpace.days import require_days
+from fleetpace.days import day_in_name, require_days
 from fleetpace.functions.measures import KMPH_PER_MPS
 from fleetpace.operators.statistics import hourly_movement, line_stats, movement_in_weather, vehicle_stats
 from fleetpace.session import concurrently, materialize
-from fleetpace.sources.foreign_csv import read_report_csv
-from fleetpace.sources.partitioned import PartitionedTable, partition_values
+from fleetpace.sources.foreign_csv import read_report_csvs
+from fleetpace.sources.partitioned import partition_values
 from fleetpace.sources.warehouse import Warehouse
 
+# The columns without which a chart cannot be drawn, as other tools head them.
+_CHARTED_LINE_COLUMNS = ("AvgSpeedLine_mps",)
+_CHARTED_VEHICLE_COLUMNS = ("Lines", "coco", "TotalDist_km", "AvgSpeed_kmph")
+
 
 def write_reports(warehouse: Warehouse, segments: DataFrame, weather: DataFrame) -> list[str]:
     """Replace the line report and the vehicle report of every day in ``segments``, and return those days."""
@@ -33,10 +38,22 @@ def write_reports(warehouse: Warehouse, segments: DataFrame, weather: DataFrame)
     return days
 
 
-def import_report(reports: PartitionedTable, day: str, path: str) -> None:
-    """Make a CSV from another tool one day's line or vehicle report. Columns that it lacks are null."""
-    rows = read_report_csv(reports.spark, path, reports.schema).withColumn("report_day", F.lit(day))
-    reports.replace(reports.read([]).unionByName(rows, allowMissingColumns=True), require_days([day]))
+def import_reports(warehouse: Warehouse, line_paths: Sequence[str], vehicle_paths: Sequence[str]) -> list[str]:
+    """Make CSV files or folders from another tool the reports of the days in their names, and return those days.
+
+    Raises ``ValueError`` before anything is written if a report lacks a column that the charts need. Other absent
+    columns are null, and further ones are ignored.
+    """
+    imports = []
+    for reports, paths, required in (
+        (warehouse.line_reports, line_paths, _CHARTED_LINE_COLUMNS),
+        (warehouse.vehicle_reports, vehicle_paths, _CHARTED_VEHICLE_COLUMNS),
+    ):
+        if days := {path.rstrip("/"): day_in_name(path) for path in paths}:
+            rows = read_report_csvs(warehouse.spark, days, reports.schema, required)
+            imports.append(partial(reports.replace, rows, days.values()))
+    concurrently(warehouse.spark, *imports)
+    return sorted(set(map(day_in_name, [*line_paths, *vehicle_paths])))
 
 
 def report_figures(warehouse: Warehouse, days: Iterable[str]) -> DataFrame:

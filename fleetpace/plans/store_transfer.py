@@ -1,14 +1,16 @@
 """Jobs that move records between cell dumps, typed tables and JSON."""
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import clock_time
-from fleetpace.layouts import ANY_TABLE, BUS_WEATHER_STATS, LAYOUTS, Layout
+from fleetpace.functions.text import cell_number
+from fleetpace.layouts import ANY_TABLE, BUS_WEATHER_STATS, LAYOUTS, Layout, common_measures
 from fleetpace.operators import records
 from fleetpace.operators.records import RECORD_KEY
 from fleetpace.session import concurrently, materialize
@@ -26,12 +28,13 @@ _ROW_KEY_CELL = ":row_key"
 
 def migrate_table(cells: DataFrame, store: RecordStore, layout: Layout) -> None:
     """Upsert one table's current records from a cell dump into the typed store."""
-    store.upsert(layout, records.typed_records(records.table_cells(cells, layout.name), layout))
+    own = records.table_cells(cells, layout.name)
+    store.upsert(layout, records.with_extra_cells(records.typed_records(own, layout), own))
 
 
 def migrate_cells(cells: DataFrame, store: RecordStore) -> None:
-    """Move a whole cell dump into the five typed tables in one scan. Records of any other table go to a sixth."""
-    typed = materialize(records.typed_records(cells, ANY_TABLE))
+    """Move a whole cell dump into the five typed tables, losing no cell. Records of other tables go to a sixth."""
+    typed = materialize(records.with_extra_cells(records.typed_records(cells, ANY_TABLE), cells))
     table = F.col("store_table")
     parts = [(layout, typed.where(table == name)) for name, layout in LAYOUTS.items()]
     if not (others := typed.where(~table.isin(*LAYOUTS))).isEmpty():
@@ -42,12 +45,13 @@ def migrate_cells(cells: DataFrame, store: RecordStore) -> None:
 
 def dump_cells(store: RecordStore, prefix: str = "") -> DataFrame:
     """The five typed tables' records under a key prefix as text cells, versioned by their run stamp."""
-    dumps = []
+    dumps, ids = [], (*RECORD_KEY, "written_at")
     for layout in LAYOUTS.values():
         versioned = store.scan(layout, prefix).withColumns(
             {"store_table": F.lit(layout.name), "written_at": F.col("analysis_date").try_cast("timestamp_ntz")}
         )
-        dumps.append(records.to_cells(versioned, layout, ids=(*RECORD_KEY, "written_at")))
+        dumps.append(records.to_cells(versioned.drop("extra_cells"), layout, ids))
+        dumps.append(versioned.select(*ids, F.explode("extra_cells").alias("cell_name", "cell_value")))
     cells = reduce(DataFrame.unionByName, dumps)
     return cells.withColumn("written_at", F.coalesce("written_at", clock_time(F.lit(0))))
 
@@ -120,3 +124,27 @@ def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     return members.where("key != 'row_key'").select(
         *RECORD_KEY, name.alias("field_name"), F.col("value").alias("field_value")
     )
+
+
+def _daily_exports(spark: SparkSession, folder: str) -> PartitionedTable:
+    schema = "value string, service_day string, store_table string"
+    return PartitionedTable(spark, folder, schema, ["service_day", "store_table"], TEXT_LINES)
+
+
+def export_days(store: RecordStore, days: Iterable[str], folder: str) -> None:
+    """Fetch each day from all tables by its key prefix, and make that the day's JSON export."""
+    for day in days:
+        export_json(dump_cells(store, day), day, _daily_exports(store.spark, folder).partition_path(day))
+
+
+def read_daily_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The day, distance, time and speed of every record that :func:`export_days` has exported."""
+    record = F.col("record")
+
+    def measure(name: str) -> Column:
+        fields = records.literal_map({table: common_measures(layout)[name] for table, layout in LAYOUTS.items()})
+        return cell_number(record[fields[F.col("store_table")]]).alias(name)
+
+    measures = map(measure, common_measures(ANY_TABLE))
+    parsed = _daily_exports(spark, folder).read().withColumn("record", F.from_json("value", "map<string, string>"))
+    return parsed.select("store_table", record.row_key.alias("row_key"), record.Date.alias("service_day"), *measures)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import after_day_end, clock_literal
 from fleetpace.functions.measures import finite_or_null, summed_hours, summed_km
-from fleetpace.layouts import LINE_STATS
-from fleetpace.operators.records import literal_map
+from fleetpace.layouts import LINE_STATS, WEATHER_LAYOUTS
+from fleetpace.operators.records import RECORD_KEY, literal_map, with_row_key
 from fleetpace.operators.skew import join_on_labels
 from fleetpace.operators.statistics import LINE_KEY
 from fleetpace.plans.analysis import analyse
 from fleetpace.plans.enrichment import enrich
-from fleetpace.plans.refresh import refresh, refresh_yesterday
+from fleetpace.plans.refresh import refresh, refresh_weather, refresh_yesterday
 from fleetpace.plans.store_transfer import migrate_cells
+from fleetpace.plans.weather import merge_extracts
 from fleetpace.queries.staging import ANALYSIS_RUN_AT, PING_TABLES, lay_out, staged_warehouse
 from fleetpace.session import concurrently, materialize
 from fleetpace.sources.tables import load_table
@@ -95,12 +96,18 @@ def _stored_line_totals(warehouse: Warehouse) -> DataFrame:
     counted = warehouse.segments.read().groupBy(*LINE_KEY).agg(
         F.count("*").alias("segments"), summed_km().alias("km"), summed_hours().alias("hours")
     )
-    # A null line and one named None share a row key, so one of them has no record and is summed here.
-    return join_on_labels(counted, warehouse.store.read(LINE_STATS), LINE_KEY, "left").select(
-        *LINE_KEY,
-        "segments",
-        F.nvl2("row_key", "total_dist_line_km", "km").alias("total_dist_line_km"),
-        F.nvl2("row_key", "total_time_line_h", "hours").alias("total_time_line_h"),
+    stored = warehouse.store.read(LINE_STATS).drop("service_day").withColumnRenamed("line", "stored_line")
+    # A null line and one named None share a row key. The one that lost it to the other is summed here.
+    lost_its_key = F.expr("analysis_date IS NOT NULL AND NOT stored_line <=> line")
+    return (
+        with_row_key(counted, LINE_STATS)
+        .join(stored, "row_key", "left")
+        .select(
+            *LINE_KEY,
+            "segments",
+            F.when(lost_its_key, F.col("km")).otherwise(F.col("total_dist_line_km")).alias("total_dist_line_km"),
+            F.when(lost_its_key, F.col("hours")).otherwise(F.col("total_time_line_h")).alias("total_time_line_h"),
+        )
     )
 
 
@@ -145,3 +152,18 @@ def refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
         "dist_before_km",
         F.col("total_dist_line_km").alias("dist_after_km"),
     )
+
+
+def refresh_revised_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge later weather downloads, restate the affected days, and show what became of each weather record."""
+    warehouse = staged_warehouse(spark, data_dir, *PING_TABLES, "weather_hours")
+    refresh(warehouse, run_at=ANALYSIS_RUN_AT)
+    before = materialize(
+        warehouse.store.read_all(WEATHER_LAYOUTS).selectExpr(*RECORD_KEY, "dist_km AS dist_before_km", "true AS was")
+    )
+
+    merge_extracts(warehouse, load_table(spark, data_dir, "weather_extracts"))
+    refresh_weather(warehouse)
+    outcome = F.when(F.isnull("was"), "added").when(F.isnull("analysis_date"), "removed").otherwise("kept")
+    compared = warehouse.store.read_all(WEATHER_LAYOUTS).join(before, list(RECORD_KEY), "full")
+    return compared.select(*RECORD_KEY, outcome.alias("outcome"), "dist_before_km", "dist_km", "time_h", "speed_kmph")

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpace.operators.weather_series import CITY_STATION
+from fleetpace.plans.weather import extract_weather
+from fleetpace.queries.weather import EXTRACT_AT
 from fleetpace.session import scratch_folder
 from fleetpace.sources.tables import load_table
 from fleetpace.streaming.activity import LineActivity, WeatherExposure
 from fleetpace.streaming.alerts import StuckTrackers
-from fleetpace.streaming.feed import FeedLanding
+from fleetpace.streaming.feed import FeedLanding, FeedToExport
 from fleetpace.streaming.positions import LatestPositions
 from fleetpace.streaming.replay import Replay, replay
 from fleetpace.streaming.segments import LiveSegments
@@ -24,6 +27,14 @@ def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(FeedLanding(spark, scratch_folder(spark, "feed")), responses)
 
 
+def feed_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the live feed, enrich and analyse its days, and list the records that were fetched and exported."""
+    job = FeedToExport(spark, scratch_folder(spark, "warehouse"))
+    observations = load_table(spark, data_dir, "station_observations")
+    job.warehouse.weather.add(extract_weather(job.warehouse, observations, CITY_STATION, EXTRACT_AT))
+    return replay(job, Replay(load_table(spark, data_dir, "feed_responses"), "polled_at"))
+
+
 def stream_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each vehicle's distance and speed as its positions arrive, never revising a row."""
     return replay(LiveSegments(spark, scratch_folder(spark, "segments")), _pings(spark, data_dir))

@@ -1,14 +1,17 @@
 """Queries that publish the daily reports and compute charts and trends from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpace.analytics import charts, history, sketches
 from fleetpace.operators.distributions import QUARTILES, exact_quantiles
 from fleetpace.operators.segments import to_segments
 from fleetpace.operators.statistics import vehicle_weather_stats
 from fleetpace.plans import reporting
-from fleetpace.queries.staging import staged_warehouse
-from fleetpace.session import materialize
+from fleetpace.queries.staging import report_folders, staged_warehouse
+from fleetpace.session import concurrently, materialize
 from fleetpace.sources.tables import load_all_pings, load_table
 
 
@@ -24,6 +27,16 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.line_reports.read(days)
 
 
+def import_report_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the daily line and vehicle CSV reports of another tool, and list their rows as the charts find them."""
+    warehouse = staged_warehouse(spark, data_dir)
+    delivered = (partial(report_folders, spark, data_dir, table) for table in ("line_reports", "vehicle_reports"))
+    reporting.import_reports(warehouse, *concurrently(spark, *delivered))
+    vehicles = warehouse.vehicle_reports.read().select(F.lit("vehicle").alias("report"), "*")
+    lines = warehouse.line_reports.read().withColumn("report", F.lit("line"))
+    return vehicles.unionByName(lines, allowMissingColumns=True)
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every number behind every day's charts and ranking from its two CSV reports."""
     warehouse = staged_warehouse(spark, data_dir, "line_reports", "vehicle_reports")

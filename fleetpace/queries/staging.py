@@ -6,6 +6,9 @@ from functools import partial
 from pyspark.sql import Column, SparkSession
 
 from fleetpace.session import concurrently, scratch_folder
+from fleetpace.sources.folders import Location
+from fleetpace.sources.foreign_csv import REPORT_HEADERS
+from fleetpace.sources.formats import CSV
 from fleetpace.sources.tables import load_table
 from fleetpace.sources.warehouse import Warehouse
 
@@ -38,3 +41,11 @@ def staged_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareho
     warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse"))
     lay_out(warehouse, data_dir, *tables)
     return warehouse
+
+
+def report_folders(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """A report table as other tools deliver it: one CSV folder per day, headed by the keyed store's field names."""
+    root = scratch_folder(spark, table)
+    headed = load_table(spark, data_dir, table).withColumnsRenamed(REPORT_HEADERS).hint("rebalance", "report_day")
+    CSV.writer(headed).partitionBy("report_day").save(root)
+    return [folder.path for folder in Location(spark, root).data_files()]

@@ -1,4 +1,7 @@
-"""Queries for segments and for the daily statistics, computed straight from the input tables."""
+"""Queries for segments and for the daily statistics, computed straight from the input tables.
+
+Those that store their rows upsert them into the given ``store``, or else into a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from fleetpace.operators.segments import PREVIOUS_POSITION, to_segments
 from fleetpace.operators.weather_join import join_weather, with_rain
 from fleetpace.plans.analysis import as_records
 from fleetpace.plans.views import query_views
-from fleetpace.queries.staging import ANALYSIS_RUN_AT
+from fleetpace.queries.staging import ANALYSIS_RUN_AT, PING_TABLES
 from fleetpace.session import materialize, scratch_folder
 from fleetpace.sources.record_store import RecordStore
 from fleetpace.sources.tables import load_all_pings, load_table
@@ -39,35 +42,36 @@ def _vehicles(spark: SparkSession, data_dir: str, condition: str | None = None)
     return statistics.vehicle_weather_stats(segments, load_table(spark, data_dir, "weather_hours"), condition)
 
 
-def _stored(rows: DataFrame, layout: Layout, data_dir: str) -> DataFrame:
-    """Upsert statistics into a new store, and return all of them, even those that share a row key."""
+def _stored(rows: DataFrame, layout: Layout, data_dir: str, store: RecordStore | None) -> DataFrame:
+    """Upsert statistics, and return all of them, even those that share a row key."""
     spark, computed = rows.sparkSession, materialize(rows)
-    source = F.concat(F.lit(f"segments of {data_dir} on "), "service_day")
-    store = RecordStore(spark, scratch_folder(spark, "store"))
+    # These segments are never stored, so their source is the path pattern that reads both ping tables.
+    source = F.lit(f"{data_dir}/{{{','.join(PING_TABLES)}}}.parquet")
+    store = store or RecordStore(spark, scratch_folder(spark, "store"))
     store.upsert(layout, as_records(computed, layout, ANALYSIS_RUN_AT, source))
     key_columns = {FIELDS[name].column for name in layout.key}
     ids = [name for name in rows.columns if name in key_columns]
     return with_row_key(computed, layout).select(*ids, "row_key", *(name for name in rows.columns if name not in ids))
 
 
-def veh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def veh_stats(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """Store each vehicle's daily distance, time and average speed per line and brigade."""
-    return _stored(_vehicles(spark, data_dir), layouts.VEH_STATS, data_dir)
+    return _stored(_vehicles(spark, data_dir), layouts.VEH_STATS, data_dir, store)
 
 
-def line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_stats(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """Store how far, how long and how fast each line ran each day."""
-    return _stored(statistics.line_stats(_vehicles(spark, data_dir)), layouts.LINE_STATS, data_dir)
+    return _stored(statistics.line_stats(_vehicles(spark, data_dir)), layouts.LINE_STATS, data_dir, store)
 
 
-def bus_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_weather_stats(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """Store each vehicle's daily totals under each weather condition code."""
-    return _stored(_vehicles(spark, data_dir, "coco"), layouts.BUS_WEATHER_STATS, data_dir)
+    return _stored(_vehicles(spark, data_dir, "coco"), layouts.BUS_WEATHER_STATS, data_dir, store)
 
 
-def bus_weather_wind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_weather_wind_stats(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """Store each vehicle's daily totals under each wind class."""
-    return _stored(_vehicles(spark, data_dir, "wind"), layouts.BUS_WEATHER_WIND_STATS, data_dir)
+    return _stored(_vehicles(spark, data_dir, "wind"), layouts.BUS_WEATHER_WIND_STATS, data_dir, store)
 
 
 def bus_weather_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +79,10 @@ def bus_weather_rain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vehicles(spark, data_dir, "rain")
 
 
-def bus_weather_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def bus_weather_line_stats(spark: SparkSession, data_dir: str, store: RecordStore | None = None) -> DataFrame:
     """Store each line's daily distance and its vehicles' means, with and without rain."""
     lines = statistics.line_rain_stats(_vehicles(spark, data_dir, "rain"))
-    return _stored(lines, layouts.BUS_WEATHER_LINE_STATS, data_dir)
+    return _stored(lines, layouts.BUS_WEATHER_LINE_STATS, data_dir, store)
 
 
 def line_stats_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

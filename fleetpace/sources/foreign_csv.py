@@ -1,34 +1,73 @@
 """CSV files that other tools wrote, whose columns are known only by their header."""
 
-from collections.abc import Mapping
+import csv
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpace import schemas
-from fleetpace.layouts import FIELDS
+from fleetpace.layouts import FIELD_NAMES
+from fleetpace.operators.records import literal_map
+from fleetpace.sources.folders import Location
 from fleetpace.sources.formats import CSV
 
-# Lower-case header names that differ from our column names: the weather provider's, and the keyed store's.
-_WEATHER_HEADERS = {"date": "obs_date", "hour": "obs_hour", "temp": "temp_c"}
-_REPORT_HEADERS = {name.lower(): field.column for name, field in FIELDS.items()}
-_REPORT_HEADERS["avgspeedline_mps"] = "avg_speed_line_mps"
+# The headers that differ from our column names: the weather provider's, and the keyed store's.
+WEATHER_HEADERS = {"obs_date": "date", "obs_hour": "hour", "temp_c": "temp"}
+REPORT_HEADERS = {**FIELD_NAMES, "avg_speed_line_mps": "AvgSpeedLine_mps"}
 
+_Columns = tuple[str, ...]
 
-def _read_by_header(spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str]) -> DataFrame:
-    """The columns of ``schema`` that the header names, in any order and case, with their declared types."""
-    text = CSV.reader(spark).load(path)
-    headers = {aliases.get(header.lower(), header.lower()): header for header in text.columns}
-    present = (field for field in StructType.fromDDL(schema) if field.name in headers)
-    return text.select(*(F.col(headers[field.name]).try_cast(field.dataType).alias(field.name) for field in present))
+
+def _columns(header: Iterable[str], known_headers: Mapping[str, str]) -> _Columns:
+    own_names = {name.lower(): column for column, name in known_headers.items()}
+    return tuple(own_names.get(name.strip().lower(), name.strip().lower()) for name in header)
+
+
+def _by_header(files: Iterable[Location], known_headers: Mapping[str, str]) -> dict[_Columns, list[Location]]:
+    """Group files by the columns that their first line names, so that each group can be read in one scan."""
+    groups = defaultdict(list)
+    for file in files:
+        if line := file.first_line():
+            groups[_columns(next(csv.reader([line.removeprefix("﻿")])), known_headers)].append(file)
+    return groups
+
+
+def _read(files: Sequence[Location], columns: _Columns, schema: str, *extra: Column) -> DataFrame:
+    """The columns of ``schema`` that the files have, with their declared types."""
+    positional = schemas.ddl({f"_c{number}": "string" for number in range(len(columns))})
+    text = CSV.reader(files[0].spark).schema(positional).load([file.path for file in files], enforceSchema=True)
+    present = (field for field in StructType.fromDDL(schema) if field.name in columns)
+    typed = (text[columns.index(field.name)].try_cast(field.dataType).alias(field.name) for field in present)
+    return text.select(*typed, *extra)
+
+
+def _united(spark: SparkSession, tables: Sequence[DataFrame], schema: str) -> DataFrame:
+    tables = tables or [CSV.reader(spark).schema(schema).load([])]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A weather download or yearly file, with just the columns that it has."""
-    return _read_by_header(spark, path, schemas.WEATHER_EXTRACTS, _WEATHER_HEADERS)
+    """A weather download or yearly file, with just the columns that it has, in any order and case."""
+    groups = _by_header(Location(spark, path).data_files(), WEATHER_HEADERS)
+    tables = [_read(files, columns, schemas.WEATHER_EXTRACTS) for columns, files in groups.items()]
+    return _united(spark, tables, schemas.WEATHER_EXTRACTS)
+
 
+def read_report_csvs(spark: SparkSession, days: Mapping[str, str], schema: str, required: Sequence[str]) -> DataFrame:
+    """The line or vehicle reports in some files or folders, which ``days`` maps to their day. Labels stay text.
 
-def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A line or vehicle report, with just the columns of ``schema`` that it has. Labels stay text."""
-    return _read_by_header(spark, path, schema, _REPORT_HEADERS)
+    Raises ``ValueError`` if a file lacks one of the ``required`` headers. Other absent columns of ``schema`` are null.
+    """
+    day_of = {file: day for path, day in days.items() for file in Location(spark, path).data_files()}
+    tables = [_united(spark, [], schema)]
+    for columns, files in _by_header(day_of, REPORT_HEADERS).items():
+        if missing := [name for name, own in zip(required, _columns(required, REPORT_HEADERS)) if own not in columns]:
+            raise ValueError(f"{files[0].path} lacks the column {' and the column '.join(missing)}")
+        path = F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")
+        day = literal_map({file.uri_path: day_of[file] for file in files})[path].alias("named_day")
+        tables.append(_read(files, columns, schema, day).withColumn("report_day", F.col("named_day")).drop("named_day"))
+    return _united(spark, tables, schema)

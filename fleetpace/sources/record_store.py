@@ -7,25 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpace.layouts import ANY_TABLE, BUS_WEATHER_LINE_STATS, FIELDS, LAYOUTS, LINE_STATS, Layout
+from fleetpace.layouts import ANY_TABLE, FIELDS, LAYOUTS, Layout, common_measures
+from fleetpace.operators.records import with_foreign_fields
 from fleetpace.schemas import ddl
 from fleetpace.sources.partitioned import PartitionedTable
 
 _DAY_DIGITS = 8
 _NO_DAY = "other"
+_EXTRA_CELLS = "map<string, string>"
 
-# Where a table's own column for distance, time or speed is not the usual one.
-_COMMON_MEASURES = {"dist_km": "total_dist_km", "time_h": "total_time_h", "speed_kmph": "avg_speed_kmph"}
-_LINE_MEASURES = {"dist_km": "total_dist_line_km", "speed_kmph": "avg_speed_line_kmph"}
-_OWN_MEASURES = {
-    LINE_STATS.name: {**_LINE_MEASURES, "time_h": "total_time_line_h"},
-    BUS_WEATHER_LINE_STATS.name: {**_LINE_MEASURES, "time_h": "avg_time_line_h"},
-}
 
-
-def _with_key_day(records: DataFrame) -> DataFrame:
+def _as_stored(records: DataFrame) -> DataFrame:
     """The key alone places a record, so equal keys always meet, whatever their id fields say."""
     day = F.regexp_substr("row_key", F.lit(rf"\A[0-9]{{{_DAY_DIGITS}}}"))
+    if "extra_cells" not in records.columns:
+        records = records.withColumn("extra_cells", F.lit(None).cast(_EXTRA_CELLS))
     return records.withColumn("key_day", F.coalesce(day, F.lit(_NO_DAY)))
 
 
@@ -33,7 +29,7 @@ class RecordStore:
     """Tables are partitioned by the day that starts their keys, and sorted by key within each file.
 
     A prefix scan thus opens only the matching days and skips row groups inside them. A table comes
-    into being with its first write.
+    into being with its first write. Migrated cells that have no column in their table are kept in ``extra_cells``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,17 +38,18 @@ class RecordStore:
 
     def table(self, layout: Layout) -> PartitionedTable:
         types = {"store_table": "string"} if layout is ANY_TABLE else {}
-        types |= {"row_key": "string", **dict(FIELDS[name] for name in layout.families), "key_day": "string"}
+        types |= {"row_key": "string", **dict(FIELDS[name] for name in layout.families)}
+        types |= {"extra_cells": _EXTRA_CELLS, "key_day": "string"}
         return PartitionedTable(self.spark, f"{self.path}/{layout.name}", ddl(types), ["key_day"], sort_by=["row_key"])
 
     def upsert(self, layout: Layout, records: DataFrame, days: Sequence[str] | None = None) -> None:
         """Overwrite equal row keys and keep all others. ``days``, if known, are those of ``records``."""
         keys = ["store_table", "row_key"] if layout is ANY_TABLE else ["row_key"]
-        self.table(layout).upsert(_with_key_day(records), keys, days)
+        self.table(layout).upsert(_as_stored(records), keys, days)
 
     def replace_days(self, layout: Layout, records: DataFrame, days: Iterable[str]) -> None:
         """Make ``records`` the only ones of ``days``."""
-        self.table(layout).replace(_with_key_day(records), days)
+        self.table(layout).replace(_as_stored(records), days)
 
     def read(self, layout: Layout, days: Iterable[str] | None = None) -> DataFrame:
         return self.table(layout).read(days).drop("key_day")
@@ -65,11 +62,11 @@ class RecordStore:
             days.append(_NO_DAY)
         return self.read(layout, days).where(F.col("row_key").startswith(prefix))
 
-    def read_all(self) -> DataFrame:
-        """The records of every table side by side, with ``dist_km``, ``time_h`` and ``speed_kmph`` in common."""
+    def read_all(self, layouts: Iterable[Layout] = (ANY_TABLE, *LAYOUTS.values())) -> DataFrame:
+        """The records of several tables side by side, with ``dist_km``, ``time_h`` and ``speed_kmph`` in common."""
         tables = []
-        for layout in (ANY_TABLE, *LAYOUTS.values()):
-            measures = _OWN_MEASURES.get(layout.name, _COMMON_MEASURES)
-            records = self.read(layout).withColumns({name: F.col(source) for name, source in measures.items()})
+        for layout in layouts:
+            measures = {name: F.col(FIELDS[field].column) for name, field in common_measures(layout).items()}
+            records = with_foreign_fields(self.read(layout), layout).withColumns(measures)
             tables.append(records if layout is ANY_TABLE else records.withColumn("store_table", F.lit(layout.name)))
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

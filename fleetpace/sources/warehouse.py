@@ -27,6 +27,7 @@ class Warehouse:
     weather: WeatherFiles
     weather_rejects: PartitionedTable
     weather_extracts: PartitionedTable
+    weather_met: PartitionedTable
     store: RecordStore
     line_reports: PartitionedTable
     vehicle_reports: PartitionedTable
@@ -58,6 +59,7 @@ class Warehouse:
                 file_format=CSV,
                 sort_by=["obs_date", "obs_hour"],
             ),
+            weather_met=table("weather/met", "calendar_hour bigint, digest bigint, service_day string", "service_day"),
             store=RecordStore(spark, f"{root}/store"),
             line_reports=table("reports/lines", schemas.LINE_REPORTS, "report_day", file_format=CSV),
             vehicle_reports=table("reports/vehicles", schemas.VEHICLE_REPORTS, "report_day", file_format=CSV),

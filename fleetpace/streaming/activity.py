@@ -5,7 +5,7 @@ before the shuffle and spreads a busy line over all tasks. Spark allows no secon
 so the sink adds the vehicles up, and carries those of the open windows from batch to batch to do so.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import HOUR_S, MINUTE_S, clock_time, day_text
@@ -22,6 +22,11 @@ _VEHICLE_WINDOW = ("vehicle_number", "line", "start_s")
 _COUNTS = "pings bigint, vehicles bigint"
 
 
+def _hour_text(time: Column) -> Column:
+    """The partition of a window: the ``yyyyMMddHH`` in which it starts. A batch rewrites only the hours it changes."""
+    return F.concat(day_text(time), F.lpad(F.hour(time).cast("string"), 2, "0")).alias("hour")
+
+
 class WindowedCounts(LiveJob):
     """Exact counts of fresh pings and of distinct vehicles per window and line."""
 
@@ -36,7 +41,7 @@ class WindowedCounts(LiveJob):
         )
 
     def count_per_vehicle(self, stream: DataFrame) -> DataFrame:
-        """The stream's running counts, with the ``day`` of their window.
+        """The stream's running counts, with the ``hour`` of their window.
 
         Only fresh pings reach the watermark, so a wild clock cannot advance it. They are at most ten minutes
         old on arrival, so none falls behind it either.
@@ -49,11 +54,11 @@ class WindowedCounts(LiveJob):
             .groupBy("vehicle_number", "line", window)
             .agg(F.count("*").alias("pings"))
             .withColumn("start_s", F.unix_seconds("window.start"))
-            .select(*_VEHICLE_WINDOW, "pings", day_text(clock_time("start_s")).alias("day"))
+            .select(*_VEHICLE_WINDOW, "pings", _hour_text(clock_time("start_s")))
         )
 
-    def count_per_line(self, changed: DataFrame, days: list[str], batch_no: int) -> DataFrame:
-        """The current totals of the windows of ``days`` that were open or have ``changed`` vehicle counts."""
+    def count_per_line(self, changed: DataFrame, hours: list[str], batch_no: int) -> DataFrame:
+        """The current totals of the windows of ``hours`` that were open or have ``changed`` vehicle counts."""
         known = self.open_windows.received(batch_no).unionByName(changed.select(*_VEHICLE_WINDOW, "pings"))
         newest_s = known.agg(F.max("start_s")).first()[0] or 0
         vehicles = known.groupBy(*_VEHICLE_WINDOW).agg(F.max("pings").alias("pings"))
@@ -61,8 +66,8 @@ class WindowedCounts(LiveJob):
         return (
             vehicles.groupBy(clock_time("start_s").alias("window_start"), "line")
             .agg(F.sum("pings").alias("pings"), F.count("vehicle_number").alias("vehicles"))
-            .withColumn("day", day_text("window_start"))
-            .where(F.col("day").isin(days))
+            .withColumn("hour", _hour_text(F.col("window_start")))
+            .where(F.col("hour").isin(hours))
         )
 
 
@@ -71,25 +76,25 @@ class LineActivity(WindowedCounts):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, length_s=10 * MINUTE_S, slide_s=5 * MINUTE_S)
-        self.windows = self.table("windows", f"window_start timestamp_ntz, line string, {_COUNTS}, day string", "day")
+        self.windows = self.table("windows", f"window_start timestamp_ntz, line string, {_COUNTS}, hour string", "hour")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.count_per_vehicle(stream)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
-        if days := partition_values(changed, "day"):
-            self.windows.upsert(self.count_per_line(changed, days, batch_no), ["window_start", "line"], days)
+        if hours := partition_values(changed, "hour"):
+            self.windows.upsert(self.count_per_line(changed, hours, batch_no), ["window_start", "line"], hours)
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("day")
+        return self.windows.read().drop("hour")
 
 
 class WeatherExposure(WindowedCounts):
     """Each line's hourly activity with that hour's weather, from a stream of pings and one of observations.
 
     Either stream may run ahead without limit, which a watermarked stream join cannot allow. Both sides are
-    kept in tables instead, and the days that either one changes are joined again.
+    kept in tables instead, and the hours that either one changes are joined again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, station: str = CITY_STATION):
@@ -98,32 +103,34 @@ class WeatherExposure(WindowedCounts):
         hour, conditions = "hour_start timestamp_ntz", "coco double, wind string"
         exposure = f"line string, {hour}, {_COUNTS}, has_weather boolean, {conditions}, rain int"
         self.weather = self.table("weather", f"{hour}, prcp double, {conditions}, day string", "day")
-        self.exposure = self.table("exposure", f"{exposure}, day string", "day")
+        self.exposure = self.table("exposure", f"{exposure}, hour string", "hour")
 
     def transform(self, stream: DataFrame, observations: DataFrame) -> DataFrame:
         readings = observations.where(F.col("station") == self.station).select(
-            F.col("observed_at").alias("hour_start"), "prcp", "coco", "wind", day_text("observed_at").alias("day")
+            F.col("observed_at").alias("hour_start"), "prcp", "coco", "wind", _hour_text(F.col("observed_at"))
         )
         return self.count_per_vehicle(stream).unionByName(readings, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = materialize(batch)
-        days = partition_values(changed, "day")
-        if not days:
+        hours = partition_values(changed, "hour")
+        if not hours:
             return
-        self.weather.upsert(changed.where("pings IS NULL").dropDuplicates(["hour_start"]), ["hour_start"], days)
+        days = sorted({hour[:-2] for hour in hours})
+        observed = changed.where("pings IS NULL").dropDuplicates(["hour_start"])
+        self.weather.upsert(observed.withColumn("day", day_text("hour_start")), ["hour_start"], days)
         readings = self.weather.read(days).drop("day").withColumn("has_weather", F.lit(True))
-        counts = self.count_per_line(changed.where("pings IS NOT NULL"), days, batch_no)
-        hours = counts.withColumnRenamed("window_start", "hour_start")
+        counts = self.count_per_line(changed.where("pings IS NOT NULL"), hours, batch_no)
+        counts = counts.withColumnRenamed("window_start", "hour_start")
 
         def rejoined(stored: DataFrame) -> DataFrame:
             # Counts only ever grow, so the greater of the stored and the new one is current.
-            versions = stored.select(*hours.columns).unionByName(hours).groupBy("line", "hour_start", "day")
+            versions = stored.select(*counts.columns).unionByName(counts).groupBy("line", "hour_start", "hour")
             current = versions.agg(F.max("pings").alias("pings"), F.max("vehicles").alias("vehicles"))
             joined = join_lookup(current, readings, ["hour_start"], "left")
             return with_rain(joined.fillna(False, ["has_weather"]))
 
-        self.exposure.update(days, rejoined)
+        self.exposure.update(hours, rejoined)
 
     def read(self) -> DataFrame:
-        return self.exposure.read().drop("day")
+        return self.exposure.read().drop("hour")

@@ -1,4 +1,6 @@
-"""Landing the live position feed."""
+"""Landing the live position feed, on its own or as the start of the daily jobs."""
+
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +9,11 @@ from fleetpace import schemas
 from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.feed import feed_entries
 from fleetpace.operators.skew import join_on_labels
-from fleetpace.session import concurrently, materialize
-from fleetpace.sources.warehouse import FEED_REJECTS
+from fleetpace.plans.landing import land_responses
+from fleetpace.plans.refresh import refresh
+from fleetpace.plans.store_transfer import export_days, read_daily_exports
+from fleetpace.session import WorkingTable, concurrently
+from fleetpace.sources.warehouse import FEED_REJECTS, Warehouse
 from fleetpace.streaming.history import TouchedHours, with_clock_hour
 from fleetpace.streaming.job import LiveJob
 
@@ -23,11 +28,11 @@ class FeedLanding(LiveJob):
         self.reports = self.table("reports", f"{schemas.PINGS}, clock_hour int", "service_day", sort_by=["clock_hour"])
         self.quarantine = self.table("quarantine", f"{FEED_REJECTS}, batch_no bigint", "service_day", "batch_no")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_clock_hour(feed_entries(stream), parse_clock("ping_time"))
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        entries = materialize(batch)
+        with closing(WorkingTable()) as table:
+            self._land(with_clock_hour(feed_entries(batch, table), parse_clock("ping_time")), batch_no)
+
+    def _land(self, entries: DataFrame, batch_no: int) -> None:
         offered = entries.where("reason IS NULL")
         distinct = offered.groupBy(*_REPORT, "clock_hour").agg(F.min("landed_at").alias("landed_at"))
         landed = TouchedHours.of(offered).read(self.reports).select(*_REPORT)
@@ -40,3 +45,24 @@ class FeedLanding(LiveJob):
 
     def read(self) -> DataFrame:
         return self.reports.read().select(*_REPORT)
+
+
+class FeedToExport(LiveJob):
+    """Lands the feed in the warehouse at ``folder``, and then rebuilds and exports every day that a batch touched.
+
+    Each step skips or replaces what an earlier attempt wrote. Since whole days are rebuilt, this suits batches of
+    about an hour; :class:`~fleetpace.streaming.statistics.LiveVehicleStats` is for shorter ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.warehouse = Warehouse.at(spark, folder)
+        self.exports = f"{folder}/exports"
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        if days := land_responses(self.warehouse, batch):
+            refresh(self.warehouse, days)
+            export_days(self.warehouse.store, days, self.exports)
+
+    def read(self) -> DataFrame:
+        return read_daily_exports(self.spark, self.exports)

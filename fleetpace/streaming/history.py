@@ -1,8 +1,8 @@
 """Looking up the earlier pings that a batch can affect.
 
 Files land days late, so jobs that must never drop a ping cannot expire state by a watermark. They keep
-their history in tables instead, partitioned by service day and sorted by ``clock_hour``. A batch then reads
-only the hours that it has pings for: Parquet's page statistics skip the rest of the day.
+their history in tables instead, partitioned or sorted by service day and ``clock_hour``. A batch then reads
+only the hours that it has pings for, and rewrites only the partitions that it changes.
 """
 
 from collections import defaultdict
@@ -17,6 +17,8 @@ from fleetpace.functions import ColumnOrName
 from fleetpace.functions.clock import day_date, hour_number
 from fleetpace.sources.partitioned import PartitionedTable
 
+_FLEET_PARTS = 8
+
 
 def with_clock_hour(pings: DataFrame, time: ColumnOrName) -> DataFrame:
     """Add the hour of the service day that ``time`` lies in, from 1 to 24; 0 before it, 25 after it, -1 for null."""
@@ -25,6 +27,17 @@ def with_clock_hour(pings: DataFrame, time: ColumnOrName) -> DataFrame:
     return pings.withColumn("clock_hour", F.coalesce(bounded, F.lit(-1)))
 
 
+def with_day_hour(rows: DataFrame) -> DataFrame:
+    """Add the partition ``day_hour`` of rows that have a ``clock_hour``."""
+    return rows.withColumn("day_hour", F.concat_ws("_", "service_day", "clock_hour"))
+
+
+def with_day_part(rows: DataFrame) -> DataFrame:
+    """Add the partition ``day_part``, which holds the rows of a service day for a fixed part of the fleet."""
+    part = F.pmod(F.hash("vehicle_number"), F.lit(_FLEET_PARTS))
+    return rows.withColumn("day_part", F.concat_ws("_", "service_day", part))
+
+
 @dataclass(frozen=True)
 class TouchedHours:
     """The clock hours that a batch has pings for: at most 27 per service day."""

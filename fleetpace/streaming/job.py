@@ -1,5 +1,6 @@
 """What all live jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpace.session import temporary_setting
 from fleetpace.sources.partitioned import PartitionedTable
 
+log = logging.getLogger(__name__)
+
+_PROGRESS_POLL_S = 10
+
 
 class LiveJob(ABC):
     """A streaming query whose checkpoint and tables live in one shared folder.
@@ -44,3 +49,15 @@ class LiveJob(ABC):
         # No job emits rows just because the watermark moved, so expired state can wait for the next batch with data.
         with temporary_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+
+    def run(self, *streams: DataFrame, every: str | None = None) -> int:
+        """Start the job and wait for its end. Warns of updates that came too late for a watermark, and counts them."""
+        query, too_late, last_batch, ended = self.start(*streams, every=every), 0, -1, False
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_POLL_S)
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if dropped and progress.batchId > last_batch:
+                    too_late, last_batch = too_late + dropped, progress.batchId
+                    log.warning("batch %d came out of order: %d window update(s) are not counted", last_batch, dropped)
+        return too_late

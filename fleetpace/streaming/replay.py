@@ -1,48 +1,65 @@
 """Replaying archived rows through a live job in their order of arrival, as a backfill or a rehearsal."""
 
 import math
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import clock_seconds, clock_time
-from fleetpace.session import concurrently, scratch_folder
+from fleetpace.functions.clock import clock_seconds
+from fleetpace.session import scratch_folder
 from fleetpace.sources.folders import OwnFolder
 from fleetpace.streaming.job import LiveJob
 
 ROWS_PER_DELIVERY = 50_000_000
 
 
+def _borders_below(value: Column, borders: list[int], skipped: int = 0) -> Column:
+    """How many of the sorted borders lie below a value, by binary search."""
+    if not borders:
+        return F.lit(skipped)
+    middle = len(borders) // 2
+    above = _borders_below(value, borders[middle + 1 :], skipped + middle + 1)
+    return F.when(value > borders[middle], above).otherwise(_borders_below(value, borders[:middle], skipped))
+
+
 class Replay:
-    """A file stream that receives a table in equal spans of its ``arrival`` column.
+    """A file stream that receives a table in deliveries of about equal size, in the order of its ``arrival`` column.
 
-    There are at least ``min_deliveries`` spans, and more for a large table, so that batches stay manageable.
+    There are at least ``min_deliveries``, and more for a large table, so that batches stay manageable. However many
+    there are, the rows are written once, and a delivery only moves a folder.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, min_deliveries: int = 2):
-        self._rows = rows
-        self._arrival = F.col(arrival)
-        self._inbox = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "inbox")).path
-        extent = rows.agg(F.count("*"), clock_seconds(F.min(arrival)) - 1, clock_seconds(F.max(arrival)) + 1).first()
-        count, start_s, end_s = (number or 0 for number in extent)
-        self.deliveries = max(min_deliveries, math.ceil(count / ROWS_PER_DELIVERY))
-        self._borders = [start_s + (end_s - start_s) * n // self.deliveries for n in range(self.deliveries + 1)]
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._folder = OwnFolder(self._spark, scratch_folder(self._spark, "replay"))
+        self.inbox = OwnFolder(self._spark, f"{self._folder.path}/inbox").path
+        self.deliveries = max(min_deliveries, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+
+        timed = rows.withColumn("_arrival_s", clock_seconds(arrival))
+        shares = [(number + 1) / self.deliveries for number in range(self.deliveries)]
+        borders = timed.agg(F.percentile_approx("_arrival_s", shares, 100 * self.deliveries)).first()[0] or []
+        numbered = timed.withColumn("delivery", _borders_below(F.col("_arrival_s"), borders[:-1]))
+        numbered.drop("_arrival_s").write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
 
     def stream(self) -> DataFrame:
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._inbox)
+        return self._spark.readStream.schema(self._schema).parquet(self.inbox, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
-        """Add the files of one span to the stream. Rows that arrived together are delivered together."""
-        if number < self.deliveries:
-            since, until = (clock_time(F.lit(border)) for border in self._borders[number : number + 2])
-            due = self._rows.where((self._arrival >= since) & (self._arrival < until))
-            due.write.mode("append").parquet(self._inbox)
+        """Add the files of one delivery to the stream. Rows that arrived together are delivered together."""
+        if (self._folder / f"waiting/delivery={number}").exists():
+            self._folder.publish(f"waiting/delivery={number}", f"{self.inbox}/{number}")
+
+    def close(self) -> None:
+        """Remove the copy of the rows."""
+        self._folder.remove()
 
 
 def replay(job: LiveJob, *inputs: Replay) -> DataFrame:
     """Feed ``inputs`` to ``job``, which stops and resumes from its checkpoint after each delivery."""
     for number in range(max(source.deliveries for source in inputs)):
-        concurrently(job.spark, *(partial(source.deliver, number) for source in inputs))
-        job.start(*(source.stream() for source in inputs)).awaitTermination()
+        for source in inputs:
+            source.deliver(number)
+        job.run(*(source.stream() for source in inputs))
+    for source in inputs:
+        source.close()
     return job.read()

@@ -9,6 +9,7 @@ from fleetpace.operators.pings import timed_pings
 from fleetpace.operators.segments import VEHICLE_DAY, with_movement
 from fleetpace.operators.skew import with_max_before
 from fleetpace.sources.partitioned import partition_values
+from fleetpace.streaming.history import with_day_part
 from fleetpace.streaming.job import LiveJob
 
 _VEHICLE_DAY = "service_day string, vehicle_number string"
@@ -41,28 +42,27 @@ class LiveSegments(LiveJob):
         segment = f"{schemas.SEGMENTS}, batch_no bigint"
         self.segments = self.table("segments", segment, "service_day", "batch_no", rebalance=False)
         # A batch that is run again needs the position from before its first attempt, so that is kept as well.
-        self.positions = self.table(
-            "positions", f"{_VEHICLE_DAY}, batch_no bigint, before_batch {_POSITION}, latest {_POSITION}", "service_day"
-        )
+        position = f"{_VEHICLE_DAY}, batch_no bigint, before_batch {_POSITION}, latest {_POSITION}, day_part string"
+        self.positions = self.table("positions", position, "day_part")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        days = partition_values(batch, "service_day")
+        parts = partition_values(with_day_part(batch), "day_part")
         self.positions.finish_interrupted_update()
         last_positions = (
-            self.positions.read(days)
+            self.positions.read(parts)
             .withColumn("position", F.expr(f"IF(batch_no = {batch_no}, before_batch, latest)"))
             .where("position IS NOT NULL")
             .select(*VEHICLE_DAY, "position.*")
         )
         self.segments.overwrite(accepted_segments(batch, last_positions).withColumn("batch_no", F.lit(batch_no)))
 
-        written = self.segments.read(days).where(F.col("batch_no") == batch_no)
+        written = self.segments.read(part.partition("_")[0] for part in parts).where(F.col("batch_no") == batch_no)
         origin = F.expr("IF(prev_time IS NULL, NULL, struct(prev_time AS ping_time, prev_lat AS lat, prev_lon AS lon))")
         moved = written.groupBy(*VEHICLE_DAY, "batch_no").agg(
             F.min_by(origin, "ping_time").alias("before_batch"),
             F.max(F.struct("ping_time", "lat", "lon")).alias("latest"),
         )
-        self.positions.upsert(moved, VEHICLE_DAY, days)
+        self.positions.upsert(with_day_part(moved), VEHICLE_DAY, parts)
 
     def read(self) -> DataFrame:
         position = ("service_day", "vehicle_number", "ping_time", "line", "lat", "lon")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from fleetpace import schemas
 from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.segments import PING_ORDER, PREVIOUS_POSITION, VEHICLE_DAY, with_movement
-from fleetpace.operators.skew import join_on_labels, with_previous
+from fleetpace.operators.skew import join_lookup, with_previous
 from fleetpace.operators.statistics import VEHICLE_KEY, travel_totals
+from fleetpace.session import concurrently, materialize
 from fleetpace.sources.partitioned import partition_values
-from fleetpace.streaming.history import TouchedHours, with_clock_hour
+from fleetpace.streaming.history import with_clock_hour, with_day_hour, with_day_part
 from fleetpace.streaming.job import LiveJob
 
 _VEHICLE_HOUR = (*VEHICLE_DAY, "clock_hour")
@@ -40,30 +41,42 @@ def stats_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 class LiveVehicleStats(LiveJob):
-    """Keeps a table equal to the batch statistics over all pings so far, recomputing only the hours that changed."""
+    """Keeps a table equal to the batch statistics over all pings so far.
+
+    A batch recomputes only the hours of the vehicles that it has pings for, and then those vehicles' daily totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        ping = f"{_KEY}, ping_time timestamp_ntz, lat double, lon double, clock_hour int, batch_no bigint"
+        hour = f"{_KEY}, clock_hour int, day_hour string"
+        ping = f"{hour}, ping_time timestamp_ntz, lat double, lon double, batch_no bigint"
         movement = "segments bigint, delta_dist_m double, delta_time_s bigint"
-        self.pings = self.table("pings", ping, "service_day", "batch_no", sort_by=["clock_hour"], rebalance=False)
-        self.hours = self.table(
-            "hours", f"{_KEY}, clock_hour int, {movement}, first_ping {_PING}, last_ping {_PING}", "service_day"
-        )
-        self.stats = self.table("stats", f"{_KEY}, segments bigint, {schemas.TOTALS}", "service_day")
+        self.pings = self.table("pings", ping, "day_hour", "batch_no", rebalance=False)
+        self.hours = self.table("hours", f"{hour}, {movement}, first_ping {_PING}, last_ping {_PING}", "day_hour")
+        self.stats = self.table("stats", f"{_KEY}, segments bigint, {schemas.TOTALS}, day_part string", "day_part")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         parsed = batch.withColumns({"ping_time": parse_clock("ping_time"), "batch_no": F.lit(batch_no)})
-        self.pings.overwrite(with_clock_hour(parsed, "ping_time"))
-        arrived = self.pings.read(partition_values(batch, "service_day")).where(F.col("batch_no") == batch_no)
-        touched = TouchedHours.of(arrived)
+        arrived = with_day_hour(with_clock_hour(parsed, "ping_time"))
+        touched, _ = concurrently(
+            self.spark,
+            lambda: materialize(arrived.select(*_VEHICLE_HOUR).distinct()),
+            lambda: self.pings.overwrite(arrived),
+        )
+        self._recompute_hours(touched)
+        self._recompute_days(touched.select(*VEHICLE_DAY).distinct())
 
-        recomputed = hour_summaries(touched.read(self.pings))
-        self.hours.update(touched.days, lambda stored: stored.where(~touched.contains_row).unionByName(recomputed))
+    def _recompute_hours(self, touched: DataFrame) -> None:
+        hours = partition_values(with_day_hour(touched), "day_hour")
+        recomputed = with_day_hour(hour_summaries(join_lookup(self.pings.read(hours), touched, _VEHICLE_HOUR, "semi")))
+        self.hours.update(hours, lambda old: join_lookup(old, touched, _VEHICLE_HOUR, "anti").unionByName(recomputed))
 
-        stats = stats_from_summaries(self.hours.read(touched.days))
-        changed = join_on_labels(stats, arrived.select(*VEHICLE_DAY).distinct(), VEHICLE_DAY, "semi")
-        self.stats.upsert(changed, VEHICLE_KEY, touched.days)
+    def _recompute_days(self, vehicles: DataFrame) -> None:
+        parts = partition_values(with_day_part(vehicles), "day_part")
+        days = tuple({part.partition("_")[0] for part in parts})
+        summaries = self.hours.read(hour for hour in self.hours.partitions() if hour.startswith(days))
+        stats = stats_from_summaries(join_lookup(summaries, vehicles, VEHICLE_DAY, "semi"))
+        self.stats.upsert(with_day_part(stats), VEHICLE_KEY, parts)
 
     def read(self) -> DataFrame:
-        return self.stats.read()
+        return self.stats.read().drop("day_part")

@@ -72,10 +72,11 @@ def test_a_refreshed_store_can_be_dumped_and_migrated(spark, tmp_path, capsys):
 
 
 def test_reports_from_another_tool_can_be_charted(spark, tmp_path):
-    (tmp_path / "lines.csv").write_text("AvgSpeedLine_mps,Lines\n4.0,02\n,18\n")
-    (tmp_path / "vehicles.csv").write_text("Lines,coco,TotalDist_km,AvgSpeed_kmph\n02,1.0,30.0,15.0\n")
+    lines, vehicles = tmp_path / "lines_20221231.csv", tmp_path / "vehicles_20221231.csv"
+    lines.write_text("AvgSpeedLine_mps,Lines\n4.0,02\n,18\n")
+    vehicles.write_text("Lines,coco,TotalDist_km,AvgSpeed_kmph\n02,1.0,30.0,15.0\n")
     root = ["--root", str(tmp_path / "warehouse")]
-    main(["import-reports", *root, NEW_YEARS_EVE, str(tmp_path / "lines.csv"), str(tmp_path / "vehicles.csv")])
+    main(["import-reports", *root, "--lines", str(lines), "--vehicles", str(vehicles)])
     main(["report", *root, NEW_YEARS_EVE, "--out", str(tmp_path / "figures")])
     figures = spark.read.parquet(str(tmp_path / "figures")).where("measure IN ('median', 'mean_dist_km')")
     assert_same_rows(figures.select("series", "amount"), [("all", 4.0), ("best", 15.0), ("all", 30.0), ("02", 30.0)])

@@ -1,13 +1,18 @@
-"""The end-to-end queries whose results name the folders of their own run, which SQL cannot know."""
+"""The end-to-end queries that one SQL statement cannot state: they name their own folders, or leave a choice open."""
 
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpace.layouts import LAYOUTS
-from fleetpace.queries import daily
+from fleetpace.plans import refresh
+from fleetpace.queries import daily, live, statistics
 from fleetpace.queries.catalog import expected_sql
+from fleetpace.sources.record_store import RecordStore
+from tests.builders import NEW_YEARS_EVE_PINGS, NEW_YEARS_EVE_WEATHER
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, same_row
+from tests.odd_tables import write_tables
 
 MEASURES = {
     "line_stats": "total_dist_line_km, total_time_line_h, avg_speed_line_kmph",
@@ -15,17 +20,35 @@ MEASURES = {
 }
 
 
+def computed_records(database, tables=LAYOUTS):
+    """By table and row key, the distance, time and speed of every statistics row that has this key."""
+    computed = defaultdict(list)
+    for table in tables:
+        columns = MEASURES.get(table, "total_dist_km, total_time_h, avg_speed_kmph")
+        for key, *measures in database.sql(expected_sql(table)).select(f"row_key, {columns}").fetchall():
+            computed[table, key].append(measures)
+    return dict(computed)
+
+
+def replace_view(database, name, relation):
+    relation.create(f"new_{name}")
+    database.table(f"new_{name}").create_view(name)
+
+
+@pytest.fixture(scope="module")
+def new_years_eve_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("new-years-eve")
+    write_tables(folder, {"pings": NEW_YEARS_EVE_PINGS, "weather_hours": NEW_YEARS_EVE_WEATHER})
+    return str(folder)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_analysis_overwrites_equal_keys_and_keeps_all_other_records(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    computed = defaultdict(list)
     with duckdb_over(data_dir) as database:
         stored = database.sql(expected_sql("migrate_store_to_tables"))
         old_rows = stored.select("store_table, row_key, dist_km, time_h, speed_kmph").fetchall()
-        for table in LAYOUTS:
-            columns = MEASURES.get(table, "total_dist_km, total_time_h, avg_speed_kmph")
-            for key, *measures in database.sql(expected_sql(table)).select(f"row_key, {columns}").fetchall():
-                computed[table, key].append(measures)
+        computed = computed_records(database)
 
     # Where different labels give one row key, any one of their rows may be the record.
     allowed = {(table, key): [measures] for table, key, *measures in old_rows} | computed
@@ -55,3 +78,58 @@ def test_each_rerun_holds_what_had_landed_by_then(spark, odd_dir):
     assert ("20230103", 2, "main", 1, None, None) in expected
     assert_same_rows(datasets.drop("dataset_name"), expected)
     assert datasets.select("dataset_name").distinct().count() == len(expected)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_restated_weather_tables_equal_a_fresh_run_on_the_merged_weather(request, spark, tables):
+    data_dir, weather_tables = request.getfixturevalue(tables), [name for name in LAYOUTS if "weather" in name]
+    with duckdb_over(data_dir) as database:
+        before = computed_records(database, weather_tables)
+        replace_view(database, "weather_hours", database.sql(expected_sql("merge_weather_extracts")))
+        after = computed_records(database, weather_tables)
+
+    records = rows_of(daily.refresh_revised_weather(spark, data_dir))
+    assert sorted(record[:2] for record in records) == sorted(before | after)
+    for *key, outcome, dist_before_km, dist_km, time_h, speed_kmph in records:
+        old, new = before.get(tuple(key)), after.get(tuple(key))
+        assert outcome == ("added" if not old else "removed" if not new else "kept")
+        assert any(same_row([dist_before_km], row[:1]) for row in old or [[None]])
+        assert any(same_row([dist_km, time_h, speed_kmph], row) for row in new or [[None] * 3])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_the_exports_of_the_live_feed_equal_the_batch_statistics(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    with duckdb_over(data_dir) as database:
+        landed = database.sql(expected_sql("land_feed_responses"))
+        replace_view(database, "pings", landed.select("*, NULL::TIMESTAMP AS landed_at"))
+        replace_view(database, "drifted_pings", database.table("drifted_pings").limit(0))
+        replace_view(database, "weather_hours", database.sql(expected_sql("weather_extract")))
+        allowed = computed_records(database)
+
+    records = rows_of(live.feed_to_export(spark, data_dir))
+    assert sorted(record[:2] for record in records) == sorted(allowed)
+    for table, key, day, *measures in records:
+        assert day == key[:8] and any(same_row(measures, candidate) for candidate in allowed[table, key])
+
+
+def test_refreshed_totals_come_from_the_store_alone(spark, new_years_eve_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "analyse", lambda *arguments, **options: None)
+    totals = daily.refresh_previous_day(spark, new_years_eve_dir).select("line", "segments", "total_dist_line_km")
+    assert_same_rows(totals, [("18", 4, None), ("180", 9, None), ("N01", 1, None)])
+
+
+@pytest.mark.parametrize("table", LAYOUTS)
+def test_statistics_are_upserted_into_a_filled_store(spark, new_years_eve_dir, tmp_path, table):
+    store, layout, query = RecordStore(spark, str(tmp_path)), LAYOUTS[table], getattr(statistics, table)
+    with duckdb_over(new_years_eve_dir) as database:
+        expected = [(key, *measures) for (_, key), (measures,) in computed_records(database, [table]).items()]
+    old = spark.range(1).select(F.explode(F.lit([expected[0][0], "20221231_other"])).alias("row_key"))
+    store.upsert(layout, store.read(layout).unionByName(old, allowMissingColumns=True))
+
+    query(spark, new_years_eve_dir, store)
+    records = store.read_all([layout])
+    measures = records.select("row_key", "dist_km", "time_h", "speed_kmph")
+    assert_same_rows(measures, [*expected, ("20221231_other", None, None, None)])
+    ((source,),) = rows_of(records.select("bus_data_source").dropna().distinct())
+    assert spark.read.parquet(source).count() == len(NEW_YEARS_EVE_PINGS)

@@ -11,10 +11,11 @@ from fleetpace.functions.clock import clock_literal
 from fleetpace.plans.analysis import analyse
 from fleetpace.plans.enrichment import enrich
 from fleetpace.plans.landing import clean_archive, land_responses
-from fleetpace.plans.refresh import refresh, refresh_yesterday, stale_days
+from fleetpace.plans.refresh import refresh, refresh_weather, refresh_yesterday, stale_days
 from fleetpace.plans.reporting import report_figures, write_reports
 from fleetpace.plans.weather import extract_weather, merge_extracts
-from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, NEW_YEARS_EVE_WEATHER, frame, ping
+from fleetpace.sources.folders import OwnFolder
+from tests.builders import NEW_YEARS_EVE, NEW_YEARS_EVE_PINGS, NEW_YEARS_EVE_WEATHER, counted_reads, frame, ping
 from tests.comparison import assert_same_rows, rows_of
 
 RUN_AT = datetime(2023, 1, 1, 0, 11)
@@ -58,6 +59,33 @@ def test_reruns_leave_the_main_dataset_alone_and_get_a_backup_each(stocked, capl
     assert all(run.run_stamp in caplog.text for run in reruns)
 
 
+def test_the_slower_of_two_overlapping_runs_goes_to_a_backup(spark, stocked, monkeypatch):
+    publish = OwnFolder.publish
+
+    def be_overtaken(*arguments):
+        monkeypatch.undo()
+        stocked.pings.append(frame(spark, [ping("late", datetime(2022, 12, 31, 20))], schemas.PINGS))
+        assert enrich(stocked, [NEW_YEARS_EVE]).main_days == [NEW_YEARS_EVE]
+        return publish(*arguments)
+
+    monkeypatch.setattr(OwnFolder, "publish", be_overtaken)
+    assert enrich(stocked, [NEW_YEARS_EVE]).backup_days == [NEW_YEARS_EVE]
+    assert (stocked.segments.read().count(), stocked.segment_backups.read().count()) == (15, 14)
+
+
+def test_the_archive_is_decoded_once_also_when_groups_are_split(splitting_spark, stocked, monkeypatch):
+    pings, reads = counted_reads(frame(splitting_spark, NEW_YEARS_EVE_PINGS * 4, schemas.PINGS))
+    monkeypatch.setattr(stocked.pings, "read", lambda days: pings)
+    assert enrich(stocked, [NEW_YEARS_EVE]).rows == reads.value == 56
+
+
+def test_each_report_is_read_once_for_all_figures(spark, warehouse, monkeypatch):
+    rows = [(NEW_YEARS_EVE, "18", str(number), "1", 1.0, 10.0, 1.0, 10.0) for number in range(5)]
+    reports, reads = counted_reads(frame(spark, rows, schemas.VEHICLE_REPORTS))
+    monkeypatch.setattr(warehouse.vehicle_reports, "read", lambda days: reports)
+    assert report_figures(warehouse, [NEW_YEARS_EVE]).count() > 0 and reads.value == 5
+
+
 def test_a_day_without_pings_writes_nothing(stocked):
     Path(stocked.pings.path, "service_day=20230101").mkdir()
     run = enrich(stocked, ["20230101", "20230102"])
@@ -124,6 +152,36 @@ def test_the_scheduled_run_sees_only_what_has_landed_and_drops_outdated_records(
     assert table_sizes(stocked) == TABLE_SIZES
     assert stale_days(stocked) == [NEW_YEARS_EVE]
 
+    refresh_yesterday(stocked, datetime(2022, 12, 31, 23, 11, tzinfo=UTC))
+    assert stale_days(stocked) == []
+
+
+def test_revised_weather_restates_only_the_weather_tables_of_affected_days(spark, stocked, tmp_path, monkeypatch):
+    stale_clock = ping("8", datetime(2022, 12, 29, 8), ping_time="2019-12-31 11:30:00")
+    stocked.pings.append(frame(spark, [ping("7", datetime(2022, 12, 30, 11)), stale_clock], schemas.PINGS))
+    refresh(stocked)
+
+    def untouchable_files():
+        kept = ("*=20221230/*", "segments/**/*.avro", "veh_stats/*/*", "line_stats/*/*")
+        return sorted(file for pattern in kept for file in tmp_path.rglob(pattern))
+
+    def merge_revision():
+        hours = [{**NEW_YEARS_EVE_WEATHER[1], "obs_hour": h, "coco": 3.0, "extracted_at": RUN_AT} for h in (11, 23)]
+        merge_extracts(stocked, frame(spark, hours, schemas.WEATHER_EXTRACTS))
+
+    before = untouchable_files()
+    merge_revision()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stocked.store, "replace_days", None)
+        refresh_weather(stocked)
+    assert refresh_weather(stocked) == ["20221229", NEW_YEARS_EVE]
+    codes = stocked.store.read(layouts.BUS_WEATHER_STATS).select("coco").distinct()
+    assert_same_rows(codes, [(2.0,), (3.0,), (None,)])
+    assert untouchable_files() == before
+
+    merge_revision()
+    assert refresh_weather(stocked) == []
+
 
 def test_publishing_again_replaces_the_reports(stocked):
     enrich(stocked, [NEW_YEARS_EVE])
@@ -142,7 +200,7 @@ def test_landing_answers_again_adds_nothing(spark, warehouse):
         spark, [(n, datetime(2023, 1, 4, 6), text) for n, text in enumerate(payloads)], schemas.FEED_RESPONSES
     )
     land_responses(warehouse, responses.where("response_id % 2 = 0"))
-    land_responses(warehouse, responses)
+    land_responses(warehouse, responses.union(responses))
 
     landed = warehouse.pings.read().select("response_id", "item_no", *schemas.REPORT_COLUMNS)
     assert_same_rows(landed, [(number, 1, "18", None, None, None, None, 21.0) for number in (0, 1)])

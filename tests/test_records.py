@@ -78,3 +78,13 @@ def test_typed_tables_survive_a_trip_through_cells(spark, sample_dir, tmp_path):
     migrate_cells(load_table(spark, sample_dir, "stored_cells"), original)
     migrate_cells(dump_cells(original), copy)
     assert_same_rows(copy.read_all().replace("None", None), original.read_all())
+
+
+def test_cells_that_a_table_has_no_column_for_survive_a_migration(spark, tmp_path):
+    extra = [("id:Rain", "1"), ("stats:AvgDistLine_km", "4e-05"), ("note", "checked")]
+    versions = [("id:Rain", "0"), ("id:Lines", "18"), *extra]
+    store = RecordStore(spark, str(tmp_path))
+    migrate_cells(cells_of(spark, *(("line_stats", "20221231_18", *cell) for cell in versions)), store)
+    assert_same_rows(store.read_all().select("line", "rain", "avg_dist_line_km"), [("18", 1, 4e-05)])
+    dumped = dump_cells(store).select("cell_name", "cell_value")
+    assert_same_rows(dumped.where(~dumped.cell_name.isin(LINE_STATS.cell_names())), extra)

@@ -1,5 +1,6 @@
 """Live jobs give the same tables however their input is cut, and when every batch is attempted twice."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -8,18 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetpace import schemas
+from fleetpace.operators.feed import FEED_NAMES
+from fleetpace.plans.store_transfer import dump_cells
 from fleetpace.queries.catalog import expected_sql
 from fleetpace.sources.tables import load_table
+from fleetpace.streaming import statistics as live_statistics
 from fleetpace.streaming.activity import LineActivity, WeatherExposure
 from fleetpace.streaming.alerts import StuckTrackers
-from fleetpace.streaming.feed import FeedLanding
+from fleetpace.streaming.feed import FeedLanding, FeedToExport
 from fleetpace.streaming.positions import LatestPositions
 from fleetpace.streaming.replay import Replay
 from fleetpace.streaming.segments import LiveSegments
 from fleetpace.streaming.sessions import STILL_OPEN, VehicleSessions
 from fleetpace.streaming.statistics import LiveVehicleStats
-from tests.builders import arrow_table, ping
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.builders import NEW_YEARS_EVE_PINGS, NEW_YEARS_EVE_WEATHER, arrow_table, counted_reads, frame, ping
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 PINGS = ("pings", "landed_at")
 JOBS = {
@@ -123,3 +127,59 @@ def test_weather_that_arrives_days_after_its_pings_is_applied(spark, tmp_path):
         job.start(arrive(spark, tmp_path / "pings", pings, schemas.PINGS), weather).awaitTermination()
     exposure = job.read().select("hour_start", "has_weather", "coco", "rain")
     assert_same_rows(exposure, [(at(0), True, 8.0, 1), (at(86400 * 3), False, None, 0)])
+
+
+def test_a_late_ping_recomputes_one_vehicle_hour_and_leaves_other_files_alone(spark, tmp_path, monkeypatch):
+    job, summaries, recomputed = LiveVehicleStats(spark, str(tmp_path / "job")), live_statistics.hour_summaries, []
+    fleet = [ping(str(vehicle), at(1800 * step)) for vehicle in range(20) for step in range(6)]
+    job.run(arrive(spark, tmp_path / "inbox", fleet, schemas.PINGS))
+    before = set(tmp_path.glob("job/*/*/*.parquet"))
+
+    def watched(pings):
+        recomputed.extend(rows_of(pings.select("vehicle_number", "ping_time")))
+        return summaries(pings)
+
+    monkeypatch.setattr(live_statistics, "hour_summaries", watched)
+    job.run(arrive(spark, tmp_path / "inbox", [ping("7", at(3700), lat=52.3)], schemas.PINGS))
+    assert sorted(recomputed) == [("7", at(3600)), ("7", at(3700)), ("7", at(5400))]
+    rewritten = {file.parent for file in before - set(tmp_path.glob("job/*/*/*.parquet"))}
+    assert sorted(folder.parent.name for folder in rewritten) == ["hours", "stats"]
+    assert_same_rows(job.read().groupBy("segments", "total_dist_km").count(), [(6, 0.0, 19), (7, 22.238985, 1)])
+
+
+def test_pings_that_arrive_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    job = LineActivity(spark, str(tmp_path / "job"))
+    files = [[ping("1", at(seconds))] for seconds in (7200, 7260, 0)]
+    assert [job.run(arrive(spark, tmp_path / "inbox", rows, schemas.PINGS)) for rows in files] == [0, 0, 2]
+    assert "2 window update(s) are not counted" in caplog.text
+
+
+@pytest.mark.parametrize("deliveries", [2, 10])
+def test_a_replay_makes_even_deliveries_from_a_fixed_number_of_scans(spark, deliveries):
+    pings = [ping("1", at(second)) for second in range(99)] + [ping("1", datetime(2042, 1, 1))]
+    rows, reads = counted_reads(frame(spark, pings, schemas.PINGS))
+    source, sizes = Replay(rows, "landed_at", deliveries), []
+    for number in range(deliveries):
+        source.deliver(number)
+        sizes.append(spark.read.parquet(f"{source.inbox}/{number}").count())
+    assert sizes == [100 // deliveries] * deliveries and reads.value == 3 * len(pings)
+
+
+def test_late_and_repeated_answers_reach_the_export_once(spark, tmp_path, monkeypatch):
+    def answer(number, day, pings):
+        return number, day, json.dumps({"result": [dict(zip(FEED_NAMES.values(), row[2:])) for row in pings]})
+
+    job, eve = FeedToExport(spark, str(tmp_path / "buses")), datetime(2022, 12, 31, 14)
+    job.warehouse.weather.add(frame(spark, NEW_YEARS_EVE_WEATHER, schemas.WEATHER_HOURS))
+    early, late = answer(1, eve, NEW_YEARS_EVE_PINGS[::2]), answer(3, eve, NEW_YEARS_EVE_PINGS[1::2])
+    job.run(arrive(spark, tmp_path / "inbox", [early, answer(2, at(0), NEW_YEARS_EVE_PINGS[:1])], schemas.FEED_RESPONSES))
+    stream = arrive(spark, tmp_path / "inbox", [early, late, late], schemas.FEED_RESPONSES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.warehouse.store, "replace_days", None)
+        job.run(stream)
+    job.run(stream)
+
+    lines = job.read().where("store_table = 'line_stats'").select("row_key", "speed_kmph")
+    expected = [("20221231_180", 16.738987), ("20221231_18", 12.231442), ("20221231_N01", None), ("20230101_180", None)]
+    assert_same_rows(lines, expected)
+    assert all("key_day=20221231" in file for file in dump_cells(job.warehouse.store, "20221231").inputFiles())
