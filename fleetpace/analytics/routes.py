@@ -26,7 +26,7 @@ _LINE_CELL = ["line", "cell_y", "cell_x"]
 def _end_points(routes: DataFrame, termini: DataFrame) -> DataFrame:
     """Each route's termini, as sections before its first and after its last."""
     a, b = (F.struct(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lon").alias("lon")) for end in "ab")
-    origin, destination = (F.when(F.col("direction") == direction, b).otherwise(a) for direction in ("b_to_a", "a_to_b"))
+    origin, destination = (F.when(F.col("direction") == way, b).otherwise(a) for way in ("b_to_a", "a_to_b"))
     ends = F.array(origin.withField("section", F.lit(-1)), destination.withField("section", F.col("sections") + 1))
     return routes.join(termini, "line").select(*_ROUTE, F.inline(ends))
 

@@ -23,7 +23,7 @@ _OWN_PACE_M = 1500.0
 
 
 def _examples(pings: DataFrame, weather: DataFrame, train_before: datetime) -> DataFrame:
-    """One row per fix inside a trip. Apart from ``label``, ``trip_m`` and ``training``, it holds what was known then."""
+    """One row per fix inside a trip. All but ``label``, ``trip_m`` and ``training`` was known at that time."""
     to_a, to_b = (equirectangular_m("lat", f"{end}_lat", "lon", f"{end}_lon") for end in "ab")
     under_way = piece_steps(pings).where("kind = 'trip' AND clock_s < end_s")
     return with_hour_conditions(under_way, weather, WEATHER_INPUTS).select(

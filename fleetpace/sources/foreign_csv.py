@@ -32,7 +32,7 @@ def _by_header(files: Iterable[Location], known_headers: Mapping[str, str]) -> d
     groups = defaultdict(list)
     for file in files:
         if line := file.first_line():
-            groups[_columns(next(csv.reader([line.removeprefix("﻿")])), known_headers)].append(file)
+            groups[_columns(next(csv.reader([line.removeprefix("\N{BOM}")])), known_headers)].append(file)
     return groups
 
 

@@ -28,7 +28,8 @@ def test_an_imported_installation_can_be_analysed(spark, warehouse, tmp_path):
     segments = to_segments(frame(in_warsaw, NEW_YEARS_EVE_PINGS, schemas.PINGS)).drop("service_day")
     instants = segments.withColumns({name: F.col(name).cast("timestamp") for name in ("ping_time", "prev_time")})
     shouted = segments.select(*(F.col(own).alias(name.upper()) for own, name in reversed(SEGMENT_FIELDS.items())))
-    datasets = {NEW_YEARS_EVE: instants.withColumnsRenamed(SEGMENT_FIELDS), "20221230": shouted, "backup/20221229": shouted}
+    usual = instants.withColumnsRenamed(SEGMENT_FIELDS)
+    datasets = {NEW_YEARS_EVE: usual, "20221230": shouted, "backup/20221229": usual}
     for name, rows in datasets.items():
         AVRO.writer(rows).save(f"{old}/segments/{name}.avro")
     write(old / "weather/2022/2022.csv", "Date,Hour,PRCP,coco\n2022-12-31,11,0.4,7\n2022-12-31,11,0.4,7\n")

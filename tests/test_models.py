@@ -167,7 +167,8 @@ def test_a_few_rare_profiles_each_get_a_cluster(spark, distinct):
 
 
 def test_an_empty_cluster_restarts_at_the_farthest_profile(spark):
-    profiles = frame(spark, [(1.0, 1.0), (1.0, 1.2), (3.0, 1.0), (9.0, 1.0)], "morning_ratio double, afternoon_ratio double")
+    ratios = [(1.0, 1.0), (1.0, 1.2), (3.0, 1.0), (9.0, 1.0)]
+    profiles = frame(spark, ratios, "morning_ratio double, afternoon_ratio double")
     centres = line_profiles.settle_centres(profiles, [(1.0, 1.0), (1.0, 1.0), (-50.0, 0.0)], clusters=3)
     assert_same_rows(centres, [(1.0, 1.1), (3.0, 1.0), (9.0, 1.0)])
 

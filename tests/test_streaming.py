@@ -172,7 +172,8 @@ def test_late_and_repeated_answers_reach_the_export_once(spark, tmp_path, monkey
     job, eve = FeedToExport(spark, str(tmp_path / "buses")), datetime(2022, 12, 31, 14)
     job.warehouse.weather.add(frame(spark, NEW_YEARS_EVE_WEATHER, schemas.WEATHER_HOURS))
     early, late = answer(1, eve, NEW_YEARS_EVE_PINGS[::2]), answer(3, eve, NEW_YEARS_EVE_PINGS[1::2])
-    job.run(arrive(spark, tmp_path / "inbox", [early, answer(2, at(0), NEW_YEARS_EVE_PINGS[:1])], schemas.FEED_RESPONSES))
+    next_day = answer(2, at(0), NEW_YEARS_EVE_PINGS[:1])
+    job.run(arrive(spark, tmp_path / "inbox", [early, next_day], schemas.FEED_RESPONSES))
     stream = arrive(spark, tmp_path / "inbox", [early, late, late], schemas.FEED_RESPONSES)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(job.warehouse.store, "replace_days", None)

@@ -122,12 +122,14 @@ def test_running_times_count_each_trip_once_under_its_worst_weather(pieces):
 
 
 def test_layovers_count_if_arrival_and_departure_were_seen(pieces):
-    counts = [("180", "best", 5), ("180", "worst", 7), ("180", "unknown", 3), ("Z1", "unknown", 2), ("Z2", "unknown", 3)]
+    counts = [("180", "best", 5), ("180", "worst", 7), ("180", "unknown", 3)]
+    counts += [("Z1", "unknown", 2), ("Z2", "unknown", 3)]
     assert_same_rows(trips.layover_times(pieces), [(*count, 300.0, 300.0, 300.0, 300.0) for count in counts])
 
 
 def test_layover_quantiles_interpolate(spark):
-    durations = frame(spark, [("1", 2.0, 60 * minutes) for minutes in (1, 2, 3, 10)], "line string, coco double, duration_s bigint")
+    rows = [("1", 2.0, 60 * minutes) for minutes in (1, 2, 3, 10)]
+    durations = frame(spark, rows, "line string, coco double, duration_s bigint")
     stays = durations.selectExpr("*", "'layover' AS kind", "false AS first_of_duty", "false AS last_of_duty")
     assert_same_rows(trips.layover_times(stays), [("1", "best", 4, 240.0, 78.0, 150.0, 474.0)])
 
@@ -159,8 +161,8 @@ def test_the_pieces_of_a_duty_add_up_to_it(request, spark, tables):
     found = trips.detect_trips(pings, load_table(spark, data_dir, "weather_hours"))
     duty = F.expr("max(IF(first_of_duty, start_time, NULL)) OVER (PARTITION BY vehicle_number ORDER BY start_time)")
     summed = found.withColumn("duty", duty).groupBy("vehicle_number", "duty").sum("duration_s", "dist_km")
-    duties = vehicles.duties(pings).where("fixes > 1")
-    assert_same_rows(summed, duties.selectExpr("vehicle_number", "start_time", "bigint(end_time - start_time)", "dist_km"))
+    duties = vehicles.duties(pings).where("fixes > 1").withColumn("seconds", F.expr("bigint(end_time - start_time)"))
+    assert_same_rows(summed, duties.select("vehicle_number", "start_time", "seconds", "dist_km"))
 
 
 def test_a_detour_needs_three_fixes_and_an_earlier_one_on_the_route(spark):

@@ -63,7 +63,8 @@ def test_rain_effect_weighs_each_comparable_hour_once(run):
     pings = drive("1", 8, 6, 50) + drive("2", 32, 12) + drive("3", 9, 18) + drive("4", 33, 20)
     pings += drive("only wet", 10, 90) + drive("no reading", 56, 90)
     hours = [reading(8, prcp=0.1), reading(8, prcp=0.0), reading(9, prcp=2.0), reading(10, prcp=2.0), reading(56)]
-    result = run(weather.rain_effect_by_line, pings=pings, weather_hours=hours + [reading(h, prcp=0.0) for h in (32, 33)])
+    hours += [reading(32, prcp=0.0), reading(33, prcp=0.0)]
+    result = run(weather.rain_effect_by_line, pings=pings, weather_hours=hours)
     assert_same_rows(result, [("180", 2, 12.0, 16.0, 0.75)])
 
 
@@ -109,10 +110,12 @@ def test_standstill_cells_join_at_their_corners(run):
         return [ping(vehicle, at(1, 60 * n), (104000.5 + y) / 2000, (42000.5 + x) / 2000) for n in range(legs + 1)]
 
     def pass_through(vehicles, y):
-        return [ping(f"{y} {v}", at(2, 60 * n), (104000.5 + y + 9 * (1 - n)) / 2000, 21.00025) for v in vehicles for n in (0, 1)]
+        leg = [(at(2), (104009.5 + y) / 2000), (at(2, 60), (104000.5 + y) / 2000)]
+        return [ping(f"{y} {vehicle}", time, lat, 21.00025) for vehicle in vehicles for time, lat in leg]
 
     pings = stand("1", 0, 1, 3) + stand("2", 1, 0, 4) + stand("too short", 2, 0, 2)
-    pings += stand("half", 20, 0, 3) + pass_through("abc", 20) + stand("outnumbered", 40, 0, 3) + pass_through("abcd", 40)
+    pings += stand("half", 20, 0, 3) + pass_through("abc", 20)
+    pings += stand("outnumbered", 40, 0, 3) + pass_through("abcd", 40)
     assert_same_rows(run(fleet.standstill_sites, pings=pings), [(104000, 42001, 2, 420, 2), (104020, 42000, 1, 180, 1)])
 
 
@@ -191,7 +194,8 @@ def test_the_rollup_starts_weeks_on_monday_and_divides_sums(run):
     rows = [report(None, "1", 30.0, 1.0, "20221225", nan), report("18", "1", 10.0, 0.0), report("18", "2", inf, 1.0)]
     earlier, later = date(2022, 12, 19), date(2022, 12, 26)
     expected = [("all", None, None, None, 2, 40.0, 1.0, 40.0)]
-    for week, line, band, *totals in [(earlier, None, "unknown", 30.0, 1.0, 30.0), (later, "18", "best", 10.0, 0.0, None)]:
+    weeks = [(earlier, None, "unknown", 30.0, 1.0, 30.0), (later, "18", "best", 10.0, 0.0, None)]
+    for week, line, band, *totals in weeks:
         groups = [("week_line_band", week, line, band), ("week_line", week, line, None), ("week", week, None, None)]
         expected += [(*group, 1, *totals) for group in groups]
     assert_same_rows(run(reports.distance_rollup, vehicle_reports=rows), expected)
