@@ -7,6 +7,7 @@ In every stage, rows that share a ``doc_id`` count once and rows without one are
 through, texts are read whole, ties go to the least id, and an empty table stays empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from fleetpace.llm.mixing import cyclic_weights, mix_sources
 from fleetpace.llm.near_dedup import drop_near_duplicates
 from fleetpace.llm.queries import read_table, toxicity_model
 from fleetpace.llm.toxicity import drop_toxic
-from fleetpace.session import WorkingTable
+from fleetpace.session import WorkingTable, build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored_result(partial(stage, spark, docs, sf_dir), handed_on)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("out", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out)

@@ -98,3 +98,8 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked model of the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
     return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
+_DEDUPLICATING = (exact_dedup, near_dedup, substring_dedup, line_dedup)
+_ANNOTATING = (decontamination, toxicity, language_id, license_scan, lm_scores)
+NAMED_QUERIES = {query.__name__: query for query in (*_DEDUPLICATING, *_ANNOTATING, source_mix)}

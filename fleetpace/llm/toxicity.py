@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.abuse_evidence import EvidenceReader, Lexicon, words_and_quotes
-from fleetpace.llm.arrays import distinct, scramble, text_blocks
+from fleetpace.llm.arrays import scramble, text_blocks
 from fleetpace.llm.corpus import identified, stored, texts_of, whole_text
 from fleetpace.llm.lexicon import ANY_ENDING, LexiconMatcher
 from fleetpace.llm.tokens import Tokens

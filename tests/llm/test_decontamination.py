@@ -59,7 +59,8 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall(spark):
 @pytest.mark.parametrize("block_characters", [1_000_000, 60])
 def test_case_and_punctuation_hide_nothing_and_unusable_items_match_nothing(spark, block_characters):
     question, echo = "Which river flows through the old town of Łomża?", "no " * 12
-    items = [(1, question), (1, question), (2, question), (3, echo), (4, "?!"), (6, "Łomża"), (5, None), (None, question)]
+    items = [(1, question), (1, question), (2, question), (3, echo), (6, "Łomża")]
+    items += [(4, "?!"), (5, None), (None, question)]
     texts = [f"{prose(random.Random(2), 30_000)} WHICH river,\nflows through the “old” town of łomża", "no " * 500]
     texts += ["Which river flows through", "the old town of Łomża?"]
     found = find_leaks(documents(spark, texts), frame(spark, items, ITEMS), block_characters=block_characters)

@@ -36,7 +36,7 @@ ROWS = [
     (None, "a row without an id", "en", "c", 1),
 ]
 # Names that the operators use for columns of their own, and some that need quoting.
-CLASHING = ["row", "id", "count", "rank", "size", "taken", "kept", "keep_id", "text_sha256", "toxic", "epoch", "a.b", "c d"]
+CLASHING = [*"row id count rank size taken kept keep_id text_sha256 toxic epoch".split(), "a.b", "c d"]
 
 
 def as_pages(docs):

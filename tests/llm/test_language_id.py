@@ -38,7 +38,8 @@ CASES = {
 def identified(spark):
     rng = random.Random(1)
     docs = [(n, prose(rng, 3000, letters), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())]
-    model = train_text_model(frame(spark, [*docs, (8, "abcd", None), (9, None, "en")], "doc_id bigint, text string, lang string"))
+    docs += [(8, "abcd", None), (9, None, "en")]
+    model = train_text_model(frame(spark, docs, "doc_id bigint, text string, lang string"))
     neighbours = [("www.mixed.example", "en", "en", 120), ("fr.mixed.example", "fr", "fr", 12)]
     neighbours += [("www.shop.co.uk", "de", "de", 12), ("a.zz", "de", "de", 12), ("b.example", "fr", "xx", 30)]
     neighbours += [("small.example", "en", "en", 1)]
@@ -59,8 +60,9 @@ def test_each_source_of_evidence_is_reported(identified):
 
 def test_sample_pages_are_identified_with_and_without_their_markup(spark, sample_dir):
     truth = dict(sql_rows("SELECT page_id, split_part(url, '/', 4) FROM pages", sample_dir))
-    undeclared = queries.read_table(spark, sample_dir, "pages").withColumn("html", F.expr("replace(html, ' lang=', ' x=')"))
-    model = train_text_model(queries.read_table(spark, sample_dir, "documents").where("doc_id >= 500"))
-    for result, least in [(queries.language_id(spark, sample_dir), 0.99), (identify_languages(undeclared, model), 0.97)]:
+    pages, docs = (queries.read_table(spark, sample_dir, name) for name in ("pages", "documents"))
+    undeclared = pages.withColumn("html", F.expr("replace(html, ' lang=', ' x=')"))
+    from_text_and_host = identify_languages(undeclared, train_text_model(docs.where("doc_id >= 500")))
+    for result, least in [(queries.language_id(spark, sample_dir), 0.99), (from_text_and_host, 0.97)]:
         found = by_id(result)
         assert sum(found[page_id].lang == lang for page_id, lang in truth.items()) >= least * len(truth)

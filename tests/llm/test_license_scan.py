@@ -24,7 +24,8 @@ def test_every_standard_wording_is_recognised_as_its_own_licence(spark):
 def test_containment_decides_at_every_offset(spark):
     rng = random.Random(1)
     template, rival = words(rng, 22), words(rng, 60)
-    templates = frame(spark, [("x", " ".join(template)), ("rival", " ".join(rival)), ("x", None), (None, "a b c")], TEMPLATES)
+    wordings = [("x", " ".join(template)), ("rival", " ".join(rival)), ("x", None), (None, "a b c")]
+    templates = frame(spark, wordings, TEMPLATES)
     # Parts of another template fill the windows, which is the worst case for the bands.
     texts = [" ".join(rival[:offset] + template[:kept] + rival[:20]) for kept in (18, 17) for offset in range(40)]
     texts.append(" ".join(template[:12] + words(rng, 300) + template[10:]))

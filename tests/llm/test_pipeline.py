@@ -1,11 +1,15 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else. The planted texts are made up."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from fleetpace.llm import queries
+from fleetpace.llm.__main__ import main
+from fleetpace.llm.corpus import stored, stored_result
 from tests.builders import arrow_table
 from tests.llm.corpora import DOCUMENTS, prose
 
@@ -51,3 +55,21 @@ def test_the_dataframe_only_operators_run_no_python(spark, tiny_dir, monkeypatch
     for query in (queries.source_mix, queries.license_scan):
         query(spark, tiny_dir).write.format("noop").mode("overwrite").save()
     assert len(plans) > 4 and not [plan for plan in plans if "Python" in plan or "Arrow" in plan or "RDD" in plan]
+
+
+def test_a_named_query_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["exact_dedup", tiny_dir, str(tmp_path / "groups")])
+    assert pq.read_table(tmp_path / "groups").num_rows == pq.read_metadata(f"{tiny_dir}/documents.parquet").num_rows
+
+
+def test_working_tables_are_removed_once_their_result_is_stored(spark):
+    files = []
+
+    def doubled():
+        numbers = stored(spark.range(3))
+        files.extend(Path(urlparse(file).path) for file in numbers.inputFiles())
+        assert files and all(file.exists() for file in files)
+        return numbers.selectExpr("2 * id AS even")
+
+    assert sorted(row.even for row in stored_result(doubled).collect()) == [0, 2, 4]
+    assert not any(file.exists() for file in files)

@@ -48,7 +48,8 @@ def brute_force(texts, length):
                 removed[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
         runs = [list(run) for gone, run in groupby(range(len(data)), removed.__getitem__) if gone]
-        results.append(([(run[0], run[-1] + 1) for run in runs], bytes(b for b, gone in zip(data, removed) if not gone)))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
 
 

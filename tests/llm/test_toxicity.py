@@ -28,7 +28,7 @@ def distance_with_swaps(a, b):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(st.sets(st.text("abc", min_size=3, max_size=10), max_size=12), st.lists(st.text("abc", max_size=11), max_size=30))
+@given(st.sets(st.text("abc", min_size=3, max_size=10), max_size=12), st.lists(st.text("abc", max_size=11)))
 def test_the_automaton_equals_comparing_with_every_term(terms, words):
     matcher = LexiconMatcher(dict.fromkeys(terms, 1.0))
     for word in [*words, *(term[1:] for term in terms), *(term[1::-1] + term[2:] + "a" for term in terms)]:
@@ -78,8 +78,9 @@ def test_terms_are_learned_but_not_from_copies_or_from_ordinary_neighbours(spark
 
 def test_held_out_labels_do_not_reach_the_model(spark, tiny_dir, tmp_path):
     flipped = F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.read_table(spark, tiny_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, tiny_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    docs, labels = (queries.read_table(spark, tiny_dir, name) for name in ("documents", "labels"))
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, tiny_dir)
 
 
