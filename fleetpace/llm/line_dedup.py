@@ -7,7 +7,7 @@ occurs once can be in no repeat, so it only ends the sequence before it and need
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpace.llm.corpus import stored, texts_of
+from fleetpace.llm.corpus import join_findings, stored, stored_result, texts_of
 from fleetpace.llm.ordering import with_running
 from fleetpace.llm.prefix_doubling import suffix_array
 
@@ -51,13 +51,14 @@ def _with_later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     return intervals.join(earliest, "interval").withColumn("later", where != F.col("earliest"))
 
 
-def _deletions(marked: DataFrame, min_lines: int) -> DataFrame:
+def _deletions(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """Per document, the maximal ``runs`` that later copies cover, and the numbers of their ``deleted`` lines."""
     in_document = Window.partitionBy("doc_id").orderBy("position")
     latest_copy = F.max(F.when(F.col("later"), F.col("position"))).over(in_document)
     run = F.struct(F.min("line_number").alias("start"), (F.max("line_number") + 1).alias("end"))
     return (
-        marked.withColumn("covered", F.col("position") < latest_copy + min_lines)
+        _with_later_copies(suffixes, min_lines)
+        .withColumn("covered", F.col("position") < latest_copy + min_lines)
         .where("covered")
         .withColumn("kept_before", F.col("position") - F.row_number().over(in_document))
         .groupBy("doc_id", "kept_before")
@@ -80,10 +81,10 @@ def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     texts = texts_of(docs)
-    marked = _with_later_copies(suffix_array(line_sequences(texts)), min_lines)
+    deletions = stored_result(lambda: _deletions(suffix_array(line_sequences(texts)), min_lines))
     kept = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
     return (
-        texts.join(stored(_deletions(marked, min_lines)), "doc_id", "left")
+        join_findings(texts, deletions, "left")
         .withColumns({"lines": _lines(), "deleted": F.coalesce("deleted", F.array())})
         .selectExpr(
             "doc_id",
