@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
+DAY_IN_NAME = r"(?<!\d)\d{8}(?!\d)"
+
 
 def _as_text(day: date) -> str:
     return day.isoformat().replace("-", "")
@@ -23,7 +25,7 @@ def require_days(days: Iterable[str]) -> list[str]:
 
 def day_in_name(path: str) -> str:
     """The day that a file or folder is named after. Raises ``ValueError`` unless its name holds exactly one."""
-    found = re.findall(r"(?<!\d)\d{8}(?!\d)", path.rstrip("/").rpartition("/")[2])
+    found = re.findall(DAY_IN_NAME, path.rstrip("/").rpartition("/")[2])
     if len(found) != 1:
         raise ValueError(f"the name of {path} must hold one day, as yyyyMMdd")
     return require_days(found)[0]

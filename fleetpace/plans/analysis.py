@@ -59,12 +59,13 @@ def analyse(
     days: Iterable[str],
     run_at: datetime | None = None,
     replace: bool = False,
-    tables: Iterable[Layout] = layouts.LAYOUTS.values(),
+    weather_only: bool = False,
 ) -> None:
     """Compute the statistics of one or more days from their main segment datasets, and store them.
 
     Records are upserted by row key, or with ``replace`` become the only ones of their days. Segments are
-    read once for all ``tables``. Each write is repeatable, so a stopped run can simply be started again.
+    read once for all five tables, or with ``weather_only`` for the three by weather. Each write is repeatable,
+    so a stopped run can simply be started again.
     """
     days = require_days(days)
     run_at = run_at or datetime.now()
@@ -85,6 +86,7 @@ def analyse(
             write(layout, as_records(rows, layout, run_at, source), own_days)
 
     statistics = statistics_tables(hourly, weather)
+    tables = layouts.WEATHER_LAYOUTS if weather_only else layouts.LAYOUTS.values()
     hours = hourly.select("service_day", "calendar_hour").distinct()
     weather_met, *_ = concurrently(
         warehouse.spark,

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from fleetpace.days import in_groups, local_clock, previous_day, require_days
 from fleetpace.functions.clock import CITY_ZONE, clock_literal
-from fleetpace.layouts import VEH_STATS, WEATHER_LAYOUTS
+from fleetpace.layouts import VEH_STATS
 from fleetpace.operators.weather_join import hour_digests
 from fleetpace.plans.analysis import analyse
 from fleetpace.plans.enrichment import day_segments
@@ -77,5 +77,5 @@ def days_with_revised_weather(warehouse: Warehouse) -> list[str]:
 def refresh_weather(warehouse: Warehouse, run_at: datetime | None = None) -> list[str]:
     """Replace the days with revised weather in the three weather tables, from their stored segments."""
     if days := days_with_revised_weather(warehouse):
-        analyse(warehouse, days, run_at, replace=True, tables=WEATHER_LAYOUTS)
+        analyse(warehouse, days, run_at, replace=True, weather_only=True)
     return days

@@ -49,9 +49,9 @@ def import_reports(warehouse: Warehouse, line_paths: Sequence[str], vehicle_path
         (warehouse.line_reports, line_paths, _CHARTED_LINE_COLUMNS),
         (warehouse.vehicle_reports, vehicle_paths, _CHARTED_VEHICLE_COLUMNS),
     ):
-        if days := {path.rstrip("/"): day_in_name(path) for path in paths}:
-            rows = read_report_csvs(warehouse.spark, days, reports.schema, required)
-            imports.append(partial(reports.replace, rows, days.values()))
+        if days := list(map(day_in_name, paths)):
+            rows = read_report_csvs(warehouse.spark, sorted(set(paths)), reports.schema, required)
+            imports.append(partial(reports.replace, rows, days))
     concurrently(warehouse.spark, *imports)
     return sorted(set(map(day_in_name, [*line_paths, *vehicle_paths])))
 

@@ -16,11 +16,6 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    @property
-    def uri_path(self) -> str:
-        """The absolute path without scheme and host, escaped as in the ``file_path`` of Spark's file metadata."""
-        return self._files.makeQualified(self._path).toUri().getRawPath()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -7,11 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetpace import schemas
+from fleetpace.days import DAY_IN_NAME
 from fleetpace.layouts import FIELD_NAMES
-from fleetpace.operators.records import literal_map
 from fleetpace.sources.folders import Location
 from fleetpace.sources.formats import CSV
 
@@ -19,30 +19,32 @@ from fleetpace.sources.formats import CSV
 WEATHER_HEADERS = {"obs_date": "date", "obs_hour": "hour", "temp_c": "temp"}
 REPORT_HEADERS = {**FIELD_NAMES, "avg_speed_line_mps": "AvgSpeedLine_mps"}
 
-_Columns = tuple[str, ...]
+_Header = tuple[str, ...]
 
 
-def _columns(header: Iterable[str], known_headers: Mapping[str, str]) -> _Columns:
+def _columns(header: Iterable[str], known_headers: Mapping[str, str]) -> list[str]:
     own_names = {name.lower(): column for column, name in known_headers.items()}
-    return tuple(own_names.get(name.strip().lower(), name.strip().lower()) for name in header)
+    return [own_names.get(name.strip().lower(), name.strip().lower()) for name in header]
 
 
-def _by_header(files: Iterable[Location], known_headers: Mapping[str, str]) -> dict[_Columns, list[Location]]:
-    """Group files by the columns that their first line names, so that each group can be read in one scan."""
+def _by_header(files: Iterable[Location]) -> dict[_Header, list[Location]]:
+    """Group files by their first line, so that each group can be read in one scan."""
     groups = defaultdict(list)
     for file in files:
         if line := file.first_line():
-            groups[_columns(next(csv.reader([line.removeprefix("\N{BOM}")])), known_headers)].append(file)
+            groups[tuple(next(csv.reader([line.removeprefix("\N{BOM}")])))].append(file)
     return groups
 
 
-def _read(files: Sequence[Location], columns: _Columns, schema: str, *extra: Column) -> DataFrame:
-    """The columns of ``schema`` that the files have, with their declared types."""
-    positional = schemas.ddl({f"_c{number}": "string" for number in range(len(columns))})
-    text = CSV.reader(files[0].spark).schema(positional).load([file.path for file in files], enforceSchema=True)
+def _read(files: Sequence[Location], header: _Header, columns: list[str], schema: str, *extra: Column) -> DataFrame:
+    """Those of the header's ``columns`` that ``schema`` has, with their declared types."""
+    names = (name if name and columns.index(columns[at]) == at else f"_c{at}" for at, name in enumerate(header))
+    reader = CSV.reader(files[0].spark).schema(StructType([StructField(name, StringType()) for name in names]))
+    text = reader.load([file.path for file in files], enforceSchema=True).select("*", *extra)
+    by_place = text.toDF(*map(str, range(len(header))), *text.columns[len(header) :])
     present = (field for field in StructType.fromDDL(schema) if field.name in columns)
-    typed = (text[columns.index(field.name)].try_cast(field.dataType).alias(field.name) for field in present)
-    return text.select(*typed, *extra)
+    typed = (by_place[columns.index(field.name)].try_cast(field.dataType).alias(field.name) for field in present)
+    return by_place.select(*typed, *by_place.columns[len(header) :])
 
 
 def _united(spark: SparkSession, tables: Sequence[DataFrame], schema: str) -> DataFrame:
@@ -52,22 +54,30 @@ def _united(spark: SparkSession, tables: Sequence[DataFrame], schema: str) -> Da
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """A weather download or yearly file, with just the columns that it has, in any order and case."""
-    groups = _by_header(Location(spark, path).data_files(), WEATHER_HEADERS)
-    tables = [_read(files, columns, schemas.WEATHER_EXTRACTS) for columns, files in groups.items()]
-    return _united(spark, tables, schemas.WEATHER_EXTRACTS)
+    groups, schema = _by_header(Location(spark, path).data_files()), schemas.WEATHER_EXTRACTS
+    tables = [_read(files, header, _columns(header, WEATHER_HEADERS), schema) for header, files in groups.items()]
+    return _united(spark, tables, schema)
+
+
+def _named_day(single_files: Sequence[str]) -> Column:
+    """The day in the name of a row's folder, or of its file if that is among those that were given on their own."""
+    folder, file = (F.url_decode(F.split_part("_metadata.file_path", F.lit("/"), F.lit(at))) for at in (-2, -1))
+    given_name = F.when(file.isin([path.rpartition("/")[2] for path in single_files]), file).otherwise(folder)
+    return F.regexp_substr(given_name, F.lit(DAY_IN_NAME)).alias("named_day")
 
 
-def read_report_csvs(spark: SparkSession, days: Mapping[str, str], schema: str, required: Sequence[str]) -> DataFrame:
-    """The line or vehicle reports in some files or folders, which ``days`` maps to their day. Labels stay text.
+def read_report_csvs(spark: SparkSession, paths: Sequence[str], schema: str, required: Sequence[str]) -> DataFrame:
+    """The line or vehicle reports in some files or folders, each of which is named after its day. Labels stay text.
 
     Raises ``ValueError`` if a file lacks one of the ``required`` headers. Other absent columns of ``schema`` are null.
     """
-    day_of = {file: day for path, day in days.items() for file in Location(spark, path).data_files()}
+    all_files = [file for path in paths for file in Location(spark, path).data_files()]
+    day = _named_day(sorted({file.path for file in all_files}.intersection(paths)))
     tables = [_united(spark, [], schema)]
-    for columns, files in _by_header(day_of, REPORT_HEADERS).items():
+    for header, files in _by_header(all_files).items():
+        columns = _columns(header, REPORT_HEADERS)
         if missing := [name for name, own in zip(required, _columns(required, REPORT_HEADERS)) if own not in columns]:
             raise ValueError(f"{files[0].path} lacks the column {' and the column '.join(missing)}")
-        path = F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")
-        day = literal_map({file.uri_path: day_of[file] for file in files})[path].alias("named_day")
-        tables.append(_read(files, columns, schema, day).withColumn("report_day", F.col("named_day")).drop("named_day"))
+        rows = _read(files, header, columns, schema, day)
+        tables.append(rows.drop("report_day").withColumnRenamed("named_day", "report_day"))
     return _united(spark, tables, schema)

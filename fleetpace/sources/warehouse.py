@@ -13,6 +13,7 @@ from fleetpace.sources.record_store import RecordStore
 from fleetpace.sources.weather_files import WeatherFiles
 
 FEED_REJECTS = "response_id bigint, item_no int, reason string, raw string, service_day string"
+WEATHER_MET = "calendar_hour bigint, digest bigint, service_day string"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Warehouse:
                 file_format=CSV,
                 sort_by=["obs_date", "obs_hour"],
             ),
-            weather_met=table("weather/met", "calendar_hour bigint, digest bigint, service_day string", "service_day"),
+            weather_met=table("weather/met", WEATHER_MET, "service_day", rebalance=False),
             store=RecordStore(spark, f"{root}/store"),
             line_reports=table("reports/lines", schemas.LINE_REPORTS, "report_day", file_format=CSV),
             vehicle_reports=table("reports/vehicles", schemas.VEHICLE_REPORTS, "report_day", file_format=CSV),

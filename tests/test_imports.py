@@ -43,8 +43,9 @@ def test_an_imported_installation_can_be_analysed(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.weather.read().select("obs_hour", "prcp", "coco"), [(11, 0.4, 7.0)] * 2)
     assert {file: file.stat().st_mtime_ns for file in old.rglob("*")} == files
 
-    analyse(warehouse, [NEW_YEARS_EVE], tables=[layouts.BUS_WEATHER_LINE_STATS])
-    assert_same_rows(warehouse.store.read_all().select("row_key"), [("20221231_18_1",), ("20221231_180_1",)])
+    analyse(warehouse, [NEW_YEARS_EVE])
+    in_rain = warehouse.store.read(layouts.BUS_WEATHER_LINE_STATS).select("row_key")
+    assert_same_rows(in_rain, [("20221231_18_1",), ("20221231_180_1",)])
 
 
 def test_reports_are_read_by_header_and_replace_only_their_days(warehouse, tmp_path):
