@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def expected_sql(name: str) -> str:
-    """DuckDB SQL that states the result of the query ``name``, over views named like the tables."""
+    """The DuckDB SQL of that name, which states a result or a part of one over views named like the tables."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
 
 

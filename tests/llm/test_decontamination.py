@@ -72,10 +72,5 @@ def test_an_empty_benchmark_leaks_nowhere(spark):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
-    quoted = """
-        SELECT doc_id, count(item_id) > 0, coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), [])
-        FROM documents d LEFT JOIN benchmark b
-          ON contains(regexp_replace(d.text, '\\s+', ' ', 'g'), regexp_replace(b.text, '\\s+', ' ', 'g'))
-        GROUP BY doc_id
-    """
+    quoted = queries.expected_sql("verbatim_leaks")
     assert_same_rows(queries.decontamination(spark, sample_dir).drop("least_edits"), sql_rows(quoted, sample_dir))

@@ -64,12 +64,5 @@ def test_the_mix_holds_exactly_the_planned_words(docs):
 
 
 def test_the_query_shares_all_words_by_weight(spark, sample_dir):
-    targets = r"""
-        SELECT source, words::BIGINT, sum(words) OVER () * weight / sum(weight) OVER () AS target, round(target)::BIGINT
-        FROM (
-            SELECT source, sum(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+'))) AS words,
-                   (row_number() OVER (ORDER BY source) - 1) % 3 + 1 AS weight
-            FROM documents GROUP BY source
-        )
-    """
+    targets = queries.expected_sql("uncapped_source_targets")
     assert_same_rows(per_source(queries.source_mix(spark, sample_dir)), sql_rows(targets, sample_dir))
