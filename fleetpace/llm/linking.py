@@ -2,7 +2,8 @@
 
 Members meet in *tiles* of bounded size, where a vectorised comparison runs and only a spanning forest of its links
 comes out. An ordinary group is one tile. A larger one is first cut into overlapping tiles, which costs linear work
-and unites a large cluster. Only the members left outside the largest cluster then meet all others, block by block.
+and unites a large cluster. Only the members that are left outside the largest cluster, and cannot be ruled out
+otherwise, then meet all others, block by block.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,8 +33,9 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Itera
             yield pa.concat_batches(forests)
 
 
-def _links(tiled: DataFrame, compare: Comparison) -> DataFrame:
-    tiles = tiled.groupBy("group", "tile").agg(F.collect_list(F.struct("doc_id", "item")).alias("members"))
+def tile_links(members: DataFrame, compare: Comparison, *tile: str) -> DataFrame:
+    """``(node, component)`` links that span the clusters within each ``tile`` of ``(doc_id, item)`` members."""
+    tiles = members.groupBy(*tile).agg(F.collect_list(F.struct("doc_id", "item")).alias("members"))
     return tiles.select("members").mapInArrow(partial(_link_tiles, compare=compare), "node bigint, component bigint")
 
 
@@ -69,7 +71,7 @@ def _divided_groups(labelled: DataFrame) -> DataFrame:
 
 def _remaining_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
     """One tile for each two blocks of a group, unless both lie inside its main cluster."""
-    in_main = F.col("component") == F.col("main")
+    in_main = F.col("component").eqNullSafe(F.col("main"))
     block = F.when(in_main, F.col("outside") + _block_among("inside")).otherwise(_block_among("outside"))
     partners = F.when(in_main, F.col("outside")).otherwise(F.col("outside") + F.col("inside"))
     return (
@@ -79,26 +81,30 @@ def _remaining_tiles(labelled: DataFrame, divided: DataFrame) -> DataFrame:
     )
 
 
-def cluster_within_groups(members: DataFrame, compare: Comparison) -> DataFrame:
+def cluster_within_groups(
+    members: DataFrame, compare: Comparison, narrow: Callable[[DataFrame], DataFrame] = lambda members: members
+) -> DataFrame:
     """``(node, component)`` for each document that links reach from one with a smaller id, which is the component.
 
     ``members`` has a ``group``, a ``doc_id``, the ``item`` to compare and the ``load``, the share of a block that it
-    fills. ``compare`` gives the matrix of links among some items. A document may belong to several groups. The result
-    is the same as if all pairs within each group had been compared.
+    fills. ``compare`` gives the matrix of links among some items. The result is the same as if all pairs within each
+    group had been compared.
+
+    ``narrow`` gets the members of the large groups that are still divided, with their ``component`` so far. It may
+    drop those that can link to no other component, and clear the component of any that cannot link to one another.
     """
     members = stored(members.withColumn("load", F.least("load", F.lit(1.0))))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.min("doc_id").alias("first_id"))
     large = stored(sizes.where("blocks > 2"))
-    components = connected_components(_links(_overlapping_tiles(members, large), compare), "node", "component")
-    if large.isEmpty():
-        return components
+    first_links = tile_links(_overlapping_tiles(members, large), compare, "group", "tile")
+    components = connected_components(first_links, "node", "component")
     labelled = (
         members.join(large, "group", "semi")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    divided = stored(_divided_groups(labelled))
-    if divided.isEmpty():
+    if large.isEmpty() or (divided := stored(_divided_groups(labelled))).isEmpty():
         return components
-    late_links = _links(_remaining_tiles(labelled, divided), compare)
+    undecided = stored(narrow(labelled.join(divided, "group", "semi")))
+    late_links = tile_links(_remaining_tiles(undecided, stored(_divided_groups(undecided))), compare, "group", "tile")
     return connected_components(components.unionByName(late_links), "node", "component")

@@ -1,8 +1,9 @@
 """Near-duplicate classes by the Jaccard similarity of word shingles.
 
-1. Each document is read once into a HyperMinHash sketch. Of documents with the same words, one represents all.
+1. Each document is read once into a HyperMinHash sketch. Of documents with the same set, one represents all.
 2. Bands of the compressed registers put similar representatives into a common bucket.
 3. Within buckets, the collision-corrected estimate joins those that may reach the threshold into neighbourhoods.
+   A bucket that is too crowded to estimate in one go joins all its members, which can only add candidates.
 4. Within neighbourhoods, the full shingle sets decide. Only here do texts meet.
 """
 
@@ -16,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm import hyperminhash
 from fleetpace.llm.arrays import distinct, gram_hashes, offsets_of, ranges, raw_bytes, run_borders, text_blocks
-from fleetpace.llm.corpus import identified, stored, texts_of, without
-from fleetpace.llm.linking import cluster_within_groups
+from fleetpace.llm.corpus import identified, join_findings, stored, stored_result, texts_of, without
+from fleetpace.llm.linking import cluster_within_groups, tile_links
 from fleetpace.llm.tokens import Tokens, split_at_spaces
+from fleetpace.operators.graph import connected_components
 
 _BLOCK_TEXT_BYTES = 1 << 20
 _SHINGLES_PER_PRODUCT = 2048
@@ -38,12 +40,17 @@ def _shingle_counts(words: Tokens, size: int) -> np.ndarray:
     return np.maximum(words.sizes - size + 1, words.sizes > 0)
 
 
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    words = _words(texts)
+    hashes, starts = words.padded(words.hashes(), size - 1, 0)
+    shingles = gram_hashes(hashes, size)
+    return [distinct(shingles[start : start + count]) for start, count in zip(starts, _shingle_counts(words, size))]
+
+
 def _sketch_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        words = _words(block["text"])
-        hashes, starts = words.padded(words.hashes(), size - 1, 0)
-        shingles = gram_hashes(hashes, size)
-        sets = [distinct(shingles[start : start + count]) for start, count in zip(starts, _shingle_counts(words, size))]
+        sets = _shingle_sets(block["text"], size)
         columns = {
             "doc_id": block["doc_id"],
             "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -54,7 +61,7 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 
 def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
-    """``(group, doc_id)`` for the buckets with several members. Buckets with the same members are one group."""
+    """``(group, size, first_id, doc_id)`` for buckets with several members. Equal buckets are one group."""
     band_bytes = width * hyperminhash.REGISTER_BYTES
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
@@ -65,7 +72,7 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
         F.count("*").alias("size"), F.min("doc_id").alias("first_id"), F.bit_xor(F.xxhash64("doc_id")).alias("ids")
     )
     different = buckets.where("size > 1").groupBy("size", "first_id", "ids").agg(F.min("group").alias("group"))
-    return banded.join(stored(different), "group", "semi")
+    return join_findings(banded, stored(different), "inner", ["group"])
 
 
 def _may_be_similar(sketches: pa.StructArray, threshold: float, deviations: float) -> np.ndarray:
@@ -73,6 +80,16 @@ def _may_be_similar(sketches: pa.StructArray, threshold: float, deviations: floa
     return hyperminhash.could_reach(registers, sketches.field("n_shingles").to_numpy(), threshold, deviations)
 
 
+def _neighbourhoods(sketches: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
+    """``(node, component)``, such that similar documents are in one component and most others in none."""
+    buckets = stored(_shared_buckets(sketches, hyperminhash.band_width(threshold, miss_rate / 2)))
+    crowded = buckets.where(F.col("size") > tile_size).selectExpr("doc_id AS node", "first_id AS component")
+    ordinary = join_findings(sketches, buckets.where(F.col("size") <= tile_size), "inner")
+    estimate = partial(_may_be_similar, threshold=threshold, deviations=-NormalDist().inv_cdf(miss_rate / 20))
+    plausible = tile_links(ordinary.withColumn("item", F.struct("n_shingles", "registers")), estimate, "group")
+    return connected_components(plausible.unionByName(crowded), "node", "component")
+
+
 def shared_shingles(texts: pa.Array, size: int) -> np.ndarray:
     """For each two texts, the exact number of distinct shingles in both. Words are compared, not hashes."""
     words = _words(texts)
@@ -103,6 +120,40 @@ def _are_similar(items: pa.StructArray, size: int, threshold: Fraction) -> np.nd
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        sets = _shingle_sets(block["text"], size)
+        owners = block.drop_columns("text").take(np.arange(len(sets)).repeat(list(map(len, sets))))
+        yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
+def _not_ruled_out(members: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Rule out links in a crowd by how many of its shingles a document shares with any other component at all.
+
+    That share must reach the threshold ``t`` at both ends of a link, and ``2t / (1 + t)`` at one. So pages that have
+    only a template in common, and large classes that merely resemble each other, are never compared pair by pair.
+    """
+    shingles = members.select("doc_id", "component", "item.text").mapInArrow(
+        partial(_list_shingles, size=size), "doc_id bigint, component bigint, shingle bigint"
+    )
+    owners = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("contested"))
+    marked = join_findings(shingles, stored(owners.where("contested")), "left", ["shingle"])
+    counts = marked.groupBy("doc_id").agg(F.count("*").alias("shingles"), F.count("contested").alias("contested"))
+
+    def reaches(share: Fraction) -> Column:
+        return F.col("contested") * share.denominator >= F.col("shingles") * share.numerator
+
+    possible = join_findings(members, counts.where(reaches(threshold)), "inner")
+    return possible.withColumn("component", F.when(reaches(2 * threshold / (1 + threshold)), F.col("component")))
+
+
+def _confirmed_classes(neighbours: DataFrame, size: int, threshold: float, block_size: int) -> DataFrame:
+    load = F.greatest(F.octet_length("text") / _BLOCK_TEXT_BYTES, F.lit(1 / block_size)).alias("load")
+    members = neighbours.select("group", "doc_id", F.struct("text").alias("item"), load)
+    rule = {"size": size, "threshold": Fraction(threshold).limit_denominator()}
+    return cluster_within_groups(members, partial(_are_similar, **rule), partial(_not_ruled_out, **rule))
+
+
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss_rate: float = 1e-5, block_size: int = 128
 ) -> DataFrame:
@@ -116,28 +167,19 @@ def near_duplicate_classes(
     A text with fewer words than a shingle has them as its only one. Null and blank texts have none and are linked to
     nothing. Rows that share an id count once, rows without one are left out, and other columns are ignored.
     """
-    width = hyperminhash.band_width(threshold, miss_rate / 2)
-    estimated = partial(_may_be_similar, threshold=threshold, deviations=-NormalDist().inv_cdf(miss_rate / 20))
-    exact = partial(_are_similar, size=shingle_words, threshold=Fraction(threshold).limit_denominator())
-    least_load = F.lit(1 / block_size)
-
     texts = texts_of(docs)
     schema = "doc_id bigint, n_shingles bigint, set_digest binary, registers binary"
     sketches = stored(texts.mapInArrow(partial(_sketch_texts, size=shingle_words), schema))
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node")))
-    representatives = stored(sketches.join(sets, F.col("doc_id") == F.col("node"), "semi").drop("set_digest"))
-
-    in_buckets = _shared_buckets(representatives, width).join(representatives, "doc_id")
-    sketch = F.struct("n_shingles", "registers").alias("item")
-    near = cluster_within_groups(in_buckets.select("group", "doc_id", sketch, least_load.alias("load")), estimated)
-
-    neighbours = near.selectExpr("component AS group", "explode(array(node, component)) AS doc_id").distinct()
-    load = F.greatest(F.octet_length("text") / _BLOCK_TEXT_BYTES, least_load).alias("load")
-    with_texts = neighbours.join(texts, "doc_id").select("group", "doc_id", F.struct("text").alias("item"), load)
+    representatives = join_findings(sketches.drop("set_digest"), sets.selectExpr("node AS doc_id"), "semi")
+    near = stored_result(lambda: _neighbourhoods(stored(representatives), threshold, miss_rate, 2 * block_size))
+    groups = near.selectExpr("component AS group", "explode(array(node, component)) AS doc_id").distinct()
+    neighbours = join_findings(texts, groups, "inner")
+    classes = stored_result(lambda: _confirmed_classes(neighbours, shingle_words, threshold, block_size))
     return (
         sketches.join(sets, "set_digest", "left")
         .withColumn("node", F.coalesce("node", "doc_id"))
-        .join(cluster_within_groups(with_texts, exact), "node", "left")
+        .join(classes, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

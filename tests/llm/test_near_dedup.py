@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetpace.llm import hyperminhash, queries
+from fleetpace.llm import hyperminhash, near_dedup, queries
 from fleetpace.llm.linking import cluster_within_groups
 from fleetpace.llm.near_dedup import near_duplicate_classes, shared_shingles
 from tests.comparison import assert_same_rows
@@ -71,6 +71,8 @@ def test_classes_equal_comparing_all_pairs(spark, block_size):
     base, drift, edge = words(rng, 120), words(rng, 400), words(rng, 54)
     texts = [" ".join(word if rng.random() > 0.025 else "x" + word for word in base) for _ in range(90)]
     texts += [" ".join(drift[start : start + 100]) for start in range(0, 300, 10)]
+    template = words(rng, 104)
+    texts += [" ".join(template + words(rng, own)) for own in [*range(9, 40), *range(13, 30)]]
     texts += [" ".join(edge), " ".join(edge[:44]), " ".join(edge[11:]), " ".join(base)]
     texts += ["One two", " one\tTWO\n", "one two three", "É", "é", None, "", " ", ""]
     rng.shuffle(texts)
@@ -93,5 +95,20 @@ def test_a_large_cluster_costs_linear_work_in_bounded_tiles(spark):
     assert compared.value < 6000 * 120
 
 
+def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, are_similar, rng = spark.sparkContext.accumulator(0), near_dedup._are_similar, random.Random(4)
+
+    def counted(items, **rule):
+        compared.add(len(items))
+        return are_similar(items, **rule)
+
+    monkeypatch.setattr(near_dedup, "_are_similar", counted)
+    template = words(rng, 104)
+    texts = [" ".join(template + words(rng, 16)) for _ in range(1500)]
+    found = near_duplicate_classes(documents(spark, [*texts, f"{texts[700]} again"]), block_size=10)
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(1500, 700)])
+    assert compared.value < 4 * len(texts)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.near_dedup(spark, sample_dir), sql_rows(queries.expected_sql("near_dedup"), sample_dir))
