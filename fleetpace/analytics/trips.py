@@ -19,12 +19,13 @@ from fleetpace.functions.measures import weather_band
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.distributions import exact_quantiles
 from fleetpace.operators.skew import join_lookup
-from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, along_track, with_runs
+from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, STANDING_MPS, along_track, with_runs
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
 
 LAYOVER_CELLS_PER_DEGREE = 400
 TERMINUS_RADIUS_M = 200.0
+PULL_IN_S = 60
 
 # Buses lay over about equally often at both ends. A place with fewer layovers than this share is a depot or a jam.
 SECOND_TERMINUS_SHARE = 0.2
@@ -76,18 +77,35 @@ def line_termini(pings: DataFrame) -> DataFrame:
     )
 
 
-def _with_terminus(steps: DataFrame) -> DataFrame:
-    """Add the terminus at which a step begins and ends. A lone spike is neither an arrival nor a departure."""
+def _with_sightings(steps: DataFrame) -> DataFrame:
+    """Add the terminus that a fix is ``seen_at``.
+
+    Some routes curl past their terminus before they end there. So being near it does not count in the minutes around
+    a stop at it, except while pulling in and out. It does count for a late bus that turns without stopping.
+    """
     radius = F.least(F.lit(TERMINUS_RADIUS_M), equirectangular_m("a_lat", "b_lat", "a_lon", "b_lon") / 4)
     at_a, at_b = (equirectangular_m("lat", f"{end}_lat", "lon", f"{end}_lon") <= radius for end in "ab")
+    track, stood = along_track(), F.col("is_leg") & (F.col("speed_mps") < STANDING_MPS)
+    stops = (F.col("stop"), *(F.expr(f"{side}(stop) IGNORE NULLS").over(track) for side in ("lag", "lead")))
+    gap_s = F.least(*(F.when(stop.near == F.col("near"), F.abs(stop.clock_s - F.col("clock_s"))) for stop in stops))
+    return (
+        steps.withColumn("near", F.when(at_a, "a").when(at_b, "b"))
+        .withColumn("stop", F.when(stood | F.lead(stood).over(track), F.struct("near", "clock_s")))
+        .withColumn("seen_at", F.when(gap_s.between(PULL_IN_S + 1, MAX_LEG_S), None).otherwise(F.col("near")))
+        .drop("near", "stop")
+    )
+
+
+def _with_terminus(steps: DataFrame) -> DataFrame:
+    """Add the terminus at which a step begins and ends. A lone spike is neither an arrival nor a departure."""
     jumped = F.expr(f"(delta_time_s <= {MAX_LEG_S} AND speed_mps > {MAX_SPEED_MPS}) IS TRUE AND NOT begins_duty")
     seen_at, track = F.col("seen_at"), along_track()
-    spike = F.col("jumped") & F.lead("jumped", default=False).over(track)
+    spike = jumped & F.lead(jumped, default=False).over(track)
     return (
-        steps.withColumns({"seen_at": F.when(at_a, "a").when(at_b, "b"), "jumped": jumped})
+        _with_sightings(steps)
         .withColumn("to_terminus", F.when(spike, F.lag(seen_at).over(track)).otherwise(seen_at))
         .withColumn("from_terminus", F.lag("to_terminus").over(track))
-        .drop("seen_at", "jumped")
+        .drop("seen_at")
     )
 
 
@@ -122,8 +140,8 @@ def piece_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame
     ``termini`` has the columns of :func:`line_termini`, and is found by it unless given.
     """
     termini = materialize(line_termini(pings)) if termini is None else termini
-    # Whether a date's first step opens a piece depends on the two fixes before it, and on whether they are spikes.
-    steps = _with_terminus(join_lookup(duty_steps(pings, 2 * DUTY_BREAK_S + MAX_LEG_S), termini, ["line"], "left"))
+    # Whether a date's first step opens a piece depends on the two fixes before it, and on the minutes before those.
+    steps = _with_terminus(join_lookup(duty_steps(pings, 2 * DUTY_BREAK_S + 3 * MAX_LEG_S), termini, ["line"], "left"))
     track = along_track()
     stayed = F.col("stays") & F.lag("stays").over(track)
     marked = (

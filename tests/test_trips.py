@@ -105,6 +105,15 @@ def test_loops_short_shuttles_and_a_trip_of_thirty_hours_are_trips(pieces):
     assert_same_rows(found, [*expected, ("far", "a_to_b", 30 * 3600, 1)])
 
 
+def test_curling_past_a_terminus_is_no_arrival_but_turning_there_is(spark, termini):
+    # On the 800 m line: out, past its far end and back into it; then to the near end and out again without a stop.
+    shares = [0, 0, 0.5, 1, 1.4, 1, 1, 1, 0.5, 0, 0.5]
+    rows = [ping("1", EVENING + timedelta(minutes=n), *on_800_metres(at), line="Z2") for n, at in enumerate(shares)]
+    found = trips.detect_trips(frame(spark, rows, schemas.PINGS), frame(spark, [], schemas.WEATHER_HOURS), termini)
+    expected = [("layover", 60), ("trip", 240), ("layover", 120), ("trip", 120), ("partial", 60)]
+    assert rows_of(found.orderBy("start_time").select("kind", "duration_s")) == expected
+
+
 def test_stretches_that_fit_no_trip_are_kept_with_a_reason(pieces):
     unassigned = pieces.where("kind = 'unassigned'").select("vehicle_number", "direction", "reason", "duration_s")
     assert_same_rows(unassigned, [("lost", None, "no_line", 120), ("new", None, "no_termini", 180)])
