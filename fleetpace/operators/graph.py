@@ -1,19 +1,27 @@
 """Connected components and shortest paths. Both run until they are exact, and store the result of each pass."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.operators import kernels
-from fleetpace.operators.skew import join_lookup
+from fleetpace.operators.skew import join_lookup, max_group_rows
 from fleetpace.session import WorkingTable, materialize
 
+# A link is two numbers, so a task can hold far more of them than of whole rows.
+_LINKS_PER_ROW = 10
+
+
+def _oriented(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Links that point from the greater ``node`` to the lesser ``parent``."""
+    links = pairs.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    return links.where("node != parent")
+
 
 def _links(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Distinct links that point from the greater ``node`` to the lesser ``parent``."""
-    oriented = pairs.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    return oriented.where("node != parent").distinct()
+    return _oriented(pairs, left, right).distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -43,13 +51,15 @@ def _small_star(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for each node but the least of its component, which names the component.
 
-    Every task first contracts the edges that it holds. What spans tasks is merged by alternating large-star
+    Every task first contracts as many edges as it can hold. What spans tasks is merged by alternating large-star
     and small-star steps (Kiveris et al., 2014), whose number grows only with the logarithm of the graph.
     """
-    links, passes = _links(edges, left, right), WorkingTable()
+    links, passes = _oriented(edges, left, right), WorkingTable()
     while True:
-        links = passes.replace(links.mapInArrow(kernels.contract_partition, links.schema))
-        if _forms_stars(links):
+        links = passes.replace(links)
+        tasks = math.ceil(links.count() / (_LINKS_PER_ROW * max_group_rows(links))) or 1
+        links = passes.replace(links.coalesce(tasks).mapInArrow(kernels.contract_partition, links.schema))
+        if tasks == 1 or _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
 

@@ -27,6 +27,11 @@ def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def max_group_rows(rows: DataFrame) -> int:
+    """How many rows of one group the session lets a task hold."""
+    return _limit(rows, MAX_GROUP_ROWS)
+
+
 def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -46,7 +51,7 @@ _Marker = Callable[[DataFrame, Column], DataFrame]
 def _oversized_marker(rows: DataFrame, keys: Sequence[ColumnOrName]) -> _Marker | None:
     """A function that adds the flag ``_oversized`` to rows by their group's hash, or None if no group needs it."""
     sizes = rows.groupBy(_group_hash(keys).alias("_hash")).count()
-    hashes = sizes.where(F.col("count") > _limit(rows, MAX_GROUP_ROWS)).select("_hash")
+    hashes = sizes.where(F.col("count") > max_group_rows(rows)).select("_hash")
     listed = [value for (value,) in hashes.orderBy("_hash").take(MAX_LISTED_GROUPS + 1)]
     if not listed:
         return None
@@ -131,7 +136,7 @@ def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     placed = ranged.drop("_origin").sortWithinPartitions(*keys, *order)
     # Range borders differ from one evaluation to the next, so the places are fixed before they are used twice.
     fixed = materialize(placed.withColumn("_place", F.monotonically_increasing_id()))
-    return fixed.withColumn("_slice", F.expr(f"_place div {_limit(rows, MAX_GROUP_ROWS)}"))
+    return fixed.withColumn("_slice", F.expr(f"_place div {max_group_rows(rows)}"))
 
 
 def _look_back_in_slices(
