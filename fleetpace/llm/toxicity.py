@@ -117,7 +117,7 @@ def _learned_weights(counts: DataFrame, max_terms: int) -> dict[str, float]:
     witnesses = F.least(F.col("documents") * _WITNESSES_PER_DOCUMENT, F.bit_count("contexts"))
     surprise = witnesses / share * (share * F.log(share / base) + clean_part)
     leaning = counts.where(eligible & ((share - base) / (1 - base) >= _MIN_LIFT)).withColumn("surprise", surprise)
-    # Chance reaches a surprise of s with a probability below exp(-s), so this admits less than one false entry.
+    # Chance reaches a surprise of s with a probability below exp(-s), so few of the tested pass by chance.
     chosen = leaning.where(F.col("surprise") >= math.log(tested + 100)).orderBy(F.desc("surprise"), "entry")
     return dict(chosen.select("entry", F.col("toxic") / (uses + 1)).take(max_terms))
 
