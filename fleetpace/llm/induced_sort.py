@@ -8,6 +8,7 @@ import numpy as np
 from fleetpace.llm.arrays import eight_bytes_at, offsets_of, ranges, run_borders
 
 _BUCKETS_PER_LOOK = 2048
+_FEW_SLOTS = 128
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -27,10 +28,19 @@ def _append(slots: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, buckets:
     heads[used] += counts
 
 
+def _scan_singly(slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray, start: int, stop: int) -> None:
+    slots, heads, bucket_before = map(memoryview, (slots, heads, bucket_before))
+    for suffix in slots[start:stop]:
+        if (bucket := bucket_before[suffix]) >= 0:
+            slots[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
 def _sweep(slots: np.ndarray, sizes: np.ndarray, buckets: np.ndarray, wanted: np.ndarray) -> None:
     """Scan the slots once, and let each suffix place its predecessor if that is ``wanted``.
 
-    All slots up to the first one that still waits for its suffix are final, so they are scanned in one step.
+    All slots up to the first one that still waits for its suffix are final, so they are scanned in one step. Where
+    that would be only a few, as in long runs, a plain loop is faster.
     """
     heads = offsets_of(sizes)[:-1]
     ends = heads + np.bincount(buckets[wanted], minlength=len(sizes))
@@ -38,15 +48,19 @@ def _sweep(slots: np.ndarray, sizes: np.ndarray, buckets: np.ndarray, wanted: np
     scanned = bucket = 0
     while bucket < len(sizes):
         waiting = heads[bucket : bucket + _BUCKETS_PER_LOOK] < ends[bucket : bucket + _BUCKETS_PER_LOOK]
-        first = waiting.argmax()
+        first = int(waiting.argmax())
         if not waiting[first]:
             bucket += _BUCKETS_PER_LOOK
             continue
         bucket += first
-        suffixes, scanned = slots[scanned : heads[bucket]], heads[bucket]
-        targets = bucket_before[suffixes]
-        inducing = (targets >= 0).nonzero()[0]
-        _append(slots, heads, suffixes[inducing] - 1, targets[inducing])
+        start, scanned = scanned, int(heads[bucket])
+        if scanned - start < _FEW_SLOTS:
+            scanned = start + 2 * _FEW_SLOTS
+            _scan_singly(slots, heads, bucket_before, start, scanned)
+        else:
+            targets = bucket_before.take(slots[start:scanned])
+            inducing = (targets >= 0).nonzero()[0]
+            _append(slots, heads, slots[start:scanned][inducing] - 1, targets[inducing])
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ substrings, so equal windows have equal anchors wherever they stand. Consecutive
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,12 +33,12 @@ from fleetpace.llm.arrays import (
     scramble,
     text_blocks,
 )
-from fleetpace.llm.corpus import stored, texts_of
+from fleetpace.llm.corpus import join_findings, stored, stored_result, texts_of
 from fleetpace.llm.induced_sort import permuted_common_prefixes, suffix_array
 from fleetpace.session import shuffle_partitions
 
 _SECTION_WINDOWS = 1 << 16
-_PIECE_WINDOWS = 1 << 10
+_PIECE_WINDOWS = 1 << 8
 _SEPARATOR = 0xFF
 
 
@@ -81,7 +82,8 @@ def _cut(block: pa.RecordBatch, length: int) -> _Pieces:
     valid = within_text[borders[:-1]]
     first, end = borders[:-1][valid], borders[1:][valid]
     row = np.searchsorted(offsets, first, "right") - 1
-    start, anchor = first - offsets[row], hashes[chosen[first]].view(np.int64)
+    # Repetitive text has few hashes to choose from and thus large minima, which would gather in a few ranges.
+    start, anchor = first - offsets[row], scramble(hashes[chosen[first]]).view(np.int64)
 
     # Periodic text meets one anchor again and again, and would otherwise fall into a piece per period.
     merged = run_borders(row, anchor, start // _PIECE_WINDOWS)
@@ -171,14 +173,15 @@ def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    for shard in text_blocks(batches, shard_bytes):
-        yield from _search_shard(shard, length)
+    quarters = text_blocks(batches, shard_bytes // 4 + 1)
+    while blocks := list(islice(quarters, 4)):
+        yield from _search_shard(pa.concat_batches(blocks), length)
 
 
 def _repeats(contents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """``(doc_id, start, end)`` of spans that together cover exactly the windows that also occur earlier."""
     sections = _sections(contents, length)
-    pieces = sections.join(stored(_unique_pieces(sections, length)), ["doc_id", "base"], "left").mapInArrow(
+    pieces = join_findings(sections, stored(_unique_pieces(sections, length)), "left", ["doc_id", "base"]).mapInArrow(
         partial(_list_shared_pieces, length=length), "anchor bigint, doc_id bigint, start bigint, text binary"
     )
     order = ["anchor", "doc_id", "start"]
@@ -213,7 +216,7 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 21) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept, text)``: each document without the long strings that also start earlier.
 
     A byte goes if it lies in ``min_bytes`` bytes of UTF-8 that also start in a document with a smaller id, or earlier
@@ -222,14 +225,14 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, shard_byte
     character that a cut split. Null, empty and short texts lose nothing. Rows that share an id count once, rows
     without one are left out, and other columns are ignored.
 
-    A task needs about a hundred times ``shard_bytes`` of memory; the result does not depend on it.
+    A task needs up to a hundred times ``shard_bytes`` of memory; the result does not depend on it.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     contents = texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
-    removed = stored(_maximal_spans(_repeats(contents, min_bytes, shard_bytes)))
+    removed = stored_result(lambda: _maximal_spans(_repeats(contents, min_bytes, shard_bytes)))
     return (
-        contents.join(removed, "doc_id", "left")
+        join_findings(contents, removed, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("kept", _without(F.col("content"), F.col("spans")))
         .selectExpr("doc_id", "bigint(length(content)) AS n_bytes", "spans", "kept")
