@@ -50,11 +50,11 @@ def _hashes_and_endings(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray
 
 
 class _Examples(NamedTuple):
-    """For each word of a block: its hash, the inputs around it, its class, and its count if it is frequent."""
+    """For each word of a block: the inputs around it, its hash, its class, and its count if it is frequent."""
 
     words: Tokens
-    hashes: np.ndarray
     contexts: np.ndarray
+    hashes: np.ndarray
     classes: np.ndarray
     counts: np.ndarray
 
@@ -73,13 +73,14 @@ class FrequentWords:
         around = np.delete(np.arange(-_SHAPE.reach, _SHAPE.reach + 1), _SHAPE.reach)
         for block in text_blocks(batches):
             words, hashes, endings = _hashes_and_endings(block["text"])
-            at = by_hash[:-1].searchsorted(hashes)
+            ascending, at = hashes.argsort(), np.empty(len(hashes), np.intp)
+            at[ascending] = by_hash[:-1].searchsorted(hashes[ascending])
             rank = np.where(by_hash[at] == hashes, ranks[at], -1)
             inputs = np.where((rank >= 0) & (rank < _WORD_INPUTS), rank, _WORD_INPUTS + endings).astype(np.int16)
             classes = np.where((rank >= 0) & (rank < _WORD_CLASSES), rank, _WORD_CLASSES + endings % _ENDING_CLASSES)
             row, starts = words.padded(inputs[words.codes], _SHAPE.reach, _EDGE_INPUT)
             contexts = row[ranges(starts, words.sizes)[:, None] + around]
-            yield block, _Examples(words, hashes[words.codes], contexts, classes[words.codes], counts[rank][words.codes])
+            yield block, _Examples(words, contexts, *(known[words.codes] for known in (hashes, classes, counts[rank])))
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> FrequentWords:
-    """As many words as a common least count allows without exceeding ``limit``."""
-    count, words = np.array(vocabulary.groupBy("count").count().collect(), np.int64).reshape(-1, 2).T
+    """The words above a least count, which is chosen on a logarithmic scale so that they are at most ``limit``."""
+    histogram = vocabulary.groupBy(F.floor(16 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    _, count, words = np.array(histogram.collect(), np.int64).reshape(-1, 3).T
     order = np.argsort(-count)
     too_rare = count[order][np.cumsum(words[order]) > limit].max(initial=0)
     top = vocabulary.where(F.col("count") > int(too_rare)).toArrow()
@@ -164,7 +166,7 @@ def _score_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Each text's score but for the log-counts of its ``rare`` words, which are listed."""
     network, log_totals = WindowNetwork(_SHAPE, parameters), np.log(frequent.class_totals)
-    for block, (words, hashes, contexts, classes, counts) in frequent.examples(batches):
+    for block, (words, contexts, hashes, classes, counts) in frequent.examples(batches):
         scores = np.log(np.maximum(counts, 1)) - log_totals[classes]
         for start in range(0, len(classes), _BATCH_WORDS):
             some = slice(start, start + _BATCH_WORDS)

@@ -18,21 +18,15 @@ class NetworkShape:
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of the embeddings, and of the weights and biases of both layers."""
+        """The shapes of the embeddings, the hidden weights and biases, and the output weights with their biases."""
         window = 2 * self.reach * self.embedding
-        return [
-            (self.inputs, self.embedding),
-            (self.hidden, window),
-            (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-        ]
+        return [(self.inputs, self.embedding), (self.hidden, window), (self.hidden, 1), (self.classes, self.hidden + 1)]
 
     def initial_parameters(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that ignore the context and predict each class by its share."""
         size = sum(map(math.prod, self.layers))
         network = WindowNetwork(self, np.random.default_rng(seed).normal(0, 0.15, size))
-        network.hidden_bias[:], network.output[:], network.output_bias[:, 0] = 0.1, 0, np.log(class_shares)
+        network.hidden_bias[:], network.output[:], network.output[:, -1] = 0.1, 0, np.log(class_shares)
         return network.parameters
 
 
@@ -42,41 +36,44 @@ class WindowNetwork:
     def __init__(self, shape: NetworkShape, parameters: np.ndarray):
         self.parameters = parameters.astype(np.float32)
         parts = np.split(self.parameters, np.cumsum([math.prod(layer) for layer in shape.layers])[:-1])
-        self.embeddings, self.hidden, self.hidden_bias, self.output, self.output_bias = (
-            part.reshape(layer) for part, layer in zip(parts, shape.layers)
-        )
+        self.embeddings, self.hidden, self.hidden_bias, self.output = map(np.reshape, parts, shape.layers)
+        self._embedding_cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The embedded windows by row, and the activations and the logits, which are at most 0, by column."""
         windows = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        activations = self.hidden @ windows.T
-        activations += self.hidden_bias
+        # The last activation is always 1, which makes the output biases part of the matrix products.
+        activations = np.ones((len(self.hidden) + 1, len(contexts)), np.float32)
+        np.matmul(self.hidden, windows.T, out=activations[:-1])
+        activations[:-1] += self.hidden_bias
         np.maximum(activations, 0, out=activations)
         logits = self.output @ activations
-        logits += self.output_bias
         logits -= logits.max(axis=0)
         return windows, activations, logits
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class given its row of input numbers."""
         logits = self._forward(contexts)[2]
-        return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+        chosen = logits[classes, np.arange(len(classes))]
+        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the parameters."""
         windows, activations, logits = self._forward(contexts)
+        # The softmax is left unnormalised, and its totals are divided out of the two much smaller products.
         at_output = np.exp(logits, out=logits)
-        at_output *= 1 / at_output.sum(axis=0)
-        at_output[classes, np.arange(len(classes))] -= 1
-        at_hidden = self.output.T @ at_output
-        at_hidden *= activations > 0
-
-        inputs, width = self.embeddings.shape
-        at_windows = (self.hidden.T @ at_hidden).reshape(-1, width, len(classes)).swapaxes(0, 1)
-        slots = contexts.T.astype(np.intp).ravel()
-        at_embeddings = np.stack([np.bincount(slots, column.ravel(), inputs) for column in at_windows], axis=1)
-        layers = (at_embeddings, at_hidden @ windows, at_hidden.sum(1), at_output @ activations.T, at_output.sum(1))
-        return np.concatenate([layer.ravel() for layer in layers], dtype=np.float32) / len(classes)
+        totals = at_output.sum(axis=0)
+        at_output[classes, np.arange(len(classes))] -= totals
+        scale = (activations > 0) * (1 / (totals * len(classes)))
+        at_hidden = self.output[:, :-1].T @ at_output
+        at_hidden *= scale[:-1]
+        activations *= scale
+
+        at_embeddings = np.zeros(self.embeddings.size, np.float32)
+        cells = self._embedding_cells.take(contexts, axis=0)
+        np.add.at(at_embeddings, cells.ravel(), (at_hidden.T @ self.hidden).ravel())
+        layers = (at_embeddings, at_hidden @ windows, at_hidden.sum(axis=1), at_output @ activations.T)
+        return np.concatenate([layer.ravel() for layer in layers])
 
 
 class Adam:
