@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.distributions import top_per_group
 from fleetpace.session import materialize
-from fleetpace.streaming.history import TouchedHours, with_clock_hour
+from fleetpace.sources.partitioned import partition_values
+from fleetpace.streaming.history import day_of, with_clock_hour, with_day_hour
 from fleetpace.streaming.job import LiveJob
 
 STUCK_AFTER_LANDINGS = 5
@@ -20,20 +21,22 @@ class StuckTrackers(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        landing = f"{_REPORT_TYPES}, clock_hour int, landed_at timestamp_ntz"
-        self.landings = self.table("landings", landing, "service_day", sort_by=["clock_hour"], rebalance=False)
+        landing = f"{_REPORT_TYPES}, day_hour string, landed_at timestamp_ntz"
+        self.landings = self.table("landings", landing, "day_hour")
         self.alerts = self.table(
             "alerts", f"{_REPORT_TYPES}, first_landed_at timestamp_ntz, alerted_at timestamp_ntz", "service_day"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_clock_hour(stream.dropna(subset=_REPORT), parse_clock("ping_time")).select(*self.landings.columns)
+        reports = with_clock_hour(stream.dropna(subset=_REPORT), parse_clock("ping_time"))
+        return with_day_hour(reports).select(*self.landings.columns)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        touched = TouchedHours.of(batch)
-        stored = touched.read(self.landings).withColumn("stored", F.lit(True))
+        hours = partition_values(batch, "day_hour")
+        stored = self.landings.read(hours).join(batch.select(*_REPORT).distinct(), _REPORT, "semi")
         landings = (
-            stored.unionByName(batch.withColumn("stored", F.lit(False)))
+            stored.withColumn("stored", F.lit(True))
+            .unionByName(batch.withColumn("stored", F.lit(False)))
             .groupBy(*self.landings.columns)
             .agg(F.bool_or("stored").alias("stored"))
         )
@@ -42,7 +45,8 @@ class StuckTrackers(LiveJob):
         def landing(place: int, name: str) -> DataFrame:
             return earliest.where(F.col("place") == place).select(*_REPORT, F.col("landed_at").alias(name))
 
-        unreported = landing(STUCK_AFTER_LANDINGS, "alerted_at").join(self.alerts.read(touched.days), _REPORT, "anti")
+        raised = self.alerts.read(map(day_of, hours))
+        unreported = landing(STUCK_AFTER_LANDINGS, "alerted_at").join(raised, _REPORT, "anti")
         self.alerts.append(unreported.join(landing(1, "first_landed_at"), _REPORT))
         self.landings.append(earliest.where("NOT stored"))
 

@@ -38,6 +38,11 @@ def with_day_part(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day_part", F.concat_ws("_", "service_day", part))
 
 
+def day_of(partition: str) -> str:
+    """The service day of a ``day_hour`` or a ``day_part``."""
+    return partition.partition("_")[0]
+
+
 @dataclass(frozen=True)
 class TouchedHours:
     """The clock hours that a batch has pings for: at most 27 per service day."""

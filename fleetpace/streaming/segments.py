@@ -9,7 +9,7 @@ from fleetpace.operators.pings import timed_pings
 from fleetpace.operators.segments import VEHICLE_DAY, with_movement
 from fleetpace.operators.skew import with_max_before
 from fleetpace.sources.partitioned import partition_values
-from fleetpace.streaming.history import with_day_part
+from fleetpace.streaming.history import day_of, with_day_part
 from fleetpace.streaming.job import LiveJob
 
 _VEHICLE_DAY = "service_day string, vehicle_number string"
@@ -56,7 +56,7 @@ class LiveSegments(LiveJob):
         )
         self.segments.overwrite(accepted_segments(batch, last_positions).withColumn("batch_no", F.lit(batch_no)))
 
-        written = self.segments.read(part.partition("_")[0] for part in parts).where(F.col("batch_no") == batch_no)
+        written = self.segments.read(map(day_of, parts)).where(F.col("batch_no") == batch_no)
         origin = F.expr("IF(prev_time IS NULL, NULL, struct(prev_time AS ping_time, prev_lat AS lat, prev_lon AS lon))")
         moved = written.groupBy(*VEHICLE_DAY, "batch_no").agg(
             F.min_by(origin, "ping_time").alias("before_batch"),

@@ -10,7 +10,7 @@ from fleetpace.operators.skew import join_lookup, with_previous
 from fleetpace.operators.statistics import VEHICLE_KEY, travel_totals
 from fleetpace.session import concurrently, materialize
 from fleetpace.sources.partitioned import partition_values
-from fleetpace.streaming.history import with_clock_hour, with_day_hour, with_day_part
+from fleetpace.streaming.history import day_of, with_clock_hour, with_day_hour, with_day_part
 from fleetpace.streaming.job import LiveJob
 
 _VEHICLE_HOUR = (*VEHICLE_DAY, "clock_hour")
@@ -73,8 +73,8 @@ class LiveVehicleStats(LiveJob):
 
     def _recompute_days(self, vehicles: DataFrame) -> None:
         parts = partition_values(with_day_part(vehicles), "day_part")
-        days = tuple({part.partition("_")[0] for part in parts})
-        summaries = self.hours.read(hour for hour in self.hours.partitions() if hour.startswith(days))
+        days = set(map(day_of, parts))
+        summaries = self.hours.read(hour for hour in self.hours.partitions() if day_of(hour) in days)
         stats = stats_from_summaries(join_lookup(summaries, vehicles, VEHICLE_DAY, "semi"))
         self.stats.upsert(with_day_part(stats), VEHICLE_KEY, parts)
 

@@ -16,6 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("fleetpace-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
