@@ -3,7 +3,7 @@
 1. Each document is read once into a HyperMinHash sketch. Of documents with the same set, one represents all.
 2. Bands of the compressed registers put similar representatives into a common bucket.
 3. Within buckets, the collision-corrected estimate joins those that may reach the threshold into neighbourhoods.
-   A bucket that is too crowded to estimate in one go joins all its members, which can only add candidates.
+   Buckets that are too crowded to estimate in one go form further neighbourhoods of all their members.
 4. Within neighbourhoods, the full shingle sets decide. Only here do texts meet.
 """
 
@@ -81,13 +81,16 @@ def _may_be_similar(sketches: pa.StructArray, threshold: float, deviations: floa
 
 
 def _neighbourhoods(sketches: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
-    """``(node, component)``, such that similar documents are in one component and most others in none."""
+    """``(group, node)`` for all but the first ``group.component`` of each neighbourhood. A node has at most two."""
     buckets = stored(_shared_buckets(sketches, hyperminhash.band_width(threshold, miss_rate / 2)))
     crowded = buckets.where(F.col("size") > tile_size).selectExpr("doc_id AS node", "first_id AS component")
     ordinary = join_findings(sketches, buckets.where(F.col("size") <= tile_size), "inner")
     estimate = partial(_may_be_similar, threshold=threshold, deviations=-NormalDist().inv_cdf(miss_rate / 20))
     plausible = tile_links(ordinary.withColumn("item", F.struct("n_shingles", "registers")), estimate, "group")
-    return connected_components(plausible.unionByName(crowded), "node", "component")
+    # Kept apart, the near copies within a crowd find each other without a search through all of it.
+    near, crowds = (connected_components(links, "node", "component") for links in (plausible, crowded))
+    both = near.withColumn("crowd", F.lit(False)).unionByName(crowds.withColumn("crowd", F.lit(True)))
+    return both.select(F.struct("component", "crowd").alias("group"), "node")
 
 
 def shared_shingles(texts: pa.Array, size: int) -> np.ndarray:
@@ -173,7 +176,7 @@ def near_duplicate_classes(
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node")))
     representatives = join_findings(sketches.drop("set_digest"), sets.selectExpr("node AS doc_id"), "semi")
     near = stored_result(lambda: _neighbourhoods(stored(representatives), threshold, miss_rate, 2 * block_size))
-    groups = near.selectExpr("component AS group", "explode(array(node, component)) AS doc_id").distinct()
+    groups = near.selectExpr("group", "explode(array(node, group.component)) AS doc_id").distinct()
     neighbours = join_findings(texts, groups, "inner")
     classes = stored_result(lambda: _confirmed_classes(neighbours, shingle_words, threshold, block_size))
     return (

@@ -95,7 +95,8 @@ def test_a_large_cluster_costs_linear_work_in_bounded_tiles(spark):
     assert compared.value < 6000 * 120
 
 
-def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "copied"), [(16, 1), (40, 750)])
+def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, monkeypatch, own_words, copied):
     compared, are_similar, rng = spark.sparkContext.accumulator(0), near_dedup._are_similar, random.Random(4)
 
     def counted(items, **rule):
@@ -104,10 +105,12 @@ def test_pages_that_share_only_a_template_are_not_compared_pair_by_pair(spark, m
 
     monkeypatch.setattr(near_dedup, "_are_similar", counted)
     template = words(rng, 104)
-    texts = [" ".join(template + words(rng, 16)) for _ in range(1500)]
-    found = near_duplicate_classes(documents(spark, [*texts, f"{texts[700]} again"]), block_size=10)
-    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(1500, 700)])
-    assert compared.value < 4 * len(texts)
+    texts = [" ".join(template + words(rng, own_words)) for _ in range(1500)]
+    texts += [f"{text} again" for text in texts[700 : 700 + copied]]
+    found = near_duplicate_classes(documents(spark, texts), block_size=10).where("NOT kept")
+    assert_same_rows(found.select("doc_id", "component_id"), [(1500 + n, 700 + n) for n in range(copied)])
+    # A document lies in at most two neighbourhoods, and in two tiles of each. All pairs would put it into 150.
+    assert compared.value < 5 * len(texts)
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
