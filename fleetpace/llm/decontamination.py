@@ -16,13 +16,14 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.arrays import distinct, gram_hashes, offsets_of, portions, ranges, text_blocks
 from fleetpace.llm.cgk import EditHasher, calibrated_hasher
-from fleetpace.llm.corpus import identified, stored, texts_of, whole_text, without
+from fleetpace.llm.corpus import identified, stored, texts_of, whole_text
 from fleetpace.llm.tokens import plain_words
+from fleetpace.session import WorkingTable
 
 # Items are rounded down to one of these sizes. A longer item is indexed in parts, of which one has few edits.
 _WINDOW_SIZES = np.array([1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 32, 40, 50, 64])
@@ -85,6 +86,8 @@ class BenchmarkIndex:
     """The words and keys of one block of items."""
 
     def __init__(self, items: pa.Table, max_edit_share: float, recall: float, seed: int):
+        if not 0 < recall < 1 or not 0 <= max_edit_share < 1:
+            raise ValueError("recall and max_edit_share must be shares below 1")
         words = plain_words(items["text"].combine_chunks())
         self.item_ids, self.words, self.offsets = items["item_id"].to_pylist(), words.hashes(), words.offsets
         self.max_edits = (words.sizes * max_edit_share + 1e-9).astype(np.int64)
@@ -181,8 +184,6 @@ def find_leaks(
     and texts without words match nothing. In both tables, rows that share an id count once, rows without one are left
     out, and other columns are ignored.
     """
-    if not 0 < recall < 1 or not 0 <= max_edit_share < 1:
-        raise ValueError("recall and max_edit_share must be shares below 1")
     texts, found = texts_of(docs), []
     for block in _item_blocks(items, block_characters):
         search = partial(_search_texts, index=BenchmarkIndex(block, max_edit_share, recall, seed))
@@ -202,7 +203,28 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, max_edit_share: float = 0.2) -> DataFrame:
-    """The rows in which :func:`find_leaks` finds no item, unchanged."""
-    docs = identified(docs)
-    return without(docs, find_leaks(docs, items, max_edit_share))
+def _is_clean(index: BenchmarkIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in text_blocks(pa.record_batch({"text": texts}) for texts in batches):
+            leaking = [number for number, *_ in index.search(block["text"])]
+            yield pa.array(np.isin(np.arange(len(block)), leaking, invert=True))
+
+    return is_clean(whole_text())
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    max_edit_share: float = 0.2,
+    recall: float = 0.99,
+    block_characters: int = 2_000_000,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` finds no item, unchanged. They are filtered where they are read."""
+    docs, survivors = identified(docs), WorkingTable()
+    for number, block in enumerate(_item_blocks(items, block_characters)):
+        if number:
+            docs = stored(docs, survivors)
+        docs = docs.where(_is_clean(BenchmarkIndex(block, max_edit_share, recall, seed)))
+    return docs

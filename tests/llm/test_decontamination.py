@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetpace.llm import cgk, queries
-from fleetpace.llm.decontamination import best_occurrence, find_leaks
+from fleetpace.llm.decontamination import best_occurrence, drop_contaminated, find_leaks
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, edit_distances, prose, sql_rows, words
@@ -63,7 +63,9 @@ def test_case_and_punctuation_hide_nothing_and_unusable_items_match_nothing(spar
     items += [(4, "?!"), (5, None), (None, question)]
     texts = [f"{prose(random.Random(2), 30_000)} WHICH river,\nflows through the “old” town of łomża", "no " * 500]
     texts += ["Which river flows through", "the old town of Łomża?"]
-    found = find_leaks(documents(spark, texts), frame(spark, items, ITEMS), block_characters=block_characters)
+    tables = documents(spark, texts), frame(spark, items, ITEMS)
+    assert rows_of(drop_contaminated(*tables, block_characters=block_characters)) == [(2, texts[2])]
+    found = find_leaks(*tables, block_characters=block_characters)
     assert_same_rows(found, [(0, 1, 0, 30_009), (0, 2, 0, 30_009), (0, 6, 0, 30_009), (3, 6, 0, 5), (1, 3, 0, 12)])
 
 
