@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpace.analytics import encounters, lines, network, routes, sketches, track_forms, trackers, trips, vehicles
+from fleetpace.analytics import (
+    closures,
+    encounters,
+    lines,
+    network,
+    routes,
+    sketches,
+    track_forms,
+    trackers,
+    trips,
+    vehicles,
+)
 from fleetpace.operators.tracks import track_fixes, track_legs
 from fleetpace.session import scratch_folder
 from fleetpace.sources.partitioned import PartitionedTable
@@ -114,6 +125,11 @@ def route_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.deviations(load_pings_with_roadworks(spark, data_dir))
 
 
+def street_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find closed streets: the places and hours in which several buses took a detour."""
+    return closures.street_closures(route_deviations(spark, data_dir))
+
+
 def interlined_line_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the lines that share vehicles, since delays can spread within such a group."""
     return network.interlined_groups(_pings(spark, data_dir))

@@ -1,38 +1 @@
-WITH pooled_fixes AS (
-    SELECT vehicle_number, try_cast(ping_time AS TIMESTAMP) AS t, lat, lon, line, brigade
-    FROM (SELECT * FROM pings UNION ALL BY NAME SELECT * FROM roadworks_pings)
-    WHERE vehicle_number IS NOT NULL AND lat BETWEEN 51 AND 54 AND lon BETWEEN 19 AND 23 AND t IS NOT NULL
-      AND regexp_full_match(ping_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND ping_time NOT LIKE '0000%'
-    QUALIFY row_number() OVER (PARTITION BY vehicle_number, t ORDER BY lat, lon, line, brigade) = 1
-),
-flagged AS (
-    SELECT *, floor(lat * 1000) AS y, floor(lon * 500) AS x, date_diff('second', lag(t) OVER w, t) AS secs,
-           6371000 * sqrt((radians(lon - lag(lon) OVER w) * cos(radians((lat + lag(lat) OVER w) / 2))) ** 2
-                          + radians(lat - lag(lat) OVER w) ** 2) AS metres,
-           secs IS NULL OR secs > 1800 OR line IS DISTINCT FROM lag(line) OVER w
-               OR brigade IS DISTINCT FROM lag(brigade) OVER w AS begins
-    FROM pooled_fixes WINDOW w AS (PARTITION BY vehicle_number ORDER BY t)
-),
-on_duty AS (
-    SELECT *, sum(begins::INT) OVER w AS duty, lead(begins, 1, true) OVER w AS ends
-    FROM flagged WINDOW w AS (PARTITION BY vehicle_number ORDER BY t) QUALIFY line <> ''
-),
-usual_cells AS (
-    SELECT line, y, x, true AS usual
-    FROM (
-        SELECT DISTINCT line, vehicle_number, duty, y + dy AS y, x + dx AS x
-        FROM (SELECT *, unnest([-1, 0, 1]) AS dx FROM (SELECT *, unnest([-1, 0, 1]) AS dy FROM on_duty))
-    ) JOIN (SELECT line, count(*) AS duties FROM on_duty WHERE begins GROUP BY line) USING (line)
-    GROUP BY line, y, x, duties HAVING 5 * count(*) >= duties
-),
-stretches AS (
-    SELECT *, count(usual) OVER w AS stretch, lag(usual) OVER w IS NULL AS continues
-    FROM on_duty LEFT JOIN usual_cells USING (line, y, x)
-    WINDOW w AS (PARTITION BY vehicle_number, duty ORDER BY t)
-)
-SELECT vehicle_number, min(t) AS start_time, max(t) AS end_time, line, brigade, arg_min(lat, t) AS lat,
-       arg_min(lon, t) AS lon, count(*) AS fixes,
-       coalesce(sum(metres) FILTER (continues AND metres / secs <= 30), 0) / 1000 AS dist_km,
-       NOT bool_or(ends) AS rejoined
-FROM stretches WHERE usual IS NULL
-GROUP BY vehicle_number, duty, stretch, line, brigade HAVING count(*) >= 3 AND NOT bool_or(begins)
+SELECT * FROM deviations

@@ -21,6 +21,7 @@ SPLIT_EVERYTHING = {
 }
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "double": pa.float64(),
     "int": pa.int32(),
