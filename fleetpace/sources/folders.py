@@ -50,10 +50,15 @@ class Location:
         finally:
             scanner.close()
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie under this folder, and their total size."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def content_summary(self) -> str:
         """A text that changes whenever a file is added to this folder or grows."""
-        summary = self._files.getContentSummary(self._path)
-        return f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+        files, size = self.files_and_bytes()
+        return f"{files} files, {size} bytes"
 
     def read_text(self) -> str | None:
         """The content of a small file, or None if it is missing."""

@@ -17,7 +17,10 @@ _REPORT_TYPES = "service_day string, vehicle_number string, ping_time string"
 
 
 class StuckTrackers(LiveJob):
-    """Raises one alert when a vehicle's clock text lands for the fifth time. Later landings are not even stored."""
+    """Raises one alert when a vehicle's clock text lands for the fifth time. Later landings are not even stored.
+
+    Every batch adds files to the hours that it touches. They are merged now and then, so that lookups stay cheap.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -32,7 +35,9 @@ class StuckTrackers(LiveJob):
         return with_day_hour(reports).select(*self.landings.columns)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.landings.finish_interrupted_update()
         hours = partition_values(batch, "day_hour")
+        self.landings.compact(hours)
         stored = self.landings.read(hours).join(batch.select(*_REPORT).distinct(), _REPORT, "semi")
         landings = (
             stored.withColumn("stored", F.lit(True))

@@ -147,6 +147,25 @@ def test_a_late_ping_recomputes_one_vehicle_hour_and_leaves_other_files_alone(sp
     assert_same_rows(job.read().groupBy("segments", "total_dist_km").count(), [(6, 0.0, 19), (7, 22.238985, 1)])
 
 
+def test_merging_the_files_of_many_batches_survives_a_stop(spark, tmp_path, monkeypatch):
+    job, hour = StuckTrackers(spark, str(tmp_path / "job")), "20230101_9"
+    earlier = [("20230101", str(vehicle), str(at(0)), hour, at(60 * poll)) for vehicle in range(5) for poll in range(4)]
+    one_file_each = frame(spark, earlier, job.landings.schema).write.option("maxRecordsPerFile", 1)
+    one_file_each.partitionBy("day_hour").parquet(job.landings.path)
+    stream = arrive(spark, tmp_path / "inbox", [ping("3", at(0), landed_at=at(240))], schemas.PINGS)
+
+    def stop_halfway(rows):
+        rows.limit(0).drop("day_hour").write.mode("overwrite").parquet(job.landings.partition_path(hour))
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(job.landings, "overwrite", stop_halfway)
+        job.run(stream)
+    job.run(stream)
+    assert rows_of(job.read()) == [("20230101", "3", str(at(0)), at(0), at(240))]
+    assert job.landings.read().count() == 21 and len(job.landings.read().inputFiles()) <= 5
+
+
 def test_pings_that_arrive_behind_the_watermark_are_reported(spark, tmp_path, caplog):
     job = LineActivity(spark, str(tmp_path / "job"))
     files = [[ping("1", at(seconds))] for seconds in (7200, 7260, 0)]
