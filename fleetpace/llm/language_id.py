@@ -21,6 +21,7 @@ from fleetpace.llm.corpus import identified, stored, texts_of, whole_text
 
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
+_BYTES_AT_ONCE = 1 << 18
 _SPACE = ord(" ")
 # Letters in lower case, bytes beyond ASCII as they are, and a space for everything else.
 _FOLDED = np.array([ord(chr(byte).lower()) if chr(byte).isalpha() else _SPACE for byte in range(128)], np.uint8)
@@ -29,7 +30,8 @@ _FOLDED = np.append(_FOLDED, np.arange(128, 256, dtype=np.uint8))
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+    # A look-ahead is tried only once per tag, and finds the attributes in either order.
+    r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
 
 # The country-code suffixes under which a language prevails.
@@ -51,14 +53,16 @@ _HOME_ODDS = 20.0
 _TRUE_DECLARATIONS = 0.9
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each letter, the number of its text and the bucket of the three bytes around it."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each letter, the number of its text and the bucket of the three bytes around it, a section at a time."""
     data, offsets = raw_bytes(texts)
-    spaced = np.insert(_FOLDED[data], offsets, _SPACE).astype(np.uint32)
-    is_letter = spaced[1:-1] != _SPACE
-    codes = (spaced[:-2] << 16 | spaced[1:-1] << 8 | spaced[2:])[is_letter]
-    numbers = np.arange(len(texts), dtype=np.int32).repeat(np.diff(offsets) + 1)[:-1]
-    return numbers[is_letter], codes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
+    spaced, borders = np.insert(_FOLDED[data], offsets, _SPACE), offsets + np.arange(len(offsets))
+    for start in range(0, len(spaced) - 2, _BYTES_AT_ONCE):
+        section = spaced[start : start + _BYTES_AT_ONCE + 2].astype(np.uint32)
+        is_letter = section[1:-1] != _SPACE
+        codes = (section[:-2] << 16 | section[1:-1] << 8 | section[2:])[is_letter]
+        numbers = np.arange(len(texts)).repeat(np.diff(borders.clip(start, start + len(is_letter))))
+        yield numbers[is_letter], codes * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
 
 
 @dataclass(frozen=True)
@@ -70,8 +74,9 @@ class TextModel:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Each text's likelihoods, scaled to add up to 1; all 0 for a text without letters."""
-        numbers, buckets = _trigrams(texts)
-        sums = np.stack([np.bincount(numbers, row[buckets], len(texts)) for row in self.log_probabilities], axis=1)
+        sums = np.zeros((len(texts), len(self.languages)))
+        for numbers, buckets in _trigrams(texts):
+            sums += np.stack([np.bincount(numbers, row[buckets], len(texts)) for row in self.log_probabilities], axis=1)
         # Each byte stands in three trigrams, and should count once.
         likelihoods = np.exp((sums - sums.max(axis=1, keepdims=True)) / 3)
         return likelihoods / likelihoods.sum(axis=1, keepdims=True) * sums.any(axis=1, keepdims=True)
@@ -80,8 +85,8 @@ class TextModel:
 def _count_trigrams(batches: Iterator[pa.RecordBatch], languages: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(languages << _BUCKET_BITS, np.int64)
     for block in text_blocks(batches):
-        numbers, buckets = _trigrams(block["text"])
-        np.add.at(counts, block["language"].to_numpy()[numbers] << _BUCKET_BITS | buckets, 1)
+        for numbers, buckets in _trigrams(block["text"]):
+            np.add.at(counts, block["language"].to_numpy()[numbers] << _BUCKET_BITS | buckets, 1)
     yield pa.record_batch({"cell": counts.nonzero()[0], "count": counts[counts > 0]})
 
 

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpace.llm import queries
-from fleetpace.llm.language_id import identify_languages, train_text_model
+from fleetpace.llm import language_id, queries
+from fleetpace.llm.language_id import TextModel, identify_languages, train_text_model
 from tests.builders import frame
 from tests.llm.corpora import by_id, prose, sql_rows
 
@@ -25,6 +27,8 @@ CASES = {
     "text beats markup and host": ("https://fr.mixed.example/1", page("de", "fr"), "de"),
     "markup beats the host": ("https://small.example/", page(None, "DE-at"), "de"),
     "meta declaration": (None, '<meta http-equiv="Content-Language" content="fr">', "fr"),
+    "its attributes in the other order": (None, '<meta content="de" http-equiv="Content-Language">', "de"),
+    "a huge tag before it": (None, f"<meta {'content-language ' * 100_000}><meta content-language content=fr>", "fr"),
     "the host beats its domain": ("http://user@FR.mixed.example.:80/?a=b.de", page(), "fr"),
     "the domain speaks for a new host": ("new.shop.co.uk/x", page(), "de"),
     "a home suffix speaks for a new domain": ("https://unseen.fr", page(), "fr"),
@@ -58,6 +62,15 @@ def test_each_source_of_evidence_is_reported(identified):
     assert identified[0][1:] == ("de", pytest.approx(1), "de", "fr", "fr", "fr.mixed.example")
 
 
+@pytest.mark.parametrize("section_bytes", [1, 2, 7])
+def test_reading_in_sections_changes_no_likelihood(monkeypatch, section_bytes):
+    model = TextModel(("de", "en"), -np.random.default_rng(0).random((2, 1 << 16)))
+    texts = pa.array(["", "a", "Grüße aus Köln", "", "12:30", "one more text"])
+    whole = model.shares(texts)
+    monkeypatch.setattr(language_id, "_BYTES_AT_ONCE", section_bytes)
+    assert model.shares(texts) == pytest.approx(whole) and whole.sum(axis=1) == pytest.approx([0, 1, 1, 0, 0, 1])
+
+
 def test_sample_pages_are_identified_with_and_without_their_markup(spark, sample_dir):
     truth = dict(sql_rows("SELECT page_id, split_part(url, '/', 4) FROM pages", sample_dir))
     pages, docs = (queries.read_table(spark, sample_dir, name) for name in ("pages", "documents"))
