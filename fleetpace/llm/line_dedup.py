@@ -85,7 +85,9 @@ def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     kept = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
     return (
         join_findings(texts, deletions, "left")
-        .withColumns({"lines": _lines(), "deleted": F.coalesce("deleted", F.array())})
+        # Without the generator, Spark would inline the split into a later filter on the text, and repeat it per line.
+        .withColumn("lines", F.explode(F.array(_lines())))
+        .withColumn("deleted", F.coalesce("deleted", F.array()))
         .selectExpr(
             "doc_id",
             "bigint(if(text = '', 0, size(lines))) AS n_lines",

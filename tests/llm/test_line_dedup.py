@@ -59,6 +59,12 @@ def test_the_first_copy_stays_and_runs_are_reported_whole(spark):
     assert (found[1].n_lines, list(map(tuple, found[1].runs))) == (8, [(1, 5), (6, 8)])
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
+    filled = remove_repeated_line_runs(documents(spark, ["a\nb", "a\nb"])).where("text != ''")
+    assert list(by_id(filled)) == [0]
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_the_query_equals_brute_force(spark, tiny_dir):
     texts = [text for (text,) in sql_rows("SELECT text FROM documents ORDER BY doc_id", tiny_dir)]
     found = queries.line_dedup(spark, tiny_dir).orderBy("doc_id").collect()
