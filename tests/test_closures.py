@@ -1,12 +1,15 @@
 """Detours add up to a closure only where several buses take them at about the same place and time."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from fleetpace.analytics.closures import street_closures
+from fleetpace.queries import fleet
+from fleetpace.queries.catalog import expected_sql
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 DEVIATIONS = (
     "vehicle_number string, start_time timestamp_ntz, end_time timestamp_ntz, line string, "
@@ -40,3 +43,10 @@ def test_closures_cross_cells_and_midnights_but_no_gaps(request, session):
 
 def test_without_detours_no_street_is_closed(spark):
     assert street_closures(frame(spark, [], DEVIATIONS)).isEmpty()
+
+
+def test_the_query_matches_its_sql_on_a_fleet_large_enough_to_show_closures(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = fleet.street_closures(spark, data_dir)
+    assert not found.isEmpty()
+    assert_matches_sql(found, expected_sql("street_closures"), data_dir)
