@@ -68,7 +68,7 @@ def _deletions(suffixes: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """``(doc_id, n_lines, n_deleted, runs, text)``: each document without the runs of lines that also start earlier.
 
     A line goes if it lies in a run of at least ``min_lines`` lines that also starts in a document with a smaller id,

@@ -62,8 +62,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its later copies of two or more consecutive lines."""
-    return remove_repeated_line_runs(read_table(spark, data_dir, "documents"), min_lines=2)
+    """Each document without its later copies of lines, whether they stand alone or in runs."""
+    return remove_repeated_line_runs(read_table(spark, data_dir, "documents"), min_lines=1)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def brute_force(texts, min_lines):
     return results
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_deletion_equals_brute_force(spark, min_lines):
     rng = random.Random(min_lines)
     lines = ["menu", "menu ", "home\r", "ż", "", " "]
@@ -55,10 +55,16 @@ def test_deletion_equals_brute_force(spark, min_lines):
 def test_the_first_copy_stays_and_runs_are_reported_whole(spark):
     texts = ["a\nb\nc", "x\na\n\nb\nc\ny\nb\nc", "c\na", "z\nz\nz"]
     found = by_id(remove_repeated_line_runs(documents(spark, texts)))
-    assert [found[n].text for n in range(4)] == ["a\nb\nc", "x\n\ny", "c\na", "z"]
+    assert [found[n].text for n in range(4)] == ["a\nb\nc", "x\n\ny", "", "z"]
     assert (found[1].n_lines, list(map(tuple, found[1].runs))) == (8, [(1, 5), (6, 8)])
 
 
+def test_a_single_repeated_line_goes_between_lines_that_differ(spark):
+    found = by_id(remove_repeated_line_runs(documents(spark, ["a\nmenu\nb", "c\nmenu\nd\nc", "menu"])))
+    assert [found[n].text for n in range(3)] == ["a\nmenu\nb", "c\nd", ""]
+    assert list(map(tuple, found[1].runs)) == [(1, 2), (3, 4)]
+
+
 def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
     filled = remove_repeated_line_runs(documents(spark, ["a\nb", "a\nb"])).where("text != ''")
     assert list(by_id(filled)) == [0]
@@ -68,4 +74,4 @@ def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
 def test_the_query_equals_brute_force(spark, tiny_dir):
     texts = [text for (text,) in sql_rows("SELECT text FROM documents ORDER BY doc_id", tiny_dir)]
     found = queries.line_dedup(spark, tiny_dir).orderBy("doc_id").collect()
-    assert [(row.n_deleted, row.text) for row in found] == brute_force(texts, 2)
+    assert [(row.n_deleted, row.text) for row in found] == brute_force(texts, 1)
