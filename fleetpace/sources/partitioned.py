@@ -31,9 +31,6 @@ _STAGING = "_staging"
 # Spark splits a partition between writers only beyond a size in bytes. Lanes share out a middling one as well.
 _WRITE_LANES = 8
 
-# Below this size, opening a file costs about as much as reading it.
-_SMALL_FILE_BYTES = 1 << 20
-
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The folders that ``rows`` belong in. Partition columns are days, years or buckets, so they are few."""
@@ -139,19 +136,6 @@ class PartitionedTable:
 
         self.update(partitions, newest)
 
-    def compact(self, partitions: Iterable[str], max_files: int = 2 * _WRITE_LANES) -> None:
-        """Rewrite, with the same rows, the partitions that appends have left in over ``max_files`` small files.
-
-        This is an :meth:`update`, so a job that compacts has to finish an interrupted one before it reads or appends.
-        """
-
-        def is_scattered(value: str) -> bool:
-            files, size = Location(self.spark, self.partition_path(value)).files_and_bytes()
-            return files > max_files and size < files * _SMALL_FILE_BYTES
-
-        if scattered := list(filter(is_scattered, self.partitions(partitions))):
-            self.update(scattered, lambda rows: rows)
-
     def finish_interrupted_update(self) -> None:
         """Apply what a stopped run had completely staged but not completely swapped in."""
         staging = Location(self.spark, f"{self.path}/{_STAGING}")

@@ -19,7 +19,7 @@ _REPORT_TYPES = "service_day string, vehicle_number string, ping_time string"
 class StuckTrackers(LiveJob):
     """Raises one alert when a vehicle's clock text lands for the fifth time. Later landings are not even stored.
 
-    Every batch adds files to the hours that it touches. They are merged now and then, so that lookups stay cheap.
+    A batch rewrites the hours that it touches, so the number of their files follows their size, not their batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,7 +37,6 @@ class StuckTrackers(LiveJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.landings.finish_interrupted_update()
         hours = partition_values(batch, "day_hour")
-        self.landings.compact(hours)
         stored = self.landings.read(hours).join(batch.select(*_REPORT).distinct(), _REPORT, "semi")
         landings = (
             stored.withColumn("stored", F.lit(True))
@@ -53,7 +52,7 @@ class StuckTrackers(LiveJob):
         raised = self.alerts.read(map(day_of, hours))
         unreported = landing(STUCK_AFTER_LANDINGS, "alerted_at").join(raised, _REPORT, "anti")
         self.alerts.append(unreported.join(landing(1, "first_landed_at"), _REPORT))
-        self.landings.append(earliest.where("NOT stored"))
+        self.landings.update(hours, earliest.where("NOT stored").select(*self.landings.columns).unionByName)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -166,6 +166,15 @@ def test_merging_the_files_of_many_batches_survives_a_stop(spark, tmp_path, monk
     assert job.landings.read().count() == 21 and len(job.landings.read().inputFiles()) <= 5
 
 
+def test_the_files_of_an_hour_do_not_grow_with_its_batches(spark, tmp_path):
+    job, files = StuckTrackers(spark, str(tmp_path / "job")), []
+    for poll in range(3):
+        landing = ("20230101", "3", str(at(0)), "20230101_9", at(60 * poll))
+        job.write_batch(frame(spark, [landing], job.landings.schema), poll)
+        files.append(len(job.landings.read().inputFiles()))
+    assert files == [1, 1, 1] and job.landings.read().count() == 3
+
+
 def test_pings_that_arrive_behind_the_watermark_are_reported(spark, tmp_path, caplog):
     job = LineActivity(spark, str(tmp_path / "job"))
     files = [[ping("1", at(seconds))] for seconds in (7200, 7260, 0)]
