@@ -10,7 +10,7 @@ from fleetpace.functions.geo import equirectangular_m, grid_index
 from fleetpace.functions.measures import overall_kmph
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.skew import join_lookup
-from fleetpace.operators.tracks import TRACK_KEY, along_track, summarize_runs, with_runs
+from fleetpace.operators.tracks import PIECE_KEY, run_starts, summarize_runs, with_piece_no
 from fleetpace.session import materialize, materialize_as_table
 
 POINT_SPACING_M = 200.0
@@ -20,7 +20,10 @@ ROUTE_CELLS_PER_DEGREE = {"lat": 1000, "lon": 500}
 USUAL_ONE_IN = 5
 
 _ROUTE = ["line", "direction"]
-_LINE_CELL = ["line", "cell_y", "cell_x"]
+
+# A tile is 8 by 8 cells, so any set of its cells fits the bits of one number, with a byte for each row.
+_TILE_CELLS = 64
+_LINE_TILE = ["line", "tile_y", "tile_x"]
 
 
 def _end_points(routes: DataFrame, termini: DataFrame) -> DataFrame:
@@ -65,19 +68,41 @@ def route_shapes(pings: DataFrame, termini: DataFrame | None = None, spacing_m:
     )
 
 
-def _usual_cells(fixes: DataFrame) -> DataFrame:
-    """The cells that enough of a line's duties pass. A duty passes the cells of its fixes and their neighbours."""
-    steps = fixes.where("on_date").select(*TRACK_KEY, "clock_s", F.col("begins_duty").alias("opens"), *_LINE_CELL)
-    duties = materialize(steps.groupBy("line").agg(F.count_if("opens").alias("duties")))
-    visited = with_runs(steps, DUTY_BREAK_S, {"fixes": F.lit(1)}).select("vehicle_number", "run.first_s", *_LINE_CELL)
-    passed = (
-        visited.distinct()
-        .withColumn("cell_y", F.explode(F.expr("sequence(cell_y - 1, cell_y + 1)")))
-        .withColumn("cell_x", F.explode(F.expr("sequence(cell_x - 1, cell_x + 1)")))
-        .distinct()
+def _passed_cells(fixes: DataFrame) -> DataFrame:
+    """Per duty and tile, the ``cells`` that the duty passes: those of its fixes and their neighbours."""
+    # The square of 3 by 3 cells around a fix has its corner at ``y`` and ``x``, from -2 to 7, in each tile it touches.
+    squares = fixes
+    for axis in "yx":
+        tiles = F.explode(F.expr(f"sequence(shiftright(cell_{axis} - 1, 3), shiftright(cell_{axis} + 1, 3))"))
+        squares = squares.withColumn(f"tile_{axis}", tiles)
+        squares = squares.withColumn(axis, F.expr(f"cell_{axis} - 1 - 8 * tile_{axis}"))
+    three_rows = f"(shiftright(shiftleft(7L, x + 2), 2) & 255) * {0x010101}"
+    square = F.expr(f"IF(y < 0, shiftright({three_rows}, -8 * y), shiftleft({three_rows}, 8 * y))")
+    return (
+        squares.groupBy(*PIECE_KEY, *_LINE_TILE)
+        .agg(F.bit_or(square).alias("cells"))
+        .join(run_starts(fixes, DUTY_BREAK_S), list(PIECE_KEY))
+        .groupBy("vehicle_number", "first_s", *_LINE_TILE)
+        .agg(F.bit_or("cells").alias("cells"))
     )
-    shares = join_lookup(passed.groupBy(*_LINE_CELL).count(), duties, ["line"])
-    return shares.where(F.col("count") * USUAL_ONE_IN >= F.col("duties")).select(*_LINE_CELL)
+
+
+def _usual_cells(fixes: DataFrame) -> DataFrame:
+    """Per line and tile, the ``cells`` that enough of the line's duties pass."""
+    duties = materialize(fixes.groupBy("line").agg(F.count_if("opens").alias("duties")))
+    counts = ", ".join(f"sum(getbit(cells, {bit}))" for bit in range(_TILE_CELLS))
+    passes = _passed_cells(fixes).groupBy(*_LINE_TILE).agg(F.expr(f"array({counts})").alias("passes"))
+    bits = F.expr(f"transform(passes, (n, bit) -> IF(n * {USUAL_ONE_IN} >= duties, shiftleft(1L, bit), 0L))")
+    usual = F.aggregate(bits, F.lit(0).cast("bigint"), lambda cells, bit: cells.bitwiseOR(bit))
+    return join_lookup(passes, duties, ["line"]).select(*_LINE_TILE, usual.alias("cells")).where("cells != 0")
+
+
+def _with_on_route(fixes: DataFrame, usual: DataFrame, prefix: str = "") -> DataFrame:
+    """Add ``on_route``: whether ``cell_y`` and ``cell_x`` are usual for the line, all three names under ``prefix``."""
+    tile = {f"tile_{axis}": F.shiftright(f"{prefix}cell_{axis}", 3) for axis in "yx"}
+    on_route = F.expr(f"getbit(cells, ({prefix}cell_y & 7) * 8 + ({prefix}cell_x & 7)) <=> 1")
+    joined = join_lookup(fixes.withColumns(tile), usual, _LINE_TILE, "left")
+    return joined.withColumn(f"{prefix}on_route", on_route).drop(*tile, "cells")
 
 
 def deviations(pings: DataFrame, min_fixes: int = 3) -> DataFrame:
@@ -86,16 +111,19 @@ def deviations(pings: DataFrame, min_fixes: int = 3) -> DataFrame:
     A run with which the duty begins is the way from the depot, and no detour. ``lat`` and ``lon`` are where the run
     starts, and ``rejoined`` tells whether the duty went on afterwards.
     """
-    cells = {name: grid_index(*axis) for name, axis in zip(("cell_y", "cell_x"), ROUTE_CELLS_PER_DEGREE.items())}
-    placed = duty_steps(pings).where(is_filled("line")).withColumns({**cells, "km": driven_m() / 1000})
-    needed = (*TRACK_KEY, "clock_s", "on_date", "begins_duty", "ends_duty", "brigade", "lat", "lon", "km", *_LINE_CELL)
+    cells = {
+        prefix + name: grid_index(prefix + axis, ROUTE_CELLS_PER_DEGREE[axis])
+        for prefix in ("", "prev_")
+        for name, axis in (("cell_y", "lat"), ("cell_x", "lon"))
+    }
+    steps = duty_steps(pings).where(F.col("on_date") & is_filled("line"))
+    placed = with_piece_no(steps.withColumns({**cells, "km": driven_m() / 1000, "opens": F.col("begins_duty")}))
+    needed = (*PIECE_KEY, "clock_s", "opens", "begins_duty", "ends_duty", "line", "brigade", "lat", "lon", "km", *cells)
     fixes = materialize_as_table(placed.select(*needed))
-    usual = materialize(_usual_cells(fixes)).withColumn("usual", F.lit(True))
-    astray = (
-        join_lookup(fixes, usual, _LINE_CELL, "left")
-        .withColumn("opens", F.col("begins_duty") | F.lag("usual").over(along_track()).isNotNull())
-        .where("on_date AND usual IS NULL")
-    )
+    usual = materialize(_usual_cells(fixes))
+    # A fix knows the cell of the one before it, so only the fixes off the route have to be put in order again.
+    off_route = materialize_as_table(_with_on_route(fixes, usual).where("NOT on_route"))
+    astray = _with_on_route(off_route, usual, "prev_").withColumn("opens", F.expr("begins_duty OR prev_on_route"))
     sums = {"fixes": F.lit(1), "dist_km": F.when(F.col("opens"), 0.0).otherwise(F.col("km"))}
     runs = summarize_runs(astray, DUTY_BREAK_S, sums, ["line", "brigade", "ends_duty"], ["lat", "lon", "begins_duty"])
     return runs.where((F.col("fixes") >= min_fixes) & ~F.col("begins_duty")).select(

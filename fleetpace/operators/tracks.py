@@ -26,8 +26,8 @@ MAX_LEG_S = 300
 MAX_SPEED_MPS = 30.0
 STANDING_MPS = 0.5
 TRACK_KEY = ("vehicle_number", "track_date")
+PIECE_KEY = (*TRACK_KEY, "piece_no")
 
-_PIECE = (*TRACK_KEY, "piece_no")
 _RUN = ("vehicle_number", "complete_run", "run_no")
 
 
@@ -92,7 +92,7 @@ def track_legs(pings: DataFrame) -> DataFrame:
     return track_steps(pings, before_s=MAX_LEG_S).where("on_date AND is_leg").drop("on_date", "is_leg")
 
 
-def _with_piece_no(steps: DataFrame) -> DataFrame:
+def with_piece_no(steps: DataFrame) -> DataFrame:
     """Number the runs within each date. Piece 0 continues a run of an earlier date."""
     so_far = along_track().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return steps.withColumn("piece_no", F.count_if("opens").over(so_far))
@@ -116,7 +116,7 @@ def _pieces(numbered: DataFrame, max_gap_s: int, summary: Mapping[str, Column])
     """
     pieces = (
         numbered.withColumns({"first_s": F.col("clock_s"), "last_s": F.col("clock_s")})
-        .groupBy(*_PIECE)
+        .groupBy(*PIECE_KEY)
         .agg(F.bool_or("opens").alias("opens"), *(value.alias(name) for name, value in summary.items()))
     )
     complete = F.col("opens") & (F.pmod("last_s", F.lit(DAY_S)) + max_gap_s < DAY_S)
@@ -125,6 +125,12 @@ def _pieces(numbered: DataFrame, max_gap_s: int, summary: Mapping[str, Column])
     return marked.withColumn("run_no", F.count_if("opens").over(in_order))
 
 
+def run_starts(numbered: DataFrame, max_gap_s: int) -> DataFrame:
+    """For each piece of steps :func:`with_piece_no`, the ``first_s`` of its run, which may be on an earlier date."""
+    pieces = _pieces(numbered, max_gap_s, _summary((), (), ()))
+    return pieces.select(*PIECE_KEY, F.min("first_s").over(Window.partitionBy(*_RUN)).alias("first_s"))
+
+
 def summarize_runs(
     steps: DataFrame,
     max_gap_s: int,
@@ -139,7 +145,7 @@ def summarize_runs(
     ``sums``, the last step's ``last_values`` and the first step's ``first_values``.
     """
     summary = _summary(sums, last_values, first_values)
-    runs = _pieces(_with_piece_no(steps).withColumns(sums), max_gap_s, summary).groupBy(*_RUN)
+    runs = _pieces(with_piece_no(steps).withColumns(sums), max_gap_s, summary).groupBy(*_RUN)
     return runs.agg(*(value.alias(name) for name, value in summary.items())).drop("complete_run", "run_no")
 
 
@@ -152,16 +158,16 @@ def with_runs(
 ) -> DataFrame:
     """Add to every step the row that :func:`summarize_runs` gives for its ``run``, and the run's sums ``so_far``."""
     summary = _summary(sums, last_values, first_values)
-    in_piece = Window.partitionBy(*_PIECE).orderBy("clock_s")
+    in_piece = Window.partitionBy(*PIECE_KEY).orderBy("clock_s")
     running = F.struct(*(F.sum(value).over(in_piece).alias(name) for name, value in sums.items()))
-    numbered = materialize_as_table(_with_piece_no(steps).withColumn("so_far", running))
+    numbered = materialize_as_table(with_piece_no(steps).withColumn("so_far", running))
 
     whole_run = Window.partitionBy(*_RUN)
     earlier = whole_run.orderBy("first_s").rowsBetween(Window.unboundedPreceding, -1)
     pieces = _pieces(numbered.withColumns(sums), max_gap_s, summary).select(
-        *_PIECE,
+        *PIECE_KEY,
         F.struct(*(value.over(whole_run).alias(name) for name, value in summary.items())).alias("run"),
         F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums)).alias("before"),
     )
     so_far = F.struct(*((F.col("before")[name] + F.col("so_far")[name]).alias(name) for name in sums))
-    return numbered.join(pieces, list(_PIECE)).select(*steps.columns, "run", so_far.alias("so_far"))
+    return numbered.join(pieces, list(PIECE_KEY)).select(*steps.columns, "run", so_far.alias("so_far"))
