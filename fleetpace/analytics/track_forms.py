@@ -1,12 +1,13 @@
 """Tracks in other forms: on a common clock for replay, and thinned out for archiving."""
 
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import MINUTE_S, clock_time, period_number
-from fleetpace.operators.kernels import thin_tracks
-from fleetpace.operators.tracks import TRACK_KEY
+from fleetpace.operators.kernels import thin_partition
+from fleetpace.operators.tracks import TRACK_KEY, along_track
 
 TOLERANCE_M = 100.0
 
@@ -31,12 +32,11 @@ def resample(legs: DataFrame) -> DataFrame:
 
 def simplify(fixes: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """The fixes from which interpolation in time rebuilds all others of their date to within ``tolerance_m``."""
-
-    @F.arrow_udf("array<struct<clock_s: bigint, lat: double, lon: double>>")
-    def thinned(tracks: pa.Array) -> pa.Array:
-        return thin_tracks(tracks, tolerance_m)
-
-    # A track has at most one fix per second of its date, and its fixes already share a task.
-    track = F.sort_array(F.collect_list(F.struct("clock_s", "lat", "lon")))
-    kept = fixes.groupBy(*TRACK_KEY).agg(track.alias("track")).select("vehicle_number", F.inline(thinned("track")))
+    # The window brings a track's fixes into one task. There is at most one of them per second of its date.
+    ordered = (
+        fixes.withColumn("ends_track", F.lead("clock_s").over(along_track()).isNull())
+        .sortWithinPartitions(*TRACK_KEY, "clock_s")
+        .select("vehicle_number", "clock_s", "lat", "lon", "ends_track")
+    )
+    kept = ordered.mapInArrow(partial(thin_partition, tolerance_m=tolerance_m), ordered.drop("ends_track").schema)
     return kept.select("vehicle_number", clock_time("clock_s").alias("ping_time"), "lat", "lon")

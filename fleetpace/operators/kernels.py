@@ -14,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BOX_FIXES = 256
 _LONG_SPAN_FIXES = 8 * _BOX_FIXES
+_BLOCK_FIXES = 1 << 15
 
 
 def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,3 +118,26 @@ def thin_tracks(tracks: pa.ListArray, tolerance_m: float) -> pa.ListArray:
         first, last = np.where(index > pivot, pivot, first), np.where(index < pivot, pivot, last)
         index, first, last = index[undecided], first[undecided], last[undecided]
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(keep))[offsets], rows.filter(keep))
+
+
+def _whole_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup ordered fixes into blocks of bounded size that stop where a fix ``ends_track``."""
+    waiting = []
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_FIXES):
+            part = batch.slice(start, _BLOCK_FIXES)
+            ends = np.flatnonzero(part["ends_track"]) + 1
+            if len(ends) and sum(map(len, waiting)) + len(part) >= _BLOCK_FIXES:
+                yield pa.concat_batches([*waiting, part.slice(0, ends[-1])])
+                waiting, part = [], part.slice(ends[-1])
+            waiting.append(part)
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
+def thin_partition(batches: Iterator[pa.RecordBatch], tolerance_m: float) -> Iterator[pa.RecordBatch]:
+    """The fixes that :func:`thin_tracks` keeps of a partition in track order, which is never held as a whole."""
+    for block in _whole_tracks(batches):
+        offsets = np.append(0, np.flatnonzero(block["ends_track"]) + 1)
+        tracks = pa.ListArray.from_arrays(offsets, block.drop_columns("ends_track").to_struct_array())
+        yield pa.RecordBatch.from_struct_array(thin_tracks(tracks, tolerance_m).flatten())
