@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.geo import grid_index
 from fleetpace.functions.text import is_filled
-from fleetpace.operators.skew import join_lookup
+from fleetpace.operators.skew import in_bounded_tasks, join_lookup
 from fleetpace.operators.tracks import TRACK_KEY
 from fleetpace.session import materialize, materialize_as_table
 
@@ -36,7 +36,8 @@ def _track_cells(fixes: DataFrame) -> DataFrame:
 
 def _cell_owners(training: DataFrame) -> DataFrame:
     """The model: per cell, the line with most tracks through it, weighted by how exclusively it is that line's."""
-    tracks = training.groupBy(*_CELL, "line").agg(F.count("*").alias("tracks"))
+    visits = in_bounded_tasks(training, [*_CELL, "line"], training.count())
+    tracks = visits.groupBy(*_CELL, "line").agg(F.count("*").alias("tracks"))
     return tracks.groupBy(*_CELL).agg(
         F.expr("min_by(line, struct(-tracks, line))").alias("owner"),
         F.expr("pow(max(tracks) / (sum(tracks) + 1), 2)").alias("weight"),

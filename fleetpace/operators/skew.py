@@ -6,6 +6,7 @@ The operators here first count the groups, which reads the key columns alone. Or
 take the plain plan, and only oversized ones pay for being split. Both ways give the same rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,8 +17,9 @@ from fleetpace.functions import ColumnOrName
 from fleetpace.session import materialize, shuffle_partitions
 
 MAX_GROUP_ROWS = "spark.fleetpace.maxGroupRows"
+ROWS_PER_TASK = "spark.fleetpace.rowsPerTask"
 MAX_BROADCAST_BYTES = "spark.fleetpace.maxBroadcastBytes"
-_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024}
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, ROWS_PER_TASK: 500_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024}
 
 # With more oversized groups than this, they are not listed in the plan but kept in a table.
 MAX_LISTED_GROUPS = 2000
@@ -32,6 +34,18 @@ def max_group_rows(rows: DataFrame) -> int:
     return _limit(rows, MAX_GROUP_ROWS)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys`` into so many tasks that a task's share does not grow with them.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's shuffle partitions. Their sorts and
+    hash tables would thus grow until they spill. Windows and groupings that include the keys reuse this shuffle.
+    """
+    share, cores = _limit(rows, ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
+    if row_count <= share:
+        return rows
+    return rows.repartition(cores * math.ceil(row_count / (share * cores)), *keys)
+
+
 def _group_hash(keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -48,11 +62,17 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 _Marker = Callable[[DataFrame, Column], DataFrame]
 
 
-def _oversized_marker(rows: DataFrame, keys: Sequence[ColumnOrName]) -> _Marker | None:
-    """A function that adds the flag ``_oversized`` to rows by their group's hash, or None if no group needs it."""
+def _count_groups(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[int, _Marker | None]:
+    """The number of rows, and the :func:`_oversized_marker` of their groups."""
     sizes = rows.groupBy(_group_hash(keys).alias("_hash")).count()
-    hashes = sizes.where(F.col("count") > max_group_rows(rows)).select("_hash")
-    listed = [value for (value,) in hashes.orderBy("_hash").take(MAX_LISTED_GROUPS + 1)]
+    oversized = F.col("count") > max_group_rows(rows)
+    hashes = F.sort_array(F.collect_list(F.when(oversized, F.col("_hash"))))
+    ((row_count, listed),) = sizes.agg(F.sum("count"), F.slice(hashes, 1, MAX_LISTED_GROUPS + 1)).collect()
+    return row_count or 0, _oversized_marker(sizes.where(oversized).select("_hash"), listed)
+
+
+def _oversized_marker(hashes: DataFrame, listed: list[int]) -> _Marker | None:
+    """A function that adds the flag ``_oversized`` to rows by their group's hash, or None if no group needs it."""
     if not listed:
         return None
     if len(listed) <= MAX_LISTED_GROUPS:
@@ -72,12 +92,18 @@ def _oversized_marker(rows: DataFrame, keys: Sequence[ColumnOrName]) -> _Marker
     return mark
 
 
+def split_and_count(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame | None, int]:
+    """The two parts of :func:`split_oversized`, and the number of rows in both, from the same pass."""
+    row_count, mark = _count_groups(rows, keys)
+    if not mark:
+        return rows, None, row_count
+    marked = mark(rows, _group_hash(keys))
+    return marked.where("NOT _oversized").drop("_oversized"), marked.where("_oversized").drop("_oversized"), row_count
+
+
 def split_oversized(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit one task from the rest, which is None if all of them fit."""
-    if not (mark := _oversized_marker(rows, keys)):
-        return rows, None
-    marked = mark(rows, _group_hash(keys))
-    return marked.where("NOT _oversized").drop("_oversized"), marked.where("_oversized").drop("_oversized")
+    return split_and_count(rows, keys)[:2]
 
 
 def join_on_labels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,7 +130,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if _fits_broadcast(lookup):
         return join_on_labels(rows, F.broadcast(lookup), keys, how)
-    if not (mark := _oversized_marker(rows, keys)):
+    _, mark = _count_groups(rows, keys)
+    if not mark:
         return join_on_labels(rows, lookup, keys, how)
     types = dict(rows.dtypes)
     key_hash = _group_hash([F.col(key).cast(types[key]) for key in keys])

@@ -18,7 +18,7 @@ from fleetpace.functions.clock import DAY_S, period_number
 from fleetpace.functions.geo import equirectangular_m, in_service_area
 from fleetpace.functions.text import nulls_last
 from fleetpace.operators.pings import timed_pings, vehicle_and_date
-from fleetpace.operators.skew import split_oversized
+from fleetpace.operators.skew import in_bounded_tasks, split_and_count
 from fleetpace.schemas import REPORT_COLUMNS
 from fleetpace.session import materialize_as_table
 
@@ -40,9 +40,8 @@ def _usable(pings: DataFrame) -> DataFrame:
     return timed_pings(pings.where(F.isnotnull("vehicle_number") & in_service_area()).select(*REPORT_COLUMNS))
 
 
-def _bounded_candidates(pings: DataFrame) -> DataFrame:
+def _bounded_candidates(ordinary: DataFrame, oversized: DataFrame | None) -> DataFrame:
     """Usable pings, with oversized vehicle dates reduced to one per second before they meet in a task."""
-    ordinary, oversized = split_oversized(pings, vehicle_and_date())
     candidates = _usable(ordinary)
     if oversized is None:
         return candidates
@@ -59,10 +58,14 @@ def track_fixes(pings: DataFrame, before_s: int = 0, after_s: int = 0) -> DataFr
     clock_s = F.col("clock_s")
     day_numbers = F.sequence(period_number(clock_s - after_s, DAY_S), period_number(clock_s + before_s, DAY_S))
     best_first = along_track().orderBy("clock_s", "lat", "lon", F.asc_nulls_last("line"), F.asc_nulls_last("brigade"))
-    return (
-        _bounded_candidates(pings)
+    ordinary, oversized, ping_count = split_and_count(pings, vehicle_and_date())
+    dated = (
+        _bounded_candidates(ordinary, oversized)
         .withColumn("track_date", F.explode(day_numbers))
         .withColumn("track_date", F.date_from_unix_date("track_date"))
+    )
+    return (
+        in_bounded_tasks(dated, TRACK_KEY, ping_count)
         .withColumn("_repeat", F.lag("clock_s").over(best_first).eqNullSafe(clock_s))
         .where("NOT _repeat")
         .drop("_repeat")
