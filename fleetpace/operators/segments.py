@@ -4,7 +4,7 @@ Nothing is cleaned here. Repeats, stale clocks and jumps all stay, so the daily
 for every row that landed. :mod:`fleetpace.operators.tracks` is the cleaned counterpart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import parse_clock
@@ -19,15 +19,46 @@ PREVIOUS_POSITION = {"prev_time": "ping_time", "prev_lat": "lat", "prev_lon": "l
 # Every reported value takes part, so the order of the input cannot change a result.
 PING_ORDER = ("ping_time", "lat", "lon", "line", "brigade")
 
+_AXES = ("lat", "lon")
+_STEPS_PER_DEGREE = 1e7
+
 
 def parsed_reports(pings: DataFrame) -> DataFrame:
     """The columns that a segment takes over from its ping, with ``ping_time`` parsed."""
     return pings.select("service_day", *REPORT_COLUMNS).withColumn("ping_time", parse_clock("ping_time"))
 
 
+def compact_coordinates(rows: DataFrame) -> DataFrame:
+    """The same rows in a form that takes fewer bytes to store and shuffle, and from which every bit can be restored.
+
+    Receivers report up to seven decimals, but as doubles those fill all eight bytes. A coordinate that is a whole
+    number of such steps moves to a column of its own as that number. Any other stays where it is.
+    """
+    columns = {}
+    for axis in _AXES:
+        steps = F.rint(F.col(axis) * _STEPS_PER_DEGREE).try_cast("int")
+        # A whole number would lose the sign of a zero.
+        exact = (steps / _STEPS_PER_DEGREE == F.col(axis)) & (steps != 0)
+        columns |= {axis: F.when(exact, None).otherwise(F.col(axis)), f"{axis}_steps": F.when(exact, steps)}
+    return rows.withColumns(columns)
+
+
+def _degrees(name: str) -> Column:
+    return F.coalesce(name, F.col(f"{name}_steps") / _STEPS_PER_DEGREE)
+
+
+def restore_coordinates(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """The inverse of :func:`compact_coordinates`, for ``lat`` and ``lon`` under ``prefix``."""
+    names = [prefix + axis for axis in _AXES]
+    return rows.withColumns({name: _degrees(name) for name in names}).drop(*(f"{name}_steps" for name in names))
+
+
 def with_previous_position(reports: DataFrame) -> DataFrame:
     """Add to parsed reports the time and position of the vehicle's previous ping of that day."""
-    return with_previous(reports, VEHICLE_DAY, PING_ORDER, PREVIOUS_POSITION)
+    order = [_degrees(name) if name in _AXES else name for name in PING_ORDER]
+    previous = PREVIOUS_POSITION | {f"prev_{axis}_steps": f"{axis}_steps" for axis in _AXES}
+    pairs = with_previous(compact_coordinates(reports), VEHICLE_DAY, order, previous)
+    return restore_coordinates(restore_coordinates(pairs), "prev_")
 
 
 def with_movement(pairs: DataFrame, distance: DistanceFormula = equirectangular_m) -> DataFrame:

@@ -196,7 +196,8 @@ def _look_back(
     lookback: _Lookback,
     sized_by: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
-    ordinary, oversized = split_oversized(rows, sized_by or keys)
+    ordinary, oversized, row_count = split_and_count(rows, sized_by or keys)
+    ordinary = in_bounded_tasks(ordinary, keys, row_count)
     result = ordinary.withColumn(name, lookback.over(value, Window.partitionBy(*keys).orderBy(*order)))
     if oversized is None:
         return result

@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 
 from fleetpace.days import in_groups, require_days
 from fleetpace.functions.geo import DistanceFormula, equirectangular_m
-from fleetpace.operators.segments import parsed_reports, with_movement, with_previous_position
-from fleetpace.session import WorkingTable
+from fleetpace.operators.segments import (
+    VEHICLE_DAY,
+    compact_coordinates,
+    parsed_reports,
+    restore_coordinates,
+    with_movement,
+    with_previous_position,
+)
+from fleetpace.session import WorkingTable, reading_at_most
 from fleetpace.sources.folders import OwnFolder
 from fleetpace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Compressed positions take about eight times their size in memory, where a task sorts them.
+_TASK_FILE_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class EnrichmentRun:
@@ -47,15 +57,18 @@ def day_segments(
 ) -> Iterator[DaySegments]:
     """For the duration of a block, the segments of the archived pings of ``days``, as of ``landed_before`` if given.
 
-    The archive is decoded once, into a columnar table from which oversized groups can be found cheaply.
+    The archive is decoded once, into a columnar table from which oversized groups can be found cheaply. Each task
+    writes a vehicle's reports side by side, so that they compress well both there and in the shuffle.
     """
     pings, left_out = warehouse.pings.read(days), None
     if landed_before is not None:
         left_out, too_late = Observation(), (F.col("landed_at") >= landed_before).eqNullSafe(True)
         late_days = F.collect_set(F.when(too_late, F.col("service_day")))
         pings = pings.observe(left_out, F.array_join(late_days, " ").alias("days")).where(~too_late)
-    with closing(WorkingTable()) as decoded:
-        segments = with_movement(with_previous_position(decoded.replace(parsed_reports(pings))), distance)
+    with closing(WorkingTable()) as decoded, reading_at_most(warehouse.spark, _TASK_FILE_BYTES):
+        by_vehicle = parsed_reports(pings).sortWithinPartitions(*VEHICLE_DAY, "ping_time")
+        reports = restore_coordinates(decoded.replace(compact_coordinates(by_vehicle)))
+        segments = with_movement(with_previous_position(reports), distance)
         yield DaySegments(segments, left_out.get["days"].split() if left_out else [])
 
 

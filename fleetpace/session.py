@@ -1,12 +1,13 @@
 """The Spark session, its shared scratch folder, and ways to run several jobs on it."""
 
+import re
 import tempfile
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -54,6 +55,14 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
                 del _REPLACED_VALUES[spark, name]
 
 
+def reading_at_most(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
+    """For the duration of a block, cut files into tasks of ``task_bytes``, unless the session's are smaller still."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    configured = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return temporary_setting(spark, setting, str(min(configured, task_bytes)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -84,7 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -31,7 +31,11 @@ PARQUET = FileFormat("parquet")
 TEXT_LINES = FileFormat("text")
 
 # By its class name, Avro works without the add-on package that registers the short name.
-AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
+# Each block is compressed on its own, so blocks are long enough to hold several reports of a vehicle.
+AVRO = FileFormat(
+    "org.apache.spark.sql.avro.AvroFileFormat",
+    write_options={"compression": "zstandard", "avro.mapred.sync.interval": str(1 << 20)},
+)
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
