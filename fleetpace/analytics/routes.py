@@ -41,7 +41,7 @@ def route_shapes(pings: DataFrame, termini: DataFrame | None = None, spacing_m:
     ``spacing_m`` metres. Shares line trips up whatever their pace, and medians ignore detours and stray positions.
     """
     termini = materialize(line_termini(pings)) if termini is None else termini
-    steps = piece_steps(pings, termini).where("kind = 'trip'")
+    steps = piece_steps(pings, termini, ["lat", "lon", "is_leg", "delta_dist_m", "delta_time_s"]).where("kind = 'trip'")
     count = F.ceil(F.percentile_approx("piece_m", 0.5) / spacing_m).alias("sections")
     routes = materialize(steps.where("opens").groupBy(*_ROUTE).agg(count))
     sections = (

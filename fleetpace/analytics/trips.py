@@ -9,6 +9,8 @@ pieces follow one another without a gap, however long they last. The ``kind`` of
 - ``unassigned``: anything else, with a ``reason``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from fleetpace.functions.measures import weather_band
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.distributions import exact_quantiles
 from fleetpace.operators.skew import join_lookup
-from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, STANDING_MPS, along_track, with_runs
+from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS, STANDING_MPS, TRACK_KEY, along_track, with_runs
 from fleetpace.operators.weather_join import with_hour_conditions
 from fleetpace.session import materialize
 
@@ -122,7 +124,7 @@ def _classified(steps: DataFrame) -> DataFrame:
     direction = F.when(circular, "loop").when((origin == "a") | (destination == "b"), "a_to_b").otherwise("b_to_a")
     reason = (
         F.when(~is_filled("line"), "no_line")
-        .when(F.isnull("a_lat"), "no_termini")
+        .when(~F.col("has_terminus"), "no_termini")
         .when(origin.isNull(), "no_terminus_reached")
         .otherwise("turned_back")
     )
@@ -133,11 +135,12 @@ def _classified(steps: DataFrame) -> DataFrame:
     return steps.withColumn("kind", kind).withColumns(labels)
 
 
-def piece_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame:
+def piece_steps(pings: DataFrame, termini: DataFrame | None = None, carried: Sequence[str] | None = None) -> DataFrame:
     """Every step within a duty, with its line's termini and a description of the piece that it belongs to.
 
     The piece runs from ``start_s`` to ``end_s`` over ``piece_m`` metres, of which ``done_m`` lie behind the bus.
-    ``termini`` has the columns of :func:`line_termini`, and is found by it unless given.
+    ``termini`` has the columns of :func:`line_termini`, and is found by it unless given. The steps are stored on the
+    way, so it pays to name the columns of steps and termini that are to be ``carried`` along; by default, all are.
     """
     termini = materialize(line_termini(pings)) if termini is None else termini
     # Whether a date's first step opens a piece depends on the two fixes before it, and on the minutes before those.
@@ -149,14 +152,18 @@ def piece_steps(pings: DataFrame, termini: DataFrame | None = None) -> DataFrame
         .withColumn("first_of_duty", F.lag("begins_duty").over(track))
         .withColumn("opens", F.col("first_of_duty") | (F.isnotnull("from_terminus") & ~stayed))
         .where("on_date AND NOT begins_duty")
+        .withColumns({"has_terminus": F.isnotnull("a_lat"), "driven_m": driven_m()})
         .withColumnsRenamed({"ends_duty": "last_of_duty", "prev_clock_s": "start_s"})
         .drop("on_date", "begins_duty", "prev_lat", "prev_lon", "prev_line", "prev_brigade")
     )
     at_end, at_start = ["to_terminus", "last_of_duty"], ["from_terminus", "first_of_duty", "start_s"]
     described = {name: F.col("run")[name] for name in at_end + at_start}
     described |= {"end_s": F.col("run.last_s"), "piece_m": F.col("run.metres"), "done_m": F.col("so_far.metres")}
-    runs = with_runs(marked, DUTY_BREAK_S, {"steps": F.lit(1), "metres": driven_m()}, at_end, at_start)
-    return _classified(runs.withColumns(described)).drop("run", "so_far", "stays")
+    if carried is not None:
+        own = (*TRACK_KEY, "clock_s", "line", "termini", "has_terminus", "opens", "stays", "driven_m")
+        marked = marked.select(*dict.fromkeys([*own, *at_end, *at_start, *carried]))
+    runs = with_runs(marked, DUTY_BREAK_S, {"steps": F.lit(1), "metres": F.col("driven_m")}, at_end, at_start)
+    return _classified(runs.withColumns(described)).drop("run", "so_far", "stays", "has_terminus", "driven_m")
 
 
 def detect_trips(pings: DataFrame, weather: DataFrame, termini: DataFrame | None = None) -> DataFrame:

@@ -112,6 +112,11 @@ def _summary(sums: Iterable[str], last_values: Sequence[str], first_values: Sequ
     }
 
 
+def _ends_on_its_date(last_s: str, max_gap_s: int) -> Column:
+    """Whether a piece ends too early for its run to go on after midnight."""
+    return F.pmod(last_s, F.lit(DAY_S)) + max_gap_s < DAY_S
+
+
 def _pieces(numbered: DataFrame, max_gap_s: int, summary: Mapping[str, Column]) -> DataFrame:
     """One row per run and date, with the columns of :data:`_RUN` that identify its run.
 
@@ -122,7 +127,7 @@ def _pieces(numbered: DataFrame, max_gap_s: int, summary: Mapping[str, Column])
         .groupBy(*PIECE_KEY)
         .agg(F.bool_or("opens").alias("opens"), *(value.alias(name) for name, value in summary.items()))
     )
-    complete = F.col("opens") & (F.pmod("last_s", F.lit(DAY_S)) + max_gap_s < DAY_S)
+    complete = F.col("opens") & _ends_on_its_date("last_s", max_gap_s)
     in_order = Window.partitionBy("vehicle_number", "complete_run").orderBy("first_s")
     marked = pieces.withColumn("complete_run", F.when(complete, F.col("first_s")))
     return marked.withColumn("run_no", F.count_if("opens").over(in_order))
@@ -152,6 +157,25 @@ def summarize_runs(
     return runs.agg(*(value.alias(name) for name, value in summary.items())).drop("complete_run", "run_no")
 
 
+def _joined_across_dates(steps: DataFrame, sums: Iterable[str], summary: Mapping[str, Column]) -> DataFrame:
+    """Extend each step's ``run`` and ``so_far`` from its piece to all pieces of its run."""
+    in_order = Window.partitionBy("vehicle_number").orderBy("first_s")
+    whole_run = Window.partitionBy("vehicle_number", "run_no")
+    earlier = whole_run.orderBy("first_s").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        steps.where("clock_s = run.first_s")
+        .select(*PIECE_KEY, "run.*")
+        .withColumn("run_no", F.count_if(F.col("piece_no") > 0).over(in_order))
+        .select(
+            *PIECE_KEY,
+            F.struct(*(value.over(whole_run).alias(name) for name, value in summary.items())).alias("run"),
+            F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums)).alias("before"),
+        )
+    )
+    so_far = F.struct(*((F.col("before")[name] + F.col("so_far")[name]).alias(name) for name in sums))
+    return steps.drop("run").join(pieces, list(PIECE_KEY)).withColumn("so_far", so_far)
+
+
 def with_runs(
     steps: DataFrame,
     max_gap_s: int,
@@ -159,18 +183,28 @@ def with_runs(
     last_values: Sequence[str] = (),
     first_values: Sequence[str] = (),
 ) -> DataFrame:
-    """Add to every step the row that :func:`summarize_runs` gives for its ``run``, and the run's sums ``so_far``."""
-    summary = _summary(sums, last_values, first_values)
-    in_piece = Window.partitionBy(*PIECE_KEY).orderBy("clock_s")
-    running = F.struct(*(F.sum(value).over(in_piece).alias(name) for name, value in sums.items()))
-    numbered = materialize_as_table(with_piece_no(steps).withColumn("so_far", running))
+    """Add to every step the row that :func:`summarize_runs` gives for its ``run``, and the run's sums ``so_far``.
 
-    whole_run = Window.partitionBy(*_RUN)
-    earlier = whole_run.orderBy("first_s").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = _pieces(numbered.withColumns(sums), max_gap_s, summary).select(
-        *PIECE_KEY,
-        F.struct(*(value.over(whole_run).alias(name) for name, value in summary.items())).alias("run"),
-        F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums)).alias("before"),
+    A run within one date is summarized in the task that holds it. Only steps of pieces that touch a midnight are
+    shuffled again, to meet the rest of their run.
+    """
+    in_piece = Window.partitionBy(*PIECE_KEY).orderBy("clock_s")
+    up_to_here = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_piece = {
+        "first_s": F.first("clock_s"),
+        "last_s": F.last("clock_s"),
+        **{name: F.sum(value) for name, value in sums.items()},
+        **{name: F.last(name) for name in last_values},
+        **{name: F.first(name) for name in first_values},
+    }
+    described = with_piece_no(steps).select(
+        "*",
+        F.struct(*(value.over(whole_piece).alias(name) for name, value in of_piece.items())).alias("run"),
+        F.struct(*(F.sum(value).over(up_to_here).alias(name) for name, value in sums.items())).alias("so_far"),
     )
-    so_far = F.struct(*((F.col("before")[name] + F.col("so_far")[name]).alias(name) for name in sums))
-    return numbered.join(pieces, list(PIECE_KEY)).select(*steps.columns, "run", so_far.alias("so_far"))
+    complete = (F.col("piece_no") > 0) & _ends_on_its_date("run.last_s", max_gap_s)
+    stored = materialize_as_table(described.withColumn("_complete", complete))
+    joined = _joined_across_dates(stored.where("NOT _complete"), sums, _summary(sums, last_values, first_values))
+    columns = [*steps.columns, "run", "so_far"]
+    return stored.where("_complete").select(*columns).unionByName(joined.select(*columns))
