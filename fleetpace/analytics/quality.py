@@ -9,7 +9,8 @@ from fleetpace.functions.measures import rain_flag, summed_hours, summed_km, wea
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.feed import RESPONSE_KINDS, accepting_repeated_members, classify_responses, item_members
 from fleetpace.operators.pings import union_pings, vehicle_and_date
-from fleetpace.operators.skew import join_lookup, with_rows_before
+from fleetpace.operators.segments import VEHICLE_DAY
+from fleetpace.operators.skew import in_bounded_tasks, join_lookup, split_and_count, with_rows_before
 from fleetpace.operators.statistics import LINE_KEY
 from fleetpace.operators.tracks import MAX_LEG_S, MAX_SPEED_MPS
 from fleetpace.operators.weather_join import VALID_HOUR, by_calendar_hour, with_calendar_hour
@@ -21,10 +22,9 @@ from fleetpace.session import materialize
 FIRST_RUN_MINUTES = 10
 
 
-def ping_quality(pings: DataFrame, drifted_pings: DataFrame) -> DataFrame:
-    """Per service day, how many pings there are and how many have each kind of flaw."""
-    both = union_pings(pings.withColumn("drifted", F.lit(False)), drifted_pings.withColumn("drifted", F.lit(True)))
-    reports = both.groupBy("service_day", *REPORT_COLUMNS).agg(
+def _vehicle_quality(pings: DataFrame) -> DataFrame:
+    """The counts of :func:`ping_quality` per vehicle and service day."""
+    reports = pings.groupBy("service_day", *REPORT_COLUMNS).agg(
         F.count("*").alias("pings"),
         F.count_if("drifted").alias("drifted"),
         F.count_if(F.col("landed_at") >= after_day_end("service_day", FIRST_RUN_MINUTES)).alias("late"),
@@ -43,16 +43,29 @@ def ping_quality(pings: DataFrame, drifted_pings: DataFrame) -> DataFrame:
     return (
         reports.withColumn("time", parse_clock("ping_time"))
         .withColumns(counts)
-        .groupBy("service_day")
+        .groupBy(*VEHICLE_DAY)
         .agg(
             F.sum("pings").alias("pings"),
             F.sum("drifted").alias("drifted"),
-            F.count_distinct("vehicle_number").alias("vehicles"),
+            F.isnotnull("vehicle_number").cast("int").alias("vehicles"),
             *(F.sum(name).alias(name) for name in (*counts, "late")),
         )
     )
 
 
+def ping_quality(pings: DataFrame, drifted_pings: DataFrame) -> DataFrame:
+    """Per service day, how many pings there are and how many have each kind of flaw."""
+    both = union_pings(pings.withColumn("drifted", F.lit(False)), drifted_pings.withColumn("drifted", F.lit(True)))
+    # Nearly all reports differ, so finding repeats takes memory for each one. An oversized vehicle day is left to
+    # merge its copies before the shuffle, which then spreads it by whole reports.
+    ordinary, oversized, ping_count = split_and_count(both, VEHICLE_DAY)
+    vehicles = _vehicle_quality(in_bounded_tasks(ordinary, VEHICLE_DAY, ping_count))
+    if oversized is not None:
+        vehicles = vehicles.unionByName(_vehicle_quality(oversized))
+    counts = vehicles.drop(*VEHICLE_DAY).columns
+    return vehicles.groupBy("service_day").agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def feed_health(responses: DataFrame) -> DataFrame:
     """Per clock hour, silent ones included, how the feed answered and how many positions it gave."""
     positions = F.size(F.filter("items", lambda item: item_members(item).isNotNull()))
