@@ -14,6 +14,7 @@ few rounds (McDonald, Hall and Mann, 2010).
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.arrays import offsets_of, ranges, text_blocks
+from fleetpace.llm.arrays import offsets_of, ranges, run_borders, text_blocks
 from fleetpace.llm.corpus import stored, texts_of
 from fleetpace.llm.tokens import Tokens, split_at_spaces, string_hashes
 from fleetpace.llm.window_network import Adam, NetworkShape, WindowNetwork
@@ -38,6 +39,7 @@ _SHAPE = NetworkShape(inputs=_EDGE_INPUT + 1, classes=_WORD_CLASSES + _ENDING_CL
 _LOTS = 64
 _ROUNDS = ((1, 0.02), (4, 0.015), (16, 0.01), (64, 0.004))
 _BATCH_WORDS = 1024
+_MERGED_BLOCKS = 16
 
 
 def _hashes_and_endings(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
@@ -79,7 +81,8 @@ class FrequentWords:
             inputs = np.where((rank >= 0) & (rank < _WORD_INPUTS), rank, _WORD_INPUTS + endings).astype(np.int16)
             classes = np.where((rank >= 0) & (rank < _WORD_CLASSES), rank, _WORD_CLASSES + endings % _ENDING_CLASSES)
             row, starts = words.padded(inputs[words.codes], _SHAPE.reach, _EDGE_INPUT)
-            contexts = row[ranges(starts, words.sizes)[:, None] + around]
+            places = ranges(starts, words.sizes)
+            contexts = np.stack([row.take(places + step) for step in around], axis=1)
             yield block, _Examples(words, contexts, *(known[words.codes] for known in (hashes, classes, counts[rank])))
 
 
@@ -92,10 +95,20 @@ class MaskedModel:
     vocabulary: DataFrame
 
 
+def _block_counts(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words, hashes, endings = _hashes_and_endings(block["text"])
+    return hashes, endings, np.bincount(words.codes)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        words, hashes, endings = _hashes_and_endings(block["text"])
-        yield pa.record_batch({"word": hashes, "ending": endings, "count": np.bincount(words.codes)})
+    """Word counts, added up over several blocks at a time, which costs less than handing each block's to Spark."""
+    counted = map(_block_counts, text_blocks(batches))
+    while columns := [np.concatenate(parts) for parts in zip(*islice(counted, _MERGED_BLOCKS))]:
+        order = columns[0].argsort()
+        hashes, endings, counts = columns = [column.take(order) for column in columns]
+        first = run_borders(hashes, endings)[:-1]
+        totals = np.add.reduceat(counts, first)
+        yield pa.record_batch({"word": hashes[first], "ending": endings[first], "count": totals})
 
 
 def _frequent_words(vocabulary: DataFrame, limit: int) -> FrequentWords:
@@ -123,7 +136,7 @@ def _train_locally(
     optimiser = Adam(network.parameters, rate)
     for _, examples in frequent.examples(batches):
         order = random.permutation(len(examples.classes))
-        contexts, classes = examples.contexts[order], examples.classes[order]
+        contexts, classes = examples.contexts.take(order, axis=0), examples.classes.take(order)
         for start in range(0, len(order), _BATCH_WORDS):
             some = slice(start, start + _BATCH_WORDS)
             optimiser.step(network.gradient(contexts[some], classes[some]))
@@ -150,7 +163,8 @@ def train_masked_model(docs: DataFrame, epochs: int = 1, frequent_words: int = 1
     """
     texts = texts_of(docs)
     counted = texts.select("text").mapInArrow(_count_words, "word bigint, ending int, count bigint")
-    vocabulary = stored(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    # The tasks have merged their own counts, so there is nothing to gain from another sum before the shuffle.
+    vocabulary = stored(counted.repartition("word").groupBy("word", "ending").agg(F.sum("count").alias("count")))
     frequent = _frequent_words(vocabulary, frequent_words)
     parameters = _SHAPE.initial_parameters(frequent.class_totals / frequent.class_totals.sum(), seed)
     for epoch in range(epochs):

@@ -5,6 +5,36 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Products for so few examples stay in the processor's cache, and BLAS does them without repacking their factors.
+_STACK = 64
+_LINE_BYTES = 64
+
+
+def _stacked(columns: np.ndarray) -> np.ndarray:
+    """A view of a matrix with a column per example, as several narrow ones if they come out even."""
+    return columns[None] if columns.shape[1] % _STACK else columns.reshape(len(columns), -1, _STACK).swapaxes(0, 1)
+
+
+class _Workspace:
+    """Matrices that are reused from batch to batch. Each begins on a cache line, which NumPy does not promise."""
+
+    def __init__(self):
+        self._buffers: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        """Room that is valid until the same name is asked for again."""
+        if name not in self._buffers or self._buffers[name].shape != shape:
+            room = np.zeros(math.prod(shape) + _LINE_BYTES, np.float32)
+            aligned = room[-room.ctypes.data % _LINE_BYTES // room.itemsize :]
+            self._buffers[name] = aligned[: math.prod(shape)].reshape(shape)
+        return self._buffers[name]
+
+    def padded(self, name: str, rows: int, examples: int) -> np.ndarray:
+        """A matrix with some columns of zeros after the examples, so that its rows fall into different cache sets."""
+        matrix = self.array(name, rows, examples + (0 if examples % _STACK else _LINE_BYTES // 4))
+        matrix[:, examples:] = 0
+        return matrix
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -37,17 +67,25 @@ class WindowNetwork:
         self.parameters = parameters.astype(np.float32)
         parts = np.split(self.parameters, np.cumsum([math.prod(layer) for layer in shape.layers])[:-1])
         self.embeddings, self.hidden, self.hidden_bias, self.output = map(np.reshape, parts, shape.layers)
-        self._embedding_cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape)
+        # Scattered additions are paid by the number, so two cells at a time are added as one complex number.
+        self._cell_type = np.float32 if shape.embedding % 2 else np.complex64
+        cells = self.embeddings.view(self._cell_type)
+        self._embedding_cells = np.arange(cells.size).reshape(cells.shape)
+        self._work = _Workspace()
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The embedded windows by row, and the activations and the logits, which are at most 0, by column."""
-        windows = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        """The embedded windows by row, and the padded activations and logits, which are at most 0, by column."""
+        work, size = self._work, len(contexts)
+        embedded = work.array("windows", *contexts.shape, self.embeddings.shape[1])
+        windows = self.embeddings.take(contexts, axis=0, out=embedded, mode="wrap").reshape(size, -1)
+        activations = work.padded("activations", len(self.hidden) + 1, size)
         # The last activation is always 1, which makes the output biases part of the matrix products.
-        activations = np.ones((len(self.hidden) + 1, len(contexts)), np.float32)
-        np.matmul(self.hidden, windows.T, out=activations[:-1])
+        activations[-1] = 1
+        np.matmul(self.hidden, windows.T, out=activations[:-1, :size])
         activations[:-1] += self.hidden_bias
-        np.maximum(activations, 0, out=activations)
-        logits = self.output @ activations
+        np.maximum(activations, np.zeros_like(activations[0]), out=activations)
+        logits = work.padded("logits", len(self.output), size)
+        np.matmul(self.output, _stacked(activations[:, :size]), out=_stacked(logits[:, :size]))
         logits -= logits.max(axis=0)
         return windows, activations, logits
 
@@ -55,25 +93,29 @@ class WindowNetwork:
         """The log-probability of each class given its row of input numbers."""
         logits = self._forward(contexts)[2]
         chosen = logits[classes, np.arange(len(classes))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0)[: len(classes)])
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the parameters."""
+        work, size = self._work, len(classes)
         windows, activations, logits = self._forward(contexts)
         # The softmax is left unnormalised, and its totals are divided out of the two much smaller products.
-        at_output = np.exp(logits, out=logits)
-        totals = at_output.sum(axis=0)
-        at_output[classes, np.arange(len(classes))] -= totals
-        scale = (activations > 0) * (1 / (totals * len(classes)))
-        at_hidden = self.output[:, :-1].T @ at_output
-        at_hidden *= scale[:-1]
-        activations *= scale
-
+        totals = np.exp(logits, out=logits).sum(axis=0)
+        at_output = logits[:, :size]
+        at_output[classes, np.arange(size)] -= totals[:size]
+        shares, padded = 1 / (totals * size), work.padded("at_hidden", len(self.hidden), size)
+        at_hidden = padded[:, :size]
+        np.matmul(self.output[:, :-1].T, _stacked(at_output), out=_stacked(at_hidden))
+        padded *= activations[:-1] > 0
+        padded *= shares
+        activations *= shares
+        layers = (at_hidden @ windows, at_hidden.sum(axis=1), at_output @ activations[:, :size].T)
+
+        at_windows = np.matmul(_stacked(at_hidden).mT, self.hidden, out=_stacked(windows.T).mT)
         at_embeddings = np.zeros(self.embeddings.size, np.float32)
         cells = self._embedding_cells.take(contexts, axis=0)
-        np.add.at(at_embeddings, cells.ravel(), (at_hidden.T @ self.hidden).ravel())
-        layers = (at_embeddings, at_hidden @ windows, at_hidden.sum(axis=1), at_output @ activations.T)
-        return np.concatenate([layer.ravel() for layer in layers])
+        np.add.at(at_embeddings.view(self._cell_type), cells.ravel(), at_windows.ravel().view(self._cell_type))
+        return np.concatenate([at_embeddings, *(layer.ravel() for layer in layers)])
 
 
 class Adam:
