@@ -5,11 +5,12 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetpace.llm import queries
+from fleetpace.llm import queries, substring_dedup
 from fleetpace.llm.induced_sort import permuted_common_prefixes, suffix_array
 from fleetpace.llm.substring_dedup import remove_repeated_substrings
 from tests.comparison import assert_same_rows
@@ -80,6 +81,27 @@ def test_repeats_are_found_across_the_sections_of_a_very_long_text(spark):
     assert removed_by_spark(spark, texts) == brute_force(texts, 100)
 
 
+def test_pieces_that_share_their_anchor_only_with_copies_are_not_sorted(monkeypatch):
+    rng, sorted_bytes = random.Random(3), []
+    copied = prose(rng, 3000)
+    texts = [copied, copied, f"<{copied[500:700]}>", prose(rng, 30) + "ha " * 40 + prose(rng, 30)]
+    no_masks = pa.array([[]] * len(texts), pa.list_(pa.struct({"first": pa.int32(), "bits": pa.int64()})))
+    sections = pa.record_batch({"doc_id": range(len(texts)), "base": [0] * 4, "text": texts, "unique": no_masks})
+    shard = pa.concat_batches(list(substring_dedup._list_shared_pieces([sections], 100)))
+    shard = shard.sort_by([(name, "ascending") for name in ("anchor", "doc_id", "start")])
+
+    def recording(data):
+        sorted_bytes.append(len(data))
+        return suffix_array(data)
+
+    monkeypatch.setattr(substring_dedup, "suffix_array", recording)
+    found = [span for batch in substring_dedup._search_shard(shard, 100) for span in batch.to_pylist()]
+    removed = {(span["doc_id"], at) for span in found if not span["text"] for at in range(span["start"], span["end"])}
+    expected = enumerate(spans for spans, _ in brute_force(texts, 100))
+    assert removed == {(doc_id, at) for doc_id, spans in expected for span in spans for at in range(*span)}
+    assert 0 < sum(sorted_bytes) < len(copied) / 4
+
+
 def test_the_query_matches_its_sql(spark, tiny_dir):
     expected = sql_rows(queries.expected_sql("substring_dedup"), tiny_dir)
     assert_same_rows(queries.substring_dedup(spark, tiny_dir), expected)
