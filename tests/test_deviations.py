@@ -13,8 +13,10 @@ from tests.work import stages_of
 
 def test_detours_equal_brute_force_and_cells_are_not_shuffled_one_by_one(spark):
     rng, times = random.Random(0), [datetime(2023, 1, 1, 21) + timedelta(minutes=n) for n in range(360)]
+    spreads = [30 if (time.minute + 2) % 60 < 4 else 7 for time in times]
     tracks = {
-        str(bus): [(52200 + round(rng.gauss(0, 7)), 10500 + round(rng.gauss(0, 7))) for _ in times] for bus in range(30)
+        str(bus): [tuple(round(rng.gauss(centre, spread)) for centre in (52200, 10500)) for spread in spreads]
+        for bus in range(30)
     }
     around = list(product((-1, 0, 1), repeat=2))
     passes = Counter(cell for bus in tracks for cell in {(y + a, x + b) for y, x in tracks[bus] for a, b in around})
