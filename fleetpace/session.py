@@ -55,12 +55,20 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
                 del _REPLACED_VALUES[spark, name]
 
 
-def reading_at_most(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
-    """For the duration of a block, cut files into tasks of ``task_bytes``, unless the session's are smaller still."""
-    setting = "spark.sql.files.maxPartitionBytes"
+def _size_at_most(spark: SparkSession, setting: str, size_bytes: int) -> AbstractContextManager[None]:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
     configured = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    return temporary_setting(spark, setting, str(min(configured, task_bytes)))
+    return temporary_setting(spark, setting, str(min(configured, size_bytes)))
+
+
+def reading_at_most(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
+    """For the duration of a block, cut files into tasks of ``task_bytes``, unless the session's are smaller still."""
+    return _size_at_most(spark, "spark.sql.files.maxPartitionBytes", task_bytes)
+
+
+def rebalancing_at_most(spark: SparkSession, task_bytes: int) -> AbstractContextManager[None]:
+    """Like :func:`reading_at_most`, for the tasks into which Spark splits or merges a rebalanced write."""
+    return _size_at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,11 +1,12 @@
 """Alerts for trackers that keep sending the same report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import parse_clock
 from fleetpace.operators.distributions import top_per_group
-from fleetpace.session import materialize
+from fleetpace.operators.skew import in_bounded_tasks, max_group_rows, split_oversized
+from fleetpace.session import materialize, reading_at_most, rebalancing_at_most
 from fleetpace.sources.partitioned import partition_values
 from fleetpace.streaming.history import day_of, with_clock_hour, with_day_hour
 from fleetpace.streaming.job import LiveJob
@@ -15,6 +16,31 @@ STUCK_AFTER_LANDINGS = 5
 _REPORT = ["vehicle_number", "service_day", "ping_time"]
 _REPORT_TYPES = "service_day string, vehicle_number string, ping_time string"
 
+# Reports are nearly as many as rows, so large ones are looked for in these coarser groups.
+_VEHICLE_HOUR = ["vehicle_number", "day_hour"]
+
+# Compressed landings take many times their size in memory, where a writer sorts them by hour.
+_WRITE_TASK_BYTES = 16 * 1024 * 1024
+
+
+def _without_floods(batch: DataFrame) -> DataFrame:
+    """Cut the reports of oversized vehicle hours to their first landings, before any task gets all of a report."""
+    ordinary, oversized = split_oversized(batch, _VEHICLE_HOUR)
+    cut = top_per_group(oversized.distinct(), _REPORT, ["landed_at"], STUCK_AFTER_LANDINGS)
+    return ordinary.unionByName(cut.drop("place"))
+
+
+def _first_landings(landings: DataFrame) -> DataFrame:
+    """Each report's first different landings with their ``place`` and ``first_landed_at``, all from one sort.
+
+    Copies of a landing are neighbours in that order, and one that is ``stored`` stands for the others.
+    """
+    in_order = Window.partitionBy(*_REPORT).orderBy("landed_at", F.desc("stored"))
+    is_copy = (F.row_number().over(in_order) > 1) & F.lag("landed_at").over(in_order).eqNullSafe(F.col("landed_at"))
+    first = F.first("landed_at").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    different = landings.withColumns({"is_copy": is_copy, "first_landed_at": first}).where("NOT is_copy")
+    return top_per_group(different.drop("is_copy"), _REPORT, ["landed_at"], STUCK_AFTER_LANDINGS)
+
 
 class StuckTrackers(LiveJob):
     """Raises one alert when a vehicle's clock text lands for the fifth time. Later landings are not even stored.
@@ -35,24 +61,34 @@ class StuckTrackers(LiveJob):
         return with_day_hour(reports).select(*self.landings.columns)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with reading_at_most(self.spark, _WRITE_TASK_BYTES), rebalancing_at_most(self.spark, _WRITE_TASK_BYTES):
+            self._record(batch)
+
+    def _record(self, batch: DataFrame) -> None:
         self.landings.finish_interrupted_update()
-        hours = partition_values(batch, "day_hour")
-        stored = self.landings.read(hours).join(batch.select(*_REPORT).distinct(), _REPORT, "semi")
-        landings = (
-            stored.withColumn("stored", F.lit(True))
-            .unionByName(batch.withColumn("stored", F.lit(False)))
-            .groupBy(*self.landings.columns)
-            .agg(F.bool_or("stored").alias("stored"))
-        )
-        earliest = materialize(top_per_group(landings, _REPORT, ["landed_at"], STUCK_AFTER_LANDINGS))
+        sizes = materialize(batch.groupBy(*_VEHICLE_HOUR).count())
+        hours = partition_values(sizes, "day_hour")
+        if not hours:
+            return
+        arrived, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if largest > max_group_rows(batch):
+            batch = _without_floods(batch)
 
-        def landing(place: int, name: str) -> DataFrame:
-            return earliest.where(F.col("place") == place).select(*_REPORT, F.col("landed_at").alias(name))
+        is_stuck, is_new = F.col("place") == STUCK_AFTER_LANDINGS, ~F.col("stored")
+        earliest = materialize(_first_landings(self._with_history(batch, arrived, hours)).where(is_stuck | is_new))
+        stuck = earliest.where(is_stuck).withColumnRenamed("landed_at", "alerted_at")
+        self.alerts.append(stuck.join(self.alerts.read(map(day_of, hours)), _REPORT, "anti"))
+        self.landings.update(hours, earliest.where(is_new).select(*self.landings.columns).unionByName)
 
-        raised = self.alerts.read(map(day_of, hours))
-        unreported = landing(STUCK_AFTER_LANDINGS, "alerted_at").join(raised, _REPORT, "anti")
-        self.alerts.append(unreported.join(landing(1, "first_landed_at"), _REPORT))
-        self.landings.update(hours, earliest.where("NOT stored").select(*self.landings.columns).unionByName)
+    def _with_history(self, batch: DataFrame, arrived: int, hours: list[str]) -> DataFrame:
+        """The ``arrived`` rows of a batch and the ``stored`` landings of its hours, in tasks of bounded size."""
+        stored = self.landings.read(hours)
+        row_count = arrived + stored.count()
+        # A batch that fits one task can pick out its own reports without a shuffle.
+        if arrived <= max_group_rows(batch):
+            stored = stored.join(F.broadcast(batch), _REPORT, "semi")
+        landings = stored.withColumn("stored", F.lit(True)).unionByName(batch.withColumn("stored", F.lit(False)))
+        return in_bounded_tasks(landings, _REPORT, row_count)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
