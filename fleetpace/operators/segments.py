enrich_rerun_backup: decode the archive once for all runs

Symptom: Enriching the same days as of three times read every ping 13 times.
Evidence: Each run decoded, parsed and sorted the same Avro files into a working table of its own, and scanned that table again to look for oversized vehicle days.
Fix: Let runs share one decoded table, with its landing times, and one count of its groups. Each run still filters, pairs, writes and publishes its own segments. The day is sorted as a number, so the added column takes no more memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2170 -> 1432 s, shuffle 2.74 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 8.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 10850 -> 7400 s, shuffle 16.59 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 60.93 -> 49.86 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2785 -> 1647 s, shuffle 3.24 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 8.65 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import parse_clock
 from fleetpace.functions.geo import DistanceFormula, equirectangular_m
-from fleetpace.operators.skew import with_previous
+from fleetpace.operators.skew import GroupSizes, with_previous
 from fleetpace.schemas import REPORT_COLUMNS
 
 # The vehicle comes first because Spark sorts fastest when the first key already tells most rows apart.
@@ -23,9 +23,9 @@ _AXES = ("lat", "lon")
 _STEPS_PER_DEGREE = 1e7
 
 
-def parsed_reports(pings: DataFrame) -> DataFrame:
-    """The columns that a segment takes over from its ping, with ``ping_time`` parsed."""
-    return pings.select("service_day", *REPORT_COLUMNS).withColumn("ping_time", parse_clock("ping_time"))
+def parsed_reports(pings: DataFrame, *others: str) -> DataFrame:
+    """The columns that a segment takes over from its ping, with ``ping_time`` parsed, and any ``others``."""
+    return pings.select("service_day", *REPORT_COLUMNS, *others).withColumn("ping_time", parse_clock("ping_time"))
 
 
 def compact_coordinates(rows: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def restore_coordinates(rows: DataFrame, prefix: str = "") -> DataFrame:
     return rows.withColumns({name: _degrees(name) for name in names}).drop(*(f"{name}_steps" for name in names))
 
 
-def with_previous_position(reports: DataFrame) -> DataFrame:
+def with_previous_position(reports: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Add to parsed reports the time and position of the vehicle's previous ping of that day."""
     order = [_degrees(name) if name in _AXES else name for name in PING_ORDER]
     previous = PREVIOUS_POSITION | {f"prev_{axis}_steps": f"{axis}_steps" for axis in _AXES}
-    pairs = with_previous(compact_coordinates(reports), VEHICLE_DAY, order, previous)
+    pairs = with_previous(compact_coordinates(reports), VEHICLE_DAY, order, previous, sizes)
     return restore_coordinates(restore_coordinates(pairs), "prev_")
 
 

@@ -106,6 +106,27 @@ def split_oversized(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[Data
     return split_and_count(rows, keys)[:2]
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """One count of a table's groups for any number of selections from it, in which no group can be larger."""
+
+    keys: Sequence[ColumnOrName]
+    row_count: int
+    mark: _Marker | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[ColumnOrName]) -> "GroupSizes":
+        return cls(keys, *_count_groups(rows, keys))
+
+    def split(self, selection: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+        """Like :func:`split_and_count` without its pass over the rows. The sizes are those of the whole table."""
+        if not self.mark:
+            return selection, None, self.row_count
+        marked = self.mark(selection, _group_hash(self.keys))
+        ordinary, oversized = (marked.where(part).drop("_oversized") for part in ("NOT _oversized", "_oversized"))
+        return ordinary, oversized, self.row_count
+
+
 def join_on_labels(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, as it does in grouping. The keys are the left side's."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -195,8 +216,9 @@ def _look_back(
     value: Column,
     lookback: _Lookback,
     sized_by: Sequence[ColumnOrName] | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    ordinary, oversized, row_count = split_and_count(rows, sized_by or keys)
+    ordinary, oversized, row_count = sizes.split(rows) if sizes else split_and_count(rows, sized_by or keys)
     ordinary = in_bounded_tasks(ordinary, keys, row_count)
     result = ordinary.withColumn(name, lookback.over(value, Window.partitionBy(*keys).orderBy(*order)))
     if oversized is None:
@@ -205,11 +227,18 @@ def _look_back(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: dict[str, str],
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Add values of the group's preceding row; ``columns`` maps each new name to the column it repeats."""
+    """Add values of the group's preceding row; ``columns`` maps each new name to the column it repeats.
+
+    The groups are counted first, unless their ``sizes`` are known.
+    """
     values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-    return _look_back(rows, keys, order, "_previous", values, _LAST).select(*rows.columns, "_previous.*")
+    return _look_back(rows, keys, order, "_previous", values, _LAST, sizes=sizes).select(*rows.columns, "_previous.*")
 
 
 def with_rows_before(

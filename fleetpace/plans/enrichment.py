@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -20,6 +20,7 @@ from fleetpace.operators.segments import (
     with_movement,
     with_previous_position,
 )
+from fleetpace.operators.skew import GroupSizes
 from fleetpace.session import WorkingTable, reading_at_most
 from fleetpace.sources.folders import OwnFolder
 from fleetpace.sources.warehouse import Warehouse
@@ -40,13 +41,35 @@ class EnrichmentRun:
     backup_days: list[str]
 
 
+def _too_late(landed_before: Column) -> Column:
+    return (F.col("landed_at") >= landed_before).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class DaySegments:
     """The segments of some days, and the ``incomplete_days`` among them, which had pings that landed too late."""
 
-    rows: DataFrame
+    reports: DataFrame
+    sizes: GroupSizes
+    distance: DistanceFormula
     incomplete_days: list[str]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.as_of(None, self.distance)
+
+    def as_of(self, landed_before: Column | None, distance: DistanceFormula) -> DataFrame:
+        """The segments among the reports that had landed by then, which needs their landing times, or among all."""
+        landed = self.reports if landed_before is None else self.reports.where(~_too_late(landed_before))
+        return with_movement(with_previous_position(landed.drop("landed_at"), self.sizes), distance)
+
+
+def _by_vehicle(reports: DataFrame) -> DataFrame:
+    """Sort each task's reports. Meanwhile the day is a number, which takes half the memory of its eight digits."""
+    numbered = reports.withColumn("service_day", F.col("service_day").cast("int"))
+    in_order = numbered.sortWithinPartitions(*VEHICLE_DAY, "ping_time")
+    return in_order.withColumn("service_day", F.lpad(F.col("service_day").cast("string"), 8, "0"))
+
 
 @contextmanager
 def day_segments(
@@ -54,6 +77,7 @@ def day_segments(
     days: Iterable[str],
     landed_before: Column | None = None,
     distance: DistanceFormula = equirectangular_m,
+    keep_landing_times: bool = False,
 ) -> Iterator[DaySegments]:
     """For the duration of a block, the segments of the archived pings of ``days``, as of ``landed_before`` if given.
 
@@ -62,14 +86,14 @@ def day_segments(
     """
     pings, left_out = warehouse.pings.read(days), None
     if landed_before is not None:
-        left_out, too_late = Observation(), (F.col("landed_at") >= landed_before).eqNullSafe(True)
+        left_out, too_late = Observation(), _too_late(landed_before)
         late_days = F.collect_set(F.when(too_late, F.col("service_day")))
         pings = pings.observe(left_out, F.array_join(late_days, " ").alias("days")).where(~too_late)
+    parsed = parsed_reports(pings, "landed_at") if keep_landing_times else parsed_reports(pings)
     with closing(WorkingTable()) as decoded, reading_at_most(warehouse.spark, _TASK_FILE_BYTES):
-        by_vehicle = parsed_reports(pings).sortWithinPartitions(*VEHICLE_DAY, "ping_time")
-        reports = restore_coordinates(decoded.replace(compact_coordinates(by_vehicle)))
-        segments = with_movement(with_previous_position(reports), distance)
-        yield DaySegments(segments, left_out.get["days"].split() if left_out else [])
+        reports = restore_coordinates(decoded.replace(compact_coordinates(_by_vehicle(parsed))))
+        incomplete_days = left_out.get["days"].split() if left_out else []
+        yield DaySegments(reports, GroupSizes.of(reports, VEHICLE_DAY), distance, incomplete_days)
 
 
 def enrich(
@@ -78,12 +102,16 @@ def enrich(
     run_at: datetime | None = None,
     landed_before: Column | None = None,
     distance: DistanceFormula = equirectangular_m,
+    decoded: DaySegments | None = None,
 ) -> EnrichmentRun:
     """Write the segments of one or more days without ever overwriting a dataset.
 
     Each day is written aside and then moved into place by a step that fails if the place is taken, so this also
     holds for runs that overlap. A day that has its main dataset by then gets a backup under this run's stamp, which
     the analysis does not read. To replace a day, use :mod:`fleetpace.plans.refresh`.
+
+    Several runs over the same files can share one pass over them. For that, ``decoded`` takes the open
+    :func:`day_segments` of all of ``days``, with their landing times kept.
     """
     days = require_days(days)
     run_stamp = f"{run_at or datetime.now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -92,8 +120,12 @@ def enrich(
     for group in in_groups(days):
         aside = OwnFolder(warehouse.spark, f"{main.path}/_run_{run_stamp}")
         written, counted = replace(main, path=aside.path), Observation()
-        with day_segments(warehouse, group, landed_before, distance) as segments:
-            written.append(segments.rows.observe(counted, F.count("*").alias("rows")))
+        with ExitStack() as stack:
+            if decoded:
+                segments = decoded.as_of(landed_before, distance).where(F.col("service_day").isin(group))
+            else:
+                segments = stack.enter_context(day_segments(warehouse, group, landed_before, distance)).rows
+            written.append(segments.observe(counted, F.count("*").alias("rows")))
         rows += counted.get["rows"]
         for day in written.partitions():
             name, backup = f"service_day={day}", f"{backups.partition_path(day)}/run_stamp={run_stamp}"

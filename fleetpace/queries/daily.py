@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.days import in_groups
 from fleetpace.functions.clock import after_day_end, clock_literal
 from fleetpace.functions.measures import finite_or_null, summed_hours, summed_km
 from fleetpace.layouts import LINE_STATS, WEATHER_LAYOUTS
@@ -12,7 +13,7 @@ from fleetpace.operators.records import RECORD_KEY, literal_map, with_row_key
 from fleetpace.operators.skew import join_on_labels
 from fleetpace.operators.statistics import LINE_KEY
 from fleetpace.plans.analysis import analyse
-from fleetpace.plans.enrichment import enrich
+from fleetpace.plans.enrichment import day_segments, enrich
 from fleetpace.plans.refresh import refresh, refresh_weather, refresh_yesterday
 from fleetpace.plans.store_transfer import migrate_cells
 from fleetpace.plans.weather import merge_extracts
@@ -43,9 +44,11 @@ def enrich_rerun_backup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A main dataset is known by its day, and a backup by its run's stamp.
     run_numbers = {}
-    for run_no, cutoff in enumerate(cutoffs, start=1):
-        run = enrich(warehouse, days, landed_before=cutoff)
-        run_numbers |= dict.fromkeys([*run.main_days, run.run_stamp], run_no)
+    for group in in_groups(days):
+        with day_segments(warehouse, group, keep_landing_times=True) as decoded:
+            for run_no, cutoff in enumerate(cutoffs, start=1):
+                run = enrich(warehouse, group, landed_before=cutoff, decoded=decoded)
+                run_numbers |= dict.fromkeys([*run.main_days, run.run_stamp], run_no)
 
     datasets = (
         warehouse.segments.read()

@@ -3,10 +3,16 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from fleetpace import schemas
-from fleetpace.plans.enrichment import enrich
+from fleetpace.functions.clock import clock_literal
+from fleetpace.plans.enrichment import day_segments, enrich
+from fleetpace.queries.daily import enrich_rerun_backup
 from fleetpace.sources.warehouse import Warehouse
 from tests.builders import frame, ping, session_with
+from tests.comparison import assert_same_rows
+from tests.odd_tables import write_tables
 from tests.work import stages_of
 
 DAY, MORNING = "20230102", datetime(2023, 1, 2, 6)
@@ -35,3 +41,34 @@ def test_coordinates_of_any_precision_come_through_unchanged(spark, warehouse):
     stored = warehouse.segments.read().orderBy("ping_time").select("lat", "lon", "prev_lat", "prev_lon").collect()
     expected = [(value, value, before, before) for value, before in zip(values, [None, *values])]
     assert repr(list(map(tuple, stored))) == repr(expected)
+
+
+def test_three_runs_decode_and_count_the_archive_once(spark, tmp_path):
+    rows = [ping(str(bus), MORNING + timedelta(days=day)) for day in range(11) for bus in range(3)]
+    write_tables(tmp_path, {"pings": rows})
+    datasets, stages = stages_of(spark, lambda: enrich_rerun_backup(spark, str(tmp_path)).collect())
+    # Laying out, decoding and counting, and for each run a scan to pair the pings and one to read its result back.
+    assert sum(stage.rows_scanned for stage in stages) == (3 + 3 * 2) * len(rows)
+    runs, days = [(1, "main", 3), (2, "backup", 3), (3, "backup", 3)], sorted({row["service_day"] for row in rows})
+    assert sorted(row[:4] for row in datasets) == [(day, *run) for day in days for run in runs]
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_run_on_shared_pings_writes_what_it_would_on_its_own(request, tmp_path, session):
+    spark, cutoff = request.getfixturevalue(session), clock_literal(MORNING + timedelta(hours=1))
+    rows = [
+        ping(bus, MORNING + timedelta(minutes=n), 52 + n / 100, landed_at=MORNING + timedelta(hours=n % 2))
+        for bus, count in [("1", 12), (None, 9), ("", 3)]
+        for n in range(count)
+    ]
+    rows += [*rows[:2], ping("2", MORNING, None, ping_time="noon", line=None), ping("2", MORNING, landed_at=None)]
+    rows += [ping("2", MORNING, service_day="20230101")]
+    alone, shared = (Warehouse.at(spark, str(tmp_path / name)) for name in ("alone", "shared"))
+    for warehouse in (alone, shared):
+        warehouse.pings.append(frame(spark, rows, schemas.PINGS))
+
+    enrich(alone, [DAY], landed_before=cutoff)
+    with day_segments(shared, ["20230101", DAY], keep_landing_times=True) as decoded:
+        assert enrich(shared, ["20230101"], landed_before=clock_literal(MORNING), decoded=decoded).rows == 0
+        assert enrich(shared, [DAY], landed_before=cutoff, decoded=decoded).rows == 16
+    assert_same_rows(shared.segments.read(), alone.segments.read())

@@ -13,6 +13,7 @@ class Stage(NamedTuple):
     rows_shuffled: int
     bytes_shuffled: int
     bytes_written: int
+    rows_scanned: int
 
 
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> tuple[object, list[Stage]]:
@@ -25,8 +26,20 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> tuple[object
         context.setLocalProperty("spark.jobGroup.id", None)
     tracker, core = context.statusTracker(), context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    store, jobs = core.statusStore(), tracker.getJobIdsForGroup(group)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # A full store drops skipped stages first, however recent. They did no work, but every other one must be there.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    completed = sum(store.job(job).numCompletedStages() for job in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) == completed
     return result, [
-        Stage(s.numTasks(), s.shuffleReadRecords(), s.shuffleWriteRecords(), s.shuffleWriteBytes(), s.outputBytes())
-        for s in map(core.statusStore().lastStageAttempt, numbers)
+        Stage(
+            s.numTasks(),
+            s.shuffleReadRecords(),
+            s.shuffleWriteRecords(),
+            s.shuffleWriteBytes(),
+            s.outputBytes(),
+            s.inputRecords(),
+        )
+        for s in stages
     ]
