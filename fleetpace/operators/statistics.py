refresh_late_days: read refreshed segments back once

Symptom: After each refresh all stored segments were scanned again for the line totals, days that had not changed included.
Evidence: The statistics and the totals each decoded the Avro segments, four scans with 16.0 million rows in all. The hourly weather readings were also grouped anew for each table that joins them.
Fix: Compute what is shared once. The pass that feeds the statistics now counts the segments too, and refresh stores their totals per day and line in segments/totals. The grouped weather readings serve all their joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1502 -> 1577 s, shuffle 1.86 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 5.89 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6835 -> 6052 s, shuffle 11.32 -> 11.36 GB, spill 0.00 -> 0.00 GB, read 54.22 -> 35.65 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1723 -> 1510 s, shuffle 3.25 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 6.17 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.measures import overall_kmph, summed_hours, summed_km
 from fleetpace.operators.skew import join_lookup
 from fleetpace.operators.weather_join import by_calendar_hour, with_calendar_hour, with_rain
+from fleetpace.session import materialize
 
 VEHICLE_KEY = ("service_day", "line", "vehicle_number", "brigade")
 LINE_KEY = ("service_day", "line")
@@ -23,10 +24,10 @@ def travel_totals() -> list[Column]:
     ]
 
 
-def hourly_movement(segments: DataFrame) -> DataFrame:
-    """Segments summed per vehicle key and ``calendar_hour``: all that the statistics need of them."""
+def hourly_movement(segments: DataFrame, *others: Column) -> DataFrame:
+    """Segments summed per vehicle key and ``calendar_hour``: all that the statistics need, and any ``others``."""
     by_hour = with_calendar_hour(segments).groupBy(*VEHICLE_KEY, "calendar_hour")
-    return by_hour.agg(*(F.sum(name).alias(name) for name in _MOVEMENT))
+    return by_hour.agg(*(F.sum(name).alias(name) for name in _MOVEMENT), *others)
 
 
 def movement_in_weather(hourly: DataFrame, weather: DataFrame, conditions: Sequence[str]) -> DataFrame:
@@ -38,7 +39,7 @@ def movement_in_weather(hourly: DataFrame, weather: DataFrame, conditions: Seque
     if "rain" in conditions:
         weather = with_rain(weather)
     readings = by_calendar_hour(weather).groupBy("calendar_hour", *conditions).agg(F.count("*").alias("copies"))
-    joined = join_lookup(hourly, readings, ["calendar_hour"])
+    joined = join_lookup(hourly, materialize(readings), ["calendar_hour"])
     return joined.withColumns({name: F.col(name) * F.col("copies") for name in _MOVEMENT}).drop("copies")
 
 

@@ -54,18 +54,25 @@ def _weather_of(warehouse: Warehouse, days: list[str]) -> tuple[DataFrame, list[
     return materialize(weather), [day for day in days if day[:4] not in windless]
 
 
+def stored_movement(warehouse: Warehouse, days: Iterable[str], *others: Column) -> DataFrame:
+    """The materialized hourly movement of the days' main segment datasets, with any ``others`` aggregates."""
+    return materialize(hourly_movement(warehouse.segments.read(days), *others))
+
+
 def analyse(
     warehouse: Warehouse,
     days: Iterable[str],
     run_at: datetime | None = None,
     replace: bool = False,
     weather_only: bool = False,
+    movement: DataFrame | None = None,
 ) -> None:
     """Compute the statistics of one or more days from their main segment datasets, and store them.
 
     Records are upserted by row key, or with ``replace`` become the only ones of their days. Segments are
     read once for all five tables, or with ``weather_only`` for the three by weather. Each write is repeatable,
-    so a stopped run can simply be started again.
+    so a stopped run can simply be started again. A caller that has the days' :func:`stored_movement` already
+    passes it as ``movement``, and no segment is read.
     """
     days = require_days(days)
     run_at = run_at or datetime.now()
@@ -73,7 +80,7 @@ def analyse(
         log.warning("no segments are stored for %s", ", ".join(unenriched))
     hourly, (weather, wind_days) = concurrently(
         warehouse.spark,
-        lambda: materialize(hourly_movement(warehouse.segments.read(days))),
+        lambda: stored_movement(warehouse, days) if movement is None else movement,
         lambda: _weather_of(warehouse, days),
     )
     source = F.concat(F.lit(warehouse.segments.partition_path("")), "service_day")

@@ -9,11 +9,15 @@ import logging
 from collections.abc import Iterable
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fleetpace.days import in_groups, local_clock, previous_day, require_days
 from fleetpace.functions.clock import CITY_ZONE, clock_literal
+from fleetpace.functions.measures import summed_hours, summed_km
 from fleetpace.layouts import VEH_STATS
+from fleetpace.operators.statistics import LINE_KEY
 from fleetpace.operators.weather_join import hour_digests
-from fleetpace.plans.analysis import analyse
+from fleetpace.plans.analysis import analyse, stored_movement
 from fleetpace.plans.enrichment import day_segments
 from fleetpace.sources.partitioned import partition_values
 from fleetpace.sources.warehouse import Warehouse
@@ -37,7 +41,8 @@ def refresh(
 ) -> list[str]:
     """Replace the segments and statistics of ``days``, by default the stale ones, and return those days.
 
-    With ``landed_before``, later pings are left out, and a day that had any stays stale.
+    With ``landed_before``, later pings are left out, and a day that had any stays stale. The new segments are read
+    back once, for both their totals per line and the statistics.
     """
     days = stale_days(warehouse) if days is None else require_days(days)
     if not days:
@@ -52,7 +57,12 @@ def refresh(
     for group in in_groups(days):
         with day_segments(warehouse, group, cutoff) as segments:
             warehouse.segments.replace(segments.rows, group)
-        analyse(warehouse, group, run_at, replace=True)
+        movement = stored_movement(warehouse, group, F.count("*").alias("segments"))
+        totals = movement.groupBy(*LINE_KEY).agg(
+            F.sum("segments").alias("segments"), summed_km().alias("km"), summed_hours().alias("hours")
+        )
+        warehouse.segment_totals.replace(totals, group)
+        analyse(warehouse, group, run_at, replace=True, movement=movement)
         for day in set(group).difference(segments.incomplete_days):
             (warehouse.refresh_ledger / day).write_text(fingerprints[day])
     return days

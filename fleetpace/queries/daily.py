@@ -95,10 +95,8 @@ def analyse_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_line_totals(warehouse: Warehouse) -> DataFrame:
-    """Per day and line, the number of stored segments and the totals in the stored line statistics."""
-    counted = warehouse.segments.read().groupBy(*LINE_KEY).agg(
-        F.count("*").alias("segments"), summed_km().alias("km"), summed_hours().alias("hours")
-    )
+    """Per refreshed day and line, the number of stored segments and the totals in the stored line statistics."""
+    counted = warehouse.segment_totals.read()
     stored = warehouse.store.read(LINE_STATS).drop("service_day").withColumnRenamed("line", "stored_line")
     # A null line and one named None share a row key. The one that lost it to the other is summed here.
     lost_its_key = F.expr("analysis_date IS NOT NULL AND NOT stored_line <=> line")

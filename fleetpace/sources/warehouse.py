@@ -13,6 +13,7 @@ from fleetpace.sources.record_store import RecordStore
 from fleetpace.sources.weather_files import WeatherFiles
 
 FEED_REJECTS = "response_id bigint, item_no int, reason string, raw string, service_day string"
+SEGMENT_TOTALS = "service_day string, line string, segments bigint, km double, hours double"
 WEATHER_MET = "calendar_hour bigint, digest bigint, service_day string"
 
 
@@ -25,6 +26,7 @@ class Warehouse:
     feed_quarantine: PartitionedTable
     segments: PartitionedTable
     segment_backups: PartitionedTable
+    segment_totals: PartitionedTable
     weather: WeatherFiles
     weather_rejects: PartitionedTable
     weather_extracts: PartitionedTable
@@ -51,6 +53,7 @@ class Warehouse:
             segment_backups=table(
                 "segments/backup", f"{schemas.SEGMENTS}, run_stamp string", "service_day", "run_stamp", **as_computed
             ),
+            segment_totals=table("segments/totals", SEGMENT_TOTALS, "service_day", rebalance=False),
             weather=WeatherFiles(spark, f"{root}/weather/yearly"),
             weather_rejects=table("quarantine/weather", f"{schemas.WEATHER_EXTRACTS}, reason string", "reason"),
             weather_extracts=table(
